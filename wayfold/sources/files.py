@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from wayfold import storage
+from wayfold.sources.versions import VersionedFolder
 
 _DELIVERY_NUMBER = re.compile(r"(-?[0-9]{1,19})__")
 _HIDDEN = re.compile(r"(^|/)[_.]")
@@ -26,11 +27,13 @@ def list_files(spark: SparkSession, folder: str) -> list[InputFile]:
 
     If every name starts with a delivery number of its own, as in ``17__north.osm`` or
     ``17__export/node.csv``, that is the `file_id`. Otherwise files are numbered from 1 in the
-    order of their names, with ``tile_9`` before ``tile_10``.
+    order of their names, with ``tile_9`` before ``tile_10``. Of a folder that an export job wrote,
+    only the current version is listed.
     """
     if not storage.exists(spark, folder):
         raise FileNotFoundError(f"No such folder: {folder}")
-    folder = storage.qualify(spark, folder)
+    output = VersionedFolder(spark, folder)
+    folder = output.current_path() if output.latest().parts else output.folder
     sizes = visible_files(folder)
     names = sorted(sizes, key=_natural_order)
     numbers = [delivery_number(name) for name in names]

@@ -28,6 +28,11 @@ class MapData:
         """The five map tables by name."""
         return {name: self[name] for name in TABLES}
 
+    def create_views(self) -> None:
+        """Make the five map tables available to `spark.sql` under their names."""
+        for name, rows in self.tables().items():
+            rows.createOrReplaceTempView(name)
+
     def edits(self) -> DataFrame:
         """Nodes and ways together, told apart by `kind`. Ways have null coordinates."""
         return stack("kind", {kind: self[kind] for kind in PARENT_TABLES})

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,7 +90,7 @@ class Warehouse:
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_literal(self.folder)}"
         )
-        location = self.spark.catalog.getDatabase(self.database).locationUri
+        location = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
         if storage.qualify(self.spark, location) != self.folder:
             raise ValueError(f"Database {self.database} belongs to another folder: {location}")
 
