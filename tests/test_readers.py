@@ -117,12 +117,14 @@ def test_csv_reading_does_not_depend_on_where_files_are_cut(spark, tmp_path, ran
             fields = ["".join(chance.choices(pieces, k=chance.randrange(3))) for _ in range(width)]
             writer.writerow(fields)
             if width == 4:
-                fields = [fields[header.index(name)] for name in columns]
-            expected += [(id, fields)] if fields else []
+                expected.append((id, *[fields[header.index(name)] for name in columns], None))
+            elif fields:
+                expected.append((id, None, None, None, None, ",".join(fields)))
         files[f"{id}__export/way_tags.csv"] = body.getvalue()
 
     scan = read_csv_records(spark, list_files(spark, write_files(tmp_path, files)), range_bytes)
-    assert [row[1:] for row in rows_of(scan.rows, "seq", "file_id", "fields")] == expected
+    found = rows_of(scan.rows, "seq", "file_id", *columns, "misfit")
+    assert [row[1:] for row in found] == expected
 
 
 @pytest.mark.parametrize("range_bytes", [None, 5])
@@ -137,11 +139,11 @@ def test_sloppy_csv(spark, tmp_path, range_bytes):
         "6__x/node_tags.csv": (header + "7,k,v,t\n8,k,é,t\n").encode("latin-1"),
     }
     scan = read_csv_records(spark, list_files(spark, write_files(tmp_path, files)), range_bytes)
-    assert [fields for (fields,) in rows_of(scan.rows, "fields")] == [
-        ["1", "size", '5" pipe', "t"],
-        ["2", "k", "ab", "t"],
-        ["3", "last", "line", "unended"],
-        ["4", "k", "never closed,t\n5,k,v,t\n"],
+    assert rows_of(scan.rows, "id", "key", "value", "type", "misfit") == [
+        (None, None, None, None, "4,k,never closed,t\n5,k,v,t\n"),
+        ("1", "size", '5" pipe', "t", None),
+        ("2", "k", "ab", "t", None),
+        ("3", "last", "line", "unended", None),
     ]
     assert rows_of(scan.files.where("error IS NOT NULL"), "file_id") == [(3,), (4,), (5,), (6,)]
 

@@ -11,7 +11,7 @@ from wayfold.operators.cleaning import STREET_KEYS, clean_streets
 from wayfold.operators.ranking import count_rows
 from wayfold.operators.shaping import explode_tags
 from wayfold.operators.unions import stack
-from wayfold.operators.validation import require_valid, with_faults
+from wayfold.operators.validation import faults, is_valid, require_valid
 from wayfold.schemas import PARENT_TABLES
 from wayfold.sources.map_data import MapData
 
@@ -24,7 +24,7 @@ def validate_elements(spark: SparkSession, data_dir: str, strict: bool = False)
     elements = _deliveries(spark, data_dir)
     if strict:
         require_valid(elements)
-    return with_faults(elements).where(~F.col("valid")).select("seq", "kind", F.inline("faults"))
+    return elements.where(~is_valid()).select("seq", "kind", F.inline(faults()))
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:

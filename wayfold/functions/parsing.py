@@ -22,6 +22,13 @@ def parse(text: Column, data_type: DataType) -> Column:
     return F.when(text.rlike(syntax), text.try_cast(data_type))
 
 
+def parses(text: Column, data_type: DataType) -> Column:
+    """Whether `parse` gives a value. A decimal always converts, so only its syntax is checked."""
+    if data_type == DOUBLE:
+        return text.isNotNull() & text.rlike(_DECIMAL)
+    return parse(text, data_type).isNotNull()
+
+
 def parse_integer(text: Column) -> Column:
     """An optional sign and ASCII digits, within 64 bits."""
     return parse(text, BIGINT)

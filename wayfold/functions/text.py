@@ -16,9 +16,7 @@ def trim_ascii(text: Column | str) -> Column:
 
 def lower_ascii(text: Column | str) -> Column:
     """Turn A to Z into lower case, and no other letter."""
-    only_ascii = F.octet_length(text) == F.length(text)
-    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(only_ascii, F.lower(text)).otherwise(letter_by_letter)
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def without_quotes(text: Column | str) -> Column:

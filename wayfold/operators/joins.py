@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SHARD = 1000
+from wayfold.operators.unions import stack
+
+ROWS_PER_SHARD = 5000
 
 
 def skew_join(
@@ -29,19 +31,31 @@ def sharded_join(
     """Inner join for keys that may match many rows on both sides.
 
     Adaptive execution looks at input bytes, so it misses a key with little input and much output.
-    Here the distinct rows of a crowded key in `right` are salted into shards, and its rows in
-    `left` are sent to every shard. Other keys are not copied.
+    Here the distinct rows of a crowded key are salted into shards on each side, and every pair of
+    shards becomes a join key of its own. Rows of other keys are not copied.
     """
+    sides = {"_left": left, "_right": right}
+    counts = [F.ceil(F.count_if(F.col("_side") == name) / rows_per_shard) for name in sides]
     crowded = (
-        right.groupBy(*on)
-        .agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards"))
-        .where(F.col("_shards") > 1)
-    )
-    shards = F.coalesce("_shards", F.lit(1))
-    own_shard = F.pmod(F.xxhash64(*right.columns), shards)
-    every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
-    left, right = (
-        skew_join(side, crowded, on, "left").withColumn("_shard", shard).drop("_shards")
-        for side, shard in ((left, every_shard), (right, own_shard))
+        stack("_side", {name: rows.select(*on) for name, rows in sides.items()})
+        .groupBy(*on)
+        .agg(*[count.alias(name) for name, count in zip(sides, counts, strict=True)])
+        .where(F.greatest(*sides) > 1)
     )
-    return skew_join(left, right, [*on, "_shard"]).drop("_shard")
+    keys = [*on, *sides]
+    # A fixed number of partitions keeps adaptive execution from merging the shards again.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_shards(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_shard = F.pmod(F.xxhash64(*rows.columns), F.col(own))
+        every_shard = F.when(F.col(other) > 0, F.sequence(F.lit(0), F.col(other) - 1))
+        return (
+            skew_join(rows, crowded, on, "left")
+            .fillna(1, list(sides))
+            .withColumn(own, own_shard)
+            .withColumn(other, F.explode(every_shard))
+            .repartition(partitions, *keys)
+        )
+
+    joined = in_shards(left, "_left", "_right").join(in_shards(right, "_right", "_left"), keys)
+    return joined.drop(*sides)

@@ -36,21 +36,23 @@ def similar_pairs(
         raise ValueError("threshold must be above 0 and at most 1")
     ordered = _pieces_by_rarity(texts.select("text").distinct())
     signed = _signatures(materialize(ordered), threshold, max_texts_per_signature)
+    columns = ("text", "pieces", "bitmap", "potential")
     left, right = (
-        signed.select(
-            "signature",
-            *[F.col(name).alias(f"{name}_{side}") for name in ("text", "pieces", "potential")],
-        )
+        signed.select("signature", *[F.col(name).alias(f"{name}_{side}") for name in columns])
         for side in "ab"
     )
     sizes = F.size("pieces_a") + F.size("pieces_b")
+    # Each bit in which the bitmaps differ stands for a piece that only one of the texts has.
+    unshared = F.bit_count(F.col("bitmap_a").bitwiseXOR(F.col("bitmap_b")))
+    at_most = F.least("potential_a", "potential_b", (sizes - unshared) / 2)
     needed = sizes * (threshold / (1 + threshold)) - _SLACK
+    promising = (at_most >= needed) & (F.col("text_a") < F.col("text_b"))
     shared = F.size(F.array_intersect("pieces_a", "pieces_b"))
+    # As separate filters, the optimizer could put the costly intersection before the cheap tests.
+    similarity = F.when(promising, shared / (sizes - shared))
     return (
         sharded_join(left, right, ["signature"])
-        .where(F.least("potential_a", "potential_b") >= needed)
-        .where(F.col("text_a") < F.col("text_b"))
-        .select("text_a", "text_b", (shared / (sizes - shared)).alias("similarity"))
+        .select("text_a", "text_b", similarity.alias("similarity"))
         .where(F.col("similarity") >= threshold)
         .distinct()
     )
@@ -86,10 +88,17 @@ def likely_originals(spellings: DataFrame, min_length: int, max_typo_share: floa
 
 
 def _pieces_by_rarity(texts: DataFrame) -> DataFrame:
-    pieces = texts.select("text", F.explode(trigrams(F.col("text"))).alias("piece"))
+    """Each text's `pieces`, a trigram's three 21-bit code points in one number, and a `bitmap`."""
+    packed = sum(
+        F.ascii(F.substring("trigram", place + 1, 1)).cast("bigint") * 2 ** (21 * place)
+        for place in range(3)
+    )
+    runs = texts.withColumn("trigram", F.explode(trigrams(F.col("text"))))
+    pieces = runs.select("text", packed.alias("piece"))
     rare_first = F.sort_array(F.collect_list(F.struct("count", "piece")))["piece"]
     counted = skew_join(pieces, pieces.groupBy("piece").count(), "piece")
-    return counted.groupBy("text").agg(rare_first.alias("pieces"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("piece"), F.lit(64)))
+    return counted.groupBy("text").agg(rare_first.alias("pieces"), F.bit_or(bit).alias("bitmap"))
 
 
 def _signatures(texts: DataFrame, threshold: float, max_texts: int) -> DataFrame:

@@ -5,45 +5,65 @@ There are two rules: a field must be present ('required'), and must parse if its
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from wayfold.functions.parsing import parse, parse_integer
-from wayfold.schemas import BIGINT, PARENT_TABLES, TABLES, TEXT
+from wayfold.functions.parsing import parse_integer, parses
+from wayfold.schemas import BIGINT, DOUBLE, PARENT_TABLES, TABLES, TEXT
 
 # The `pos` of a fault in an attribute; faults in children have the child's place, from 0.
 ATTRIBUTE_POSITION = -1
 
+_NODE_ONLY = ("lat", "lon")
+
 
 class InvalidElement(ValueError):
     """Strict validation found an element that breaks the schema."""
 
 
-def with_faults(elements: DataFrame) -> DataFrame:
-    """Add `faults`, an array of (field, pos, rule), and `valid`.
+def is_valid() -> Column:
+    """True for sound nodes and ways, false for faulty ones and null for other kinds."""
+    checks = [parses(F.col(field.name), field.dataType) for field in TABLES["way"]]
+    has_position = reduce(and_, (parses(F.col(name), DOUBLE) for name in _NODE_ONLY))
+    refs_parse = F.forall("nds", lambda ref: parses(ref, BIGINT))
+    tags_are_whole = F.forall("tags", lambda tag: tag["k"].isNotNull() & tag["v"].isNotNull())
+    of_kind = F.when(F.col("kind") == "node", has_position).otherwise(refs_parse)
+    # Only a null list makes a check null, and a null list is an empty one.
+    verdict = F.coalesce(reduce(and_, [*checks, of_kind, tags_are_whole]), F.lit(True))
+    return F.when(F.col("kind").isin(*PARENT_TABLES), verdict)
+
+
+def with_validity(elements: DataFrame) -> DataFrame:
+    """Add `is_valid` as the column `valid`."""
+    return elements.withColumn("valid", is_valid())
+
+
+def valid_elements(elements: DataFrame) -> DataFrame:
+    """The nodes and ways that break no rule."""
+    return elements.where(is_valid())
 
-    `valid` is true for sound nodes and ways, false for faulty ones and null for other kinds.
+
+def faults() -> Column:
+    """A node's or way's faults as an array of (field, pos, rule).
+
+    It costs several times as much as `is_valid`, so filter by that first.
     """
     is_node, is_way = F.col("kind") == "node", F.col("kind") == "way"
     attribute_faults = []
     for field in TABLES["node"]:
         fault = _fault(field.name, F.col(field.name), field.dataType, F.lit(ATTRIBUTE_POSITION))
-        attribute_faults.append(fault if field in TABLES["way"].fields else F.when(is_node, fault))
+        attribute_faults.append(F.when(is_node, fault) if field.name in _NODE_ONLY else fault)
     candidates = F.concat(
         F.array(*attribute_faults),
         _for_each(F.col("tags"), lambda tag, pos: _fault("k", tag["k"], TEXT, pos)),
         _for_each(F.col("tags"), lambda tag, pos: _fault("v", tag["v"], TEXT, pos)),
         _for_each(F.when(is_way, F.col("nds")), lambda ref, pos: _fault("ref", ref, BIGINT, pos)),
     )
-    faults = F.when(F.col("kind").isin(*PARENT_TABLES), F.array_compact(candidates))
-    return elements.withColumn("faults", faults).withColumn("valid", F.array_size("faults") == 0)
-
-
-def valid_elements(elements: DataFrame) -> DataFrame:
-    """The nodes and ways that break no rule."""
-    return with_faults(elements).where("valid").drop("faults", "valid")
+    return F.array_compact(candidates)
 
 
 def split_by_identity(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -54,18 +74,18 @@ def split_by_identity(elements: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def describe_faults() -> Column:
-    """The `faults` column as text, such as ``uid: required, ref[2]: coerce``."""
+    """The `faults` as text, such as ``uid: required, ref[2]: coerce``."""
 
     def describe(fault: Column) -> Column:
         place = F.when(fault["pos"] != ATTRIBUTE_POSITION, F.format_string("[%d]", fault["pos"]))
         return F.concat_ws("", fault["field"], place, F.lit(": "), fault["rule"])
 
-    return F.array_join(F.transform("faults", describe), ", ")
+    return F.array_join(F.transform(faults(), describe), ", ")
 
 
 def require_valid(elements: DataFrame) -> None:
     """Raise `InvalidElement` for the invalid element with the lowest `seq`, if there is one."""
-    invalid = with_faults(elements).where(~F.col("valid"))
+    invalid = elements.where(~is_valid())
     summary = invalid.select("seq", "kind", "id", describe_faults().alias("faults"))
     if first := summary.orderBy("seq").first():
         raise InvalidElement(f"{first.kind} {first.id!r} (seq {first.seq}): {first.faults}")
@@ -74,7 +94,7 @@ def require_valid(elements: DataFrame) -> None:
 def _fault(field: str, text: Column, data_type: DataType, pos: Column) -> Column:
     rule = F.when(text.isNull(), "required").otherwise("coerce")
     fault = F.struct(F.lit(field).alias("field"), pos.alias("pos"), rule.alias("rule"))
-    return F.when(parse(text, data_type).isNull(), fault)
+    return F.when(~parses(text, data_type), fault)
 
 
 def _for_each(children: Column, check: Callable[[Column, Column], Column]) -> Column:

@@ -12,7 +12,7 @@ from wayfold.operators.cleaning import DEFAULT_CLEANING, Cleaning, strip_quotes
 from wayfold.operators.keys import contested_keys, mark_repeats
 from wayfold.operators.shaping import table_rows
 from wayfold.operators.unions import stack, union_all
-from wayfold.operators.validation import describe_faults, with_faults
+from wayfold.operators.validation import describe_faults, with_validity
 from wayfold.plans.rejects import invalid_elements, set_aside, unreadable_files
 from wayfold.schemas import PARENT_TABLES
 from wayfold.sources.csv_exports import CsvExport
@@ -28,7 +28,7 @@ class Extraction:
 
     def __init__(self, spark: SparkSession, files: list[InputFile], strict: bool = False):
         self.strict = strict
-        self.scan = read_extracts(spark, files, annotate=with_faults)
+        self.scan = read_extracts(spark, files, annotate=with_validity)
         self.accepted = self.scan.rows.where("valid")
         self._invalid = self.scan.rows.where(~F.col("valid"))
         rejects = [unreadable_files(self.scan.files, "malformed_file"), invalid_elements(self.scan)]

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.parsing import parse
@@ -16,7 +16,7 @@ from wayfold.functions.text import without_quotes
 from wayfold.operators.keys import RepeatedKey, contested_keys, mark_repeats
 from wayfold.operators.unions import stack, union_all
 from wayfold.plans.rejects import set_aside, unreadable_files
-from wayfold.schemas import PARENT_TABLES, TABLES, TEXT
+from wayfold.schemas import COLUMN_TYPES, PARENT_TABLES, TEXT
 from wayfold.sources.csv_exports import read_csv_records, target_table
 from wayfold.sources.files import InputFile, list_files
 from wayfold.sources.versions import Change, ParquetTable, commit
@@ -57,9 +57,7 @@ def load_csv(
 
     tally = union_all(tallies)
     figures = ("rows_before", "records", "bad_records", "key_conflicts", "rows_added", "rows_after")
-    totals = [
-        F.sum(name if name in tally.columns else F.lit(0)).alias(name) for name in figures
-    ]
+    totals = [F.sum(name if name in tally.columns else F.lit(0)).alias(name) for name in figures]
     return tally.groupBy("table_name").agg(*totals).fillna(0)
 
 
@@ -106,7 +104,7 @@ def _load_batch(
     reason = F.col("reason")
     refused = scan.locate(only(records, unreported).where(reason.isNotNull()))
     rejects = set_aside(
-        refused.withColumnRenamed("table_name", "kind"), reason, F.to_json("bad_fields")
+        refused.withColumnRenamed("table_name", "kind"), reason, F.col("text")
     ).unionByName(unreadable_files(only(scan.files, unreported), "skipped_file"))
 
     # Rejects go first: once a table has the rows, their ids would all count as conflicts.
@@ -126,29 +124,18 @@ def _load_batch(
 
 
 def _typed(records: DataFrame) -> DataFrame:
-    """Spread `fields` over the typed columns of all tables, and give faulty records a `reason`."""
-    table_name = F.col("table_name")
-
-    def by_table(values: dict[str, int]) -> Column:
-        return F.coalesce(*[F.when(table_name == name, value) for name, value in values.items()])
-
-    columns, broken_numbers = {}, []
-    for field in dict.fromkeys(field for schema in TABLES.values() for field in schema):
-        places = {name: t.names.index(field.name) for name, t in TABLES.items() if field in t}
-        text = without_quotes(F.get("fields", by_table(places)))
-        columns[field.name] = parse(text, field.dataType)
-        if field.dataType != TEXT:
-            broken_numbers.append(table_name.isin(*places) & F.col(field.name).isNull())
-
-    width = by_table({name: len(schema) for name, schema in TABLES.items()})
-    reason = F.when(F.array_size("fields") != width, "wrong_field_count").when(
-        reduce(or_, broken_numbers), "bad_number"
-    )
+    """Delete quotes and convert numbers. Faulty records get a `reason` and keep their `text`."""
+    numeric = {name: kind for name, kind in COLUMN_TYPES.items() if kind != TEXT}
+    numbers = {f"{name}_number": parse(F.col(name), kind) for name, kind in numeric.items()}
+    broken = [F.isnotnull(name) & F.isnull(f"{name}_number") for name in numeric]
+    reason = F.when(F.isnotnull("misfit"), "wrong_field_count").when(reduce(or_, broken), "bad_number")
     return (
-        records.withColumns(columns)
+        records.withColumns({name: without_quotes(name) for name in COLUMN_TYPES})
+        .withColumns(numbers)
         .withColumn("reason", reason)
-        .withColumn("bad_fields", F.when(F.col("reason").isNotNull(), F.col("fields")))
-        .drop("fields")
+        .withColumn("text", F.when(F.isnotnull("reason"), F.concat_ws(",", "misfit", *COLUMN_TYPES)))
+        .withColumns({name: F.col(f"{name}_number") for name in numeric})
+        .drop("misfit", *numbers)
     )
 
 

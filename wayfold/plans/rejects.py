@@ -22,6 +22,6 @@ def unreadable_files(files: DataFrame, reason: str) -> DataFrame:
 
 
 def invalid_elements(scan: Scan) -> DataFrame:
-    """One reject per faulty element of a scan annotated by `validation.with_faults`."""
+    """One reject per faulty element of a scan annotated by `validation.with_validity`."""
     invalid = scan.locate(scan.rows.where(~F.col("valid")))
     return set_aside(invalid, "invalid_element", describe_faults())

@@ -12,7 +12,7 @@ from wayfold.operators.cleaning import DEFAULT_CLEANING, Cleaning, strip_quotes
 from wayfold.operators.ranking import best_per_group
 from wayfold.operators.shaping import table_rows, tag_rows
 from wayfold.operators.unions import stack
-from wayfold.operators.validation import describe_faults, with_faults
+from wayfold.operators.validation import describe_faults, valid_elements, with_validity
 from wayfold.plans.rejects import set_aside
 from wayfold.schemas import BIGINT, CHILD_TABLES, ELEMENT, PARENT_TABLES
 from wayfold.sources.map_data import MapData
@@ -82,22 +82,19 @@ def diff_elements(deliveries: DataFrame, data: MapData) -> DataFrame:
     )
 
 
-def _judged(deliveries: DataFrame) -> DataFrame:
-    """Add `candidate`: true or false for nodes and ways, null for other kinds."""
-    elements = with_faults(deliveries.select(*ELEMENT.names).drop("members"))
-    versioned = elements.withColumn("new_version", parse_integer(F.col("version")))
-    has_version = F.when(F.col("valid").isNotNull(), F.col("new_version").isNotNull())
-    return versioned.withColumn("candidate", F.col("valid") & has_version)
-
-
 def _newest_candidates(deliveries: DataFrame) -> DataFrame:
-    candidates = _judged(deliveries).where("candidate").drop("faults", "valid", "candidate")
-    typed = candidates.withColumn("id", F.col("id").try_cast(BIGINT))
-    return materialize(best_per_group(typed, _ELEMENT_KEY, ["new_version", "seq"]))
+    numbers = {"id": F.col("id").try_cast(BIGINT), "new_version": parse_integer(F.col("version"))}
+    valid = valid_elements(deliveries.select(*ELEMENT.names).drop("members"))
+    candidates = valid.withColumns(numbers).dropna(subset="new_version")
+    return materialize(best_per_group(candidates, _ELEMENT_KEY, ["new_version", "seq"]))
 
 
 def _non_candidates(deliveries: DataFrame) -> DataFrame:
-    rows = _judged(deliveries).where(~F.col("candidate")).withColumnRenamed("seq", "location")
+    rows = (
+        with_validity(deliveries.where(F.col("kind").isin(*PARENT_TABLES)))
+        .where(~F.col("valid") | parse_integer(F.col("version")).isNull())
+        .withColumnRenamed("seq", "location")
+    )
     reason = F.when(F.col("valid"), "unusable_version").otherwise("invalid_element")
     detail = F.when(F.col("valid"), F.col("version")).otherwise(describe_faults())
     return set_aside(rows, reason, detail)

@@ -37,6 +37,9 @@ TABLES = {
     "way_tags": _TAG_ROW,
 }
 
+# The columns of all five tables. A name has the same type wherever it occurs.
+COLUMN_TYPES = {field.name: field.dataType for schema in TABLES.values() for field in schema}
+
 # Tables whose `id` is a primary key. Each is named after the kind of element it holds.
 PARENT_TABLES = ("node", "way")
 

@@ -14,12 +14,11 @@ import re
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
-from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType
 
-from wayfold.schemas import BIGINT, REJECT, TABLES, TEXT, record
+from wayfold.schemas import BIGINT, COLUMN_TYPES, REJECT, TABLES, TEXT, record
 from wayfold.sources.files import InputFile, visible_files
 from wayfold.sources.ranges import (
     READ_BYTES,
@@ -41,7 +40,7 @@ _WRITE = _DIALECT | {
 _READ = _DIALECT | {"multiLine": True, "mode": "FAILFAST"}
 
 _TABLE_FILE = re.compile(rf"(?:[^/]*/)?({'|'.join(TABLES)})\.csv")
-_RECORD = record(seq=BIGINT, table_name=TEXT, fields=ArrayType(TEXT))
+_RECORD = record(seq=BIGINT, table_name=TEXT, misfit=TEXT, **dict.fromkeys(COLUMN_TYPES, TEXT))
 
 # A field this long can only be a quote that was never closed.
 _MAX_FIELD_CHARACTERS = 2**28
@@ -93,17 +92,17 @@ def read_csv_records(
     range_bytes: int | None = None,
     annotate: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Scan:
-    """Read CSV files for any of the tables as rows of `table_name` and decoded `fields`.
+    """Read CSV files for any of the tables: `table_name`, and that table's columns as text.
 
-    Fields come in table order whatever the header's order, except in records with the wrong
-    number of fields. Blank lines are no records. A file with an unknown name or a wrong header
-    gives no rows and has an `error` in the scan's `files`.
+    Columns are matched by header. A record with the wrong number of fields fills none of them;
+    its text is in `misfit`. Blank lines are no records. A file with an unknown name or a wrong
+    header gives no rows and has an `error` in the scan's `files`.
     """
     csv_format = RecordFormat(_RECORD, re.compile(rb"(?<=\n)"), _parse_records)
     return scan_files(spark, files, csv_format, range_bytes, annotate)
 
 
-def _parse_records(span: ByteRange) -> Iterator[list[tuple]]:
+def _parse_records(span: ByteRange) -> Iterator[pa.Table]:
     table = target_table(span.name)
     if table is None:
         raise UnreadableFile("the file is not named after a table")
@@ -115,19 +114,17 @@ def _parse_records(span: ByteRange) -> Iterator[list[tuple]]:
     _, header = next(_records(span.stream, 0), (0, []))
     if sorted(header) != sorted(columns):
         raise UnreadableFile(f"the header is {header}, not {columns}")
-    in_table_order = itemgetter(*map(header.index, columns))
 
-    rows, full_at = [], begin + READ_BYTES
+    records, full_at = {}, begin + READ_BYTES
     for offset, fields in _records(span.stream, begin or span.stream.tell()):
         if offset >= span.stop and span.hands_over(offset):
             break
-        if fields:
-            fields = in_table_order(fields) if len(fields) == len(columns) else fields
-            rows.append((span.first_seq + offset, table, fields))
         if offset >= full_at:
-            yield rows
-            rows, full_at = [], offset + READ_BYTES
-    yield rows
+            yield _as_table(table, header, records)
+            records, full_at = {}, offset + READ_BYTES
+        if fields:
+            records[span.first_seq + offset] = fields
+    yield _as_table(table, header, records)
 
 
 def _records(stream: io.BufferedReader, offset: int) -> Iterator[tuple[int, list[str]]]:
@@ -153,3 +150,15 @@ def _quoted_record(first_line: str, stream: io.BufferedReader) -> list[str]:
         return next(csv.reader(chain([first_line], map(bytes.decode, stream))))
     except csv.Error:
         return [first_line]
+
+
+def _as_table(table: str, header: list[str], records: dict[int, list[str]]) -> pa.Table:
+    width = len(header)
+    rows = [
+        (seq, table, *fields, None)
+        if len(fields) == width
+        else (seq, table, *[None] * width, ",".join(fields))
+        for seq, fields in records.items()
+    ]
+    texts = [(name, pa.string()) for name in ("table_name", *header, "misfit")]
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct([("seq", pa.int64()), *texts])))

@@ -9,7 +9,7 @@ are discarded. So the result never depends on where the cuts fall.
 
 import io
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -21,13 +21,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wayfold import storage
-from wayfold.schemas import BIGINT, TEXT, record
+from wayfold.schemas import BIGINT, TEXT, extended, record
 from wayfold.sources.files import InputFile
 from wayfold.workspace import materialize, materialize_counted
 
-MIN_RANGE_BYTES = 32 * 1024
-MAX_RANGE_BYTES = 128 * 1024 * 1024
-READ_BYTES = 1024 * 1024
+# Parsers work through a range in steps of about this size.
+READ_BYTES = 256 * 1024
+
+# Parsed records go to Spark in batches of about this size, however small their files are.
+_BATCH_BYTES = 1024 * 1024
+
+_MIN_TASK_BYTES = 32 * 1024
+_SMALL_TASK_BYTES = 8 * 1024 * 1024
+_MAX_TASK_BYTES = 128 * 1024 * 1024
 
 # Opening a file counts as this many bytes when work is shared out.
 _OPEN_COST_BYTES = 8 * 1024
@@ -88,13 +94,13 @@ class ByteRange:
 class RecordFormat:
     """How to read a kind of file.
 
-    `parse` yields the records of a range in lists of bounded size. Each has the fields of
-    `schema`, among them `seq`: the range's `first_seq` plus the record's byte offset.
+    `parse` yields the records of a range in tables of bounded size. Columns of `schema` that a
+    table lacks are null. `seq` must be the range's `first_seq` plus the record's byte offset.
     """
 
     schema: StructType
     record_start: re.Pattern
-    parse: Callable[[ByteRange], Iterator[list]]
+    parse: Callable[[ByteRange], Iterator[pa.Table]]
 
 
 @dataclass(frozen=True)
@@ -129,8 +135,7 @@ def scan_files(
     should be computed once, in that pass, rather than by every later reader.
     """
     *first_seqs, total = accumulate((file.size + _OPEN_COST_BYTES for file in files), initial=0)
-    even_share = total // spark.sparkContext.defaultParallelism + 1
-    task_bytes = min(max(even_share, MIN_RANGE_BYTES), MAX_RANGE_BYTES)
+    task_bytes = _task_bytes(total, spark.sparkContext.defaultParallelism)
     range_bytes = range_bytes or task_bytes
 
     entries = [(*file, first_seq) for file, first_seq in zip(files, first_seqs, strict=True)]
@@ -139,13 +144,12 @@ def scan_files(
 
     last_byte = F.greatest(F.col("size") - 1, F.lit(0))
     task = F.floor((F.col("first_seq") + F.col("start")) / task_bytes).cast("int")
-    output = record(file_id=BIGINT, start=BIGINT, stop=BIGINT, error=TEXT, row=record_format.schema)
+    output = extended(record_format.schema, file_id=BIGINT, start=BIGINT, stop=BIGINT, error=TEXT)
     read = partial(_read_ranges, record_format, range_bytes, to_arrow_schema(output))
     parsed = (
         listing.withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(range_bytes))))
         .repartitionById(total // task_bytes + 1, task)
         .mapInArrow(read, output)
-        .select("file_id", "start", "stop", "error", "row.*")
     )
     is_incident = F.col("stop").isNotNull()
     stored, incidents = materialize_counted(annotate(parsed) if annotate else parsed, is_incident)
@@ -165,31 +169,49 @@ def scan_files(
     )
 
 
+def _task_bytes(total: int, cores: int) -> int:
+    """One task per core for small input; else four or more, as bytes differ in cost."""
+    per_core = total // cores + 1
+    wanted = max(per_core // 4 + 1, min(per_core, _SMALL_TASK_BYTES))
+    return min(max(wanted, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
+
+
 def _read_ranges(
     record_format: RecordFormat,
     range_bytes: int,
     output: pa.Schema,
-    ranges: Iterator[pa.RecordBatch],
+    ranges: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Yield each range's records, then one incident row if it failed or overran another."""
-
-    def batch(file: dict, rows: list, stop: int | None = None, error: str | None = None):
-        constants = zip((file["file_id"], file["start"], stop, error), output.types, strict=False)
-        columns = [pa.repeat(pa.scalar(value, kind), len(rows)) for value, kind in constants]
-        return pa.record_batch([*columns, pa.array(rows, output.field("row").type)], output)
+    def combined(tables: list[pa.Table]) -> list[pa.RecordBatch]:
+        table = pa.concat_tables([output.empty_table(), *tables], promote_options="default")
+        return table.combine_chunks().to_batches()
 
+    pending, size = [], 0
     for file in (file for listed in ranges for file in listed.to_pylist()):
-        with io.BufferedReader(storage.open_file(file["path"]), READ_BYTES) as stream:
-            span = ByteRange(stream, file, range_bytes, record_format.record_start)
-            try:
-                for rows in record_format.parse(span):
-                    yield batch(file, rows)
-            except UnreadableFile as problem:
-                yield batch(file, [None], file["size"], str(problem))
-                continue
-            stop = span.stop if span.handed_over else file["size"]
-            if stop > span.start + range_bytes:
-                yield batch(file, [None], stop)
+        for table in _read_range(record_format, range_bytes, file):
+            for name in ("file_id", "start"):
+                constant = pa.scalar(file[name], pa.int64())
+                table = table.append_column(name, pa.repeat(constant, len(table)))
+            pending.append(table)
+            size += table.get_total_buffer_size()
+            if size >= _BATCH_BYTES:
+                yield from combined(pending)
+                pending, size = [], 0
+    yield from combined(pending)
+
+
+def _read_range(record_format: RecordFormat, range_bytes: int, file: dict) -> Iterator[pa.Table]:
+    """Yield the range's records, then one *incident* row if it failed or overran another."""
+    with io.BufferedReader(storage.open_file(file["path"]), _BATCH_BYTES) as stream:
+        span = ByteRange(stream, file, range_bytes, record_format.record_start)
+        try:
+            yield from record_format.parse(span)
+        except UnreadableFile as problem:
+            yield pa.table({"stop": [file["size"]], "error": [str(problem)]})
+            return
+    stop = span.stop if span.handed_over else file["size"]
+    if stop > span.start + range_bytes:
+        yield pa.table({"stop": [stop]})
 
 
 def _void_spans(incidents: DataFrame) -> DataFrame:

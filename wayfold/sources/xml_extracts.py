@@ -10,8 +10,10 @@ from collections.abc import Callable, Iterator
 from contextlib import suppress
 from xml.parsers import expat
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from wayfold import storage
 from wayfold.schemas import ELEMENT, TABLES, TEXT
@@ -35,6 +37,7 @@ KIND_COLUMNS = {
 }
 
 _FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+_ARROW_ELEMENT = pa.struct(to_arrow_schema(ELEMENT))
 _PROLOG_READ_BYTES = 4096
 _MAX_LOGGED_FILES = 20
 
@@ -102,7 +105,7 @@ class _Done(Exception):
     """Stops the XML parser from inside one of its callbacks."""
 
 
-def _parse_elements(span: ByteRange) -> Iterator[list[dict]]:
+def _parse_elements(span: ByteRange) -> Iterator[pa.Table]:
     begin = span.first_record()
     if begin is None:
         return
@@ -140,8 +143,8 @@ def _parse_elements(span: ByteRange) -> Iterator[list[dict]]:
             parser.Parse(prolog)
             while chunk := span.stream.read(READ_BYTES):
                 parser.Parse(chunk)
-                yield finished
-                finished = []
+                yield _as_table(finished)
+                finished.clear()
             parser.Parse(b"", True)
     except expat.ExpatError as problem:
         offset = max(parser.ErrorByteIndex, 0) + shift
@@ -149,7 +152,12 @@ def _parse_elements(span: ByteRange) -> Iterator[list[dict]]:
     except (LookupError, ValueError) as problem:
         raise UnreadableFile(f"unsupported encoding: {problem}") from problem
     if finished:
-        yield finished
+        yield _as_table(finished)
+
+
+def _as_table(elements: list[dict]) -> pa.Table:
+    """Arrow picks the known attributes from each dict, and ignores the others."""
+    return pa.Table.from_struct_array(pa.array(elements, _ARROW_ELEMENT))
 
 
 def _prolog(span: ByteRange) -> bytes:
