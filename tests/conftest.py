@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
+            "spark.sql.crossJoin.enabled": "false",
             # A zone with daylight saving time shows that no result depends on the session's.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -1,5 +1,6 @@
 """Builders for test maps. All names and places here are made up, and the damage is deliberate."""
 
+import math
 import random
 from datetime import UTC, datetime, timedelta
 
@@ -27,7 +28,8 @@ _ODD_TIMES = (
     *("1969-12-31T23:59:59Z", "\uff12016-03-01T10:00:00Z"),
 )
 _ODD_INTEGERS = (
-    *(None, "", " 7 ", "+7", "007", "-3", "7.0", "n7", "1e3", "7 7", "\x0b7\x0c", "\u00a07", "\u096d"),
+    *(None, "", " 7 ", "+7", "007", "-3", "7.0", "n7", "1e3", "7 7", "\x0b7\x0c"),
+    *("\u00a07", "\u096d"),
     *("9223372036854775807", "9223372036854775808", "-9223372036854775808", "+", "1_0", "\x017"),
 )
 _ODD_DECIMALS = (None, "", "10,5", "10.5d", "NaN", "inf", " 1e1 ", "+.5", "5.", ".", "1e", "0x1p3")
@@ -95,19 +97,22 @@ def messy_map(seed: int) -> dict[str, list]:
         for position, node_id in enumerate(stops):
             shift = chance.choice((-1, 1, 2**31 - 1 - position)) if chance.random() < 0.05 else 0
             way_nodes += [(id, node_id, position + shift)] * chance.choice((1, 1, 1, 2))
+    aliases = [(id, "name", f"Old Lane {n}", "regular") for id in way_ids[::6] for n in range(20)]
     return {
         "node": nodes,
         "node_tags": _tag_rows(chance, node_ids),
         "way": [(id, *_edit(chance)) for id in way_ids if chance.random() < 0.9],
         "way_nodes": chance.sample(way_nodes, len(way_nodes)),
-        "way_tags": _tag_rows(chance, way_ids),
-        "raw_elements": [_messy_delivery(chance, seq) for seq in chance.sample(range(-9, 900), 700)],
+        "way_tags": _tag_rows(chance, way_ids) + aliases,
+        "raw_elements": [
+            _messy_delivery(chance, seq) for seq in chance.sample(range(-9, 900), 700)
+        ],
     }
 
 
 def _position(chance: random.Random) -> tuple[float, float]:
     if chance.random() < 0.1:
-        odd = ((0.0, 0.0), (-0.0, 0.0), (91.0, 20.0), (10.0, 1e12), (float("nan"), 1.0), (90.0, 7.0))
+        odd = ((0.0, 0.0), (-0.0, 0.0), (91.0, 20.0), (10.0, 1e12), (math.nan, 1.0), (90.0, 7.0))
         return chance.choice(odd)
     north, east = (chance.randint(-40, 40) * 7.3 * METRE for _ in "ne")
     across_date_line = (-30 + north, (east + 360) % 360 - 180)

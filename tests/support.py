@@ -77,10 +77,14 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
     return expected.num_rows
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan after adaptive execution has run it."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(result).split("== Initial Plan ==")[0]
 
 
 @contextmanager

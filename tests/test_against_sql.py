@@ -1,8 +1,10 @@
 """Every query whose result SQL can state, against that SQL on three very different maps."""
 
+import re
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan, settings
 from wayfold.deliveries import audits, relations, shapes
 from wayfold.deliveries import sql as deliveries_sql
 from wayfold.geography import places, roads
@@ -30,6 +32,7 @@ QUERIES = {
         audits.street_rule_hits,
         audits.cleaning_side_effects,
         audits.street_ending_audit,
+        audits.street_rule_differences,
         audits.quote_merge_audit,
         relations.flatten_relations,
     ),
@@ -73,6 +76,7 @@ QUERIES = {
         integrity.check_foreign_keys,
         integrity.way_integrity,
         integrity.unused_nodes,
+        integrity.misplaced_nodes,
         spellings.similar_street_names,
     ),
     plans_sql: (
@@ -84,6 +88,12 @@ QUERIES = {
     ),
 }
 
+# Without broadcasts or merged partitions, a small map runs the plans that a large one would.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 each_query = pytest.mark.parametrize(
     ("query", "sql"),
     [
@@ -96,14 +106,25 @@ each_query = pytest.mark.parametrize(
 
 @each_query
 def test_on_a_realistic_map(spark, city_dir, query, sql):
-    assert assert_matches_sql(query(spark, city_dir), city_dir, sql) > 0
+    result = query(spark, city_dir)
+    assert assert_matches_sql(result, city_dir, sql) > 0
+    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
 
 
 @each_query
 def test_on_odd_rows(spark, messy_dir, query, sql):
-    assert assert_matches_sql(query(spark, messy_dir), messy_dir, sql) > 0
+    with settings(spark, AS_IF_LARGE):
+        assert assert_matches_sql(query(spark, messy_dir), messy_dir, sql) > 0
 
 
 @each_query
 def test_on_empty_tables(spark, empty_dir, query, sql):
     assert_matches_sql(query(spark, empty_dir), empty_dir, sql)
+
+
+def test_filters_and_column_choices_reach_the_scan(spark, city_dir):
+    banks = physical_plan(standard.top_banks(spark, city_dir))
+    assert "In(key, [brand,name,operator])" in banks
+    assert "ReadSchema: struct<key:string,value:string>" in banks
+    users = physical_plan(standard.unique_users(spark, city_dir))
+    assert re.findall("ReadSchema: (.*)", users) == ["struct<uid:bigint>"] * 2

@@ -112,7 +112,8 @@ def test_keys_split_at_the_first_colon_except_for_the_local_language(spark):
 def test_cleaning_options(spark):
     tags = [("name", "Red Cross"), ("amenity", "fast_food"), ("created_by", "my_editor")]
     careful = Cleaning(street_rules="whole_words", replace_underscores=True)
-    assert cleaned(spark, tags, careful, "value") == [("Red Cross",), ("fast food",), ("my_editor",)]
+    values = [value for (value,) in cleaned(spark, tags, careful, "value")]
+    assert values == ["Red Cross", "fast food", "my_editor"]
     assert cleaned(spark, tags, Cleaning(street_rules="none"), "k", "value") == tags
     with pytest.raises(ValueError, match="street_rules"):
         Cleaning(street_rules="modern")

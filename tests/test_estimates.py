@@ -16,7 +16,9 @@ def data_dir(request):
 def test_distinct_accounts_and_changesets(spark, data_dir):
     counts = "count(*), count(DISTINCT uid), count(DISTINCT changeset)"
     period = f"if({edit_time('timestamp')} IS NULL, 'unknown', left(timestamp, 4))"
-    sql = f"SELECT {period}, {counts} FROM {EDITS} GROUP BY 1 UNION SELECT 'all', {counts} FROM {EDITS}"
+    sql = f"""
+    SELECT {period}, {counts} FROM {EDITS} GROUP BY 1 UNION SELECT 'all', {counts} FROM {EDITS}
+    """
     found = rows_of(estimates.approx_unique_users(spark, data_dir))
     for estimate, exact in zip(found, rows_of(run_sql(data_dir, sql)), strict=True):
         assert estimate[:2] == exact[:2]
@@ -46,7 +48,10 @@ def test_way_size_quantiles(spark, data_dir):
     sql = f"""
     SELECT CASE WHEN road IS NOT NULL THEN 'road' WHEN building IS NOT NULL THEN 'building'
         ELSE 'other' END, list(size ORDER BY size)
-    FROM (SELECT id, count(DISTINCT position) AS size FROM way LEFT JOIN way_nodes USING (id) GROUP BY id)
+    FROM (
+        SELECT id, count(DISTINCT position) AS size
+        FROM way LEFT JOIN way_nodes USING (id) GROUP BY id
+    )
     LEFT JOIN {smallest("way_tags", "highway", "road")} USING (id)
     LEFT JOIN {smallest("way_tags", "building", "building")} USING (id) GROUP BY 1
     """

@@ -128,8 +128,8 @@ def test_direct_tables_equal_those_loaded_from_csv(spark, tmp_path, extracts):
 
 def test_merging_keeps_the_newest_copy_with_its_own_children(spark, tmp_path, extracts):
     merged = merge_extracts(spark, extracts, tmp_path / "merged")
-    contested = rows_of(merged.where("copies > 1"), "kind", "id", "version", "user", "tags", "copies")
-    assert contested == [("node", 1, 10, "first", [("copy", "2nd main rd")], 3)]
+    contested = merged.where("copies > 1").select("kind", "id", "version", "user", "tags", "copies")
+    assert rows_of(contested) == [("node", 1, 10, "first", [("copy", "2nd main rd")], 3)]
     assert merged.count() == 9
     rejects = ParquetTable(spark, tmp_path / "merged/rejects", "reason string").read()
     assert rows_of(rejects) == [("malformed_file",), *[("unusable_id_or_version",)] * 2]

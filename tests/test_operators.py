@@ -28,17 +28,18 @@ def metres(a, b):
     return 2 * 6_371_000 * math.asin(math.sqrt(math.sin((lat_b - lat_a) / 2) ** 2 + east))
 
 
+def by_distance(point, others):
+    return sorted((metres(point, other), other[0]) for other in others)
+
+
 def scatter(chance, clouds):
     """Numbered points, from (count, lat, lon, spread in metres) for each cloud."""
-    positions = [
-        (
-            min(90.0, lat + chance.uniform(-spread, spread) * METRE),
-            (lon + chance.uniform(-spread, spread) * METRE / math.cos(math.radians(lat)) + 180) % 360
-            - 180,
-        )
-        for count, lat, lon, spread in clouds
-        for _ in range(count)
-    ]
+    positions = []
+    for count, lat, lon, spread in clouds:
+        for _ in range(count):
+            north = chance.uniform(-spread, spread) * METRE
+            east = chance.uniform(-spread, spread) * METRE / math.cos(math.radians(lat))
+            positions.append((min(90.0, lat + north), (lon + east + 180) % 360 - 180))
     chance.shuffle(positions)
     return [(id, *position) for id, position in enumerate(positions)]
 
@@ -93,7 +94,8 @@ def test_with_next_stitches_large_groups_together(spark, max_window_rows):
         for row, following in pairwise([*sorted(set(rows)), (None,)])
     ]
     table = spark.createDataFrame(rows, "id long, position int, node_id long")
-    linked = with_next(table, "id", ["position", "node_id"], max_window_rows=max_window_rows)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        linked = with_next(table, "id", ["position", "node_id"], max_window_rows=max_window_rows)
     assert rows_of(linked) == expected
 
 
@@ -106,9 +108,10 @@ def test_connected_components(spark, max_remaining_edges):
         *[(chance.randrange(400), chance.randrange(400)) for _ in range(220)],
         *[(5000, 5000), (5001, 5002), (5002, 5001)],
     ]
-    expected = [(id, min(group), len(group)) for id, group in groups_of(edges).items() if len(group) > 1]
-    found = connected_components(spark.createDataFrame(edges, "a long, b long"), max_remaining_edges)
-    assert_same_rows(rows_of(found), expected)
+    groups = groups_of([(a, b) for a, b in edges if a != b])
+    expected = [(id, min(group), len(group)) for id, group in groups.items()]
+    table = spark.createDataFrame(edges, "a long, b long")
+    assert_same_rows(rows_of(connected_components(table, max_remaining_edges)), expected)
 
 
 def test_fewest_links_follows_long_chains_and_loops(spark):
@@ -140,7 +143,8 @@ def test_shortest_distances(spark, links_per_block):
 
 def test_pairs_within_work_at_the_poles_and_the_date_line(spark):
     points = scatter(random.Random(4), [(80, 89.9995, 0, 60), (80, -40, 180, 150), (80, 0, 0, 150)])
-    expected = [(a[0], b[0], metres(a, b)) for a, b in combinations(points, 2) if metres(a, b) <= 50]
+    measured = [(a[0], b[0], metres(a, b)) for a, b in combinations(points, 2)]
+    expected = [pair for pair in measured if pair[2] <= 50]
     pairs = pairs_within(spark.createDataFrame(points, POINT), 50)
     assert_same_rows(rows_of(pairs, "id", "other_id", "distance_m"), expected)
 
@@ -150,7 +154,7 @@ def test_nearest_within_is_exact_inside_and_around_a_crowd(spark, max_points_per
     chance = random.Random(5)
     others = scatter(chance, [(400, 10, 20, 8), (60, 10, 20, 500), (20, 10.001, 20, 0)])
     points = scatter(chance, [(100, 10, 20, 10), (200, 10, 20, 600)])
-    nearest = [(point[0], *min((metres(point, other), other[0]) for other in others)) for point in points]
+    nearest = [(point[0], *by_distance(point, others)[0]) for point in points]
     tables = [spark.createDataFrame(rows, POINT) for rows in (points, others)]
     found = nearest_within(*tables, 120, max_points_per_cube=max_points_per_cube)
     expected = [row for row in nearest if row[1] <= 120]
@@ -163,9 +167,7 @@ def test_nearest_few_looks_as_far_as_it_must(spark, count):
     expected = [
         (point[0], id, rank)
         for point in others
-        for rank, (_, id) in enumerate(
-            sorted((metres(point, other), other[0]) for other in others if other != point)[:count], 1
-        )
+        for rank, (_, id) in enumerate(by_distance(point, set(others) - {point})[:count], 1)
     ]
     table = spark.createDataFrame(others, POINT)
     assert_same_rows(rows_of(nearest_few(table, table, count), "id", "other_id", "rank"), expected)
@@ -185,7 +187,8 @@ def test_density_clusters_with_crowds_that_barely_touch_or_miss(spark):
     expected = []
     for id, *_ in points:
         cluster = min((names[core] for core in (near[id] | {id}) & cores), default=None)
-        expected.append((id, "core" if id in cores else "noise" if cluster is None else "border", cluster))
+        role = "core" if id in cores else "noise" if cluster is None else "border"
+        expected.append((id, role, cluster))
     assert {role for _, role, _ in expected} == {"core", "border", "noise"}
     assert rows_of(density_clusters(spark.createDataFrame(points, POINT), 100, 4)) == expected
 
@@ -194,7 +197,9 @@ def test_density_clusters_with_crowds_that_barely_touch_or_miss(spark):
 def test_similar_pairs_misses_nothing(spark, threshold, max_texts):
     chance = random.Random(8)
     letters = "ab\n\U0001f333"
-    texts = {"".join(chance.choices(letters, (9, 9, 1, 1), k=chance.randrange(16))) for _ in range(300)}
+    texts = {
+        "".join(chance.choices(letters, (9, 9, 1, 1), k=chance.randrange(16))) for _ in range(300)
+    }
     pieces = {text: {text[at : at + 3] for at in range(len(text) - 2)} for text in sorted(texts)}
     scored = [
         (a, b, len(pieces[a] & pieces[b]) / len(pieces[a] | pieces[b]))

@@ -10,7 +10,8 @@ from tests.maps import METRE, messy_map, node, path, tags, way
 from tests.support import rows_of, run_sql, write_map
 from wayfold.functions.sql import smallest
 from wayfold.quality.changesets import flag_suspect_changesets
-from wayfold.quality.spellings import resolve_bank_brands
+from wayfold.quality.integrity import misplaced_nodes
+from wayfold.quality.spellings import resolve_bank_brands, tag_value_typos
 from wayfold.quality.suggestions import (
     held_out_accuracy,
     predict_amenity_from_name,
@@ -46,7 +47,10 @@ def test_suggestions_beat_the_commonest_label(spark, city_dir, caplog, predict,
 
 @pytest.mark.parametrize(
     ("predict", "table", "key"),
-    [(predict_amenity_from_name, "node_tags", "amenity"), (predict_road_class, "way_tags", "highway")],
+    [
+        (predict_amenity_from_name, "node_tags", "amenity"),
+        (predict_road_class, "way_tags", "highway"),
+    ],
 )
 def test_repeats_and_held_out_labels_do_not_affect_suggestions(
     spark, tmp_path, messy_dir, predict, table, key
@@ -58,14 +62,13 @@ def test_repeats_and_held_out_labels_do_not_affect_suggestions(
     ]
     tables[table] = relabelled[::-1] + relabelled[::3]
     tables["way_nodes"] += tables["way_nodes"][::2]
-    before, after = (predict(spark, folder) for folder in (messy_dir, write_map(tmp_path, **tables)))
+    before, after = predict(spark, messy_dir), predict(spark, write_map(tmp_path, **tables))
     assert rows_of(before, "id", "predicted") == rows_of(after, "id", "predicted")
 
 
 def test_without_training_examples_nothing_is_suggested(spark, tmp_path):
-    folder = write_map(
-        tmp_path, node_tags=tags(5, name="Oak Cafe", amenity="cafe"), way_tags=tags(1, highway="road")
-    )
+    held_out = tags(5, name="Oak Cafe", amenity="cafe")
+    folder = write_map(tmp_path, node_tags=held_out, way_tags=tags(1, highway="road"))
     amenities = predict_amenity_from_name(spark, folder)
     assert rows_of(amenities) == [(5, "Oak Cafe", "cafe", None)]
     assert rows_of(held_out_accuracy(amenities, F.col("amenity"))) == [(1, None)]
@@ -95,6 +98,25 @@ def test_bank_spellings_resolve_to_brands(spark, tmp_path):
     ]
 
 
+def test_typos_are_matched_within_their_own_key(spark, tmp_path):
+    amenities = ["restaurant"] * 30 + ["fast_food"] * 5 + ["bank"] * 30
+    amenities += ["resturant", "bar; Restaurant", "Fast Food", "tank"]
+    rows = [row for id, amenity in enumerate(amenities) for row in tags(id, amenity=amenity)]
+    folder = write_map(tmp_path, node_tags=rows, way_tags=tags(1, shop="restaurnt", name="Bank"))
+    assert rows_of(tag_value_typos(spark, folder)) == [
+        ("amenity", "Fast Food", 1, "fast_food"),
+        ("amenity", "Restaurant", 1, "restaurant"),
+        ("amenity", "resturant", 1, "restaurant"),
+    ]
+
+
+def test_a_lone_node_that_mirrors_a_town_is_swapped(spark, tmp_path):
+    town = [node(id, 10.5, 20.5) for id in range(10, 110)]
+    strays = [node(1, 20.5, 10.5), node(2, 0.0, 0.0), node(3, 120.0, 10.0), node(4, 40.0, 3.0)]
+    found = misplaced_nodes(spark, write_map(tmp_path, node=town + strays))
+    assert rows_of(found, "id", "problem") == [(1, "swapped"), (2, "zero"), (3, "out_of_range")]
+
+
 def test_damaging_changesets_come_first_with_their_reasons(spark, tmp_path):
     honest = [node(id, 10 + id * METRE, changeset=id // 20) for id in range(1000)]
     dumped = [node(id, 0.0, 0.0, changeset=901) for id in range(1000, 1030)]
@@ -115,7 +137,7 @@ def test_damaging_changesets_come_first_with_their_reasons(spark, tmp_path):
     assert {(row.score, row.reasons) for row in rest} == {(0, "")}
 
 
-@pytest.mark.parametrize("query", [resolve_bank_brands, flag_suspect_changesets])
+@pytest.mark.parametrize("query", [resolve_bank_brands, tag_value_typos, flag_suspect_changesets])
 def test_open_ended_checks_cope_with_odd_and_empty_maps(spark, messy_dir, empty_dir, query):
     assert query(spark, messy_dir).collect()
     assert not query(spark, empty_dir).collect()

@@ -25,7 +25,7 @@ EXTRACTS = [
     f"<!-- {DECOYS} --><osm>{MANY[0]}<!-- {DECOYS} -->{MANY[1]}</osm><!-- {DECOYS} -->",
     extract_xml(MANY[0], f"<note><![CDATA[{DECOYS}</osm>]]></note>", f"<?hint {DECOYS}?>", *MANY),
     extract_xml(MANY[0], f"<create>{''.join(MANY)}</create>", *MANY),
-    extract_xml("<nodes/><node\nid='a>b' x='1'><nd/><tag k=''/><x><tag k='deep'/></x></node><way/>"),
+    "<osm><nodes/><node\nid='a>b' x='1'><nd/><tag k=''/><x><tag k='deep'/></x></node><way/></osm>",
     f'<?xml version="1.0" encoding="ISO-8859-1"?>{extract_xml(*MANY)}'.encode("latin-1"),
     extract_xml(*MANY).encode("utf-16"),
     '<!DOCTYPE osm [<!ENTITY who "asha">]>' + extract_xml(*MANY, '<node user="&who;"/>'),
@@ -71,7 +71,8 @@ def test_one_large_file_is_shared_among_tasks(spark, tmp_path):
 def test_a_scan_knows_the_byte_offset_of_each_element(spark, tmp_path):
     folder = write_files(tmp_path, {"a.osm": extract_xml(*MANY), "b.osm": TINY_EXTRACT})
     scan = read_extracts(spark, list_files(spark, folder), 100)
-    ((path, location),) = rows_of(scan.locate(scan.rows.where("kind = 'relation'")), "path", "location")
+    relations = scan.locate(scan.rows.where("kind = 'relation'"))
+    ((path, location),) = rows_of(relations, "path", "location")
     assert path.endswith("/b.osm")
     assert location == TINY_EXTRACT.encode().index(b"<relation")
 

@@ -70,11 +70,11 @@ def test_retagging_withdraws_an_amenity_from_the_published_list(spark, tmp_path)
 
 
 def test_redeliveries_and_late_arrivals_count_in_the_hour_of_the_edit(spark, tmp_path):
-    feed = Feed(spark, tmp_path, HourlyEdits)
+    feed, years_later = Feed(spark, tmp_path, HourlyEdits), datetime(2019, 1, 1, tzinfo=UTC)
     feed.deliver(delivery(1, received_at=datetime(2016, 1, 1, 1, tzinfo=UTC)), delivery(2))
     counts = feed.deliver(
         delivery(3, received_at=datetime(2016, 1, 1, 1, 0, 0, 1, UTC)),
-        delivery(4, id="01", timestamp=at("00:59:59"), received_at=datetime(2019, 1, 1, tzinfo=UTC)),
+        delivery(4, id="01", timestamp=at("00:59:59"), received_at=years_later),
         delivery(5, timestamp="2016-02-30T00:00:00Z"),
         delivery(6, version=None),
     )
@@ -127,7 +127,8 @@ def test_each_extract_lands_once_despite_a_crash_between_tables(spark, tmp_path)
 
     assert rows_of(job.tables["node"].read().groupBy("file_id").count()) == [(7, 4), (8, 1)]
     assert [table.read().count() for table in job.tables.values()] == [5, 11, 2, 6, 4]
-    assert rows_of(job.rejects.read(), "reason") == [("invalid_element",), *[("malformed_file",)] * 2]
+    reasons = job.rejects.read().groupBy("reason").count()
+    assert rows_of(reasons) == [("invalid_element", 1), ("malformed_file", 2)]
     assert rows_of(top_banks(spark, job.folder)) == [("Peoples BANK", 2)]
 
 

@@ -7,13 +7,13 @@ import pytest
 from tests.extracts import parse_whole
 from tests.maps import delivery, node, path, tags, way
 from tests.support import Crash, crash, final_plan, rows_of, write_files, write_map
+from wayfold.operators.keys import RepeatedKey
 from wayfold.operators.unions import stack
 from wayfold.plans.export import export_extract_xml, export_tables_csv
 from wayfold.plans.load import load_csv, reload_table
 from wayfold.plans.repair import repair_doubled_rows
 from wayfold.plans.tiles import TiledTables, split_into_tiles
 from wayfold.plans.update import upsert_elements
-from wayfold.operators.keys import RepeatedKey
 from wayfold.reports.standard import table_row_counts
 from wayfold.sources.map_data import MapData
 from wayfold.sources.versions import commit
@@ -22,7 +22,9 @@ from wayfold.sources.warehouse import Warehouse
 NODE_HEADER = "id,lat,lon,user,uid,version,changeset,timestamp\r\n"
 EXPORTS = {
     "export_1/node.csv": NODE_HEADER
-    + '1,north,2,broken,3,1,4,t\r\n1,1.5,2,"o\'neil, ""jr""",3,007,4,\r\n\r\n1,9,9,later,3,1,4,t\r\n',
+    + "1,north,2,broken,3,1,4,t\r\n"
+    + '1,1.5,2,"o\'neil, ""jr""",3,007,4,\r\n\r\n'
+    + "1,9,9,later,3,1,4,t\r\n",
     "export_1/node_tags.csv": "type,value,key,id\nt, v ,k,'1'\nt, v ,k,1\nt,,k,99\nt,v,k\n",
     "export_1/way.csv": "id,user,uid,version,changeset,timestamp\n1,mei,3,1,4,t\n",
     "export_1/way_nodes.csv": "id,node_id,position\n1,1,0\n1,,1\n1,2,2147483648\n",

@@ -13,7 +13,8 @@ from wayfold.deliveries import audits, relations, shapes
 from wayfold.functions.tag_keys import LOCAL_LANGUAGE
 from wayfold.geography import places, roads
 from wayfold.operators.cleaning import Cleaning, StreetRules
-from wayfold.plans import end_to_end, export, extract, load, merge, repair, tiles, update
+from wayfold.plans import export, extract, load, merge, repair, tiles, update
+from wayfold.plans.end_to_end import extract_to_reports
 from wayfold.quality import changesets, integrity, spellings, suggestions
 from wayfold.reports import contributors, estimates, standard, tags
 from wayfold.schemas import ELEMENT, TABLES
@@ -71,7 +72,7 @@ def find_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn XML extracts into CSV, the CSV into tables, and the tables into reports."""
-    return end_to_end.extract_to_reports(spark, args.input, args.output, args.strict, _cleaning(args))
+    return extract_to_reports(spark, args.input, args.output, args.strict, _cleaning(args))
 
 
 def _extract_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -146,8 +147,9 @@ def _parameter(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    common, cleaning, strict, streaming = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+def _option_groups() -> list[argparse.ArgumentParser]:
+    groups = [argparse.ArgumentParser(add_help=False) for _ in range(4)]
+    common, cleaning, strict, streaming = groups
     common.add_argument("--master", help="the Spark master; leave it out under spark-submit")
     common.add_argument("--show", type=int, default=100, metavar="ROWS", help="rows to print")
     common.add_argument("--save", metavar="DIR", help="write the result to a new Parquet folder")
@@ -160,7 +162,12 @@ def _parser() -> argparse.ArgumentParser:
         help="refuse an XML file with an invalid element, or a CSV load with a repeated key",
     )
     streaming.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
+    return groups
+
 
+def _parser() -> argparse.ArgumentParser:
+    common, cleaning, strict, streaming = _option_groups()
+    choices = {"table": TABLES, "job": _STREAMS, "name": find_queries()}
     parser = argparse.ArgumentParser(prog="wayfold", description="Clean and analyse map extracts.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -173,7 +180,6 @@ def _parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         subparser.set_defaults(handler=handler)
-        choices = {"table": TABLES, "job": _STREAMS, "name": find_queries()}
         for operand in operands.split():
             subparser.add_argument(operand, metavar=operand.upper(), choices=choices.get(operand))
         return subparser

@@ -87,10 +87,8 @@ def cleaning_side_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def street_ending_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last words of street names before and after cleaning, to find missed abbreviations."""
-    tags = explode_tags(_deliveries(spark, data_dir)).where(F.col("k").isin(*STREET_KEYS))
-    names = count_rows(tags, trim_ascii("v").alias("raw")).where(F.col("raw") != "")
-    names = clean_streets(names.withColumn("cleaned", F.col("raw")), "cleaned")
-    endings = F.array(*[F.substring_index(name, " ", -1) for name in ("raw", "cleaned")])
+    names = _street_names(spark, data_dir)
+    endings = F.array(*[F.substring_index(name, " ", -1) for name in ("raw", "classic")])
     is_raw = F.col("stage") == 0
     return (
         names.select(F.posexplode(endings).alias("stage", "ending"), "num")
@@ -102,6 +100,13 @@ def street_ending_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def street_rule_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Street names that would be stored differently after a switch to the whole-word rules."""
+    whole_words = streets.standardise_whole_words(F.col("raw")).alias("whole_words")
+    names = _street_names(spark, data_dir).select("raw", "classic", whole_words, "num")
+    return names.where(F.col("classic") != F.col("whole_words"))
+
+
 def quote_merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """User names and tag values that lose quotes at load, and how many spellings then merge."""
     elements = _deliveries(spark, data_dir)
@@ -123,5 +128,12 @@ def quote_merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _street_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trimmed street name, `raw`, with its `num` of tags and its `classic` cleaning."""
+    tags = explode_tags(_deliveries(spark, data_dir)).where(F.col("k").isin(*STREET_KEYS))
+    names = count_rows(tags, trim_ascii("v").alias("raw")).where(F.col("raw") != "")
+    return clean_streets(names.withColumn("classic", F.col("raw")), "classic")
+
+
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return MapData(spark, data_dir)["raw_elements"]

@@ -161,6 +161,13 @@ FROM (
 ) GROUP BY ending
 """
 
+STREET_RULE_DIFFERENCES = f"""
+WITH {_STEPS}
+SELECT s0 AS raw, s7 AS classic, value AS whole_words, count(*) AS num
+FROM steps JOIN ({CLEAN_STREET_NAMES_CORRECTED}) USING (seq, pos, k)
+WHERE k = 'addr:street' AND s7 <> value GROUP BY ALL
+"""
+
 QUOTE_MERGE_AUDIT = f"""
 SELECT field, {unquoted("spelling")} AS stripped, count(DISTINCT spelling) AS spellings,
     count(*) AS num, count(*) FILTER (regexp_matches(spelling, '["'']')) AS changed

@@ -33,9 +33,9 @@ def haversine_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> C
     return F.when((lat_a + lon_a + lat_b + lon_b).isNotNull(), metres)
 
 
-def degree_cell(degrees: Column | str, cells_per_degree: int) -> Column:
+def degree_cell(degrees: str, cells_per_degree: int) -> Column:
     """The row or column that a latitude or longitude has in a grid of degrees."""
-    return F.floor(F.try_multiply(degrees, F.lit(cells_per_degree))).cast("int")
+    return F.floor(F.col(degrees) * cells_per_degree).try_cast("int")
 
 
 def earth_centred() -> dict[str, Column]:

@@ -53,7 +53,8 @@ def metres(a: str, b: str) -> str:
     """The great-circle distance between the rows with the aliases `a` and `b`."""
     return f"""(2 * 6371000 * asin(sqrt(least(1,
         pow(sin(radians({b}.lat - {a}.lat) / 2), 2)
-        + cos(radians({a}.lat)) * cos(radians({b}.lat)) * pow(sin(radians({b}.lon - {a}.lon) / 2), 2)
+        + cos(radians({a}.lat)) * cos(radians({b}.lat))
+            * pow(sin(radians({b}.lon - {a}.lon) / 2), 2)
     ))))"""
 
 
@@ -66,4 +67,4 @@ def smallest(table: str, key: str, column: str, tag_type: str = "regular") -> st
 
 
 def _checked_cast(text: str, syntax: str, sql_type: str) -> str:
-    return f"(CASE WHEN regexp_full_match({text}, '{syntax}') THEN TRY_CAST({text} AS {sql_type}) END)"
+    return f"if(regexp_full_match({text}, '{syntax}'), TRY_CAST({text} AS {sql_type}), NULL)"

@@ -24,6 +24,11 @@ def without_quotes(text: Column | str) -> Column:
     return F.replace(F.replace(text, F.lit('"')), F.lit("'"))
 
 
+def words(text: Column | str) -> Column:
+    """The runs of letters and digits of any script, with A to Z in lower case."""
+    return F.regexp_extract_all(lower_ascii(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
 def mentions(text: Column | str, keyword: str) -> Column:
     """Whether `keyword` occurs anywhere in the text, ignoring ASCII case."""
     return F.rlike(text, F.lit("(?i)" + re.escape(keyword)))

@@ -4,7 +4,7 @@ Distances are great-circle metres. Except in the directory, nodes with impossibl
 left out. Where an element has several values under one key, the smallest counts.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions import geo
@@ -31,6 +31,8 @@ from wayfold.operators.ways import most_used_nodes, with_coordinates
 from wayfold.sources.map_data import MapData
 from wayfold.workspace import materialize
 
+_MAX_COPIES_OF_A_ROAD = 16
+
 
 def place_directory(
     spark: SparkSession, data_dir: str, language: str = LOCAL_LANGUAGE
@@ -122,15 +124,40 @@ def address_street_check(spark: SparkSession, data_dir: str, radius_m: float = 2
     addresses = materialize(
         skew_join(streets, _positions(data), "id").withColumn("name", lower_ascii("street"))
     )
-    names = data["way_tags"].where(NAME.matches()).select("id", lower_ascii("value").alias("name"))
-    roads = skew_join(names.distinct(), ids_with(data["way_tags"], HIGHWAY), "id")
-    road_nodes = with_coordinates(skew_join(data["way_nodes"], roads, "id"), data["node"], "inner")
+    road_names = materialize(_road_names(data["way_tags"]))
+    lines = road_names.select("id", "line").distinct()
+    line_nodes = with_coordinates(skew_join(data["way_nodes"], lines, "id"), data["node"], "inner")
 
     spot = ["name", "lat", "lon"]
-    nearest = nearest_within(addresses.select(*spot), road_nodes, radius_m, ["name"])
-    return skew_join(addresses, nearest, spot, "left").select(
-        "id", "street", F.col("other_id").alias("way_id"), "distance_m"
+    spots = addresses.select(*spot)
+    own_lines = road_names.where(F.col("line") != _shared_line()).select("name", "line")
+    searches = spots.withColumn("line", _shared_line()).unionByName(
+        skew_join(spots, own_lines, "name")
+    )
+    nearest = (
+        nearest_within(searches, line_nodes, radius_m, ["line"])
+        .groupBy(*spot)
+        .agg(F.min(F.struct("distance_m", F.col("other_id").alias("way_id"))).alias("nearest"))
     )
+    matched = skew_join(addresses, nearest, spot, "left")
+    return matched.select("id", "street", "nearest.way_id", "nearest.distance_m")
+
+
+def _road_names(way_tags: DataFrame) -> DataFrame:
+    """Each road's lower-case names, with the `line` under which its nodes are searched.
+
+    Roads of one name share a line. A road with very many names is a line of its own instead, so
+    that its nodes are not copied once per name.
+    """
+    names = values_of(way_tags.withColumn("value", lower_ascii("value")), NAME, "name")
+    roads = count_rows(names, "id").join(ids_with(way_tags, HIGHWAY), "id")
+    own_line = F.when(F.col("num") > _MAX_COPIES_OF_A_ROAD, F.format_string("way %d", "id"))
+    line = own_line.otherwise(_shared_line()).alias("line")
+    return skew_join(names, roads, "id").select("id", "name", line)
+
+
+def _shared_line() -> Column:
+    return F.concat(F.lit("name "), "name")
 
 
 def _positions(data: MapData) -> DataFrame:

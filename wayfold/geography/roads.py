@@ -73,17 +73,15 @@ def road_length_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_junctions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nodes where two or more different roads meet, with the sorted street names there."""
     data = MapData(spark, data_dir)
-    tags = data["way_tags"]
-    roads = skew_join(values_of(tags, NAME, "name"), ids_with(tags, HIGHWAY), "id", "right")
+    roads = ids_with(data["way_tags"], HIGHWAY)
+    stops = skew_join(data["way_nodes"].select("id", "node_id"), roads, "id").distinct()
+    shared = stops.groupBy("node_id").agg(F.count("*").alias("roads")).where(F.col("roads") >= 2)
+    # Names are joined last, so that a road's names are copied only to its junctions.
+    names = values_of(data["way_tags"], NAME, "name")
     junctions = (
-        skew_join(data["way_nodes"], roads, "id")
-        .groupBy("node_id")
-        .agg(
-            F.count_distinct("id").alias("roads"),
-            F.sort_array(F.collect_set("name")).alias("names"),
-        )
-        .where(F.col("roads") >= 2)
-        .withColumnRenamed("node_id", "id")
+        skew_join(skew_join(stops, shared, "node_id"), names, "id", "left")
+        .groupBy(F.col("node_id").alias("id"), "roads")
+        .agg(F.sort_array(F.collect_set("name")).alias("names"))
     )
     return data["node"].select("id", "lat", "lon").join(junctions, "id")
 

@@ -101,6 +101,8 @@ def nearest_few(
         ranked, served = materialize_counted(ranked, F.col("rank") == count)
         if served == waiting or radius_m > math.pi * geo.EARTH_RADIUS_M:
             return union_all([*found, ranked])
+        if not found:
+            others = materialize(others)
         complete = ranked.where(F.col("rank") == count).select("id")
         found.append(ranked.join(complete, "id", "left_semi"))
         points, waiting = points.join(complete, "id", "left_anti"), waiting - served

@@ -4,7 +4,6 @@ import heapq
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -22,11 +21,11 @@ def fewest_links(links: DataFrame) -> DataFrame:
 
     Each pass doubles the depth that is covered, so even long chains take few passes.
     """
-    direct = links.where(F.col("origin") != F.col("target")).distinct()
+    direct = links.select("origin", "target").where(F.col("origin") != F.col("target")).distinct()
     paths, deepest = materialize_counted(direct.withColumn("depth", F.lit(1)))
     covered = 1
     while deepest:
-        heads = paths.where(F.col("depth") == covered).select("origin", F.col("target").alias("via"))
+        heads = paths.where(F.col("depth") == covered).drop("depth").toDF("origin", "via")
         longer = (
             skew_join(heads, paths.withColumnRenamed("origin", "via"), "via")
             .where(F.col("origin") != F.col("target"))

@@ -9,7 +9,7 @@ from wayfold.operators.joins import skew_join
 from wayfold.operators.unions import union_all
 from wayfold.workspace import materialize
 
-MAX_WINDOW_ROWS = 500_000
+MAX_WINDOW_ROWS = 100_000
 
 
 def with_next(

@@ -29,6 +29,7 @@ CUISINE = Tag("cuisine")
 HIGHWAY = Tag("highway")
 NAME = Tag("name")
 OPERATOR = Tag("operator")
+SHOP = Tag("shop")
 STREET = Tag("street", "addr")
 
 # The amenities that serve food.

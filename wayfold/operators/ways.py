@@ -17,9 +17,7 @@ PATH_ORDER = ("position", "node_id")
 def most_used_nodes(way_nodes: DataFrame, nodes: DataFrame, limit: int) -> DataFrame:
     """Those of the `limit` most referenced node ids that are in `nodes`, with its columns."""
     ranked = most_common(way_nodes, "node_id", limit).select(F.col("node_id").alias("id"))
-    # Ids are unique, so the second limit drops nothing. It proves to the optimizer that the
-    # result is small enough to broadcast.
-    return nodes.join(ranked, "id", "left_semi").limit(limit)
+    return nodes.join(ranked, "id", "left_semi")
 
 
 def with_coordinates(way_nodes: DataFrame, nodes: DataFrame, how: str = "left") -> DataFrame:

@@ -79,6 +79,6 @@ def nest_elements(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return nested | {"way": _with_children(nested["way"], tables["way_nodes"], "nds", nds)}
 
 
-def _with_children(parents: DataFrame, children: DataFrame, name: str, as_list: Column) -> DataFrame:
-    lists = children.groupBy("id").agg(as_list.alias(name))
+def _with_children(parents: DataFrame, children: DataFrame, name: str, gather: Column) -> DataFrame:
+    lists = children.groupBy("id").agg(gather.alias(name))
     return parents.join(lists, "id", "left").withColumn(name, F.coalesce(name, F.array()))

@@ -16,9 +16,10 @@ from wayfold.functions.text import without_quotes
 from wayfold.operators.keys import RepeatedKey, contested_keys, mark_repeats
 from wayfold.operators.unions import stack, union_all
 from wayfold.plans.rejects import set_aside, unreadable_files
-from wayfold.schemas import COLUMN_TYPES, PARENT_TABLES, TEXT
+from wayfold.schemas import COLUMN_TYPES, PARENT_TABLES, TABLES, TEXT
 from wayfold.sources.csv_exports import read_csv_records, target_table
 from wayfold.sources.files import InputFile, list_files
+from wayfold.sources.ranges import from_files
 from wayfold.sources.versions import Change, ParquetTable, commit
 from wayfold.sources.warehouse import Warehouse
 from wayfold.workspace import materialize_counted
@@ -50,19 +51,14 @@ def load_csv(
     `rows_added`, and `rows_after` = `rows_before` + `rows_added`.
     """
     files = list_files(spark, input_dir)
-    tallies = [_row_counts(warehouse, "rows_before")]
+    before, records = stack("table_name", warehouse.read()), []
     for batch in [files] if strict else _batches(files, batch_bytes):
-        tallies += _load_batch(spark, batch, warehouse, strict)
-    tallies.append(_row_counts(warehouse, "rows_after"))
-
-    tally = union_all(tallies)
-    figures = ("rows_before", "records", "bad_records", "key_conflicts", "rows_added", "rows_after")
-    totals = [F.sum(name if name in tally.columns else F.lit(0)).alias(name) for name in figures]
-    return tally.groupBy("table_name").agg(*totals).fillna(0)
+        records += _load_batch(spark, batch, warehouse, strict)
+    return _account(before, records, stack("table_name", warehouse.read()))
 
 
 def reload_table(spark: SparkSession, input_dir: str, warehouse: Warehouse, name: str) -> None:
-    """Drop one table, create it again and load it from its CSV files. The others are not touched."""
+    """Drop one table, create it again and load it from its CSV files. The others stay."""
     files = [file for file in list_files(spark, input_dir) if target_table(file.name) == name]
     warehouse.tables[name].drop()
     warehouse.tables[name].create()
@@ -84,43 +80,37 @@ def _batches(files: list[InputFile], batch_bytes: int) -> Iterator[list[InputFil
 def _load_batch(
     spark: SparkSession, files: list[InputFile], warehouse: Warehouse, strict: bool
 ) -> list[DataFrame]:
-    """Commit whatever the targets still lack of `files`; return its tally, if there was any."""
+    """Commit whatever the targets still lack of `files`. Returns the records, in pieces."""
     unreported = _not_yet_in(warehouse.rejects, files)
     unloaded = {
         name: _not_yet_in(table, [file for file in files if target_table(file.name) == name])
         for name, table in warehouse.tables.items()
     }
-    to_load = sorted(file for table_files in unloaded.values() for file in table_files)
-    to_read = sorted({*unreported, *to_load})
-    if not to_read:
+    to_load = [file for table_files in unloaded.values() for file in table_files]
+    if not (unreported or to_load):
         return []
-    scan = read_csv_records(spark, to_read, annotate=_typed)
+    scan = read_csv_records(spark, sorted({*unreported, *to_load}), annotate=_typed)
 
     def only(rows: DataFrame, wanted: list[InputFile]) -> DataFrame:
-        unwanted = [file.file_id for file in set(to_read).difference(wanted)]
-        return rows.where(~F.col("file_id").isin(unwanted)) if unwanted else rows
+        return rows.where(~from_files([file.file_id for file in set(scan.inputs) - set(wanted)]))
+
+    records = only(scan.rows, to_load)
+    is_keyed = F.col("table_name").isin(*PARENT_TABLES) & F.isnull("reason")
+    keyed = _with_key_conflicts(records.where(is_keyed), warehouse, strict)
+    others = records.where(~is_keyed)
 
-    records = _with_key_conflicts(only(scan.rows, to_load), warehouse, strict)
-    reason = F.col("reason")
-    refused = scan.locate(only(records, unreported).where(reason.isNotNull()))
+    refused = scan.locate(only(keyed.unionByName(others), unreported).dropna(subset="reason"))
     rejects = set_aside(
-        refused.withColumnRenamed("table_name", "kind"), reason, F.col("text")
+        refused.withColumnRenamed("table_name", "kind"), F.col("reason"), F.col("text")
     ).unionByName(unreadable_files(only(scan.files, unreported), "skipped_file"))
 
     # Rejects go first: once a table has the rows, their ids would all count as conflicts.
     changes = _appending(warehouse.rejects, rejects, unreported)
     for name, table in warehouse.tables.items():
-        rows = records.where((F.col("table_name") == name) & reason.isNull())
-        changes += _appending(table, rows, unloaded[name])
+        rows = (keyed if name in PARENT_TABLES else others).where(F.isnull("reason"))
+        changes += _appending(table, rows.where(F.col("table_name") == name), unloaded[name])
     commit(*changes)
-
-    tally = records.groupBy("table_name").agg(
-        F.count("*").alias("records"),
-        F.count_if(reason != "repeated_key").alias("bad_records"),
-        F.count_if(reason == "repeated_key").alias("key_conflicts"),
-        F.count_if(reason.isNull()).alias("rows_added"),
-    )
-    return [tally]
+    return [keyed, others]
 
 
 def _typed(records: DataFrame) -> DataFrame:
@@ -128,21 +118,21 @@ def _typed(records: DataFrame) -> DataFrame:
     numeric = {name: kind for name, kind in COLUMN_TYPES.items() if kind != TEXT}
     numbers = {f"{name}_number": parse(F.col(name), kind) for name, kind in numeric.items()}
     broken = [F.isnotnull(name) & F.isnull(f"{name}_number") for name in numeric]
-    reason = F.when(F.isnotnull("misfit"), "wrong_field_count").when(reduce(or_, broken), "bad_number")
+    reason = F.when(F.isnotnull("misfit"), "wrong_field_count")
+    reason = reason.when(reduce(or_, broken), "bad_number")
+    text = F.when(F.isnotnull("reason"), F.concat_ws(",", "misfit", *COLUMN_TYPES))
     return (
         records.withColumns({name: without_quotes(name) for name in COLUMN_TYPES})
         .withColumns(numbers)
         .withColumn("reason", reason)
-        .withColumn("text", F.when(F.isnotnull("reason"), F.concat_ws(",", "misfit", *COLUMN_TYPES)))
+        .withColumn("text", text)
         .withColumns({name: F.col(f"{name}_number") for name in numeric})
         .drop("misfit", *numbers)
     )
 
 
-def _with_key_conflicts(records: DataFrame, warehouse: Warehouse, strict: bool) -> DataFrame:
-    """Give the `reason` 'repeated_key' to sound nodes and ways whose id is already taken."""
-    is_keyed = F.col("table_name").isin(*PARENT_TABLES) & F.col("reason").isNull()
-    keyed = records.where(is_keyed)
+def _with_key_conflicts(keyed: DataFrame, warehouse: Warehouse, strict: bool) -> DataFrame:
+    """Give the `reason` 'repeated_key' to the sound nodes and ways whose id is already taken."""
     claims = keyed.select(*_KEY, "seq")
     parents = {kind: warehouse.tables[kind] for kind in PARENT_TABLES}
     if filled := {kind: table.read() for kind, table in parents.items() if table.latest().parts}:
@@ -152,13 +142,12 @@ def _with_key_conflicts(records: DataFrame, warehouse: Warehouse, strict: bool)
 
     contested, count = materialize_counted(contested_keys(claims, _KEY))
     if not count:
-        return records
+        return keyed
     if strict:
         example = contested.orderBy(*_KEY).first()
         raise RepeatedKey(f"{count} ids are not unique, such as {example.table_name} {example.id}.")
     marked = mark_repeats(keyed, contested, _KEY)
-    judged = marked.withColumn("reason", F.when(F.col("repeat"), "repeated_key")).drop("repeat")
-    return records.where(~is_keyed).unionByName(judged)
+    return marked.withColumn("reason", F.when(F.col("repeat"), "repeated_key")).drop("repeat")
 
 
 def _not_yet_in(table: ParquetTable, files: list[InputFile]) -> list[InputFile]:
@@ -171,6 +160,22 @@ def _appending(table: ParquetTable, rows: DataFrame, files: list[InputFile]) ->
     return [table.appending(rows, files=taken)] if files else []
 
 
-def _row_counts(warehouse: Warehouse, column: str) -> DataFrame:
-    count = F.count("*").alias(column)
-    return stack("table_name", {name: rows.agg(count) for name, rows in warehouse.read().items()})
+def _account(before: DataFrame, records: list[DataFrame], after: DataFrame) -> DataFrame:
+    """Count stored rows and loaded records. Every table gets a row, even if it has none."""
+    outcome = F.coalesce("reason", F.lit("added"))
+    names = before.sparkSession.range(1).select(F.explode(F.lit(list(TABLES))).alias("table_name"))
+    entries = [
+        before.select("table_name", F.lit("before").alias("entry")),
+        *[rows.select("table_name", outcome.alias("entry")) for rows in records],
+        after.select("table_name", F.lit("after").alias("entry")),
+    ]
+    figures = {
+        "rows_before": ["before"],
+        "records": ["wrong_field_count", "bad_number", "repeated_key", "added"],
+        "bad_records": ["wrong_field_count", "bad_number"],
+        "key_conflicts": ["repeated_key"],
+        "rows_added": ["added"],
+        "rows_after": ["after"],
+    }
+    counts = [F.count_if(F.col("entry").isin(kinds)).alias(name) for name, kinds in figures.items()]
+    return union_all([names, *entries]).groupBy("table_name").agg(*counts)

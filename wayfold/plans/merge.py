@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wayfold.operators.ranking import best_per_group
 from wayfold.operators.validation import split_by_identity
-from wayfold.plans.rejects import set_aside, unreadable_files
+from wayfold.plans.rejects import unidentified_elements, unreadable_files
 from wayfold.schemas import BIGINT, REJECT, VERSIONED_ELEMENT, extended
 from wayfold.sources.files import list_files
 from wayfold.sources.versions import ParquetTable, commit
@@ -26,7 +26,7 @@ def merge_extracts(spark: SparkSession, input_dir: str, output_dir: str) -> Data
     winners = best_per_group(
         usable, ["kind", "id"], ["version", -F.col("seq")], F.count("*").alias("copies")
     )
-    left_out = set_aside(scan.locate(unusable), "unusable_id_or_version", F.col("version"))
+    left_out = unidentified_elements(scan.locate(unusable))
 
     elements = ParquetTable(spark, f"{output_dir}/elements", MERGED_ELEMENT)
     rejects = ParquetTable(spark, f"{output_dir}/rejects", REJECT)

@@ -25,3 +25,8 @@ def invalid_elements(scan: Scan) -> DataFrame:
     """One reject per faulty element of a scan annotated by `validation.with_validity`."""
     invalid = scan.locate(scan.rows.where(~F.col("valid")))
     return set_aside(invalid, "invalid_element", describe_faults())
+
+
+def unidentified_elements(elements: DataFrame) -> DataFrame:
+    """One reject per element that `validation.split_by_identity` left out."""
+    return set_aside(elements, "unusable_id_or_version", F.col("version"))

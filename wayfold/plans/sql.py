@@ -82,7 +82,7 @@ ways AS (
 )
 SELECT tile[1] AS tile_y, tile[2] AS tile_x, count(*) FILTER (what = 'own') AS own_nodes,
     count(*) FILTER (what = 'extra') AS extra_nodes, count(*) FILTER (what = 'way') AS ways,
-    count(*) FILTER (what = 'node_tag') AS node_tags, count(*) FILTER (what = 'way_tag') AS way_tags,
-    count(*) FILTER (what = 'way_node') AS way_nodes
+    count(*) FILTER (what = 'node_tag') AS node_tags,
+    count(*) FILTER (what = 'way_tag') AS way_tags, count(*) FILTER (what = 'way_node') AS way_nodes
 FROM contents GROUP BY tile
 """

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions import geo
@@ -57,44 +57,51 @@ def split_into_tiles(
     output_dir: str | None = None,
     tiles_per_degree: int = TILES_PER_DEGREE,
 ) -> DataFrame:
-    """Write regional extracts as `TiledTables`, and return each tile's row counts.
+    """Write regional extracts as `TiledTables`, and count the rows that each tile got."""
+    output = TiledTables(spark, output_dir or scratch_folder(spark, "tiles"))
+    output.write(assign_tiles(MapData(spark, data_dir).tables(), tiles_per_degree))
+
+    table = F.col("table_name")
+    is_own = F.array(*_TILE) == F.array(*_own_tile(tiles_per_degree).values())
+    written = stack("table_name", {name: output.read(name) for name in TABLES})
+    return written.groupBy(*_TILE).agg(
+        F.count_if((table == "node") & is_own).alias("own_nodes"),
+        F.count_if((table == "node") & ~is_own).alias("extra_nodes"),
+        F.count_if(table == "way").alias("ways"),
+        *[F.count_if(table == name).alias(name) for name in ("node_tags", "way_tags", "way_nodes")],
+    )
+
+
+def assign_tiles(tables: dict[str, DataFrame], tiles_per_degree: int) -> dict[str, DataFrame]:
+    """Each table's rows, once for every tile that they belong to.
 
     A tile holds its own nodes, every way that touches one of them, the further nodes of those
     ways, and the child rows of all these. Nodes with impossible coordinates count as missing.
     """
-    data = MapData(spark, data_dir)
-    own_tile = {
-        "tile_y": geo.degree_cell("lat", tiles_per_degree),
-        "tile_x": geo.degree_cell("lon", tiles_per_degree),
-    }
-    is_own = F.array(*_TILE) == F.array(*own_tile.values())
-    nodes = data["node"].where(geo.is_located())
-    own_nodes = nodes.withColumns(own_tile)
-
+    nodes = tables["node"].where(geo.is_located())
+    own_nodes = nodes.withColumns(_own_tile(tiles_per_degree))
     homes = own_nodes.select(F.col("id").alias("node_id"), *_TILE)
-    stops = materialize(skew_join(data["way_nodes"].select("id", "node_id"), homes, "node_id"))
-    way_tiles = materialize(stops.drop("node_id").distinct().join(data["way"], "id", "left_semi"))
-    visits = (
+    stops = materialize(skew_join(tables["way_nodes"].select("id", "node_id"), homes, "node_id"))
+    way_tiles = materialize(stops.drop("node_id").distinct().join(tables["way"], "id", "left_semi"))
+
+    guests = (
         skew_join(stops.select("id", "node_id", F.array(*_TILE).alias("home")), way_tiles, "id")
         .where(F.col("home") != F.array(*_TILE))
         .select(F.col("node_id").alias("id"), *_TILE)
+        .distinct()
     )
-    tiled_nodes = own_nodes.unionByName(materialize(skew_join(visits.distinct(), nodes, "id")))
+    tiled_nodes = own_nodes.unionByName(materialize(skew_join(guests, nodes, "id")))
+    return {
+        "node": tiled_nodes,
+        "node_tags": skew_join(tables["node_tags"], tiled_nodes.select("id", *_TILE), "id"),
+        "way": skew_join(tables["way"], way_tiles, "id"),
+        "way_nodes": skew_join(tables["way_nodes"], way_tiles, "id"),
+        "way_tags": skew_join(tables["way_tags"], way_tiles, "id"),
+    }
 
-    output = TiledTables(spark, output_dir or scratch_folder(spark, "tiles"))
-    output.write(
-        {
-            "node": tiled_nodes,
-            "node_tags": skew_join(data["node_tags"], tiled_nodes.select("id", *_TILE), "id"),
-        }
-        | {name: skew_join(data[name], way_tiles, "id") for name in ("way", "way_nodes", "way_tags")}
-    )
 
-    table = F.col("table_name")
-    written = stack("table_name", {name: output.read(name) for name in TABLES})
-    return written.groupBy(*_TILE).agg(
-        F.count_if((table == "node") & is_own).alias("own_nodes"),
-        F.count_if((table == "node") & ~is_own).alias("extra_nodes"),
-        F.count_if(table == "way").alias("ways"),
-        *[F.count_if(table == name).alias(name) for name in ("node_tags", "way_tags", "way_nodes")],
-    )
+def _own_tile(tiles_per_degree: int) -> dict[str, Column]:
+    return {
+        "tile_y": geo.degree_cell("lat", tiles_per_degree),
+        "tile_x": geo.degree_cell("lon", tiles_per_degree),
+    }

@@ -7,7 +7,7 @@ from wayfold.functions import geo
 from wayfold.functions.parsing import parse_edit_time
 from wayfold.functions.text import trim_ascii
 from wayfold.operators.unions import stack
-from wayfold.quality.integrity import twins, used_node_ids, way_integrity
+from wayfold.quality.integrity import misplaced_nodes, node_uses, twins, way_integrity
 from wayfold.reports.contributors import summarise_changesets
 from wayfold.sources.map_data import MapData
 from wayfold.workspace import materialize
@@ -49,22 +49,13 @@ def flag_suspect_changesets(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = materialize(
         summary.withColumns({"elements": F.col("nodes") + F.col("ways"), "extent_km": extent_km})
     )
-    figures = ["nodes", "ways", "elements", *FAULTS]
-    totals = summary.agg(*[F.sum(name).alias(name) for name in figures]).fillna(0).first()
-
-    evidence = {
-        fault: weight * _surprise(fault, base, (totals[fault] + 1) / (totals[base] + 2))
-        for fault, (base, weight) in FAULTS.items()
-    }
-    per_minute = F.col("elements") / (1 + F.col("seconds") / 60)
-    evidence |= {
-        "bulk_size": _excess(F.col("elements"), MANUAL_ELEMENTS),
-        "machine_speed": _excess(per_minute, MANUAL_ELEMENTS_PER_MINUTE),
-        "wide_extent": _excess(F.col("extent_km"), MANUAL_EXTENT_KM),
-        "several_accounts": F.when(F.col("users") > 1, _SEVERAL_ACCOUNTS_POINTS),
-    }
-    signs = [F.struct(points.alias("points"), F.lit(name).alias("name")) for name, points in evidence.items()]
-    strongest_first = F.sort_array(F.filter(F.array(*signs), lambda sign: sign["points"] > 0), False)
+    signs = F.array(
+        *[
+            F.struct(points.alias("points"), F.lit(name).alias("name"))
+            for name, points in _evidence(summary).items()
+        ]
+    )
+    strongest_first = F.sort_array(F.filter(signs, lambda sign: sign["points"] > 0), asc=False)
     score = F.aggregate("signs.points", F.lit(0.0), lambda total, points: total + points)
     return (
         summary.withColumn("signs", strongest_first)
@@ -91,7 +82,8 @@ def _faulty_elements(spark: SparkSession, data_dir: str) -> DataFrame:
         "tagged": tag_keys.agg(
             F.some(is_blank).alias("blank"), (F.min(content) != F.max(content)).alias("conflict")
         ),
-        "used": used_node_ids(data).select(node, "id"),
+        "used": node_uses(data).select(node, "id"),
+        "misplaced_nodes": misplaced_nodes(spark, data_dir).select(node, "id"),
         "stacked_nodes": twins(data["node"]).select(node, "id"),
         "broken_ways": way_integrity(spark, data_dir).select(way, "id"),
     }
@@ -105,9 +97,7 @@ def _faulty_elements(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     is_node = F.col("kind") == "node"
-    at_origin = (F.col("lat") == 0) & (F.col("lon") == 0)
     faults = {
-        "misplaced_nodes": is_node & (~geo.is_located() | at_origin),
         "unused_nodes": is_node & ~F.col("used").eqNullSafe(True),
         "untagged_ways": ~is_node & ~F.col("tagged").eqNullSafe(True),
         "bad_timestamps": parse_edit_time(F.col("timestamp")).isNull(),
@@ -115,6 +105,23 @@ def _faulty_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.edits().join(per_element, ["kind", "id"], "left").withColumns(faults)
 
 
+def _evidence(summary: DataFrame) -> dict[str, Column]:
+    """The points that each sign gives a row of `summary`; null where it gives none."""
+    figures = ["nodes", "ways", "elements", *FAULTS]
+    totals = summary.agg(*[F.sum(name).alias(name) for name in figures]).fillna(0).first()
+    evidence = {
+        fault: weight * _surprise(fault, base, (totals[fault] + 1) / (totals[base] + 2))
+        for fault, (base, weight) in FAULTS.items()
+    }
+    per_minute = F.col("elements") / (1 + F.col("seconds") / 60)
+    return evidence | {
+        "bulk_size": _excess(F.col("elements"), MANUAL_ELEMENTS),
+        "machine_speed": _excess(per_minute, MANUAL_ELEMENTS_PER_MINUTE),
+        "wide_extent": _excess(F.col("extent_km"), MANUAL_EXTENT_KM),
+        "several_accounts": F.when(F.col("users") > 1, _SEVERAL_ACCOUNTS_POINTS),
+    }
+
+
 def _surprise(fault: str, base: str, usual_rate: float) -> Column:
     """Minus the log of the Chernoff bound on seeing so many faults; null at or below the norm."""
     faulty, sound = F.col(fault), F.col(base) - F.col(fault)

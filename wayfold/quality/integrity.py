@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wayfold.functions import geo
 from wayfold.operators.joins import skew_join
 from wayfold.operators.keys import missing_parents
+from wayfold.operators.ranking import count_rows
 from wayfold.operators.sequences import with_next
 from wayfold.operators.unions import union_all
 from wayfold.schemas import BIGINT, FOREIGN_KEYS
@@ -60,14 +61,40 @@ def way_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 def unused_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nodes without a tag or a way; `twin_id` is the smallest other node at the same position."""
     data = MapData(spark, data_dir)
-    unused = data["node"].join(used_node_ids(data), "id", "left_anti")
+    unused = data["node"].join(node_uses(data).distinct(), "id", "left_anti")
     return unused.select("id", "lat", "lon", "uid").join(twins(data["node"]), "id", "left")
 
 
-def used_node_ids(data: MapData) -> DataFrame:
-    """The distinct ids that have a node tag or lie on a way, whether or not the node exists."""
+def misplaced_nodes(spark: SparkSession, data_dir: str, swap_ratio: int = 100) -> DataFrame:
+    """Nodes whose position is wrong, with the `problem` and the changeset that put them there.
+
+    'out_of_range' is no place on Earth and 'zero' is the position of a failed fix. 'swapped' is a
+    node whose one-degree cell has `swap_ratio` times fewer nodes than the cell it would lie in
+    with latitude and longitude exchanged.
+    """
+    nodes = MapData(spark, data_dir)["node"].withColumns(
+        {"y": geo.degree_cell("lat", 1), "x": geo.degree_cell("lon", 1)}
+    )
+    cells = count_rows(nodes.where(geo.is_located()), "y", "x")
+    mirrored = cells.join(cells.toDF("x", "y", "mirror_num"), ["y", "x"])
+    # The Earth has 65,341 one-degree cells.
+    strays = F.broadcast(mirrored.where(F.col("mirror_num") >= swap_ratio * F.col("num")))
+    problem = (
+        F.when(~geo.is_located(), "out_of_range")
+        .when((F.col("lat") == 0) & (F.col("lon") == 0), "zero")
+        .when(F.col("mirror_num").isNotNull(), "swapped")
+    )
+    return (
+        nodes.join(strays, ["y", "x"], "left")
+        .select("id", "lat", "lon", "changeset", problem.alias("problem"))
+        .dropna(subset="problem")
+    )
+
+
+def node_uses(data: MapData) -> DataFrame:
+    """A node `id` for every node tag and every entry of a way, whether or not the node exists."""
     on_ways = data["way_nodes"].select(F.col("node_id").alias("id"))
-    return data["node_tags"].select("id").unionByName(on_ways).distinct()
+    return data["node_tags"].select("id").unionByName(on_ways)
 
 
 def twins(nodes: DataFrame) -> DataFrame:

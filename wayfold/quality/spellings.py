@@ -1,17 +1,22 @@
 """Finding names that are one name spelt in several ways."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfold.functions.tag_keys import REGULAR
-from wayfold.functions.text import lower_ascii, mentions, trim_ascii
+from wayfold.functions.text import lower_ascii, mentions, trim_ascii, words
 from wayfold.operators.joins import skew_join
-from wayfold.operators.ranking import commonest
+from wayfold.operators.ranking import commonest, count_rows
 from wayfold.operators.similarity import likely_originals, similar_pairs
-from wayfold.operators.tags import AMENITY, BUSINESS_KEYS, STREET, Tag
+from wayfold.operators.tags import AMENITY, BUSINESS_KEYS, SHOP, STREET
 from wayfold.sources.map_data import MapData
 from wayfold.workspace import materialize
 
+# Keys whose values come from a vocabulary rather than being free text.
+CATEGORY_KEYS = ("amenity", "building", "cuisine", "highway", "landuse", "shop", "surface")
+
 BANK_AMENITIES = ("bank", "atm")
 
 # Words that describe an outlet or a legal form rather than the brand.
@@ -20,7 +25,10 @@ _FILLER_WORDS = ("atm", "branch", "inc", "limited", "ltd", "plc", "pvt", "the")
 # Names that contain "bank" without being one.
 _OTHER_BANKS = r"(?i)(blood|eye|food|milk|river|seed)\s*bank"
 
-_MIN_TYPO_LENGTH = 8
+# Shorter spellings are too often one letter away from a different word.
+_MIN_CATEGORY_LENGTH = 5
+_MIN_BRAND_LENGTH = 8
+
 _MAX_TYPO_SHARE = 0.1
 
 
@@ -34,6 +42,32 @@ def similar_street_names(spark: SparkSession, data_dir: str, threshold: float =
     return similar_pairs(names, threshold).toDF("name_a", "name_b", "similarity")
 
 
+def tag_value_typos(
+    spark: SparkSession, data_dir: str, keys: Sequence[str] = CATEGORY_KEYS
+) -> DataFrame:
+    """Values of category keys that look like a mistyped common one, with the `suggestion`.
+
+    That is a value which differs from a more used one in case, in spaces for underscores or by a
+    rare typo. Lists are taken apart at semicolons. `num` counts the value's uses.
+    """
+    tags = MapData(spark, data_dir).tags()
+    pieces = tags.where((F.col("type") == REGULAR) & F.col("key").isin(*keys)).select(
+        "key", F.explode(F.split("value", ";")).alias("piece")
+    )
+    values = count_rows(pieces, "key", trim_ascii("piece").alias("value"))
+    values = materialize(values.withColumn("spelling", F.translate(lower_ascii("value"), " ", "_")))
+    uses = values.groupBy("key", "spelling").agg(F.sum("num").alias("uses"))
+    originals = likely_originals(uses, _MIN_CATEGORY_LENGTH, _MAX_TYPO_SHARE, within=["key"])
+    resolved = skew_join(values, originals, ["key", "spelling"])
+    suggestion = commonest("value", F.col("num")).alias("suggestion")
+    usual = resolved.groupBy("key", "original").agg(suggestion)
+    return (
+        skew_join(resolved, usual, ["key", "original"])
+        .where(F.col("value") != F.col("suggestion"))
+        .select("key", "value", "num", "suggestion")
+    )
+
+
 def resolve_bank_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real bank brands, ranked by the distinct nodes that carry any of their spellings.
 
@@ -46,7 +80,7 @@ def resolve_bank_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     named = materialize(_bank_mentions(MapData(spark, data_dir)["node_tags"]))
     uses = named.groupBy("spelling").agg(F.count_distinct("id").alias("uses"))
-    originals = likely_originals(materialize(uses), _MIN_TYPO_LENGTH, _MAX_TYPO_SHARE)
+    originals = likely_originals(materialize(uses), _MIN_BRAND_LENGTH, _MAX_TYPO_SHARE)
     resolved = skew_join(named, originals, "spelling")
 
     names = (
@@ -81,10 +115,10 @@ def resolve_bank_brands(spark: SparkSession, data_dir: str) -> DataFrame:
 def _bank_mentions(tags: DataFrame) -> DataFrame:
     """The distinct business names that say "bank" or stand on one, with what their node is."""
     is_branch, is_atm = (
-        F.some(AMENITY.matches() & (F.lower("value") == amenity)) for amenity in BANK_AMENITIES
+        F.some(AMENITY.matches() & (lower_ascii("value") == amenity)) for amenity in BANK_AMENITIES
     )
     uses = (
-        tags.where(AMENITY.matches() | Tag("shop").matches())
+        tags.where(AMENITY.matches() | SHOP.matches())
         .groupBy("id")
         .agg(is_branch.alias("is_branch"), is_atm.alias("is_atm"))
     )
@@ -100,14 +134,16 @@ def _bank_mentions(tags: DataFrame) -> DataFrame:
 
 
 def _brand_spelling(name: Column) -> Column:
-    """The name's letters and digits in lower case, without filler words or typos of them."""
+    """The name's letters and digits in lower case, without filler words.
+
+    A typo of a filler word goes too, unless it is the first word and so probably the brand.
+    """
 
     def is_filler(word: Column, place: Column) -> Column:
         distances = [F.levenshtein(word, F.lit(filler)) for filler in _FILLER_WORDS]
-        return F.least(*distances) <= F.least(place, F.lit(1))
+        return F.least(*distances) <= F.when(place == 0, 0).otherwise(1)
 
-    words = F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    joined = F.array_join(F.filter(words, lambda word, place: ~is_filler(word, place)), "")
+    joined = F.array_join(F.filter(words(name), lambda word, place: ~is_filler(word, place)), "")
     return F.regexp_replace(joined, rf"(?<=bank).?({'|'.join(_FILLER_WORDS)})+\z", "")
 
 

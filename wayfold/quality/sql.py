@@ -1,6 +1,6 @@
 """What the exact quality checks return, as brute-force DuckDB SQL for the tests."""
 
-from wayfold.functions.sql import POSITIONS, TAGS, lower, trim
+from wayfold.functions.sql import LOCATED, POSITIONS, TAGS, lower, trim
 
 CHECK_FOREIGN_KEYS = """
 SELECT *, count(*) AS num FROM (
@@ -34,6 +34,18 @@ SELECT id, lat, lon, uid, (
 FROM node n WHERE id NOT IN (SELECT id FROM node_tags) AND id NOT IN (SELECT node_id FROM way_nodes)
 """
 
+MISPLACED_NODES = f"""
+WITH cells AS (
+    SELECT floor(lat) AS y, floor(lon) AS x, count(*) AS num FROM {POSITIONS} GROUP BY ALL
+)
+SELECT id, lat, lon, changeset, CASE
+    WHEN NOT ({LOCATED}) THEN 'out_of_range' WHEN lat = 0 AND lon = 0 THEN 'zero'
+    WHEN (SELECT num FROM cells WHERE y = floor(lon) AND x = floor(lat))
+        >= 100 * (SELECT num FROM cells WHERE y = floor(lat) AND x = floor(lon)) THEN 'swapped'
+    END AS problem
+FROM node WHERE problem IS NOT NULL
+"""
+
 SIMILAR_STREET_NAMES = f"""
 WITH names AS (
     SELECT DISTINCT {lower(trim("value"))} AS name FROM {TAGS}

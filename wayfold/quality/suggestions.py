@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfold.functions.text import words
 from wayfold.operators.joins import skew_join
 from wayfold.operators.naive_bayes import predict_labels
 from wayfold.operators.tags import AMENITY, HIGHWAY, NAME, pivot_tags
@@ -30,9 +31,10 @@ def predict_amenity_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
     tags = MapData(spark, data_dir)["node_tags"]
     named = materialize(pivot_tags(tags, name=NAME, amenity=AMENITY).dropna(subset="name"))
     items = named.withColumn("label", _training_label(F.col("amenity")))
-    features = named.select("id", F.explode(_name_features(F.col("name"))).alias("feature"))
+    feature = F.explode(_name_features(F.col("words"))).alias("feature")
+    features = named.withColumn("words", words("name")).select("id", feature)
     predictions = predict_labels(items, features, smoothing=0.1)
-    return _with_accuracy_logged(predictions.select("id", "name", "amenity", "predicted"), F.col("amenity"))
+    return _with_accuracy_logged(predictions, F.col("amenity"))
 
 
 def predict_road_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +52,7 @@ def predict_road_class(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     predictions = predict_labels(roads, materialize(features.distinct()), smoothing=0.5)
-    return _with_accuracy_logged(predictions.select("id", "road_class", "predicted"), known_class)
+    return _with_accuracy_logged(predictions, known_class)
 
 
 def held_out_accuracy(predictions: DataFrame, truth: Column) -> DataFrame:
@@ -70,36 +72,31 @@ def _training_label(label: Column) -> Column:
     return F.when(F.col("id") % HOLD_OUT_EVERY != 0, label)
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-
-
-def _name_features(name: Column) -> Column:
+def _name_features(name_words: Column) -> Column:
     """The words, and the ending in several lengths, which catches compounds like "Citybank"."""
-    words = _words(name)
-    joined = F.array_join(words, " ")
+    joined = F.array_join(name_words, " ")
     endings = [F.concat(F.lit("end:"), F.right(joined, F.lit(length))) for length in (3, 4, 6)]
-    return F.array_distinct(F.concat(words, F.array(*endings)))
+    return F.array_distinct(F.concat(name_words, F.array(*endings)))
 
 
 def _feature(*pieces: Column | str) -> Column:
     return F.concat_ws(":", *[F.lit(piece) for piece in pieces])
 
 
-def _magnitude(value: Column | str) -> Column:
+def _magnitude(value: Column) -> Column:
     """A bucket that doubles in width every two steps."""
-    return F.floor(2 * F.log2(F.try_add(value, F.lit(1))))
+    return F.floor(2 * F.log2(value + 1))
 
 
 def _tag_features(tags: DataFrame) -> DataFrame:
     """Each other tag by its key and last word, which for a name is the kind of street."""
-    last_word = F.try_element_at(_words(F.col("value")), F.lit(-1))
+    last_word = F.try_element_at(words("value"), F.lit(-1))
     feature = _feature("tag", F.col("type"), F.col("key"), last_word)
     return tags.where(~HIGHWAY.matches()).select("id", feature.alias("feature"))
 
 
 def _shape_features(entries: DataFrame, nodes: DataFrame) -> DataFrame:
-    shape = _feature("shape", _magnitude("length_m"), _magnitude("entries"))
+    shape = _feature("shape", _magnitude(F.col("length_m")), _magnitude(F.col("entries")))
     return way_lengths(entries, nodes).select("id", shape.alias("feature"))
 
 
@@ -125,5 +122,5 @@ def _junction_features(entries: DataFrame) -> DataFrame:
         .select("id", _feature("meets", F.col("other.label")).alias("feature"))
     )
     shared_nodes = F.count_distinct(F.when(F.col("shared"), F.col("node_id")))
-    degree = stops.groupBy("id").agg(_feature("junctions", _magnitude(shared_nodes)).alias("feature"))
-    return met.unionByName(degree)
+    degree = _feature("junctions", _magnitude(shared_nodes)).alias("feature")
+    return met.unionByName(stops.groupBy("id").agg(degree))

@@ -11,6 +11,8 @@ from wayfold.functions import geo
 from wayfold.functions.parsing import format_edit_time, parse_edit_time
 from wayfold.operators.joins import skew_join
 from wayfold.operators.ranking import commonest, count_rows
+from wayfold.operators.unions import union_all
+from wayfold.schemas import PARENT_TABLES
 from wayfold.sources.map_data import MapData
 from wayfold.workspace import materialize
 
@@ -18,16 +20,14 @@ from wayfold.workspace import materialize
 def contributor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's usual name, amount of work, active period and share of the map."""
     data = MapData(spark, data_dir)
-    edits = data.edits().withColumn("time", parse_edit_time(F.col("timestamp")))
-    tagged = edits.join(count_rows(data.tags(), "kind", "id"), ["kind", "id"], "left")
-    uploads = tagged.groupBy("uid", "user", "changeset").agg(
-        *_element_counts(),
-        F.sum(F.coalesce("num", F.lit(0))).alias("tags"),
-        F.min("time").alias("first"),
-        F.max("time").alias("last"),
+    uploads = (
+        data.edits()
+        .withColumn("time", parse_edit_time(F.col("timestamp")))
+        .groupBy("uid", "user", "changeset")
+        .agg(*_element_counts(), F.min("time").alias("first"), F.max("time").alias("last"))
     )
     # One subtotal per name of an account and one per changeset, from a single pass.
-    counts = ("nodes", "ways", "tags")
+    counts = ("nodes", "ways")
     sets = [["uid", "user"], ["uid", "changeset"]]
     subtotals = uploads.groupingSets(sets, "uid", "user", "changeset").agg(
         *[F.sum(name).alias(name) for name in counts],
@@ -41,8 +41,17 @@ def contributor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         format_edit_time(F.min("first")).alias("first_edit"),
         format_edit_time(F.max("last")).alias("last_edit"),
     )
-    whole_map = count_rows(data.edits()).scalar()
-    return profiles.withColumn("share", (F.col("nodes") + F.col("ways")) / whole_map)
+    tagged = union_all(
+        count_rows(data[f"{kind}_tags"], "id").join(data[kind], "id") for kind in PARENT_TABLES
+    )
+    tags = tagged.groupBy("uid").agg(F.sum("num").alias("tags"))
+    share = (F.col("nodes") + F.col("ways")) / count_rows(data.edits()).scalar()
+    return (
+        profiles.join(tags, "uid", "left")
+        .fillna(0, "tags")
+        .select("uid", "user", *counts, "tags", "changesets", "first_edit", "last_edit")
+        .withColumn("share", share)
+    )
 
 
 def user_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,4 +116,4 @@ def summarise_changesets(edits: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def _element_counts() -> list[Column]:
-    return [F.count_if(F.col("kind") == kind).alias(f"{kind}s") for kind in ("node", "way")]
+    return [F.count_if(F.col("kind") == kind).alias(f"{kind}s") for kind in PARENT_TABLES]

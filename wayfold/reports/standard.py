@@ -72,7 +72,8 @@ def busiest_nodes(spark: SparkSession, data_dir: str, limit: int = LIST_LENGTH)
 def busiest_node_tags(spark: SparkSession, data_dir: str, limit: int = LIST_LENGTH) -> DataFrame:
     """All tags of the busiest nodes."""
     tags = MapData(spark, data_dir)["node_tags"]
-    return tags.join(busiest_nodes(spark, data_dir, limit), "id", "left_semi")
+    at_most_limit_ids = F.broadcast(busiest_nodes(spark, data_dir, limit))
+    return tags.join(at_most_limit_ids, "id", "left_semi")
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

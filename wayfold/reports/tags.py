@@ -36,18 +36,21 @@ def search_elements(
 
 def tag_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each key is used, on how many elements, and with how many and how long values."""
-    return (
-        MapData(spark, data_dir)
-        .tags()
+    tags = MapData(spark, data_dir).tags()
+    # Two distinct counts in one aggregation would make Spark copy every row three times.
+    elements = tags.groupBy(*_TAG_KEY).agg(
+        F.count("*").alias("num"), F.count_distinct("id").alias("elements")
+    )
+    values = (
+        count_rows(tags, *_TAG_KEY, "value")
         .groupBy(*_TAG_KEY)
         .agg(
-            F.count("*").alias("num"),
-            F.count_distinct("id").alias("elements"),
-            F.count_distinct("value").alias("distinct_values"),
-            F.count_if(F.col("value") == "").alias("empty_values"),
+            F.count("*").alias("distinct_values"),
+            F.sum(F.when(F.col("value") == "", F.col("num")).otherwise(0)).alias("empty_values"),
             F.max(F.length("value")).alias("max_length"),
         )
     )
+    return elements.join(values, _TAG_KEY)
 
 
 def top_values_per_key(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:

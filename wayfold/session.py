@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -12,6 +12,11 @@ _SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # By default a file stream starts one task per new file, only to look up the file's size.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # Streaming state grows with the map, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,5 +29,5 @@ def build_session(
 
     The jobs give the same results on any session; this one only makes them faster.
     """
-    builder = SparkSession.builder.appName("wayfold").config(map=_SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("wayfold").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -9,13 +9,13 @@ are discarded. So the result never depends on where the cuts fall.
 
 import io
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from wayfold import storage
 from wayfold.schemas import BIGINT, TEXT, extended, record
 from wayfold.sources.files import InputFile
-from wayfold.workspace import materialize, materialize_counted
+from wayfold.workspace import materialize_counted
 
 # Parsers work through a range in steps of about this size.
 READ_BYTES = 256 * 1024
@@ -41,7 +41,7 @@ _OPEN_COST_BYTES = 8 * 1024
 # How far the pattern for a record start may look ahead. It may look one byte back.
 _LOOKAHEAD_BYTES = 16
 
-_FILE = record(file_id=BIGINT, name=TEXT, path=TEXT, size=BIGINT, first_seq=BIGINT)
+_FILE = record(file_id=BIGINT, name=TEXT, path=TEXT, size=BIGINT, first_seq=BIGINT, error=TEXT)
 
 
 class UnreadableFile(Exception):
@@ -108,17 +108,21 @@ class Scan:
     """Files that were parsed once and can now be queried many times.
 
     `rows` has the records of readable files with their `file_id`; `seq` is unique and follows
-    file order, then document order. `files` has `file_id`, `name`, `path`, `size`, `first_seq`
-    and `error`, which is null unless the file was unreadable.
+    file order, then document order. `errors` says why each of the other files was unreadable.
     """
 
     rows: DataFrame
-    files: DataFrame
+    inputs: list[InputFile]
+    errors: dict[InputFile, str]
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """One row per file: the fields of `InputFile`, `first_seq`, and `error` or null."""
+        return _listing(self.rows.sparkSession, self.inputs, self.errors)
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add the `path` and the byte offset, `location`, that each row was read from."""
-        origins = self.files.select("file_id", "path", "first_seq")
-        located = rows.join(origins, "file_id")
+        located = rows.join(self.files.select("file_id", "path", "first_seq"), "file_id")
         return located.withColumn("location", F.col("seq") - F.col("first_seq")).drop("first_seq")
 
 
@@ -134,39 +138,47 @@ def scan_files(
     `range_bytes` defaults to a size that keeps every core busy. `annotate` may add columns that
     should be computed once, in that pass, rather than by every later reader.
     """
-    *first_seqs, total = accumulate((file.size + _OPEN_COST_BYTES for file in files), initial=0)
+    total = sum(file.size + _OPEN_COST_BYTES for file in files)
     task_bytes = _task_bytes(total, spark.sparkContext.defaultParallelism)
     range_bytes = range_bytes or task_bytes
 
-    entries = [(*file, first_seq) for file, first_seq in zip(files, first_seqs, strict=True)]
-    table = pa.Table.from_struct_array(pa.array(entries, pa.struct(to_arrow_schema(_FILE))))
-    listing = spark.createDataFrame(table, _FILE)
-
-    last_byte = F.greatest(F.col("size") - 1, F.lit(0))
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(range_bytes))
     task = F.floor((F.col("first_seq") + F.col("start")) / task_bytes).cast("int")
     output = extended(record_format.schema, file_id=BIGINT, start=BIGINT, stop=BIGINT, error=TEXT)
     read = partial(_read_ranges, record_format, range_bytes, to_arrow_schema(output))
     parsed = (
-        listing.withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(range_bytes))))
+        _listing(spark, files, errors={})
+        .withColumn("start", F.explode(starts))
         .repartitionById(total // task_bytes + 1, task)
         .mapInArrow(read, output)
     )
     is_incident = F.col("stop").isNotNull()
-    stored, incidents = materialize_counted(annotate(parsed) if annotate else parsed, is_incident)
-
-    rows = stored.where(~is_incident).drop("stop", "error")
-    if not incidents:
-        return Scan(rows.drop("start"), listing.withColumn("error", F.lit(None).cast(TEXT)))
-    void = materialize(_void_spans(stored.where(is_incident)))
-    is_void = (F.col("file_id") == F.col("void_file")) & F.col("start").between(
-        F.col("void_from"), F.col("void_to")
-    )
-    errors = void.where(F.col("error").isNotNull()).select(
-        F.col("void_file").alias("file_id"), "error"
-    )
-    return Scan(
-        rows.join(void, is_void, "left_anti").drop("start"), listing.join(errors, "file_id", "left")
-    )
+    stored, count = materialize_counted(annotate(parsed) if annotate else parsed, is_incident)
+
+    # Incidents are file metadata like the listing: at most one short row per range, never content.
+    incidents = stored.where(is_incident).select("file_id", "start", "stop", "error")
+    errors, overruns = _settle(incidents.collect() if count else [])
+    rows = stored.where(~is_incident & ~from_files(errors))
+    if overruns:
+        spans = spark.createDataFrame(pa.Table.from_pylist(overruns))
+        inside = (spans.begin < rows.start) & (rows.start < spans.end)
+        rows = rows.join(spans, (rows.file_id == spans.file) & inside, "left_anti")
+    unreadable = {file: errors[file.file_id] for file in files if file.file_id in errors}
+    return Scan(rows.drop("start", "stop", "error"), files, unreadable)
+
+
+def from_files(file_ids: Collection[int]) -> Column:
+    """Whether `file_id` is one of these. `isin` would make a call to the JVM for each."""
+    return F.expr(f"file_id IN ({', '.join(map(str, file_ids))})") if file_ids else F.lit(False)
+
+
+def _listing(
+    spark: SparkSession, files: list[InputFile], errors: dict[InputFile, str]
+) -> DataFrame:
+    first_seqs = accumulate((file.size + _OPEN_COST_BYTES for file in files), initial=0)
+    rows = [(*file, seq, errors.get(file)) for file, seq in zip(files, first_seqs, strict=False)]
+    structs = pa.array(rows, pa.struct(to_arrow_schema(_FILE)))
+    return spark.createDataFrame(pa.Table.from_struct_array(structs), _FILE)
 
 
 def _task_bytes(total: int, cores: int) -> int:
@@ -214,26 +226,18 @@ def _read_range(record_format: RecordFormat, range_bytes: int, file: dict) -> It
         yield pa.table({"stop": [stop]})
 
 
-def _void_spans(incidents: DataFrame) -> DataFrame:
-    """The range starts whose rows do not count: those overrun, and all in an unreadable file.
+def _settle(incidents: list[Row]) -> tuple[dict[int, str], list[dict]]:
+    """The errors by file id, and the byte spans inside which no range's rows count.
 
-    An incident counts only if its own range was not overrun. A file has at most one per range.
+    An incident is itself void if an earlier range overran the one that reported it.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("start", "stop", "error")))
-
-    def keep_unless_overrun(kept, incident):
-        overrun = incident["start"] < F.try_element_at(kept, F.lit(-1))["stop"]
-        return F.when(overrun, kept).otherwise(F.concat(kept, F.array(incident)))
-
-    real = F.aggregate("incidents", F.slice("incidents", 1, 0), keep_unless_overrun)
-    return (
-        incidents.groupBy("file_id")
-        .agg(in_order.alias("incidents"))
-        .select("file_id", F.inline(real))
-        .select(
-            F.col("file_id").alias("void_file"),
-            F.when(F.col("error").isNull(), F.col("start") + 1).otherwise(0).alias("void_from"),
-            (F.col("stop") - 1).alias("void_to"),
-            "error",
-        )
-    )
+    errors, overruns, read_until = {}, [], {}
+    for file_id, start, stop, error in sorted(incidents):
+        if start < read_until.get(file_id, 0):
+            continue
+        read_until[file_id] = stop
+        if error is None:
+            overruns.append({"file": file_id, "begin": start, "end": stop})
+        else:
+            errors[file_id] = error
+    return errors, overruns

@@ -39,7 +39,6 @@ KIND_COLUMNS = {
 _FORBIDDEN_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 _ARROW_ELEMENT = pa.struct(to_arrow_schema(ELEMENT))
 _PROLOG_READ_BYTES = 4096
-_MAX_LOGGED_FILES = 20
 
 
 def read_extracts(
@@ -63,12 +62,8 @@ def read_elements(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     Malformed files are logged as warnings; `read_extracts` gives them as a table.
     """
     scan = read_extracts(spark, list_files(spark, folder))
-    malformed = scan.files.where(F.col("error").isNotNull()).orderBy("file_id")
-    examples = malformed.take(_MAX_LOGGED_FILES + 1)
-    for file in examples[:_MAX_LOGGED_FILES]:
-        logger.warning("Skipped malformed file %s: %s", file.name, file.error)
-    if len(examples) > _MAX_LOGGED_FILES:
-        logger.warning("Skipped %d malformed files in all", malformed.count())
+    for file, error in scan.errors.items():
+        logger.warning("Skipped malformed file %s: %s", file.name, error)
     return scan.rows.where(F.col("kind") == kind).select("file_id", *KIND_COLUMNS[kind])
 
 

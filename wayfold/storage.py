@@ -5,6 +5,7 @@ Apart from `qualify` and `exists`, every function takes a qualified path such as
 """
 
 import re
+import uuid
 
 from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
@@ -58,8 +59,8 @@ def open_file(path: str) -> NativeFile:
 def write_file(path: str, content: bytes) -> None:
     """Write a small file so that readers see all of it or nothing."""
     file_system, inner = connect(path)
-    folder, name = inner.rsplit("/", 1)
-    draft = f"{folder}/.{name}.draft"
+    folder = inner.rpartition("/")[0]
+    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     file_system.create_dir(folder)
     with file_system.open_output_stream(draft, compression=None) as stream:
         stream.write(content)

@@ -13,7 +13,7 @@ from wayfold.operators.joins import skew_join
 from wayfold.operators.ranking import best_per_group
 from wayfold.operators.shaping import explode_tags
 from wayfold.operators.validation import split_by_identity, valid_elements
-from wayfold.plans.rejects import set_aside
+from wayfold.plans.rejects import unidentified_elements
 from wayfold.schemas import BIGINT, REJECT, TEXT, VERSIONED_ELEMENT, extended, record
 from wayfold.sources.versions import ParquetTable, commit
 from wayfold.streaming.job import RunningTable, StreamJob
@@ -40,9 +40,7 @@ class LatestElements(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         usable, unusable = split_by_identity(batch.select(*VERSIONED_ELEMENT.names))
         newest = _newest(usable.withColumn("deliveries", F.lit(1)))
-        rejects = set_aside(
-            unusable.withColumnRenamed("seq", "location"), "unusable_id_or_version", F.col("version")
-        )
+        rejects = unidentified_elements(unusable.withColumnRenamed("seq", "location"))
         commit(
             *self.rejects.absorbing(rejects, batch_id), *self.elements.absorbing(newest, batch_id)
         )
