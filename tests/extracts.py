@@ -1,4 +1,7 @@
-"""A small made-up extract, and a plain reading of XML to compare the parallel reader with."""
+"""Sample input files, and a plain reading of XML to compare the parallel reader with.
+
+All of the content is made up for the tests, and the damage is deliberate.
+"""
 
 from xml.etree import ElementTree
 
@@ -55,6 +58,73 @@ def extract_xml(*elements: str) -> str:
     return f"<osm>{''.join(elements)}</osm>"
 
 
+DECOYS = '<node id="no"/>\n<way id="no"><nd ref="1"/></way>' * 4
+MANY = [element_xml("node", str(id), '<tag k="a" v="é"/>') for id in range(12)]
+
+# Legal but unusual files, then from the empty one on malformed ones.
+ODD_EXTRACTS = [
+    TINY_EXTRACT,
+    TINY_EXTRACT.replace("\n", ""),
+    TINY_EXTRACT.replace("\n", "\r\n"),
+    "\N{BYTE ORDER MARK}" + TINY_EXTRACT,
+    f"<!-- {DECOYS} --><osm>{MANY[0]}<!-- {DECOYS} -->{MANY[1]}</osm><!-- {DECOYS} -->",
+    extract_xml(MANY[0], f"<note><![CDATA[{DECOYS}</osm>]]></note>", f"<?hint {DECOYS}?>", *MANY),
+    extract_xml(MANY[0], f"<create>{''.join(MANY)}</create>", *MANY),
+    "<osm><nodes/><node\nid='a>b' x='1'><nd/><tag k=''/><x><tag k='deep'/></x></node><way/></osm>",
+    f'<?xml version="1.0" encoding="ISO-8859-1"?>{extract_xml(*MANY)}'.encode("latin-1"),
+    extract_xml(*MANY).encode("utf-16"),
+    '<!DOCTYPE osm [<!ENTITY who "asha">]>' + extract_xml(*MANY, '<node user="&who;"/>'),
+    "<osm/>",
+    MANY[0],
+    "",
+    TINY_EXTRACT.removesuffix("</osm>\n"),
+    TINY_EXTRACT[:700],
+    TINY_EXTRACT + MANY[0],
+    extract_xml(*MANY) * 2,
+    extract_xml(*MANY, '<node id="1" id="2"/>', *MANY),
+    extract_xml(*MANY, '<node user="&unknown;"/>', *MANY),
+    extract_xml(*MANY, "<way>", *MANY),
+    extract_xml(*MANY, "<!--", *MANY),
+    extract_xml(*MANY).encode("latin-1"),
+    '<?xml version="1.0" encoding="no-such"?>' + extract_xml(*MANY),
+]
+
+TAG = '<tag k="copy" v="2nd main rd"/>'
+
+# A sound tile, a cut one, one with invalid elements, and two more that are accepted.
+TILES = {
+    "tile_1.osm": TINY_EXTRACT,
+    "tile_2.osm": TINY_EXTRACT[:900],
+    "tile_3.osm": extract_xml(
+        element_xml("node", "8"),
+        element_xml("way", " 9", '<nd ref="x"/>', uid=None),
+        element_xml("node", None),
+    ),
+    "tile_4.osm": extract_xml(element_xml("relation", None)),
+    "tile_10.osm": extract_xml(
+        element_xml("node", "+1", TAG, version="10", user="first"),
+        element_xml("node", "1", TAG * 2, version="10", user="second"),
+    ),
+}
+
+NODE_HEADER = "id,lat,lon,user,uid,version,changeset,timestamp\r\n"
+
+# Exports with broken numbers, repeated keys, a wrong header and a stray file.
+EXPORTS = {
+    "export_1/node.csv": NODE_HEADER
+    + "1,north,2,broken,3,1,4,t\r\n"
+    + '1,1.5,2,"o\'neil, ""jr""",3,007,4,\r\n\r\n'
+    + "1,9,9,later,3,1,4,t\r\n",
+    "export_1/node_tags.csv": "type,value,key,id\nt, v ,k,'1'\nt, v ,k,1\nt,,k,99\nt,v,k\n",
+    "export_1/way.csv": "id,user,uid,version,changeset,timestamp\n1,mei,3,1,4,t\n",
+    "export_1/way_nodes.csv": "id,node_id,position\n1,1,0\n1,,1\n1,2,2147483648\n",
+    "export_1/way_tags.csv": "id,key,wrong,type\n1,k,v,t\n",
+    "export_2/node.csv": NODE_HEADER + "+1,9,9,last,3,1,4,t\r\n2,1,2,ravi,3,1,4,t\r\n",
+    "export_2/way_tags.csv": "id,key,value,type\n1,k,v,t\n",
+    "export_2/readme.txt": "hello",
+}
+
+
 def parse_whole(body: str | bytes) -> list[dict] | None:
     """A file's elements in document order, or None if it is malformed."""
     try:

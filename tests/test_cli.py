@@ -31,6 +31,11 @@ def test_commands_work_on_each_others_output(spark, tmp_path, capsys):
     assert rows_of(spark.read.parquet(f"{tmp_path}/top")) == [("bank", 2)]
 
 
+def test_a_missing_folder_is_reported_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="has no table node_tags"):
+        main(["query", "top_banks", str(tmp_path)])
+
+
 def test_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.extracts import TINY_EXTRACT, element_xml, extract_xml
+from tests.extracts import TILES, TINY_EXTRACT, element_xml, extract_xml
 from tests.support import in_order, rows_of, write_files
 from wayfold.operators.cleaning import Cleaning
 from wayfold.operators.shaping import element_census
@@ -20,26 +20,10 @@ from wayfold.sources.versions import ParquetTable
 from wayfold.sources.warehouse import Warehouse
 from wayfold.sources.xml_extracts import read_extracts
 
-TAG = '<tag k="copy" v="2nd main rd"/>'
-FILES = {
-    "tile_1.osm": TINY_EXTRACT,
-    "tile_2.osm": TINY_EXTRACT[:900],
-    "tile_3.osm": extract_xml(
-        element_xml("node", "8"),
-        element_xml("way", " 9", '<nd ref="x"/>', uid=None),
-        element_xml("node", None),
-    ),
-    "tile_4.osm": extract_xml(element_xml("relation", None)),
-    "tile_10.osm": extract_xml(
-        element_xml("node", "+1", TAG, version="10", user="first"),
-        element_xml("node", "1", TAG * 2, version="10", user="second"),
-    ),
-}
-
 
 @pytest.fixture
 def extracts(tmp_path):
-    return write_files(tmp_path / "in", FILES)
+    return write_files(tmp_path / "in", TILES)
 
 
 def test_from_an_extract_to_all_reports_twice(spark, tmp_path):
@@ -126,6 +110,16 @@ def test_direct_tables_equal_those_loaded_from_csv(spark, tmp_path, extracts):
     assert direct.rejects.read().where("reason = 'repeated_key'").count() == 2
 
 
+def test_the_first_copy_wins_across_many_csv_parts(spark, tmp_path):
+    copies = [element_xml("node", str(n * 7919 % 500), user=str(n)) for n in range(6000)]
+    folder = write_files(tmp_path / "in", {"all.osm": extract_xml(*copies)})
+    extract_to_csv(spark, folder, CsvExport(spark, tmp_path / "csv"))
+    warehouse = Warehouse(spark, tmp_path / "tables")
+    load_csv(spark, tmp_path / "csv", warehouse)
+    winners = {int(user) for (user,) in rows_of(warehouse.read()["node"], "user")}
+    assert winners == set(range(500))
+
+
 def test_merging_keeps_the_newest_copy_with_its_own_children(spark, tmp_path, extracts):
     merged = merge_extracts(spark, extracts, tmp_path / "merged")
     contested = merged.where("copies > 1").select("kind", "id", "version", "user", "tags", "copies")

@@ -7,50 +7,20 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.extracts import TINY_EXTRACT, element_xml, extract_xml, parse_whole
+from tests.extracts import MANY, ODD_EXTRACTS, TINY_EXTRACT, element_xml, extract_xml, parse_whole
 from tests.support import rows_of, write_files
 from wayfold.schemas import ELEMENT, TABLES
 from wayfold.sources.csv_exports import read_csv_records, target_table
 from wayfold.sources.files import list_files, stable_file_id
 from wayfold.sources.xml_extracts import read_elements, read_extracts
 
-DECOYS = '<node id="no"/>\n<way id="no"><nd ref="1"/></way>' * 4
-MANY = [element_xml("node", str(id), '<tag k="a" v="é"/>') for id in range(12)]
-
-EXTRACTS = [
-    TINY_EXTRACT,
-    TINY_EXTRACT.replace("\n", ""),
-    TINY_EXTRACT.replace("\n", "\r\n"),
-    "\N{BYTE ORDER MARK}" + TINY_EXTRACT,
-    f"<!-- {DECOYS} --><osm>{MANY[0]}<!-- {DECOYS} -->{MANY[1]}</osm><!-- {DECOYS} -->",
-    extract_xml(MANY[0], f"<note><![CDATA[{DECOYS}</osm>]]></note>", f"<?hint {DECOYS}?>", *MANY),
-    extract_xml(MANY[0], f"<create>{''.join(MANY)}</create>", *MANY),
-    "<osm><nodes/><node\nid='a>b' x='1'><nd/><tag k=''/><x><tag k='deep'/></x></node><way/></osm>",
-    f'<?xml version="1.0" encoding="ISO-8859-1"?>{extract_xml(*MANY)}'.encode("latin-1"),
-    extract_xml(*MANY).encode("utf-16"),
-    '<!DOCTYPE osm [<!ENTITY who "asha">]>' + extract_xml(*MANY, '<node user="&who;"/>'),
-    "<osm/>",
-    MANY[0],
-    "",
-    TINY_EXTRACT.removesuffix("</osm>\n"),
-    TINY_EXTRACT[:700],
-    TINY_EXTRACT + MANY[0],
-    extract_xml(*MANY) * 2,
-    extract_xml(*MANY, '<node id="1" id="2"/>', *MANY),
-    extract_xml(*MANY, '<node user="&unknown;"/>', *MANY),
-    extract_xml(*MANY, "<way>", *MANY),
-    extract_xml(*MANY, "<!--", *MANY),
-    extract_xml(*MANY).encode("latin-1"),
-    '<?xml version="1.0" encoding="no-such"?>' + extract_xml(*MANY),
-]
-
 
 @pytest.mark.parametrize("range_bytes", [None, 1, 7, 64, 333])
 def test_xml_reading_does_not_depend_on_where_files_are_cut(spark, tmp_path, range_bytes):
-    folder = write_files(tmp_path, {f"{id}__x.osm": body for id, body in enumerate(EXTRACTS)})
+    folder = write_files(tmp_path, {f"{id}__x.osm": body for id, body in enumerate(ODD_EXTRACTS)})
     scan = read_extracts(spark, list_files(spark, folder), range_bytes)
 
-    parsed = dict(enumerate(map(parse_whole, EXTRACTS)))
+    parsed = dict(enumerate(map(parse_whole, ODD_EXTRACTS)))
     expected = [(*element.values(), id) for id in parsed for element in parsed[id] or []]
     assert [row[1:] for row in rows_of(scan.rows, *ELEMENT.names, "file_id")] == expected
     malformed = rows_of(scan.files.where("error IS NOT NULL"), "file_id")

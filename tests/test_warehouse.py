@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.extracts import parse_whole
+from tests.extracts import EXPORTS, parse_whole
 from tests.maps import delivery, node, path, tags, way
 from tests.support import Crash, crash, final_plan, rows_of, write_files, write_map
 from wayfold.operators.keys import RepeatedKey
@@ -19,20 +19,6 @@ from wayfold.sources.map_data import MapData
 from wayfold.sources.versions import commit
 from wayfold.sources.warehouse import Warehouse
 
-NODE_HEADER = "id,lat,lon,user,uid,version,changeset,timestamp\r\n"
-EXPORTS = {
-    "export_1/node.csv": NODE_HEADER
-    + "1,north,2,broken,3,1,4,t\r\n"
-    + '1,1.5,2,"o\'neil, ""jr""",3,007,4,\r\n\r\n'
-    + "1,9,9,later,3,1,4,t\r\n",
-    "export_1/node_tags.csv": "type,value,key,id\nt, v ,k,'1'\nt, v ,k,1\nt,,k,99\nt,v,k\n",
-    "export_1/way.csv": "id,user,uid,version,changeset,timestamp\n1,mei,3,1,4,t\n",
-    "export_1/way_nodes.csv": "id,node_id,position\n1,1,0\n1,,1\n1,2,2147483648\n",
-    "export_1/way_tags.csv": "id,key,wrong,type\n1,k,v,t\n",
-    "export_2/node.csv": NODE_HEADER + "+1,9,9,last,3,1,4,t\r\n2,1,2,ravi,3,1,4,t\r\n",
-    "export_2/way_tags.csv": "id,key,value,type\n1,k,v,t\n",
-    "export_2/readme.txt": "hello",
-}
 LOADED = {
     "node": [(1, 1.5, 2.0, "oneil, jr", 3, "007", 4, ""), (2, 1.0, 2.0, "ravi", 3, "1", 4, "t")],
     "node_tags": [(1, "k", " v ", "t"), (1, "k", " v ", "t"), (99, "k", "", "t")],

@@ -13,6 +13,8 @@ from wayfold.deliveries import audits, relations, shapes
 from wayfold.functions.tag_keys import LOCAL_LANGUAGE
 from wayfold.geography import places, roads
 from wayfold.operators.cleaning import Cleaning, StreetRules
+from wayfold.operators.keys import RepeatedKey
+from wayfold.operators.validation import InvalidElement
 from wayfold.plans import export, extract, load, merge, repair, tiles, update
 from wayfold.plans.end_to_end import extract_to_reports
 from wayfold.quality import changesets, integrity, spellings, suggestions
@@ -49,13 +51,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("wayfold").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(args.master)
-    with scratch_scope():
-        result = args.handler(spark, args)
-        if result is not None and args.save:
-            result.write.parquet(args.save)
-        elif result is not None:
-            result.show(args.show, truncate=False)
+    spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
+    try:
+        with scratch_scope():
+            result = args.handler(spark, args)
+            if result is not None and args.save:
+                result.write.parquet(args.save)
+            elif result is not None:
+                result.show(args.show, truncate=False)
+    except (FileNotFoundError, InvalidElement, RepeatedKey) as problem:
+        raise SystemExit(f"wayfold: {problem}") from problem
 
 
 def find_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -139,7 +144,7 @@ def _cleaning(args: argparse.Namespace) -> Cleaning:
     return Cleaning(args.language, args.street_rules, replace_underscores=args.replace_underscores)
 
 
-def _parameter(text: str) -> tuple[str, object]:
+def _assignment(text: str) -> tuple[str, object]:
     name, value = text.split("=", 1)
     try:
         return name, json.loads(value)
@@ -147,10 +152,14 @@ def _parameter(text: str) -> tuple[str, object]:
         return name, value
 
 
+_ASSIGNMENTS = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+
+
 def _option_groups() -> list[argparse.ArgumentParser]:
     groups = [argparse.ArgumentParser(add_help=False) for _ in range(4)]
     common, cleaning, strict, streaming = groups
     common.add_argument("--master", help="the Spark master; leave it out under spark-submit")
+    common.add_argument("--conf", **_ASSIGNMENTS, help="a Spark setting")
     common.add_argument("--show", type=int, default=100, metavar="ROWS", help="rows to print")
     common.add_argument("--save", metavar="DIR", help="write the result to a new Parquet folder")
     cleaning.add_argument("--language", default=LOCAL_LANGUAGE, help="the local language's code")
@@ -196,14 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     command("sql", _sql, "data_dir statement")
     query = command("query", _query, "name data_dir")
     query.epilog = _overview("queries", find_queries())
-    query.add_argument(
-        "--set",
-        type=_parameter,
-        action="append",
-        default=[],
-        metavar="PARAMETER=VALUE",
-        help="an argument of the query's function, as JSON or plain text",
-    )
+    query.add_argument("--set", **_ASSIGNMENTS, help="an argument of the query, as JSON or text")
     return parser
 
 

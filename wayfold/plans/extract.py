@@ -94,7 +94,7 @@ def extract_to_csv(
     """
     extraction = Extraction(spark, list_files(spark, input_dir), strict)
     tables = extraction.tables(cleaning)
-    in_order = {kind: tables[kind].orderBy("seq") for kind in PARENT_TABLES}
+    in_order = {kind: extraction.scan.in_input_order(tables[kind]) for kind in PARENT_TABLES}
     export.write(tables | in_order, extraction.rejects)
     return extraction
 

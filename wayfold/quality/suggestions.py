@@ -101,26 +101,21 @@ def _shape_features(entries: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _junction_features(entries: DataFrame) -> DataFrame:
-    """How many of a road's nodes are shared, and the training classes of the roads there.
+    """How many of a road's nodes are shared, and the training classes of the other roads there.
 
-    A node is summed up by its first and last training road, so a road never sees its own class
-    and a busy node costs no more than a quiet one.
+    A node is summed up per class by its first and last road. That tells each road whether another
+    one is there, so it never sees its own class, and a busy node costs no more than a quiet one.
     """
-    example = F.when(F.col("label").isNotNull(), F.struct("id", "label"))
-    junctions = (
-        entries.groupBy("node_id")
-        .agg(
-            (F.min("id") < F.max("id")).alias("shared"),
-            F.array(F.min(example), F.max(example)).alias("examples"),
-        )
-        .where("shared")
+    classes = entries.groupBy("node_id", F.col("label").alias("met")).agg(
+        F.min("id").alias("first"), F.max("id").alias("last")
     )
-    stops = skew_join(entries, materialize(junctions), "node_id", "left")
-    met = (
-        stops.select("id", F.explode("examples").alias("other"))
-        .where(F.col("other.id") != F.col("id"))
-        .select("id", _feature("meets", F.col("other.label")).alias("feature"))
+    is_other_road = (F.col("first") != F.col("id")) | (F.col("last") != F.col("id"))
+    met = F.transform(F.collect_set("met"), lambda label: _feature("meets", label))
+    degree = _feature("junctions", _magnitude(F.count_distinct("node_id")))
+    return (
+        skew_join(entries, classes, "node_id")
+        .where(is_other_road)
+        .groupBy("id")
+        .agg(F.array_append(met, degree).alias("features"))
+        .select("id", F.explode("features").alias("feature"))
     )
-    shared_nodes = F.count_distinct(F.when(F.col("shared"), F.col("node_id")))
-    degree = _feature("junctions", _magnitude(shared_nodes)).alias("feature")
-    return met.unionByName(stops.groupBy("id").agg(degree))

@@ -30,4 +30,8 @@ def build_session(
     The jobs give the same results on any session; this one only makes them faster.
     """
     builder = SparkSession.builder.appName("wayfold").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and not context.getConf().contains(partitions):
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark

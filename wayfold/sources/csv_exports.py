@@ -98,8 +98,7 @@ def read_csv_records(
     its text is in `misfit`. Blank lines are no records. A file with an unknown name or a wrong
     header gives no rows and has an `error` in the scan's `files`.
     """
-    csv_format = RecordFormat(_RECORD, re.compile(rb"(?<=\n)"), _parse_records)
-    return scan_files(spark, files, csv_format, range_bytes, annotate)
+    return scan_files(spark, files, CSV_FORMAT, range_bytes, annotate)
 
 
 def _parse_records(span: ByteRange) -> Iterator[pa.Table]:
@@ -113,7 +112,7 @@ def _parse_records(span: ByteRange) -> Iterator[pa.Table]:
     columns = TABLES[table].names
     _, header = next(_records(span.stream, 0), (0, []))
     if sorted(header) != sorted(columns):
-        raise UnreadableFile(f"the header is {header}, not {columns}")
+        raise UnreadableFile(f"the header does not name exactly the columns of {table}")
 
     records, full_at = {}, begin + READ_BYTES
     for offset, fields in _records(span.stream, begin or span.stream.tell()):
@@ -162,3 +161,6 @@ def _as_table(table: str, header: list[str], records: dict[int, list[str]]) -> p
     ]
     texts = [(name, pa.string()) for name in ("table_name", *header, "misfit")]
     return pa.Table.from_struct_array(pa.array(rows, pa.struct([("seq", pa.int64()), *texts])))
+
+
+CSV_FORMAT = RecordFormat(_RECORD, re.compile(rb"(?<=\n)"), _parse_records)

@@ -58,6 +58,7 @@ class ByteRange:
         self.start = file["start"]
         self.stop = self.start + length
         self.handed_over = False
+        self._size = file["size"]
         self._length = length
         self._pattern = pattern
 
@@ -77,7 +78,8 @@ class ByteRange:
         return self.handed_over
 
     def _guess(self, start: int) -> int | None:
-        resume, end = self.stream.tell(), start + self._length
+        """The first offset in the range from `start` at which the pattern matches."""
+        resume, end = self.stream.tell(), min(start + self._length, self._size)
         try:
             for offset in range(start, end, READ_BYTES):
                 wanted = min(READ_BYTES, end - offset)
@@ -115,6 +117,12 @@ class Scan:
     inputs: list[InputFile]
     errors: dict[InputFile, str]
 
+    def in_input_order(self, rows: DataFrame) -> DataFrame:
+        """Sort rows by `seq`. Its span is known, which spares the sampling pass of `orderBy`."""
+        tasks, task_bytes = _tasks(rows.sparkSession, self.inputs)
+        task = F.floor(F.col("seq") / task_bytes).cast("int")
+        return rows.repartitionById(tasks, task).sortWithinPartitions("seq")
+
     @cached_property
     def files(self) -> DataFrame:
         """One row per file: the fields of `InputFile`, `first_seq`, and `error` or null."""
@@ -138,8 +146,7 @@ def scan_files(
     `range_bytes` defaults to a size that keeps every core busy. `annotate` may add columns that
     should be computed once, in that pass, rather than by every later reader.
     """
-    total = sum(file.size + _OPEN_COST_BYTES for file in files)
-    task_bytes = _task_bytes(total, spark.sparkContext.defaultParallelism)
+    tasks, task_bytes = _tasks(spark, files)
     range_bytes = range_bytes or task_bytes
 
     starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(range_bytes))
@@ -149,7 +156,7 @@ def scan_files(
     parsed = (
         _listing(spark, files, errors={})
         .withColumn("start", F.explode(starts))
-        .repartitionById(total // task_bytes + 1, task)
+        .repartitionById(tasks, task)
         .mapInArrow(read, output)
     )
     is_incident = F.col("stop").isNotNull()
@@ -181,11 +188,16 @@ def _listing(
     return spark.createDataFrame(pa.Table.from_struct_array(structs), _FILE)
 
 
-def _task_bytes(total: int, cores: int) -> int:
-    """One task per core for small input; else four or more, as bytes differ in cost."""
-    per_core = total // cores + 1
+def _tasks(spark: SparkSession, files: list[InputFile]) -> tuple[int, int]:
+    """The number of tasks and the bytes of each.
+
+    Small input gets one task per core. Larger input gets four or more, as bytes differ in cost.
+    """
+    total = sum(file.size + _OPEN_COST_BYTES for file in files)
+    per_core = total // spark.sparkContext.defaultParallelism + 1
     wanted = max(per_core // 4 + 1, min(per_core, _SMALL_TASK_BYTES))
-    return min(max(wanted, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
+    task_bytes = min(max(wanted, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
+    return total // task_bytes + 1, task_bytes
 
 
 def _read_ranges(

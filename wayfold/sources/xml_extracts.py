@@ -49,11 +49,10 @@ def read_extracts(
 ) -> Scan:
     """Read nodes, ways and relations as `schemas.ELEMENT` rows, with nothing trimmed or typed.
 
-    A file that is not well-formed gives no rows and has an `error` in the scan's `files`.
+    A file that is not well-formed gives no rows and has an `error` in the scan's `files`. Files
+    are split between the root's children, so whatever one child contains is read by one task.
     """
-    element_start = re.compile(rb"<(?:node|way|relation)[\s/>]")
-    xml = RecordFormat(ELEMENT, element_start, _parse_elements)
-    return scan_files(spark, files, xml, range_bytes, annotate)
+    return scan_files(spark, files, XML_FORMAT, range_bytes, annotate)
 
 
 def read_elements(spark: SparkSession, folder: str, kind: str) -> DataFrame:
@@ -170,3 +169,6 @@ def _prolog(span: ByteRange) -> bytes:
         parser.Parse(b"", True)
     span.stream.seek(0)
     return span.stream.read(openings[1]) if len(openings) > 1 else b""
+
+
+XML_FORMAT = RecordFormat(ELEMENT, re.compile(rb"<(?:node|way|relation)[\s/>]"), _parse_elements)
