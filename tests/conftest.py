@@ -9,9 +9,10 @@ from wayfold.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A session on all cores that, like a cluster, gives a failed task a second attempt."""
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",

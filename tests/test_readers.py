@@ -2,9 +2,12 @@
 
 import csv
 import io
+import os
 import random
+from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.extracts import MANY, ODD_EXTRACTS, TINY_EXTRACT, element_xml, extract_xml, parse_whole
@@ -12,7 +15,8 @@ from tests.support import rows_of, write_files
 from wayfold.schemas import ELEMENT, TABLES
 from wayfold.sources.csv_exports import read_csv_records, target_table
 from wayfold.sources.files import list_files, stable_file_id
-from wayfold.sources.xml_extracts import read_elements, read_extracts
+from wayfold.sources.ranges import scan_files
+from wayfold.sources.xml_extracts import XML_FORMAT, read_elements, read_extracts
 
 
 @pytest.mark.parametrize("range_bytes", [None, 1, 7, 64, 333])
@@ -38,6 +42,19 @@ def test_one_large_file_is_shared_among_tasks(spark, tmp_path):
     assert max(shares) < 1.2 * 20_000 / min(spark.sparkContext.defaultParallelism, 32)
 
 
+def test_tasks_that_die_halfway_lose_and_double_nothing(spark, tmp_path):
+    def dying_once(span):
+        yield from XML_FORMAT.parse(span)
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+
+    body = extract_xml(*[element_xml("node", str(id)) for id in range(100_000)])
+    files = list_files(spark, write_files(tmp_path, {"all.osm": body, "cut.osm": body[:999]}))
+    scan = scan_files(spark, files, replace(XML_FORMAT, parse=dying_once))
+    assert scan.rows.count() == scan.rows.select("id").distinct().count() == 100_000
+    assert [file.name for file in scan.errors] == ["cut.osm"]
+
+
 def test_a_scan_knows_the_byte_offset_of_each_element(spark, tmp_path):
     folder = write_files(tmp_path, {"a.osm": extract_xml(*MANY), "b.osm": TINY_EXTRACT})
     scan = read_extracts(spark, list_files(spark, folder), 100)

@@ -27,10 +27,12 @@ from wayfold.operators.tags import (
     pivot_tags,
     values_of,
 )
-from wayfold.operators.ways import most_used_nodes, with_coordinates
+from wayfold.operators.unions import union_all
+from wayfold.operators.ways import most_used_nodes, positions, with_coordinates
 from wayfold.sources.map_data import MapData
 from wayfold.workspace import materialize
 
+# A road's nodes are copied once for each of its names, up to this many.
 _MAX_COPIES_OF_A_ROAD = 16
 
 
@@ -56,7 +58,7 @@ def amenity_density_grid(
 ) -> DataFrame:
     """Places, eateries and banks per grid cell, with the cell's most frequent amenity."""
     data = MapData(spark, data_dir)
-    places = _positions(data).join(pivot_tags(data["node_tags"], amenity=AMENITY), "id")
+    places = positions(data["node"]).join(pivot_tags(data["node_tags"], amenity=AMENITY), "id")
     cell_y = geo.degree_cell("lat", cells_per_degree).alias("cell_y")
     cell_x = geo.degree_cell("lon", cells_per_degree).alias("cell_x")
     amenity, num = F.col("amenity"), F.col("num")
@@ -80,7 +82,7 @@ def duplicate_places(spark: SparkSession, data_dir: str, radius_m: float = 50.0)
         .withColumn("name", lower_ascii(trim_ascii("name")))
         .where(F.col("amenity").isNotNull() & (F.col("name") != ""))
     )
-    places = materialize(_positions(data).join(named, "id"))
+    places = materialize(positions(data["node"]).join(named, "id"))
     return pairs_within(places, radius_m, ["amenity", "name"]).select(
         F.col("id").alias("id_a"), F.col("other_id").alias("id_b"), "amenity", "distance_m"
     )
@@ -92,7 +94,7 @@ def eatery_hotspots(
     """Cluster eateries into food quarters: each one's `role` and `hotspot`, null for noise."""
     data = MapData(spark, data_dir)
     food_tags = data["node_tags"].where(F.col("value").isin(*EATERIES))
-    eateries = _positions(data).join(ids_with(food_tags, AMENITY), "id")
+    eateries = positions(data["node"]).join(ids_with(food_tags, AMENITY), "id")
     clusters = density_clusters(eateries, radius_m, min_neighbours)
     return clusters.withColumnRenamed("cluster", "hotspot")
 
@@ -102,8 +104,8 @@ def busiest_node_landmarks(
 ) -> DataFrame:
     """The named places nearest to each of the busiest nodes, which explain why it is busy."""
     data = MapData(spark, data_dir)
-    busiest = most_used_nodes(data["way_nodes"], _positions(data), nodes)
-    named = _positions(data).join(pivot_tags(data["node_tags"], name=NAME), "id")
+    busiest = most_used_nodes(data["way_nodes"], positions(data["node"]), nodes)
+    named = positions(data["node"]).join(pivot_tags(data["node_tags"], name=NAME), "id")
     return nearest_few(busiest, named, landmarks).select(
         "id",
         F.col("other_id").alias("landmark_id"),
@@ -122,25 +124,20 @@ def address_street_check(spark: SparkSession, data_dir: str, radius_m: float = 2
     data = MapData(spark, data_dir)
     streets = values_of(data["node_tags"], STREET, "street")
     addresses = materialize(
-        skew_join(streets, _positions(data), "id").withColumn("name", lower_ascii("street"))
+        skew_join(streets, positions(data["node"]), "id").withColumn("name", lower_ascii("street"))
     )
     road_names = materialize(_road_names(data["way_tags"]))
     lines = road_names.select("id", "line").distinct()
     line_nodes = with_coordinates(skew_join(data["way_nodes"], lines, "id"), data["node"], "inner")
 
-    spot = ["name", "lat", "lon"]
-    spots = addresses.select(*spot)
     own_lines = road_names.where(F.col("line") != _shared_line()).select("name", "line")
-    searches = spots.withColumn("line", _shared_line()).unionByName(
-        skew_join(spots, own_lines, "name")
+    searches = addresses.withColumn("line", _shared_line()).unionByName(
+        skew_join(addresses, own_lines, "name")
     )
-    nearest = (
-        nearest_within(searches, line_nodes, radius_m, ["line"])
-        .groupBy(*spot)
-        .agg(F.min(F.struct("distance_m", F.col("other_id").alias("way_id"))).alias("nearest"))
-    )
-    matched = skew_join(addresses, nearest, spot, "left")
-    return matched.select("id", "street", "nearest.way_id", "nearest.distance_m")
+    found = nearest_within(searches.drop("name"), line_nodes, radius_m, ["line"])
+    fits = found.withColumn("fit", F.struct("distance_m", F.col("other_id").alias("way_id")))
+    best = union_all([addresses, fits]).groupBy("id", "street").agg(F.min("fit").alias("fit"))
+    return best.select("id", "street", "fit.way_id", "fit.distance_m")
 
 
 def _road_names(way_tags: DataFrame) -> DataFrame:
@@ -158,7 +155,3 @@ def _road_names(way_tags: DataFrame) -> DataFrame:
 
 def _shared_line() -> Column:
     return F.concat(F.lit("name "), "name")
-
-
-def _positions(data: MapData) -> DataFrame:
-    return data["node"].where(geo.is_located()).select("id", "lat", "lon")

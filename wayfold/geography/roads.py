@@ -16,10 +16,19 @@ from wayfold.operators.reachability import shortest_distances
 from wayfold.operators.sequences import with_next
 from wayfold.operators.tags import HIGHWAY, NAME, ids_with, pivot_tags, values_of
 from wayfold.operators.unions import union_all
-from wayfold.operators.ways import PATH_ORDER, most_used_nodes, way_lengths, with_coordinates
+from wayfold.operators.ways import (
+    PATH_ORDER,
+    most_used_nodes,
+    positions,
+    way_lengths,
+    with_coordinates,
+)
 from wayfold.sources.map_data import MapData
 from wayfold.workspace import materialize
 
+# Keeps floating-point error from cutting off the end of a perfectly straight walk.
+_RANGE_MARGIN = 1.0001
+
 
 def way_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each way's line as `lats` and `lons`, its `missing` nodes, closure and length."""
@@ -128,16 +137,22 @@ def walk_range_of_busiest_nodes(
     No walk gets farther than the crow flies, so only the roads that near are turned into a graph.
     """
     data = MapData(spark, data_dir)
-    positions = data["node"].where(geo.is_located()).select("id", "lat", "lon")
-    sources = materialize(most_used_nodes(data["way_nodes"], positions, nodes))
-    nearby = materialize(
-        join_within(sources, positions, range_m * 1.0001).select(
-            F.col("id").alias("source"),
-            F.col("other_id").alias("node_id"),
-            F.col("other_lat").alias("lat"),
-            F.col("other_lon").alias("lon"),
-        )
+    located = positions(data["node"])
+    sources = materialize(most_used_nodes(data["way_nodes"], located, nodes))
+    in_sight = join_within(sources, located, range_m * _RANGE_MARGIN)
+    nearby = materialize(in_sight.select("id", "other_id", "other_lat", "other_lon"))
+    links = _road_links(data, nearby.toDF("source", "node_id", "lat", "lon"))
+
+    # A source that lies on no road still reaches itself.
+    standing_still = sources.select(
+        *[F.col("id").alias(name) for name in ("source", "a", "b")], F.lit(0.0).alias("length")
     )
+    reached = shortest_distances(union_all([links, standing_still]), range_m, ["lat", "lon"])
+    return reached.toDF("source_id", "node_id", "distance_m")
+
+
+def _road_links(data: MapData, nearby: DataFrame) -> DataFrame:
+    """Per `source`, the road links from `a` to `b` among its nearby nodes, with `a`'s position."""
     touched = skew_join(data["way_nodes"], nearby, "node_id", "left_semi").select("id").distinct()
     roads = materialize(ids_with(data["way_tags"], HIGHWAY).join(touched, "id", "left_semi"))
     steps = with_next(skew_join(data["way_nodes"], roads, "id", "left_semi"), "id", PATH_ORDER)
@@ -145,10 +160,5 @@ def walk_range_of_busiest_nodes(
     links = steps.select(F.col("node_id").alias("a"), F.col("next.node_id").alias("b"))
     links = skew_join(links, nearby.toDF("source", "a", "lat", "lon"), "a")
     links = skew_join(links, nearby.toDF("source", "b", "b_lat", "b_lon"), ["source", "b"])
-    links = links.withColumn("length", geo.distance_m("lat", "lon", "b_lat", "b_lon"))
-    standing_still = sources.select(
-        *[F.col("id").alias(name) for name in ("source", "a", "b")], F.lit(0.0).alias("length")
-    )
-    graph = union_all([links.drop("b_lat", "b_lon").distinct(), standing_still])
-    reached = shortest_distances(graph, range_m, locality=["lat", "lon"])
-    return reached.toDF("source_id", "node_id", "distance_m")
+    length = geo.distance_m("lat", "lon", "b_lat", "b_lon").alias("length")
+    return links.select("source", "a", "b", length, "lat", "lon").distinct()

@@ -16,7 +16,7 @@ from wayfold.operators.components import connected_components
 from wayfold.operators.joins import skew_join
 from wayfold.operators.proximity import join_within, nearest_within
 from wayfold.operators.unions import union_all
-from wayfold.workspace import materialize
+from wayfold.workspace import materialize, materialize_counted
 
 
 def density_clusters(points: DataFrame, radius_m: float, min_neighbours: int) -> DataFrame:
@@ -43,8 +43,7 @@ def density_clusters(points: DataFrame, radius_m: float, min_neighbours: int) ->
     near_core = skew_join(near, core_anchors, "anchor", "left_semi").select("id", "anchor")
 
     core_links = near_core.join(cores, "id", "left_semi").toDF("a", "b")
-    components = connected_components(core_links.unionByName(_touching_cubes(full, radius_m)))
-    clusters = components.select(F.col("id").alias("anchor"), "component")
+    clusters = _connect(core_links, full, radius_m).withColumnRenamed("id", "anchor")
 
     claims = union_all([cores.withColumn("core", F.lit(True)), near_core])
     membership = (
@@ -78,13 +77,32 @@ def _with_anchors(points: DataFrame, radius_m: float, min_neighbours: int) -> Da
     return materialize(anchored)
 
 
-def _touching_cubes(full: DataFrame, radius_m: float) -> DataFrame:
-    """The anchors (`a`, `b`) of full cubes that hold a pair of neighbouring points."""
-    anchors = full.where(F.col("id") == F.col("anchor")).select("anchor", "lat", "lon")
-    suspects = (
-        join_within(full.drop("id").distinct(), anchors, 2 * radius_m)
-        .where(F.col("anchor") < F.col("other_anchor"))
-        .select(F.col("anchor").alias("a"), F.col("other_anchor").alias("b"), "lat", "lon")
+def _connect(links: DataFrame, full: DataFrame, radius_m: float) -> DataFrame:
+    """The `component` of each anchor `id`, from `links` and from the full cubes that touch.
+
+    Cubes whose anchors are neighbours touch for certain, which already joins up the inside of a
+    crowd. Points are measured only between nearby cubes that are still apart after that.
+    """
+    anchors = full.where(F.col("id") == F.col("anchor")).select("id", "lat", "lon")
+    nearby = (
+        join_within(anchors, anchors, 3 * radius_m)
+        .select(F.col("id").alias("a"), F.col("other_id").alias("b"), "distance_m")
+        .where(F.col("a") < F.col("b"))
     )
-    touching = nearest_within(suspects, full.withColumnRenamed("anchor", "b"), radius_m, ["b"])
-    return touching.select("a", "b")
+    certain = nearby.where(F.col("distance_m") <= radius_m).select("a", "b")
+    components = connected_components(links.unionByName(certain)).select("id", "component")
+
+    for end in "ab":
+        nearby = nearby.join(components.toDF(end, f"{end}_component"), end, "left")
+    is_apart = F.coalesce("a_component", "a") != F.coalesce("b_component", "b")
+    apart, count = materialize_counted(nearby.where(is_apart).select("a", "b"))
+    if not count:
+        return components
+
+    suspects = skew_join(full.select(F.col("anchor").alias("a"), "lat", "lon"), apart, "a")
+    targets = skew_join(full.withColumnRenamed("anchor", "b"), apart, "b", "left_semi")
+    touching = nearest_within(suspects, targets, radius_m, ["b"]).select("a", "b").distinct()
+    touching, count = materialize_counted(touching)
+    if not count:
+        return components
+    return connected_components(components.toDF("a", "b").unionByName(touching)).drop("size")

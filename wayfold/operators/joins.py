@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.operators.unions import stack
+from wayfold.workspace import materialize
 
 ROWS_PER_SHARD = 5000
 
@@ -34,28 +35,42 @@ def sharded_join(
     Here the distinct rows of a crowded key are salted into shards on each side, and every pair of
     shards becomes a join key of its own. Rows of other keys are not copied.
     """
-    sides = {"_left": left, "_right": right}
-    counts = [F.ceil(F.count_if(F.col("_side") == name) / rows_per_shard) for name in sides]
-    crowded = (
-        stack("_side", {name: rows.select(*on) for name, rows in sides.items()})
-        .groupBy(*on)
-        .agg(*[count.alias(name) for name, count in zip(sides, counts, strict=True)])
-        .where(F.greatest(*sides) > 1)
-    )
-    keys = [*on, *sides]
-    # A fixed number of partitions keeps adaptive execution from merging the shards again.
+    keys = list(on)
+    crowded = _shard_counts(left, right, on, rows_per_shard)
+    if not crowded.isEmpty():
+        crowded = materialize(crowded)
+        left = _in_shards(left, crowded, on, own="_left", other="_right")
+        right = _in_shards(right, crowded, on, own="_right", other="_left")
+        keys += ["_left", "_right"]
+    # A fixed number of partitions keeps adaptive execution from merging the work again.
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.repartition(partitions, *keys) for side in (left, right))
+    return left.join(right, keys).drop("_left", "_right")
+
+
+def _shard_counts(
+    left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_shard: int
+) -> DataFrame:
+    """The hashed keys that need more than one shard on some side, with the number for each."""
+    key = F.xxhash64(*on).alias("_key")
+    sides = {"_left": left.select(key), "_right": right.select(key)}
+    shards = [
+        F.ceil(F.count_if(F.col("side") == side) / rows_per_shard).alias(side) for side in sides
+    ]
+    return stack("side", sides).groupBy("_key").agg(*shards).where(F.greatest(*sides) > 1)
 
-    def in_shards(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_shard = F.pmod(F.xxhash64(*rows.columns), F.col(own))
-        every_shard = F.when(F.col(other) > 0, F.sequence(F.lit(0), F.col(other) - 1))
-        return (
-            skew_join(rows, crowded, on, "left")
-            .fillna(1, list(sides))
-            .withColumn(own, own_shard)
-            .withColumn(other, F.explode(every_shard))
-            .repartition(partitions, *keys)
-        )
-
-    joined = in_shards(left, "_left", "_right").join(in_shards(right, "_right", "_left"), keys)
-    return joined.drop(*sides)
+
+def _in_shards(
+    rows: DataFrame, crowded: DataFrame, on: Sequence[str], own: str, other: str
+) -> DataFrame:
+    """Put each row in one shard of its `own` side, and copy it for every shard of the `other`."""
+    own_shard = F.pmod(F.xxhash64(*rows.columns), F.col(own))
+    every_shard = F.when(F.col(other) > 0, F.sequence(F.lit(0), F.col(other) - 1))
+    return (
+        rows.withColumn("_key", F.xxhash64(*on))
+        .join(crowded, "_key", "left")
+        .fillna(1, [own, other])
+        .withColumn(own, own_shard)
+        .withColumn(other, F.explode(every_shard))
+        .drop("_key")
+    )

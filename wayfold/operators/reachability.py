@@ -87,6 +87,7 @@ def shortest_distances(
 def _search_blocks(links: DataFrame, entries: DataFrame, limit: float) -> DataFrame:
     block = ["source", "block"]
     graphs = links.select(*block, "a", "b", "length").groupBy(*block)
+    # Entries derive from links; fresh column names keep Spark from confusing the two sides.
     columns = [*block, "vertex", "distance"]
     starts = entries.select(*columns).toDF(*columns).groupBy(*block)
     return graphs.cogroup(starts).applyInPandas(

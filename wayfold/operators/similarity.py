@@ -10,7 +10,7 @@ from wayfold.operators.unions import union_all
 from wayfold.workspace import materialize
 
 # A signature shared by more texts than this is lengthened by one piece, up to the longest length.
-MAX_TEXTS_PER_SIGNATURE = 200
+MAX_TEXTS_PER_SIGNATURE = 1000
 _LONGEST_SIGNATURE = 4
 
 # Keeps floating-point error from making a bound too tight.
@@ -36,7 +36,7 @@ def similar_pairs(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    ordered = _pieces_by_rarity(texts.select("text").distinct())
+    ordered = _pieces_by_rarity(materialize(texts.select("text").distinct()))
     signed = _signatures(materialize(ordered), threshold, max_texts_per_signature)
     columns = ("text", "pieces", "bitmap", "potential")
     left, right = (
@@ -99,7 +99,8 @@ def _pieces_by_rarity(texts: DataFrame) -> DataFrame:
     runs = texts.withColumn("trigram", F.explode(trigrams(F.col("text"))))
     pieces = runs.select("text", packed.alias("piece"))
     rare_first = F.sort_array(F.collect_list(F.struct("count", "piece")))["piece"]
-    counted = skew_join(pieces, pieces.groupBy("piece").count(), "piece")
+    # Spark underestimates exploded rows. Given the true size of the counts, it broadcasts those.
+    counted = skew_join(pieces, materialize(pieces.groupBy("piece").count()), "piece")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("piece"), F.lit(64)))
     return counted.groupBy("text").agg(rare_first.alias("pieces"), F.bit_or(bit).alias("bitmap"))
 

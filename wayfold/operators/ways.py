@@ -14,6 +14,11 @@ from wayfold.operators.sequences import with_next
 PATH_ORDER = ("position", "node_id")
 
 
+def positions(nodes: DataFrame) -> DataFrame:
+    """The `id`, `lat` and `lon` of the nodes whose coordinates name a place on Earth."""
+    return nodes.where(geo.is_located()).select("id", "lat", "lon")
+
+
 def most_used_nodes(way_nodes: DataFrame, nodes: DataFrame, limit: int) -> DataFrame:
     """Those of the `limit` most referenced node ids that are in `nodes`, with its columns."""
     ranked = most_common(way_nodes, "node_id", limit).select(F.col("node_id").alias("id"))
@@ -22,8 +27,7 @@ def most_used_nodes(way_nodes: DataFrame, nodes: DataFrame, limit: int) -> DataF
 
 def with_coordinates(way_nodes: DataFrame, nodes: DataFrame, how: str = "left") -> DataFrame:
     """Add each entry's `lat` and `lon`: null if its node is missing or not on Earth."""
-    located = nodes.where(geo.is_located()).select(F.col("id").alias("node_id"), "lat", "lon")
-    return skew_join(way_nodes, located, "node_id", how)
+    return skew_join(way_nodes, positions(nodes).withColumnRenamed("id", "node_id"), "node_id", how)
 
 
 def way_lengths(way_nodes: DataFrame, nodes: DataFrame) -> DataFrame:
