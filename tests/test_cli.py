@@ -31,6 +31,17 @@ def test_commands_work_on_each_others_output(spark, tmp_path, capsys):
     assert rows_of(spark.read.parquet(f"{tmp_path}/top")) == [("bank", 2)]
 
 
+@pytest.mark.parametrize(
+    ("command", "shown"),
+    [("run", "top_banks"), ("extract-tables", "accepted"), ("merge", "relation"), ("ingest", "")],
+)
+def test_commands_that_read_extracts(spark, tmp_path, capsys, command, shown):
+    folder = write_files(tmp_path / "xml", {"tiny.osm": TINY_EXTRACT})
+    main([command, folder, str(tmp_path / "out")])
+    assert shown in capsys.readouterr().out
+    assert list((tmp_path / "out").rglob("*.parquet"))
+
+
 def test_a_missing_folder_is_reported_in_one_line(spark, tmp_path):
     with pytest.raises(SystemExit, match="has no table node_tags"):
         main(["query", "top_banks", str(tmp_path)])

@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 from collections import defaultdict
 from itertools import combinations, pairwise
 
@@ -17,7 +18,8 @@ from wayfold.operators.proximity import nearest_few, nearest_within, pairs_withi
 from wayfold.operators.ranking import top_per_group
 from wayfold.operators.reachability import fewest_links, shortest_distances
 from wayfold.operators.sequences import with_next
-from wayfold.operators.similarity import likely_originals, similar_pairs
+from wayfold.operators.similarity import similar_pairs
+from wayfold.operators.typos import likely_originals
 
 POINT = "id long, lat double, lon double"
 
@@ -210,6 +212,14 @@ def test_similar_pairs_misses_nothing(spark, threshold, max_texts):
     assert_same_rows(rows_of(found), [pair for pair in scored if pair[2] >= threshold])
 
 
+def test_similar_pairs_reads_very_long_texts_to_their_end(spark):
+    chance = random.Random(9)
+    start, *ends = ("".join(chance.choices(string.ascii_letters, k=10_000)) for _ in range(3))
+    texts = [start + ends[0], start + ends[0] + "!", start + ends[1]]
+    found = similar_pairs(spark.createDataFrame([(text,) for text in texts], "text string"), 0.7)
+    assert rows_of(found, "text_a", "text_b") == [tuple(texts[:2])]
+
+
 def test_only_rare_spellings_are_taken_for_typos(spark):
     uses = {"hillsidebank": 900, "hillsidbank": 20, "hilsidbank": 1, "millsidebank": 300}
     uses |= {"hillsdiebank": 3, "abcbank": 900, "abdbank": 1}

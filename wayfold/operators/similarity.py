@@ -1,8 +1,13 @@
-"""Finding texts that are spelt almost alike, without comparing all pairs."""
+"""An exact similarity join on trigrams that does not compare all pairs.
 
-from collections.abc import Sequence
+It is prefix filtering with adaptive prefixes (Wang, Li and Feng, "Can we beat the prefix
+filtering?", SIGMOD 2012). With every text's trigrams, its *pieces*, ordered from rare to common,
+two similar texts must have their first shared pieces near the front. Only those serve as join
+signatures. A crowded signature is replaced by longer ones, and what is still crowded after that
+is compared in shards.
+"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.operators.joins import sharded_join, skew_join
@@ -17,134 +22,104 @@ _LONGEST_SIGNATURE = 4
 _SLACK = 1e-9
 
 
-def trigrams(text: Column) -> Column:
-    """The distinct runs of three code points in the text, without padding."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
-
-
 def similar_pairs(
     texts: DataFrame, threshold: float, max_texts_per_signature: int = MAX_TEXTS_PER_SIGNATURE
 ) -> DataFrame:
     """All pairs of distinct `text` values whose trigrams have a Jaccard index of `threshold` up.
 
-    Returns `text_a` < `text_b` and their `similarity`. No pair is missed.
-
-    This is prefix filtering with adaptive prefixes (Wang, Li and Feng, SIGMOD 2012). With every
-    text's pieces ordered from rare to common, two similar texts must have their first shared
-    pieces near the front, so only those serve as join signatures. A crowded signature is replaced
-    by longer ones. What is still crowded after that is compared in shards.
+    Returns `text_a` < `text_b` and their `similarity`. Trigrams are not padded, so a text of fewer
+    than three code points is similar to nothing.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    ordered = _pieces_by_rarity(materialize(texts.select("text").distinct()))
-    signed = _signatures(materialize(ordered), threshold, max_texts_per_signature)
-    columns = ("text", "pieces", "bitmap", "potential")
-    left, right = (
-        signed.select("signature", *[F.col(name).alias(f"{name}_{side}") for name in columns])
-        for side in "ab"
-    )
-    sizes = F.size("pieces_a") + F.size("pieces_b")
-    # Each bit in which the bitmaps differ stands for a piece that only one of the texts has.
-    unshared = F.bit_count(F.col("bitmap_a").bitwiseXOR(F.col("bitmap_b")))
-    at_most = F.least("potential_a", "potential_b", (sizes - unshared) / 2)
-    needed = sizes * (threshold / (1 + threshold)) - _SLACK
-    promising = (at_most >= needed) & (F.col("text_a") < F.col("text_b"))
+    numbered = texts.select("text").distinct().withColumn("id", F.monotonically_increasing_id())
+    texts = materialize(_with_pieces(materialize(numbered)))
+
+    pairs = _candidates(_signatures(texts, threshold, max_texts_per_signature), threshold)
+    for side in "ab":
+        pairs = skew_join(pairs, _suffixed(texts.drop("bitmap"), side), f"id_{side}")
     shared = F.size(F.array_intersect("pieces_a", "pieces_b"))
-    # As separate filters, the optimizer could put the costly intersection before the cheap tests.
-    similarity = F.when(promising, shared / (sizes - shared))
-    return (
-        sharded_join(left, right, ["signature"])
-        .select("text_a", "text_b", similarity.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-        .distinct()
-    )
+    return pairs.select(
+        F.least("text_a", "text_b").alias("text_a"),
+        F.greatest("text_a", "text_b").alias("text_b"),
+        (shared / (F.size("pieces_a") + F.size("pieces_b") - shared)).alias("similarity"),
+    ).where(F.col("similarity") >= threshold)
 
 
-def likely_originals(
-    spellings: DataFrame, min_length: int, max_typo_share: float, within: Sequence[str] = ()
-) -> DataFrame:
-    """Map each distinct `spelling` with its `uses` to the `original` that it is a typo of.
+def _with_pieces(texts: DataFrame) -> DataFrame:
+    """Add the distinct `pieces`, rarest first, and a 64-bit `bitmap` of their hashes.
 
-    Two spellings are close if they agree in the columns `within`, and deleting at most one
-    character from each makes them equal. A spelling is a typo of the most used one close to it if
-    it is rare in itself (one or two uses) or in comparison (`max_typo_share`). Other spellings,
-    and short ones, are their own original. Each deletion variant only elects its most used
-    spelling, so no pairs are listed.
+    A piece is a trigram's three 21-bit code points in one number.
     """
-    spelling, key = F.col("spelling"), [*within, "spelling"]
-    variants = (
-        spellings.where(F.length(spelling) >= min_length)
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(spelling) + 1)))
-        .withColumn("variant", F.xxhash64(*within, F.overlay(spelling, F.lit(""), "place", 1)))
-    )
-    elected = variants.groupBy("variant").agg(F.max(F.struct("uses", "spelling")).alias("best"))
-    is_rare = F.col("uses") <= F.greatest(F.lit(2), max_typo_share * F.col("best.uses"))
-    typos = (
-        skew_join(variants, elected, "variant")
-        .where(is_rare & (F.col("uses") < F.col("best.uses")))
-        .groupBy(*key)
-        .agg(F.max("best")["spelling"].alias("original"))
-    )
-    typos = _follow_to_the_end(materialize(typos), within)
-    original = F.coalesce("original", "spelling").alias("original")
-    return spellings.join(typos, key, "left").select(*key, original)
-
-
-def _pieces_by_rarity(texts: DataFrame) -> DataFrame:
-    """Each text's `pieces`, a trigram's three 21-bit code points in one number, and a `bitmap`."""
-    packed = sum(
+    trigrams = F.array_distinct(F.regexp_extract_all("text", F.lit("(?s)(?=(...))."), 1))
+    piece = sum(
         F.ascii(F.substring("trigram", place + 1, 1)).cast("bigint") * 2 ** (21 * place)
         for place in range(3)
     )
-    runs = texts.withColumn("trigram", F.explode(trigrams(F.col("text"))))
-    pieces = runs.select("text", packed.alias("piece"))
-    rare_first = F.sort_array(F.collect_list(F.struct("count", "piece")))["piece"]
+    runs = texts.select("id", F.explode(trigrams).alias("trigram"))
+    pieces = runs.select("id", piece.alias("piece"))
     # Spark underestimates exploded rows. Given the true size of the counts, it broadcasts those.
     counted = skew_join(pieces, materialize(pieces.groupBy("piece").count()), "piece")
+
+    rare_first = F.sort_array(F.collect_list(F.struct("count", "piece")))["piece"]
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("piece"), F.lit(64)))
-    return counted.groupBy("text").agg(rare_first.alias("pieces"), F.bit_or(bit).alias("bitmap"))
+    ordered = counted.groupBy("id").agg(rare_first.alias("pieces"), F.bit_or(bit).alias("bitmap"))
+    return texts.join(ordered.hint("merge"), "id")
 
 
 def _signatures(texts: DataFrame, threshold: float, max_texts: int) -> DataFrame:
     """One row per text and `signature`: a guess at the first pieces it shares with a partner.
 
-    Pieces that a guess passes over are not shared. `potential` counts the rest, and must not
-    fall below the overlap that the text needs with any partner.
+    The guess has `used` that many pieces of the text's `size`. Those that it passed over are not
+    shared, which leaves the `potential` overlap; that must reach what the text `needs` with any
+    partner.
     """
-    size, used, potential = F.size("pieces"), F.col("used"), F.col("potential")
-    overlap = F.ceil(size * threshold - _SLACK).cast("int")
-    growing = texts.withColumns({"signature": F.lit(0), "used": F.lit(0), "potential": size})
-    settled = []
-    for length in range(1, _LONGEST_SIGNATURE + 1):
-        skip = F.col("skip")
-        signed = (
-            growing.withColumn("skip", F.explode(F.sequence(F.lit(0), potential - overlap)))
-            .withColumns(
-                {
-                    "signature": F.xxhash64("signature", F.col("pieces")[used + skip]),
-                    "used": used + skip + 1,
-                    "potential": potential - skip,
-                }
-            )
-            .drop("skip")
-        )
+    size = F.size("pieces")
+    start = {"signature": F.lit(0), "used": F.lit(0), "size": size, "potential": size}
+    growing = texts.withColumns(start | {"needs": F.ceil(size * threshold - _SLACK).cast("int")})
+    settled, length = [], 1
+    while True:
+        signed = _lengthened(growing).drop("text", "pieces")
         crowded = signed.groupBy("signature").count().where(F.col("count") > max_texts)
         if length == _LONGEST_SIGNATURE or crowded.isEmpty():
             return union_all([*settled, signed])
         signed = materialize(skew_join(signed, crowded, "signature", "left"))
         is_crowded = F.col("count").isNotNull()
         # Two very short texts can be similar without sharing a further piece.
-        settled.append(signed.where(~is_crowded | (overlap <= length)).drop("count"))
-        growing = signed.where(is_crowded & (used < size)).drop("count")
-        overlap = F.greatest(overlap, F.lit(length + 1))
+        settled.append(signed.where(~is_crowded | (F.col("needs") <= length)))
+        length += 1
+        unfinished = signed.where(is_crowded & (F.col("used") < F.col("size"))).drop("count")
+        growing = skew_join(unfinished, texts.select("id", "pieces"), "id").withColumn(
+            "needs", F.greatest("needs", F.lit(length))
+        )
 
 
-def _follow_to_the_end(typos: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Point typos of typos at their final original. Uses grow along a chain, so it has an end."""
-    while True:
-        onward = typos.select(*within, "spelling", "original").toDF(*within, "original", "next")
-        followed = skew_join(typos, onward, [*within, "original"], "left")
-        if followed.where(F.col("next").isNotNull()).isEmpty():
-            return typos
-        followed = followed.withColumn("original", F.coalesce("next", "original"))
-        typos = materialize(followed.drop("next"))
+def _lengthened(signed: DataFrame) -> DataFrame:
+    """Every way to add one of the following pieces to a signature."""
+    skip, used, potential = F.col("skip"), F.col("used"), F.col("potential")
+    skips = F.sequence(F.lit(0), potential - F.col("needs"))
+    longer = {
+        "signature": F.xxhash64("signature", F.col("pieces")[used + skip]),
+        "used": used + skip + 1,
+        "potential": potential - skip,
+    }
+    return signed.withColumn("skip", F.explode(skips)).withColumns(longer).drop("skip")
+
+
+def _candidates(signed: DataFrame, threshold: float) -> DataFrame:
+    """The distinct `id_a` < `id_b` with a common signature that could overlap enough."""
+    narrow = signed.select("signature", "id", "size", "bitmap", "potential")
+    left, right = (
+        _suffixed(narrow, side).withColumnRenamed(f"signature_{side}", "signature") for side in "ab"
+    )
+    sizes = F.col("size_a") + F.col("size_b")
+    # Each bit in which the bitmaps differ stands for a piece that only one of the texts has.
+    unshared = F.bit_count(F.col("bitmap_a").bitwiseXOR(F.col("bitmap_b")))
+    at_most = F.least("potential_a", "potential_b", (sizes - unshared) / 2)
+    enough = at_most >= sizes * (threshold / (1 + threshold)) - _SLACK
+    pairs = sharded_join(left, right, ["signature"]).where(enough & (F.col("id_a") < F.col("id_b")))
+    return pairs.select("id_a", "id_b").distinct()
+
+
+def _suffixed(rows: DataFrame, side: str) -> DataFrame:
+    return rows.toDF(*[f"{column}_{side}" for column in rows.columns])

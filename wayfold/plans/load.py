@@ -1,9 +1,11 @@
 """Loading CSV exports into a warehouse.
 
 Each table notes the files it has taken, in the same step that makes their rows visible. A load
-can therefore be stopped anywhere and run again: every file is loaded exactly once.
+can therefore be stopped anywhere and run again: every file is loaded exactly once. A file is
+known by its path, so deliver a corrected file under a new one, or use `reload_table`.
 """
 
+import logging
 from collections.abc import Iterator
 from functools import reduce
 from operator import or_
@@ -24,6 +26,8 @@ from wayfold.sources.versions import Change, ParquetTable, commit
 from wayfold.sources.warehouse import Warehouse
 from wayfold.workspace import materialize_counted
 
+logger = logging.getLogger(__name__)
+
 # Input is committed in batches of about this size, which bounds the work that a stop can cost.
 BATCH_BYTES = 1024**4
 
@@ -87,12 +91,14 @@ def _load_batch(
         for name, table in warehouse.tables.items()
     }
     to_load = [file for table_files in unloaded.values() for file in table_files]
-    if not (unreported or to_load):
+    pending = sorted({*unreported, *to_load})
+    logger.info("Reading %d files; %d were loaded before", len(pending), len(files) - len(pending))
+    if not pending:
         return []
-    scan = read_csv_records(spark, sorted({*unreported, *to_load}), annotate=_typed)
+    scan = read_csv_records(spark, pending, annotate=_typed)
 
     def only(rows: DataFrame, wanted: list[InputFile]) -> DataFrame:
-        return rows.where(~from_files([file.file_id for file in set(scan.inputs) - set(wanted)]))
+        return rows.where(~from_files([file.file_id for file in set(pending) - set(wanted)]))
 
     records = only(scan.rows, to_load)
     is_keyed = F.col("table_name").isin(*PARENT_TABLES) & F.isnull("reason")

@@ -84,7 +84,7 @@ def _faulty_elements(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         "used": node_uses(data).select(node, "id"),
         "misplaced_nodes": misplaced_nodes(spark, data_dir).select(node, "id"),
-        "stacked_nodes": twins(data["node"]).select(node, "id"),
+        "stacked_nodes": twins(data["node"]).where("twin_id < id").select(node, "id"),
         "broken_ways": way_integrity(spark, data_dir).select(way, "id"),
     }
     per_element = (

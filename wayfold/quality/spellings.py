@@ -9,8 +9,9 @@ from wayfold.functions.tag_keys import REGULAR
 from wayfold.functions.text import lower_ascii, mentions, trim_ascii, words
 from wayfold.operators.joins import skew_join
 from wayfold.operators.ranking import commonest, count_rows
-from wayfold.operators.similarity import likely_originals, similar_pairs
+from wayfold.operators.similarity import similar_pairs
 from wayfold.operators.tags import AMENITY, BUSINESS_KEYS, SHOP, STREET
+from wayfold.operators.typos import likely_originals
 from wayfold.sources.map_data import MapData
 from wayfold.workspace import materialize
 
