@@ -42,9 +42,11 @@ def test_commands_that_read_extracts(spark, tmp_path, capsys, command, shown):
     assert list((tmp_path / "out").rglob("*.parquet"))
 
 
-def test_a_missing_folder_is_reported_in_one_line(spark, tmp_path):
+def test_mistakes_are_reported_in_one_line(spark, tmp_path):
     with pytest.raises(SystemExit, match="has no table node_tags"):
         main(["query", "top_banks", str(tmp_path)])
+    with pytest.raises(SystemExit, match="top_banks takes keyword, limit"):
+        main(["query", "top_banks", str(tmp_path), "--set", "k=3"])
 
 
 def test_help_lists_every_query(capsys):

@@ -14,7 +14,7 @@ from tests.extracts import MANY, ODD_EXTRACTS, TINY_EXTRACT, element_xml, extrac
 from tests.support import rows_of, write_files
 from wayfold.schemas import ELEMENT, TABLES
 from wayfold.sources.csv_exports import read_csv_records, target_table
-from wayfold.sources.files import list_files, stable_file_id
+from wayfold.sources.files import arrived_files, list_files
 from wayfold.sources.ranges import scan_files
 from wayfold.sources.xml_extracts import XML_FORMAT, read_elements, read_extracts
 
@@ -86,8 +86,19 @@ def test_files_are_numbered_in_natural_order_unless_all_have_a_number(spark, tmp
     assert plain == [(1, "5__z"), (2, "t9"), (3, "t10")]
     assert listing("numbered", "70__a", "-2__b/c") == [(-2, "-2__b/c"), (70, "70__a")]
     assert listing("clashing", "7__a", "7__b") == [(1, "7__a"), (2, "7__b")]
-    assert stable_file_id("7__a") == 7
-    assert stable_file_id("a") == stable_file_id("a") != stable_file_id("b")
+
+
+def test_arriving_files_never_share_an_id():
+    sizes = dict.fromkeys(("5__a", "7__b/x", "7__b/y", "plain"), 1)
+    ids = {file.name: file.file_id for file in arrived_files("file:/in", sizes)}
+    assert len(set(ids.values())) == 4
+    assert ids["5__a"] == 5
+    assert ids["plain"] == arrived_files("file:/in", {"plain": 1})[0].file_id
+
+
+def test_a_single_file_can_stand_in_for_a_folder(spark, tmp_path):
+    write_files(tmp_path, {"city.osm": TINY_EXTRACT, "other.osm": TINY_EXTRACT})
+    assert rows_of(read_elements(spark, tmp_path / "city.osm", "relation"), "id") == [("7",)]
 
 
 @pytest.mark.parametrize("range_bytes", [None, 1, 13, 200])

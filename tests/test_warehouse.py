@@ -15,8 +15,9 @@ from wayfold.plans.repair import repair_doubled_rows
 from wayfold.plans.tiles import TiledTables, split_into_tiles
 from wayfold.plans.update import upsert_elements
 from wayfold.reports.standard import table_row_counts
+from wayfold.sources.csv_exports import read_csv_records
 from wayfold.sources.map_data import MapData
-from wayfold.sources.versions import commit
+from wayfold.sources.versions import ConcurrentWrite, commit
 from wayfold.sources.warehouse import Warehouse
 
 LOADED = {
@@ -170,6 +171,19 @@ def test_an_upsert_replaces_elements_only_by_newer_ones(spark, tmp_path, warehou
     ]
 
 
+def test_a_load_that_another_overtakes_doubles_nothing(spark, exports, warehouse, monkeypatch):
+    def read_while_overtaken(*arguments, **options):
+        monkeypatch.undo()
+        load_csv(spark, exports, Warehouse(spark, warehouse.folder))
+        return read_csv_records(*arguments, **options)
+
+    monkeypatch.setattr("wayfold.plans.load.read_csv_records", read_while_overtaken)
+    with pytest.raises(ConcurrentWrite):
+        load_csv(spark, exports, warehouse)
+    assert content(warehouse) == LOADED
+    assert rejected(warehouse) == REJECTED
+
+
 def test_a_warehouse_can_be_repaired_in_place(spark, tmp_path, warehouse):
     fill(warehouse, tmp_path, node_tags=tags(1, a="x") * 3 + tags(1, a="X"))
     folder = warehouse.folder

@@ -23,6 +23,7 @@ from wayfold.schemas import ELEMENT, TABLES
 from wayfold.session import build_session
 from wayfold.sources.csv_exports import CsvExport
 from wayfold.sources.map_data import MapData
+from wayfold.sources.versions import ConcurrentWrite
 from wayfold.sources.warehouse import Warehouse
 from wayfold.streaming.activity import EditingSessions, HourlyEdits
 from wayfold.streaming.elements import LatestElements, TopAmenities
@@ -59,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> None:
                 result.write.parquet(args.save)
             elif result is not None:
                 result.show(args.show, truncate=False)
-    except (FileNotFoundError, InvalidElement, RepeatedKey) as problem:
+    except (ConcurrentWrite, FileNotFoundError, InvalidElement, RepeatedKey) as problem:
         raise SystemExit(f"wayfold: {problem}") from problem
 
 
@@ -131,7 +132,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query on a data folder."""
-    return find_queries()[args.name](spark, args.data_dir, **dict(args.set))
+    query, arguments = find_queries()[args.name], dict(args.set)
+    accepted = list(inspect.signature(query).parameters)[2:]
+    if not set(arguments) <= set(accepted):
+        raise SystemExit(f"wayfold: {args.name} takes {', '.join(accepted) or 'no arguments'}")
+    if "output_dir" in accepted and "output_dir" not in arguments:
+        logging.warning("Add --set output_dir=DIR to keep the files that %s writes.", args.name)
+    return query(spark, args.data_dir, **arguments)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -102,6 +102,7 @@ def nearest_few(
         if served == waiting or radius_m > math.pi * geo.EARTH_RADIUS_M:
             return union_all([*found, ranked])
         if not found:
+            # Most searches end after one pass; only longer ones are worth storing `others` for.
             others = materialize(others)
         complete = ranked.where(F.col("rank") == count).select("id")
         found.append(ranked.join(complete, "id", "left_semi"))

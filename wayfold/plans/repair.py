@@ -15,8 +15,9 @@ def repair_doubled_rows(
 ) -> DataFrame:
     """Write copies of the three child tables in which rows equal in all columns come once.
 
-    Give a warehouse's folder as both arguments to repair it in place. Returns one row per
-    `table_name` and `id`, with its `rows_before` and its `rows_after` in the written copy.
+    Give a warehouse's folder as both arguments to repair it in place; its catalog tables follow
+    when it is next opened. Returns one row per `table_name` and `id`, with its `rows_before` and
+    its `rows_after` in the written copy.
     """
     data = MapData(spark, data_dir)
     folder = output_dir or scratch_folder(spark, "repaired")

@@ -2,6 +2,8 @@
 
 import hashlib
 import re
+from collections import Counter
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -22,27 +24,34 @@ class InputFile(NamedTuple):
     size: int
 
 
-def list_files(spark: SparkSession, folder: str) -> list[InputFile]:
-    """The files under `folder` at any depth, ordered by `file_id`.
+def list_files(spark: SparkSession, path: str) -> list[InputFile]:
+    """The file at `path`, or the files under that folder at any depth, ordered by `file_id`.
 
     If every name starts with a delivery number of its own, as in ``17__north.osm`` or
     ``17__export/node.csv``, that is the `file_id`. Otherwise files are numbered from 1 in the
     order of their names, with ``tile_9`` before ``tile_10``. Of a folder that an export job wrote,
     only the current version is listed.
     """
-    if not storage.exists(spark, folder):
-        raise FileNotFoundError(f"No such folder: {folder}")
-    output = VersionedFolder(spark, folder)
-    folder = output.current_path() if output.latest().parts else output.folder
-    sizes = visible_files(folder)
-    names = sorted(sizes, key=_natural_order)
-    numbers = [delivery_number(name) for name in names]
-    if None in numbers or len(set(numbers)) < len(numbers):
-        numbers = range(1, len(names) + 1)
-    return sorted(
-        InputFile(number, name, f"{folder}/{name}", sizes[name])
-        for number, name in zip(numbers, names, strict=True)
-    )
+    path = storage.qualify(spark, path)
+    if (size := storage.file_size(path)) is not None:
+        folder, name = path.rsplit("/", 1)
+        sizes = {name: size}
+    else:
+        output = VersionedFolder(spark, path)
+        folder = output.current_path() if output.latest().parts else path
+        sizes = visible_files(folder)
+
+    ids = _delivery_numbers(sizes)
+    if len(ids) < len(sizes):
+        ids = {name: place for place, name in enumerate(sorted(sizes, key=_natural_order), 1)}
+    return _numbered(folder, sizes, ids)
+
+
+def arrived_files(folder: str, sizes: dict[str, int]) -> list[InputFile]:
+    """Some files of a growing folder, identified by delivery number or else a hash of the name."""
+    digests = {name: hashlib.blake2b(name.encode(), digest_size=8).digest() for name in sizes}
+    hashes = {name: int.from_bytes(digest, signed=True) for name, digest in digests.items()}
+    return _numbered(folder, sizes, hashes | _delivery_numbers(sizes))
 
 
 def visible_files(folder: str) -> dict[str, int]:
@@ -51,17 +60,15 @@ def visible_files(folder: str) -> dict[str, int]:
     return {name: size for name, size in sizes.items() if not _HIDDEN.search(name)}
 
 
-def delivery_number(name: str) -> int | None:
-    """The 17 of ``17__north.osm``; None if the name has no such prefix."""
-    match = _DELIVERY_NUMBER.match(name)
-    return int(match[1]) if match and -(2**63) <= int(match[1]) < 2**63 else None
+def _numbered(folder: str, sizes: dict[str, int], ids: dict[str, int]) -> list[InputFile]:
+    return sorted(InputFile(ids[name], name, f"{folder}/{name}", sizes[name]) for name in sizes)
 
 
-def stable_file_id(name: str) -> int:
-    """An id that does not depend on other files: the delivery number, or a hash of the name."""
-    number = delivery_number(name)
-    digest = hashlib.blake2b(name.encode(), digest_size=8).digest()
-    return int.from_bytes(digest, "big", signed=True) if number is None else number
+def _delivery_numbers(names: Iterable[str]) -> dict[str, int]:
+    """The 17 of ``17__north.osm``, for the names that share their 64-bit number with no other."""
+    numbers = {name: int(match[1]) for name in names if (match := _DELIVERY_NUMBER.match(name))}
+    uses = Counter(numbers.values())
+    return {name: n for name, n in numbers.items() if uses[n] == 1 and -(2**63) <= n < 2**63}
 
 
 def _natural_order(name: str) -> tuple[list[str | int], str]:

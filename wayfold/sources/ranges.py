@@ -140,11 +140,13 @@ def scan_files(
     record_format: RecordFormat,
     range_bytes: int | None = None,
     annotate: Callable[[DataFrame], DataFrame] | None = None,
+    where: Column | None = None,
 ) -> Scan:
     """Parse `files` in one pass, without a shuffle of their content.
 
     `range_bytes` defaults to a size that keeps every core busy. `annotate` may add columns that
-    should be computed once, in that pass, rather than by every later reader.
+    should be computed once, in that pass, rather than by every later reader. Records that do not
+    meet `where` are dropped before they are stored.
     """
     tasks, task_bytes = _tasks(spark, files)
     range_bytes = range_bytes or task_bytes
@@ -160,6 +162,8 @@ def scan_files(
         .mapInArrow(read, output)
     )
     is_incident = F.col("stop").isNotNull()
+    if where is not None:
+        parsed = parsed.where(is_incident | where)
     stored, count = materialize_counted(annotate(parsed) if annotate else parsed, is_incident)
 
     # Incidents are file metadata like the listing: at most one short row per range, never content.

@@ -21,6 +21,10 @@ from wayfold.workspace import run_together
 _VERSION_FILE = re.compile(r"_version-(\d+)\.json")
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another job published a version of a table after this one had opened it."""
+
+
 @dataclass(frozen=True)
 class Version:
     """The parts of an output, and `progress`: the writer's note of the input they cover."""
@@ -79,6 +83,14 @@ class ParquetTable(VersionedFolder):
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
         super().__init__(spark, folder)
         self.schema = schema
+        self._known_version = self.latest().number
+
+    def publish(self, parts: list[str], progress: dict | None = None) -> None:
+        """Refuses if another writer came first, as the parts may then rest on outdated rows."""
+        if self.latest().number != self._known_version:
+            raise ConcurrentWrite(f"Another job has changed {self.folder}; open it again.")
+        super().publish(parts, progress)
+        self._known_version += 1
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The rows of some or all current parts. Later writes do not change the DataFrame."""
@@ -87,35 +99,29 @@ class ParquetTable(VersionedFolder):
 
     def appending(self, rows: DataFrame, **progress) -> "Change":
         """A change that adds `rows` and updates the given entries of the progress note."""
-        return Change(self, self.new_part(), rows, [], progress)
+        return self.replacing(rows, parts=[], **progress)
 
     def replacing(
         self, rows: DataFrame, parts: Sequence[str] | None = None, **progress
     ) -> "Change":
         """A change that puts `rows` in the place of some or all parts. They may be its input."""
-        superseded = self.latest().parts if parts is None else parts
-        return Change(self, self.new_part(), rows, superseded, progress)
+        base, part = self.latest(), self.new_part()
+        kept = [] if parts is None else [old for old in base.parts if old not in parts]
+        return Change(self, rows, [*kept, part], base.progress | progress)
 
 
 @dataclass(frozen=True)
 class Change:
-    """A new part for a table. It takes effect when it is passed to `commit`."""
+    """A table's next version, whose last part holds `rows`. It takes effect through `commit`."""
 
     table: ParquetTable
-    part: str
     rows: DataFrame
-    superseded: Sequence[str]
+    parts: list[str]
     progress: dict
 
     def write(self) -> None:
-        """Write the part, which no reader sees yet."""
-        self.rows.select(*self.table.schema.names).write.parquet(self.table.path_of(self.part))
-
-    def publish(self) -> None:
-        """Show the written part to readers."""
-        version = self.table.latest()
-        kept = [part for part in version.parts if part not in self.superseded]
-        self.table.publish([*kept, self.part], version.progress | self.progress)
+        """Write the new part, which no reader sees yet."""
+        self.rows.select(*self.table.schema.names).write.parquet(self.table.path_of(self.parts[-1]))
 
 
 def commit(*changes: Change) -> None:
@@ -123,4 +129,4 @@ def commit(*changes: Change) -> None:
     if changes:
         run_together(changes[0].table.spark, [change.write for change in changes])
     for change in changes:
-        change.publish()
+        change.table.publish(change.parts, change.progress)

@@ -60,10 +60,10 @@ def read_elements(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 
     Malformed files are logged as warnings; `read_extracts` gives them as a table.
     """
-    scan = read_extracts(spark, list_files(spark, folder))
+    scan = scan_files(spark, list_files(spark, folder), XML_FORMAT, where=F.col("kind") == kind)
     for file, error in scan.errors.items():
         logger.warning("Skipped malformed file %s: %s", file.name, error)
-    return scan.rows.where(F.col("kind") == kind).select("file_id", *KIND_COLUMNS[kind])
+    return scan.rows.select("file_id", *KIND_COLUMNS[kind])
 
 
 def write_elements(elements: DataFrame, kind: str, folder: str) -> None:

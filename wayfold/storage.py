@@ -42,6 +42,15 @@ def connect(path: str) -> tuple[fs.FileSystem, str]:
     return file_system, base.rstrip("/") + (uri["path"] or "").rstrip("/")
 
 
+def file_size(path: str) -> int | None:
+    """The size in bytes of the file at `path`; None if it is a folder."""
+    file_system, inner = connect(path)
+    entry = file_system.get_file_info(inner)
+    if entry.type == fs.FileType.NotFound:
+        raise FileNotFoundError(f"No such file or folder: {path}")
+    return entry.size if entry.is_file else None
+
+
 def file_sizes(folder: str, recursive: bool = True) -> dict[str, int]:
     """Size in bytes of each file under `folder`, by relative name. A missing folder is empty."""
     file_system, inner = connect(folder)

@@ -7,7 +7,7 @@ from wayfold import storage
 from wayfold.operators.cleaning import DEFAULT_CLEANING, Cleaning, strip_quotes
 from wayfold.plans.extract import Extraction
 from wayfold.schemas import BIGINT, REJECT, TABLES, extended
-from wayfold.sources.files import InputFile, stable_file_id, visible_files
+from wayfold.sources.files import arrived_files, visible_files
 from wayfold.sources.versions import commit
 from wayfold.streaming.job import RunningTable, StreamJob, file_stream
 
@@ -52,11 +52,7 @@ class ExtractIngest(StreamJob):
         empty = {name for name, size in visible_files(self.input_dir).items() if size == 0}
         sizes |= dict.fromkeys(empty - reported, 0)
 
-        files = sorted(
-            InputFile(stable_file_id(name), name, f"{self.input_dir}/{name}", size)
-            for name, size in sizes.items()
-        )
-        extraction = Extraction(self.spark, files)
+        extraction = Extraction(self.spark, arrived_files(self.input_dir, sizes))
         changes = self.rejects.absorbing(extraction.rejects, batch_id, empty_files=sorted(empty))
         for name, rows in extraction.tables(self.cleaning).items():
             changes += self.tables[name].absorbing(strip_quotes(rows), batch_id)
