@@ -172,7 +172,9 @@ def test_nearest_few_looks_as_far_as_it_must(spark, count):
         for rank, (_, id) in enumerate(by_distance(point, set(others) - {point})[:count], 1)
     ]
     table = spark.createDataFrame(others, POINT)
-    assert_same_rows(rows_of(nearest_few(table, table, count), "id", "other_id", "rank"), expected)
+    with_unwanted_twins = table.union(table.withColumn("id", F.col("id") + 100))
+    found = nearest_few(table, with_unwanted_twins, table.select("id"), count)
+    assert_same_rows(rows_of(found, "id", "other_id", "rank"), expected)
 
 
 def test_density_clusters_with_crowds_that_barely_touch_or_miss(spark):

@@ -104,9 +104,9 @@ def busiest_node_landmarks(
 ) -> DataFrame:
     """The named places nearest to each of the busiest nodes, which explain why it is busy."""
     data = MapData(spark, data_dir)
-    busiest = most_used_nodes(data["way_nodes"], positions(data["node"]), nodes)
-    named = positions(data["node"]).join(pivot_tags(data["node_tags"], name=NAME), "id")
-    return nearest_few(busiest, named, landmarks).select(
+    located, names = positions(data["node"]), pivot_tags(data["node_tags"], name=NAME)
+    busiest = most_used_nodes(data["way_nodes"], located, nodes)
+    return nearest_few(busiest, located, names, landmarks).select(
         "id",
         F.col("other_id").alias("landmark_id"),
         F.col("other_name").alias("name"),

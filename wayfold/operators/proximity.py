@@ -23,6 +23,10 @@ _RADII_PER_CUBE = 3
 MAX_POINTS_PER_CUBE = 256
 _SMALLEST_SIDE_M = 0.001
 
+# A search without a limit starts at this radius and widens by this factor.
+_FIRST_RADIUS_M = 1000.0
+_WIDENING = 16
+
 # Allowance for floating-point error when a cube is ruled out by its distance.
 _SLACK_M = 1e-6
 
@@ -85,29 +89,29 @@ def nearest_within(
     return in_range.groupBy(*points.columns).agg(nearest).select(*points.columns, "nearest.*")
 
 
-def nearest_few(
-    points: DataFrame, others: DataFrame, count: int, first_radius_m: float = 1000.0
-) -> DataFrame:
-    """For a handful of points, the `count` nearest `others` with another `id`, however far.
+def nearest_few(points: DataFrame, others: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
+    """For a handful of points, the `count` nearest `others` whose `id` is `wanted`, however far.
 
-    Adds `distance_m` and `rank`; ties go to the smaller `other_id`. The search starts close by
-    and widens only for the points that have not found enough.
+    Adds the columns of `wanted`, `distance_m` and `rank`; ties go to the smaller `other_id`, and no
+    point finds itself. The search starts close by, so that only the neighbourhoods are joined with
+    `wanted`. It widens for the points that have not found enough.
     """
-    found, radius_m = [], first_radius_m
+    details = wanted.toDF(*[f"other_{name}" for name in wanted.columns])
+    found, radius_m = [], _FIRST_RADIUS_M
     points, waiting = materialize_counted(points)
     while True:
         near = join_within(points, others, radius_m).where(F.col("id") != F.col("other_id"))
-        ranked = top_per_group(near, ["id"], ["distance_m", "other_id"], count)
+        candidates = near.join(details, "other_id")
+        ranked = top_per_group(candidates, ["id"], ["distance_m", "other_id"], count)
         ranked, served = materialize_counted(ranked, F.col("rank") == count)
         if served == waiting or radius_m > math.pi * geo.EARTH_RADIUS_M:
             return union_all([*found, ranked])
         if not found:
-            # Most searches end after one pass; only longer ones are worth storing `others` for.
-            others = materialize(others)
+            others = materialize(others.join(wanted, "id", "left_semi"))
         complete = ranked.where(F.col("rank") == count).select("id")
         found.append(ranked.join(complete, "id", "left_semi"))
         points, waiting = points.join(complete, "id", "left_anti"), waiting - served
-        radius_m *= 16
+        radius_m *= _WIDENING
 
 
 def _probes(points: DataFrame, radius_m: float) -> DataFrame:
