@@ -209,6 +209,16 @@ def test_exported_xml_files_are_well_formed(spark, tmp_path, messy_dir):
     assert sum(map(len, parsed)) == elements.count() == MapData(spark, messy_dir).edits().count()
 
 
+def test_an_element_with_very_many_children_survives_the_xml_export(spark, tmp_path):
+    pairs = [(f"key {n % 4}", f"value {n // 4}") for n in range(120_000)]
+    stops = list(range(60_000, 0, -1))
+    way_tags = [(1, key, value, "regular") for key, value in pairs]
+    folder = write_map(tmp_path, way=[way(1)], way_tags=way_tags, way_nodes=path(1, *stops))
+    ((found_tags, nds),) = rows_of(export_extract_xml(spark, folder), "tags", "nds")
+    for found, expected in zip(found_tags + nds, sorted(pairs) + stops, strict=True):
+        assert found == expected
+
+
 def test_a_tile_is_an_extract_with_complete_ways(spark, tmp_path):
     folder = write_map(
         tmp_path / "map",

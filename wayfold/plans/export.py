@@ -59,7 +59,8 @@ def export_extract_xml(
     return written.select(
         "kind",
         *[F.col(field.name).cast(field.dataType) for field in TABLES["node"]],
-        F.sort_array("tags").alias("tags"),
+        # `sort_array` sorts long arrays on several threads, which breaks Parquet's column reader.
+        F.array_sort("tags").alias("tags"),
         F.col("nds").cast("array<bigint>"),
     )
 

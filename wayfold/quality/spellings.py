@@ -151,7 +151,7 @@ def _brand_spelling(name: Column) -> Column:
 def _ranks_by_size(brands: DataFrame) -> DataFrame:
     """The shared `rank` for each number of `nodes`.
 
-    The window runs over distinct sizes, of which n nodes can give at most the root of 2n.
+    The window runs over distinct sizes, and n tags give at most the square root of 2n of those.
     """
     ties = F.count("*")
     rank = F.sum(ties).over(Window.orderBy(F.desc("nodes"))) - ties + 1

@@ -73,7 +73,7 @@ def _training_label(label: Column) -> Column:
 
 
 def _name_features(name_words: Column) -> Column:
-    """The words, and the ending in several lengths, which catches compounds like "Citybank"."""
+    """The words, and the ending in several lengths, which catches compounds like "Hillbank"."""
     joined = F.array_join(name_words, " ")
     endings = [F.concat(F.lit("end:"), F.right(joined, F.lit(length))) for length in (3, 4, 6)]
     return F.array_distinct(F.concat(name_words, F.array(*endings)))
