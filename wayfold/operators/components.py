@@ -81,15 +81,22 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
 
 
 def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook the larger root of every edge onto the smaller until no edge joins two trees."""
     pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-    if not pairs:
-        return
-    ids, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-    ends, root = ends.reshape(-1, 2), np.arange(len(ids))
+    if pairs:
+        ids, ends = np.unique(np.concatenate(pairs), return_inverse=True)
+        root = smallest_reachable(ends.reshape(-1, 2), len(ids))
+        yield pa.record_batch({"id": ids, "label": ids[root]})
+
+
+def smallest_reachable(ends: np.ndarray, vertices: int) -> np.ndarray:
+    """For each vertex of a graph inside one task, the smallest that the edges `ends` lead to.
+
+    Hooks the larger root of every edge onto the smaller until no edge joins two trees.
+    """
+    root = np.arange(vertices)
     while len(ends := ends[ends[:, 0] != ends[:, 1]]):
         np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
         while not np.array_equal(jumped := root[root], root):
             root = jumped
         ends = root[ends]
-    yield pa.record_batch({"id": ids, "label": ids[root]})
+    return root

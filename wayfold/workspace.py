@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from wayfold import storage
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -51,10 +53,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    rows.write.parquet(folder)
+    with _releasing_shuffles(spark):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at a later garbage collection."""
+    if spark.conf.get(_RELEASE_SHUFFLES) == "true":
+        yield
+        return
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, "false")
+
+
 def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """Materialize `rows`, counting those that meet `where` (or all) in the same pass."""
     observation = Observation()
