@@ -2,6 +2,7 @@
 
 import math
 import random
+from functools import partial
 import string
 from collections import defaultdict
 from itertools import combinations, pairwise
@@ -229,3 +230,11 @@ def test_only_rare_spellings_are_taken_for_typos(spark):
     originals = dict(rows_of(likely_originals(spellings, min_length=8, max_typo_share=0.1)))
     typos = dict.fromkeys(("hillsidbank", "hilsidbank", "hillsdiebank"), "hillsidebank")
     assert originals == {spelling: spelling for spelling in uses} | typos
+
+
+@pytest.mark.parametrize("join", [skew_join, partial(sharded_join, rows_per_shard=3)])
+@pytest.mark.parametrize("other_type", ["bigint", "double", "decimal(20, 2)"])
+def test_keys_of_different_types_match_as_in_a_plain_join(spark, join, other_type):
+    left = spark.range(100).select((F.col("id") % 10).cast("int").alias("key"), "id")
+    right = spark.range(10).select(F.col("id").cast(other_type).alias("key"))
+    assert join(left, right, ["key"]).count() == 100

@@ -22,7 +22,8 @@ def skew_join(
     the join key gives the join shuffles of its own. A small side is still broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    left, right = (side.withColumn("_route", F.hash(*keys)) for side in (left, right))
+    sides = _with_common_types(left, right, keys)
+    left, right = (side.withColumn("_route", F.hash(*keys)) for side in sides)
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
@@ -36,6 +37,7 @@ def sharded_join(
     shards becomes a join key of its own. Rows of other keys are not copied.
     """
     keys = list(on)
+    left, right = _with_common_types(left, right, keys)
     crowded = _shard_counts(left, right, on, rows_per_shard)
     if not crowded.isEmpty():
         crowded = materialize(crowded)
@@ -48,6 +50,17 @@ def sharded_join(
     return left.join(right, keys).drop("_left", "_right")
 
 
+def _with_common_types(
+    left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Widen keys whose types differ, since equal values of different types hash differently."""
+    for key in keys:
+        if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
+            common = left.select(key).union(right.select(key)).schema[key].dataType
+            left, right = (side.withColumn(key, F.col(key).cast(common)) for side in (left, right))
+    return left, right
+
+
 def _shard_counts(
     left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_shard: int
 ) -> DataFrame:
