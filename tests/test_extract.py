@@ -5,13 +5,13 @@ from pathlib import Path
 import pytest
 
 from tests.extracts import TILES, TINY_EXTRACT, element_xml, extract_xml
-from tests.support import in_order, rows_of, write_files
+from tests.support import Crash, crash, in_order, rows_of, write_files
 from wayfold.operators.cleaning import Cleaning
 from wayfold.operators.shaping import element_census
 from wayfold.operators.unions import stack
 from wayfold.plans.end_to_end import extract_to_reports
-from wayfold.plans.extract import extract_to_csv, extract_to_tables
-from wayfold.plans.load import load_csv
+from wayfold.plans.extract import FaultyExtract, extract_to_csv, extract_to_tables
+from wayfold.plans.load import load_csv, load_export
 from wayfold.plans.merge import merge_extracts
 from wayfold.schemas import TABLES
 from wayfold.sources.csv_exports import CsvExport
@@ -46,6 +46,22 @@ def test_from_an_extract_to_all_reports_twice(spark, tmp_path):
     assert sorted(row[2] for row in first if row[0] == "busiest_node_tags") == [2] * 4 + [3] * 3
 
 
+def test_a_failed_rerun_leaves_the_earlier_rows(spark, tmp_path, extracts, monkeypatch):
+    sound = write_files(tmp_path / "sound", {"tiny.osm": TINY_EXTRACT})
+    extract_to_reports(spark, sound, tmp_path / "out", abort=True)
+    with pytest.raises(FaultyExtract, match="tile_2.osm is malformed"):
+        extract_to_reports(spark, extracts, tmp_path / "out", abort=True)
+    warehouse = Warehouse(spark, tmp_path / "out/tables")
+    with pytest.raises(FaultyExtract, match="tile_3.osm is invalid: way ' 9': uid: required"):
+        extract_to_tables(spark, f"{extracts}/tile_3.osm", warehouse, abort=True)
+    assert CsvExport(spark, tmp_path / "out/csv").latest().number == 1
+
+    monkeypatch.setattr("wayfold.sources.versions.Change.write", crash)
+    with pytest.raises(Crash):
+        extract_to_reports(spark, extracts, tmp_path / "out")
+    assert [rows.count() for rows in warehouse.read().values()] == [4, 11, 2, 6, 4]
+
+
 def test_reports_follow_the_cleaning_options(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"tiny.osm": TINY_EXTRACT})
     readable = Cleaning(replace_underscores=True)
@@ -116,8 +132,11 @@ def test_the_first_copy_wins_across_many_csv_parts(spark, tmp_path):
     extract_to_csv(spark, folder, CsvExport(spark, tmp_path / "csv"))
     warehouse = Warehouse(spark, tmp_path / "tables")
     load_csv(spark, tmp_path / "csv", warehouse)
-    winners = {int(user) for (user,) in rows_of(warehouse.read()["node"], "user")}
-    assert winners == set(range(500))
+    loaded = rows_of(warehouse.read()["node"], "user")
+    assert {int(user) for (user,) in loaded} == set(range(500))
+    load_export(CsvExport(spark, tmp_path / "csv"), warehouse)
+    assert rows_of(warehouse.read()["node"], "user") == loaded
+    assert warehouse.rejects.read().count() == 5500
 
 
 def test_merging_keeps_the_newest_copy_with_its_own_children(spark, tmp_path, extracts):

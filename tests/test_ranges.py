@@ -20,7 +20,7 @@ MARKUP = (
     *(b"<!--", b"-->", b"<![CDATA[", b"]]>", b"<?a ", b"?>", b"<node ", b"<node/>", b"</way>"),
     *(b"</osm>", b"<!-- <node > -->", b"<x><way/></x>", b"<node><node id='in'/></node>", b"&"),
 )
-CSV_PIECES = ('"', '""', ",", ",", "\n", "\r\n", "a", "é", ',"', '",', "1,2,3\n")
+CSV_PIECES = ('"', '""', ",", ",", "\n", "\r\n", "\r", "a", "é", ',"', '",', "1,2,3\n")
 
 
 @pytest.fixture
@@ -36,12 +36,14 @@ def read_in_ranges(monkeypatch):
             for table in ranges._read_range(record_format, step, file | {"start": start})
             for row in table.to_pylist()
         ]
-        errors, overruns = ranges._settle(
-            [(0, row["start"], row["stop"], row.get("error")) for row in rows if "stop" in row]
-        )
-        void = {start for span in overruns for start in range(span["begin"] + 1, span["end"])}
+        void = set()
+        for incident in (row for row in rows if "stop" in row):
+            if incident["start"] not in void and "error" in incident:
+                return None
+            if incident["start"] not in void:
+                void.update(range(incident["start"] + 1, incident["stop"]))
         kept = [row for row in rows if "stop" not in row and row["start"] not in void]
-        return None if errors else sorted(kept, key=lambda row: row["seq"])
+        return sorted(kept, key=lambda row: row["seq"])
 
     return read
 
@@ -61,12 +63,48 @@ def test_damaged_xml(read_in_ranges):
         assert outline(found) == outline(parse_whole(body)), body
 
 
-def test_damaged_csv(read_in_ranges):
-    chance = random.Random(2)
+def read_record(text, start):
+    """A record's fields and end, character by character; if broken, None and its line's end."""
+    first_end = text.find("\n", start) + 1 or len(text)
+    fields, quoted, fresh, at = [""], False, True, start
+    while at < len(text) and (quoted or not re.match(r"\r?(\n|\Z)", text[at:])):
+        character, at = text[at], at + 1
+        if quoted and character == '"' and text[at : at + 1] == '"':
+            fields[-1], at = fields[-1] + '"', at + 1
+        elif character == '"' and (quoted or fresh):
+            reopened = quoted and "\n" in fields[-1]
+            if reopened and not re.match(r",|\r?(\n|\Z)", text[at:]):
+                return None, first_end
+            quoted = not quoted
+        elif character == "," and not quoted:
+            fields.append("")
+        else:
+            fields[-1] += character
+        fresh = character == "," and not quoted
+    return (None, first_end) if quoted else (fields, text.find("\n", at) + 1 or len(text))
+
+
+def test_every_line_of_damaged_csv_is_in_a_record_or_a_misfit(read_in_ranges):
+    chance, header = random.Random(2), "id,node_id,position\n"
     for _ in range(2000):
-        body = "id,node_id,position\n" + "".join(chance.choices(CSV_PIECES, k=chance.randrange(40)))
-        _, *records = filter(None, csv.reader(io.StringIO(body, newline="")))
+        body = header + "".join(chance.choices(CSV_PIECES, k=chance.randrange(40)))
+        expected, start = [], len(header)
+        while start < len(body):
+            fields, end = read_record(body, start)
+            if body[start:end] not in ("\n", "\r\n", "\r"):
+                line = body[start:end].removesuffix("\n").removesuffix("\r")
+                misfit = [None] * 3 + [",".join(fields or [line])]
+                expected.append([*fields, None] if len(fields or ()) == 3 else misfit)
+            start = end
         found = read_in_ranges(CSV_FORMAT, "way_nodes.csv", body.encode(), chance.randrange(1, 40))
-        assert [[row["id"], row["node_id"], row["position"]] for row in found] == [
-            fields if len(fields) == 3 else [None] * 3 for fields in records
-        ], body
+        columns = ("id", "node_id", "position", "misfit")
+        assert [[row[name] for name in columns] for row in found] == expected, body
+
+
+def test_sound_csv_reads_as_in_the_standard_library(read_in_ranges):
+    chance = random.Random(3)
+    for _ in range(300):
+        records = [["".join(chance.choices(CSV_PIECES, k=2)) for _ in "123"] for _ in range(5)]
+        csv.writer(body := io.StringIO()).writerows([["id", "node_id", "position"], *records])
+        found = read_in_ranges(CSV_FORMAT, "way_nodes.csv", body.getvalue().encode(), 17)
+        assert [[row["id"], row["node_id"], row["position"]] for row in found] == records

@@ -52,7 +52,7 @@ def test_tasks_that_die_halfway_lose_and_double_nothing(spark, tmp_path):
     files = list_files(spark, write_files(tmp_path, {"all.osm": body, "cut.osm": body[:999]}))
     scan = scan_files(spark, files, replace(XML_FORMAT, parse=dying_once))
     assert scan.rows.count() == scan.rows.select("id").distinct().count() == 100_000
-    assert [file.name for file in scan.errors] == ["cut.osm"]
+    assert rows_of(scan.files.dropna(subset="error"), "name") == [("cut.osm",)]
 
 
 def test_a_scan_knows_the_byte_offset_of_each_element(spark, tmp_path):
@@ -136,13 +136,17 @@ def test_sloppy_csv(spark, tmp_path, range_bytes):
         "4__x/node_tags.csv": "",
         "5__x/notes.csv": header,
         "6__x/node_tags.csv": (header + "7,k,v,t\n8,k,é,t\n").encode("latin-1"),
+        "7__x/node_tags.csv": "\ufeff" + header + '6,k,a\rb,t\n7,k,a\rb,"t"\r\n',
     }
     scan = read_csv_records(spark, list_files(spark, write_files(tmp_path, files)), range_bytes)
     assert rows_of(scan.rows, "id", "key", "value", "type", "misfit") == [
-        (None, None, None, None, "4,k,never closed,t\n5,k,v,t\n"),
+        (None, None, None, None, '4,k,"never closed,t'),
         ("1", "size", '5" pipe', "t", None),
         ("2", "k", "ab", "t", None),
         ("3", "last", "line", "unended", None),
+        ("5", "k", "v", "t", None),
+        ("6", "k", "a\rb", "t", None),
+        ("7", "k", "a\rb", "t", None),
     ]
     assert rows_of(scan.files.where("error IS NOT NULL"), "file_id") == [(3,), (4,), (5,), (6,)]
 

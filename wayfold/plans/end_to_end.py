@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfold.operators.cleaning import DEFAULT_CLEANING, Cleaning
 from wayfold.operators.tags import EATERIES
 from wayfold.plans.extract import extract_to_csv
-from wayfold.plans.load import load_csv
+from wayfold.plans.load import load_export
 from wayfold.reports.standard import report_suite
 from wayfold.sources.csv_exports import CsvExport
 from wayfold.sources.warehouse import Warehouse
@@ -17,19 +17,20 @@ def extract_to_reports(
     output_dir: str,
     strict: bool = False,
     cleaning: Cleaning = DEFAULT_CLEANING,
+    abort: bool = False,
 ) -> DataFrame:
-    """Turn extracts into CSV, load that CSV into empty tables, and return their report suite.
+    """Turn extracts into CSV, load that CSV into tables, and return their report suite.
 
     `output_dir` gets ``csv``, a `CsvExport` whose rejects are the malformed files and invalid
     elements, and ``tables``, a `Warehouse` whose rejects are the repeated nodes and ways. With
-    `strict`, one invalid element refuses its whole file. A rerun replaces both.
+    `strict`, one invalid element refuses its whole file; with `abort`, it raises `FaultyExtract`.
+    A rerun replaces both outputs, and one that fails leaves the earlier rows.
     """
     export = CsvExport(spark, f"{output_dir}/csv")
-    extract_to_csv(spark, input_dir, export, strict, cleaning)
+    extract_to_csv(spark, input_dir, export, strict, cleaning, abort)
 
     warehouse = Warehouse(spark, f"{output_dir}/tables")
-    warehouse.truncate()
-    load_csv(spark, export.current_path(), warehouse)
+    load_export(export, warehouse)
 
     separator = " " if cleaning.replace_underscores else "_"
     eateries = [amenity.replace("_", separator) for amenity in EATERIES]

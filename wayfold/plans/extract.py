@@ -2,37 +2,52 @@
 
 Every file is parsed and validated once, before the first output is written. Malformed files and
 invalid elements are set aside with reasons. With `strict`, one invalid element refuses its whole
-file. Relations are ignored. A rerun replaces the earlier output.
+file. With `abort`, one malformed file or invalid element fails the whole run, and the earlier
+output stays. Relations are ignored. A rerun replaces the earlier output.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.operators.cleaning import DEFAULT_CLEANING, Cleaning, strip_quotes
 from wayfold.operators.keys import contested_keys, mark_repeats
 from wayfold.operators.shaping import table_rows
 from wayfold.operators.unions import stack, union_all
-from wayfold.operators.validation import describe_faults, with_validity
+from wayfold.operators.validation import InvalidElement, describe_faults, with_validity
 from wayfold.plans.rejects import invalid_elements, set_aside, unreadable_files
 from wayfold.schemas import PARENT_TABLES
 from wayfold.sources.csv_exports import CsvExport
 from wayfold.sources.files import InputFile, list_files
-from wayfold.sources.versions import commit
 from wayfold.sources.warehouse import Warehouse
 from wayfold.sources.xml_extracts import read_extracts
 from wayfold.workspace import materialize
 
 
+class FaultyExtract(InvalidElement):
+    """A run was aborted. `report` gives each file's status, and `file` is the first faulty one."""
+
+    def __init__(self, file: Row, report: DataFrame):
+        fault = file.error or f"{file.bad_kind} {file.bad_id!r}: {file.bad_fields}"
+        super().__init__(f"{file.path} is {file.status}: {fault}")
+        self.file, self.report = file, report
+
+
 class Extraction:
     """Extracts that were parsed and validated: the `accepted` elements and the `rejects`."""
 
-    def __init__(self, spark: SparkSession, files: list[InputFile], strict: bool = False):
-        self.strict = strict
+    def __init__(
+        self, spark: SparkSession, files: list[InputFile], strict: bool = False, abort: bool = False
+    ):
+        self.strict = strict or abort
         self.scan = read_extracts(spark, files, annotate=with_validity)
         self.accepted = self.scan.rows.where("valid")
         self._invalid = self.scan.rows.where(~F.col("valid"))
         rejects = [unreadable_files(self.scan.files, "malformed_file"), invalid_elements(self.scan)]
-        if strict:
+        if abort:
+            report = self._verdicts()
+            if first := report.where(F.col("status") != "accepted").orderBy("file_id").first():
+                raise FaultyExtract(first, report)
+        elif strict:
             refused = materialize(self._invalid.select("file_id").distinct())
             self.accepted = self.accepted.join(refused, "file_id", "left_anti")
             rejects.append(set_aside(self.scan.files.join(refused, "file_id"), "refused_file"))
@@ -60,6 +75,10 @@ class Extraction:
         counts = self.accepted.groupBy("file_id").agg(
             *[count.alias(name) for name, count in records.items()]
         )
+        report = self._verdicts().drop("error").join(counts, "file_id", "left")
+        return report.fillna(0, list(records))
+
+    def _verdicts(self) -> DataFrame:
         first_invalid = self._invalid.groupBy("file_id").agg(
             F.min(F.struct("seq", "kind", "id", describe_faults().alias("fields"))).alias("bad")
         )
@@ -68,16 +87,12 @@ class Extraction:
             .when(F.col("bad").isNotNull(), "invalid" if self.strict else "partial")
             .otherwise("accepted")
         )
-        return (
-            self.scan.files.join(first_invalid, "file_id", "left")
-            .join(counts, "file_id", "left")
-            .select(
-                "file_id",
-                "path",
-                status.alias("status"),
-                *[F.col(f"bad.{name}").alias(f"bad_{name}") for name in ("kind", "id", "fields")],
-                *[F.coalesce(name, F.lit(0)).alias(name) for name in records],
-            )
+        return self.scan.files.join(first_invalid, "file_id", "left").select(
+            "file_id",
+            "path",
+            status.alias("status"),
+            "error",
+            *[F.col(f"bad.{name}").alias(f"bad_{name}") for name in ("kind", "id", "fields")],
         )
 
 
@@ -87,12 +102,13 @@ def extract_to_csv(
     export: CsvExport,
     strict: bool = False,
     cleaning: Cleaning = DEFAULT_CLEANING,
+    abort: bool = False,
 ) -> Extraction:
     """Write the extracts under `input_dir` as five CSV tables. Quotes and repeats stay.
 
     Nodes and ways are written in input order, because a later load keeps the first of each id.
     """
-    extraction = Extraction(spark, list_files(spark, input_dir), strict)
+    extraction = Extraction(spark, list_files(spark, input_dir), strict, abort)
     tables = extraction.tables(cleaning)
     in_order = {kind: extraction.scan.in_input_order(tables[kind]) for kind in PARENT_TABLES}
     export.write(tables | in_order, extraction.rejects)
@@ -105,13 +121,14 @@ def extract_to_tables(
     warehouse: Warehouse,
     strict: bool = False,
     cleaning: Cleaning = DEFAULT_CLEANING,
+    abort: bool = False,
 ) -> Extraction:
     """Fill the warehouse with the rows that `extract_to_csv` and a load of its CSV would give.
 
     Quotes are deleted after cleaning. The first copy of a node or way gives its row and later
     ones are set aside; the child rows of all copies stay.
     """
-    extraction = Extraction(spark, list_files(spark, input_dir), strict)
+    extraction = Extraction(spark, list_files(spark, input_dir), strict, abort)
     tables = extraction.tables(cleaning)
     parents = stack("kind", {kind: tables[kind] for kind in PARENT_TABLES})
     key = ["kind", "id"]
@@ -120,11 +137,6 @@ def extract_to_tables(
     tables |= {kind: first_copies.where(F.col("kind") == kind) for kind in PARENT_TABLES}
 
     repeats = set_aside(extraction.scan.locate(parents.where("repeat")), "repeated_key")
-    commit(
-        warehouse.rejects.replacing(extraction.rejects.unionByName(repeats), files=[]),
-        *[
-            warehouse.tables[name].replacing(strip_quotes(rows), files=[])
-            for name, rows in tables.items()
-        ],
-    )
+    unquoted = {name: strip_quotes(rows) for name, rows in tables.items()}
+    warehouse.replace(unquoted, extraction.rejects.unionByName(repeats))
     return extraction

@@ -10,21 +10,26 @@ from collections.abc import Iterator
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfold import storage
 from wayfold.functions.parsing import parse
 from wayfold.functions.text import without_quotes
+from wayfold.operators.cleaning import strip_quotes
+from wayfold.operators.joins import skew_join
 from wayfold.operators.keys import RepeatedKey, contested_keys, mark_repeats
 from wayfold.operators.unions import stack, union_all
 from wayfold.plans.rejects import set_aside, unreadable_files
 from wayfold.schemas import COLUMN_TYPES, PARENT_TABLES, TABLES, TEXT
-from wayfold.sources.csv_exports import read_csv_records, target_table
+from wayfold.sources.csv_exports import CsvExport, read_csv_records, target_table
 from wayfold.sources.files import InputFile, list_files
-from wayfold.sources.ranges import from_files
+from wayfold.sources.ranges import listing
 from wayfold.sources.versions import Change, ParquetTable, commit
 from wayfold.sources.warehouse import Warehouse
-from wayfold.workspace import materialize_counted
+from wayfold.workspace import materialize, materialize_counted
 
 logger = logging.getLogger(__name__)
 
@@ -70,6 +75,28 @@ def reload_table(spark: SparkSession, input_dir: str, warehouse: Warehouse, name
         _load_batch(spark, batch, warehouse, strict=False)
 
 
+def load_export(export: CsvExport, warehouse: Warehouse) -> None:
+    """Replace the warehouse's rows by those that `load_csv` would take from one of our exports.
+
+    Its records are known to be sound, so Spark's own CSV reader will do. Only the copies of
+    repeated nodes and ways are staged, to tell the first of each by its file and its place there.
+    """
+    tables = export.read()
+    path = F.col("_metadata.file_path")
+    file_number = F.regexp_extract(path, r"/part-(\d+)[^/]*$", 1).cast("int").alias("file_number")
+    seq = F.struct(file_number, path, F.monotonically_increasing_id()).alias("seq")
+    located = {kind: tables[kind].select("*", path.alias("path"), seq) for kind in PARENT_TABLES}
+    parents, key = stack("kind", located), ["kind", "id"]
+    repeated = materialize(parents.groupBy(*key).count().where(F.col("count") > 1))
+    copies = materialize(skew_join(parents, repeated, key, "left_semi"))
+    copies = mark_repeats(copies, contested_keys(copies, key), key)
+
+    firsts = union_all([skew_join(parents, repeated, key, "left_anti"), copies.where("NOT repeat")])
+    tables |= {kind: firsts.where(F.col("kind") == kind) for kind in PARENT_TABLES}
+    unquoted = {name: strip_quotes(rows) for name, rows in tables.items()}
+    warehouse.replace(unquoted, set_aside(copies.where("repeat"), "repeated_key"))
+
+
 def _batches(files: list[InputFile], batch_bytes: int) -> Iterator[list[InputFile]]:
     batch, size = [], 0
     for file in files:
@@ -85,11 +112,12 @@ def _load_batch(
     spark: SparkSession, files: list[InputFile], warehouse: Warehouse, strict: bool
 ) -> list[DataFrame]:
     """Commit whatever the targets still lack of `files`. Returns the records, in pieces."""
-    unreported = _not_yet_in(warehouse.rejects, files)
-    unloaded = {
-        name: _not_yet_in(table, [file for file in files if target_table(file.name) == name])
-        for name, table in warehouse.tables.items()
-    }
+    taken = _already_taken(spark, files, {"rejects": warehouse.rejects} | warehouse.tables)
+    unreported = [file for file in files if ("rejects", file.file_id) not in taken]
+    unloaded = {name: [] for name in warehouse.tables}
+    for file in files:
+        if (name := target_table(file.name)) and (name, file.file_id) not in taken:
+            unloaded[name].append(file)
     to_load = [file for table_files in unloaded.values() for file in table_files]
     pending = sorted({*unreported, *to_load})
     logger.info("Reading %d files; %d were loaded before", len(pending), len(files) - len(pending))
@@ -98,7 +126,8 @@ def _load_batch(
     scan = read_csv_records(spark, pending, annotate=_typed)
 
     def only(rows: DataFrame, wanted: list[InputFile]) -> DataFrame:
-        return rows.where(~from_files([file.file_id for file in set(pending) - set(wanted)]))
+        unwanted = sorted(set(pending) - set(wanted))
+        return rows.join(listing(spark, unwanted), "file_id", "left_anti") if unwanted else rows
 
     records = only(scan.rows, to_load)
     is_keyed = F.col("table_name").isin(*PARENT_TABLES) & F.isnull("reason")
@@ -156,14 +185,29 @@ def _with_key_conflicts(keyed: DataFrame, warehouse: Warehouse, strict: bool) ->
     return marked.withColumn("reason", F.when(F.col("repeat"), "repeated_key")).drop("repeat")
 
 
-def _not_yet_in(table: ParquetTable, files: list[InputFile]) -> list[InputFile]:
-    taken = set(table.latest().progress.get("files", []))
-    return [file for file in files if file.path not in taken]
+def _already_taken(
+    spark: SparkSession, files: list[InputFile], tables: dict[str, ParquetTable]
+) -> set[tuple[str, int]]:
+    """The name of a table and the `file_id`, for each of `files` that an earlier load gave it."""
+    notes = {
+        name: spark.read.schema("path string").parquet(*map(table.path_of, loads))
+        for name, table in tables.items()
+        if (loads := table.latest().progress.get("loads"))
+    }
+    if not notes:
+        return set()
+    known = stack("table_name", notes).join(listing(spark, files), "path")
+    return set(map(tuple, known.select("table_name", "file_id").collect()))
 
 
 def _appending(table: ParquetTable, rows: DataFrame, files: list[InputFile]) -> list[Change]:
-    taken = table.latest().progress.get("files", []) + [file.path for file in files]
-    return [table.appending(rows, files=taken)] if files else []
+    """The paths go to a note of their own, which counts once the table's version names it."""
+    if not files:
+        return []
+    note, content = f"_loads/{table.new_part()}.parquet", pa.BufferOutputStream()
+    pq.write_table(pa.table({"path": [file.path for file in files]}), content)
+    storage.write_file(table.path_of(note), content.getvalue().to_pybytes())
+    return [table.appending(rows, loads=[*table.latest().progress.get("loads", []), note])]
 
 
 def _account(before: DataFrame, records: list[DataFrame], after: DataFrame) -> DataFrame:

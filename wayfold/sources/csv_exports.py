@@ -8,14 +8,15 @@ through `read_csv_records`, since that source cannot match columns by each file'
 carriage returns inside CRLF files, or split a large file whose values span lines.
 """
 
-import csv
+import codecs
 import io
 import re
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.schemas import BIGINT, COLUMN_TYPES, REJECT, TABLES, TEXT, record
@@ -42,8 +43,11 @@ _READ = _DIALECT | {"multiLine": True, "mode": "FAILFAST"}
 _TABLE_FILE = re.compile(rf"(?:[^/]*/)?({'|'.join(TABLES)})\.csv")
 _RECORD = record(seq=BIGINT, table_name=TEXT, misfit=TEXT, **dict.fromkeys(COLUMN_TYPES, TEXT))
 
-# A field this long can only be a quote that was never closed.
-_MAX_FIELD_CHARACTERS = 2**28
+# A quote opens a field only at its start. Within one line, text may follow the closing quote.
+_INSIDE = r'(?:[^"]++|"")*+'
+_FIELDS = re.compile(rf',(?:"({_INSIDE})")?+([^,]*+)')
+_OPENS = re.compile(rf'(?:(?:"{_INSIDE}"|(?!"))[^,]*+,)*+"{_INSIDE}\Z'.encode())
+_CLOSES_BADLY = re.compile(rf'{_INSIDE}"(?!,|\r?\n?\Z)'.encode())
 
 
 class CsvExport(VersionedFolder):
@@ -95,10 +99,12 @@ def read_csv_records(
     """Read CSV files for any of the tables: `table_name`, and that table's columns as text.
 
     Columns are matched by header. A record with the wrong number of fields fills none of them;
-    its text is in `misfit`. Blank lines are no records. A file with an unknown name or a wrong
-    header gives no rows and has an `error` in the scan's `files`.
+    its text is in `misfit`. So is a line with a quote that no later line closes at the end of a
+    field; reading goes on with the next line. Blank lines are no records, a lone carriage return
+    is text, and a byte order mark is ignored. A file with an unknown name or a wrong header gives
+    no rows and has an `error` in the scan's `files`.
     """
-    return scan_files(spark, files, CSV_FORMAT, range_bytes, annotate)
+    return scan_files(spark, files, CSV_FORMAT, range_bytes, annotate, split_by=["table_name"])
 
 
 def _parse_records(span: ByteRange) -> Iterator[pa.Table]:
@@ -108,59 +114,84 @@ def _parse_records(span: ByteRange) -> Iterator[pa.Table]:
     begin = span.first_record()
     if begin is None:
         return
-    csv.field_size_limit(_MAX_FIELD_CHARACTERS)
-    columns = TABLES[table].names
-    _, header = next(_records(span.stream, 0), (0, []))
-    if sorted(header) != sorted(columns):
-        raise UnreadableFile(f"the header does not name exactly the columns of {table}")
-
-    records, full_at = {}, begin + READ_BYTES
-    for offset, fields in _records(span.stream, begin or span.stream.tell()):
-        if offset >= span.stop and span.hands_over(offset):
-            break
-        if offset >= full_at:
-            yield _as_table(table, header, records)
-            records, full_at = {}, offset + READ_BYTES
-        if fields:
-            records[span.first_seq + offset] = fields
-    yield _as_table(table, header, records)
-
-
-def _records(stream: io.BufferedReader, offset: int) -> Iterator[tuple[int, list[str]]]:
-    """The byte offset and fields of each record from `offset` on. A blank line has no fields."""
-    stream.seek(offset)
     try:
-        for line in stream:
-            text = line.decode()
-            if '"' in text:
-                yield offset, _quoted_record(text, stream)
-                offset = stream.tell()
-            else:
-                text = text.removesuffix("\n").removesuffix("\r")
-                yield offset, text.split(",") if text else []
-                offset += len(line)
-    except UnicodeDecodeError as problem:
-        raise UnreadableFile(f"the record at byte {offset} is not UTF-8") from problem
-
-
-def _quoted_record(first_line: str, stream: io.BufferedReader) -> list[str]:
-    """Decode a record that may go on over further lines. Broken quoting gives a single field."""
-    try:
-        return next(csv.reader(chain([first_line], map(bytes.decode, stream))))
-    except csv.Error:
-        return [first_line]
-
-
-def _as_table(table: str, header: list[str], records: dict[int, list[str]]) -> pa.Table:
-    width = len(header)
-    rows = [
-        (seq, table, *fields, None)
-        if len(fields) == width
-        else (seq, table, *[None] * width, ",".join(fields))
-        for seq, fields in records.items()
-    ]
-    texts = [(name, pa.string()) for name in ("table_name", *header, "misfit")]
-    return pa.Table.from_struct_array(pa.array(rows, pa.struct([("seq", pa.int64()), *texts])))
+        span.stream.seek(0)
+        mark = len(codecs.BOM_UTF8) if span.stream.read(3) == codecs.BOM_UTF8 else 0
+        header, after_header = _read_record(span.stream, mark)
+        if sorted(header) != sorted(TABLES[table].names):
+            raise UnreadableFile(f"the header does not name exactly the columns of {table}")
+
+        offset = begin or after_header
+        while offset < span.stop or not span.hands_over(offset):
+            # Whole lines, all of which start before the range stops.
+            span.stream.seek(offset)
+            block = span.stream.read(min(READ_BYTES, span.stop - offset) - 1)
+            if not (block := block + span.stream.readline()):
+                return
+            starts, records, offset = _read_block(span.stream, offset, block)
+            yield _as_table(table, header, span.first_seq + starts, records)
+    except (UnicodeDecodeError, pa.ArrowInvalid) as problem:
+        raise UnreadableFile("the file is not UTF-8") from problem
+
+
+def _read_block(
+    stream: io.BufferedReader, offset: int, block: bytes
+) -> tuple[np.ndarray, pa.ListArray, int]:
+    """The offsets and fields of the records that start in `block`, and where the last one ends.
+
+    Arrow splits all lines without quotes at once; only the others are read one by one.
+    """
+    lines = pc.split_pattern(pa.array([block.removesuffix(b"\n")]), b"\n").flatten()
+    sizes = pc.binary_length(lines).to_numpy() + 1
+    starts = offset + np.cumsum(sizes, dtype=np.int64) - sizes
+
+    quoted, plain, end = {}, np.ones(len(lines), bool), offset
+    for line in np.flatnonzero(pc.match_substring(lines, b'"')):
+        if starts[line] >= end:
+            quoted[line], end = _read_record(stream, int(starts[line]))
+            plain[line : starts.searchsorted(end)] = False
+
+    texts = pc.replace_substring_regex(lines.cast(pa.string()), r"\r$", "", max_replacements=1)
+    plain &= pc.binary_length(texts).to_numpy() > 0
+    split = pc.split_pattern(texts.filter(plain), ",")
+    records = pa.concat_arrays([split, pa.array(quoted.values(), split.type)])
+    return np.append(starts[plain], starts[list(quoted)]), records, max(end, offset + len(block))
+
+
+def _read_record(stream: io.BufferedReader, start: int) -> tuple[list[str], int]:
+    """The fields of the record at `start`, and its end. A broken line comes as a single field."""
+    stream.seek(start)
+    content, sound = stream.readline(), True
+    if _OPENS.match(content) and (sound := _skip_to_closing_line(stream)):
+        size = stream.tell() - start
+        stream.seek(start)
+        content = stream.read(size)
+    text = content.decode().removesuffix("\n").removesuffix("\r")
+    fields = [inside.replace('""', '"') + rest for inside, rest in _FIELDS.findall(f",{text}")]
+    return fields if sound else [text], start + len(content)
+
+
+def _skip_to_closing_line(stream: io.BufferedReader) -> bool:
+    """From inside quotes, read past the end of the record, if it has one. No line is kept."""
+    for line in stream:
+        if b'"' in line:
+            if _CLOSES_BADLY.match(line):
+                return False
+            if not _OPENS.match(b'"' + line):
+                return True
+    return False
+
+
+def _as_table(table: str, header: list[str], seqs: np.ndarray, records: pa.ListArray) -> pa.Table:
+    fits = records.value_lengths().to_numpy() == len(header)
+    first = records.offsets.to_numpy()[:-1]
+    fields = {
+        name: records.values.take(pa.array(first + place, mask=~fits))
+        for place, name in enumerate(header)
+    }
+    misfits = pc.binary_join(records.take(pa.array(np.arange(len(fits)), mask=fits)), ",")
+    names = pa.repeat(table, len(fits))
+    return pa.table({"seq": seqs, "table_name": names, **fields, "misfit": misfits})
 
 
 CSV_FORMAT = RecordFormat(_RECORD, re.compile(rb"(?<=\n)"), _parse_records)

@@ -9,13 +9,13 @@ are discarded. So the result never depends on where the cuts fall.
 
 import io
 import re
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from wayfold import storage
 from wayfold.schemas import BIGINT, TEXT, extended, record
 from wayfold.sources.files import InputFile
-from wayfold.workspace import materialize_counted
+from wayfold.workspace import materialize, materialize_counted
 
 # Parsers work through a range in steps of about this size.
 READ_BYTES = 256 * 1024
@@ -41,7 +41,7 @@ _OPEN_COST_BYTES = 8 * 1024
 # How far the pattern for a record start may look ahead. It may look one byte back.
 _LOOKAHEAD_BYTES = 16
 
-_FILE = record(file_id=BIGINT, name=TEXT, path=TEXT, size=BIGINT, first_seq=BIGINT, error=TEXT)
+_FILE = record(file_id=BIGINT, name=TEXT, path=TEXT, size=BIGINT, first_seq=BIGINT)
 
 
 class UnreadableFile(Exception):
@@ -110,12 +110,12 @@ class Scan:
     """Files that were parsed once and can now be queried many times.
 
     `rows` has the records of readable files with their `file_id`; `seq` is unique and follows
-    file order, then document order. `errors` says why each of the other files was unreadable.
+    file order, then document order. `errors` has the `file_id` and `error` of each other file.
     """
 
     rows: DataFrame
     inputs: list[InputFile]
-    errors: dict[InputFile, str]
+    errors: DataFrame
 
     def in_input_order(self, rows: DataFrame) -> DataFrame:
         """Sort rows by `seq`. Its span is known, which spares the sampling pass of `orderBy`."""
@@ -126,11 +126,12 @@ class Scan:
     @cached_property
     def files(self) -> DataFrame:
         """One row per file: the fields of `InputFile`, `first_seq`, and `error` or null."""
-        return _listing(self.rows.sparkSession, self.inputs, self.errors)
+        return listing(self.rows.sparkSession, self.inputs).join(self.errors, "file_id", "left")
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add the `path` and the byte offset, `location`, that each row was read from."""
-        located = rows.join(self.files.select("file_id", "path", "first_seq"), "file_id")
+        files = listing(rows.sparkSession, self.inputs).select("file_id", "path", "first_seq")
+        located = rows.join(files, "file_id")
         return located.withColumn("location", F.col("seq") - F.col("first_seq")).drop("first_seq")
 
 
@@ -141,12 +142,14 @@ def scan_files(
     range_bytes: int | None = None,
     annotate: Callable[[DataFrame], DataFrame] | None = None,
     where: Column | None = None,
+    split_by: Sequence[str] = (),
 ) -> Scan:
     """Parse `files` in one pass, without a shuffle of their content.
 
     `range_bytes` defaults to a size that keeps every core busy. `annotate` may add columns that
     should be computed once, in that pass, rather than by every later reader. Records that do not
-    meet `where` are dropped before they are stored.
+    meet `where` are dropped before they are stored. The others are stored apart by the values of
+    `split_by`, for readers that want one value at a time.
     """
     tasks, task_bytes = _tasks(spark, files)
     range_bytes = range_bytes or task_bytes
@@ -156,7 +159,7 @@ def scan_files(
     output = extended(record_format.schema, file_id=BIGINT, start=BIGINT, stop=BIGINT, error=TEXT)
     read = partial(_read_ranges, record_format, range_bytes, to_arrow_schema(output))
     parsed = (
-        _listing(spark, files, errors={})
+        listing(spark, files)
         .withColumn("start", F.explode(starts))
         .repartitionById(tasks, task)
         .mapInArrow(read, output)
@@ -164,30 +167,25 @@ def scan_files(
     is_incident = F.col("stop").isNotNull()
     if where is not None:
         parsed = parsed.where(is_incident | where)
-    stored, count = materialize_counted(annotate(parsed) if annotate else parsed, is_incident)
+    annotated = annotate(parsed) if annotate else parsed
+    stored, count = materialize_counted(annotated, is_incident, split_by)
 
-    # Incidents are file metadata like the listing: at most one short row per range, never content.
+    rows = stored.where(~is_incident)
     incidents = stored.where(is_incident).select("file_id", "start", "stop", "error")
-    errors, overruns = _settle(incidents.collect() if count else [])
-    rows = stored.where(~is_incident & ~from_files(errors))
-    if overruns:
-        spans = spark.createDataFrame(pa.Table.from_pylist(overruns))
-        inside = (spans.begin < rows.start) & (rows.start < spans.end)
-        rows = rows.join(spans, (rows.file_id == spans.file) & inside, "left_anti")
-    unreadable = {file: errors[file.file_id] for file in files if file.file_id in errors}
-    return Scan(rows.drop("start", "stop", "error"), files, unreadable)
-
-
-def from_files(file_ids: Collection[int]) -> Column:
-    """Whether `file_id` is one of these. `isin` would make a call to the JVM for each."""
-    return F.expr(f"file_id IN ({', '.join(map(str, file_ids))})") if file_ids else F.lit(False)
-
-
-def _listing(
-    spark: SparkSession, files: list[InputFile], errors: dict[InputFile, str]
-) -> DataFrame:
+    if count:
+        incidents = materialize(_settle(incidents))
+        spans = incidents.toDF("file", "begin", "end", "failure")
+        overrun = (spans.begin < rows.start) & (rows.start < spans.end)
+        void = (rows.file_id == spans.file) & (spans.failure.isNotNull() | overrun)
+        rows = rows.join(spans, void, "left_anti")
+    errors = incidents.select("file_id", "error").where(F.isnotnull("error") & F.lit(count > 0))
+    return Scan(rows.drop("start", "stop", "error"), files, errors)
+
+
+def listing(spark: SparkSession, files: list[InputFile]) -> DataFrame:
+    """The files as a table, each with the `first_seq` that its records count from."""
     first_seqs = accumulate((file.size + _OPEN_COST_BYTES for file in files), initial=0)
-    rows = [(*file, seq, errors.get(file)) for file, seq in zip(files, first_seqs, strict=False)]
+    rows = [(*file, seq) for file, seq in zip(files, first_seqs, strict=False)]
     structs = pa.array(rows, pa.struct(to_arrow_schema(_FILE)))
     return spark.createDataFrame(pa.Table.from_struct_array(structs), _FILE)
 
@@ -242,18 +240,14 @@ def _read_range(record_format: RecordFormat, range_bytes: int, file: dict) -> It
         yield pa.table({"stop": [stop]})
 
 
-def _settle(incidents: list[Row]) -> tuple[dict[int, str], list[dict]]:
-    """The errors by file id, and the byte spans inside which no range's rows count.
+def _settle(incidents: DataFrame) -> DataFrame:
+    """Drop the incidents of ranges that were overrun by an earlier range which itself counts."""
 
-    An incident is itself void if an earlier range overran the one that reported it.
-    """
-    errors, overruns, read_until = {}, [], {}
-    for file_id, start, stop, error in sorted(incidents):
-        if start < read_until.get(file_id, 0):
-            continue
-        read_until[file_id] = stop
-        if error is None:
-            overruns.append({"file": file_id, "begin": start, "end": stop})
-        else:
-            errors[file_id] = error
-    return errors, overruns
+    def keep_unless_overrun(kept: Column, incident: Column) -> Column:
+        overrun = incident["start"] < F.try_element_at(kept, F.lit(-1))["stop"]
+        return F.when(overrun, kept).otherwise(F.array_append(kept, incident))
+
+    in_order = F.sort_array(F.collect_list(F.struct("start", "stop", "error")))
+    none = F.array().cast("array<struct<start: bigint, stop: bigint, error: string>>")
+    settled = F.aggregate(in_order, none, keep_unless_overrun).alias("settled")
+    return incidents.groupBy("file_id").agg(settled).select("file_id", F.inline("settled"))

@@ -105,23 +105,28 @@ class ParquetTable(VersionedFolder):
         self, rows: DataFrame, parts: Sequence[str] | None = None, **progress
     ) -> "Change":
         """A change that puts `rows` in the place of some or all parts. They may be its input."""
-        base, part = self.latest(), self.new_part()
-        kept = [] if parts is None else [old for old in base.parts if old not in parts]
-        return Change(self, rows, [*kept, part], base.progress | progress)
+        base = self.latest()
+        replaced = set(base.parts if parts is None else parts)
+        kept = [part for part in base.parts if part not in replaced]
+        return Change(self, rows, kept, self.new_part(), base.progress | progress)
 
 
 @dataclass(frozen=True)
 class Change:
-    """A table's next version, whose last part holds `rows`. It takes effect through `commit`."""
+    """A table's next version: the `kept` parts and `rows`. It takes effect through `commit`."""
 
     table: ParquetTable
     rows: DataFrame
-    parts: list[str]
+    kept: list[str]
+    part: str
     progress: dict
 
     def write(self) -> None:
-        """Write the new part, which no reader sees yet."""
-        self.rows.select(*self.table.schema.names).write.parquet(self.table.path_of(self.parts[-1]))
+        """Write the rows where no reader sees them yet."""
+        self.rows.select(*self.table.schema.names).write.parquet(self.table.path_of(self.part))
+
+    def written_parts(self) -> list[str]:
+        return [self.part]
 
 
 def commit(*changes: Change) -> None:
@@ -129,4 +134,4 @@ def commit(*changes: Change) -> None:
     if changes:
         run_together(changes[0].table.spark, [change.write for change in changes])
     for change in changes:
-        change.table.publish(change.parts, change.progress)
+        change.table.publish(change.kept + change.written_parts(), change.progress)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfold import storage
 from wayfold.schemas import REJECT, TABLES
-from wayfold.sources.versions import ParquetTable
+from wayfold.sources.versions import ParquetTable, commit
 
 
 class CatalogTable(ParquetTable):
@@ -41,7 +41,7 @@ class CatalogTable(ParquetTable):
 
     def _attach(self, parts: list[str]) -> None:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect()
-        attached = {row.partition.removeprefix("part=") for row in listed}
+        attached = {unquote(row.partition.removeprefix("part=")) for row in listed}
         if stale := attached.difference(parts):
             specs = ", ".join(f"PARTITION (part = {_literal(part)})" for part in stale)
             self.spark.sql(f"ALTER TABLE {self.sql_name} DROP {specs}")
@@ -78,11 +78,10 @@ class Warehouse:
         """The five tables by name, as they are now."""
         return {name: table.read() for name, table in self.tables.items()}
 
-    def truncate(self) -> None:
-        """Empty all tables and forget which files they were loaded from."""
-        for table in (self.rejects, *self.tables.values()):
-            if table.latest().parts:
-                table.publish([])
+    def replace(self, tables: dict[str, DataFrame], rejects: DataFrame) -> None:
+        """Replace all rows and forget earlier loads. Nothing changes until all is written."""
+        changes = [self.tables[name].replacing(rows, loads=[]) for name, rows in tables.items()]
+        commit(self.rejects.replacing(rejects, loads=[]), *changes)
 
     def _claim_database(self) -> None:
         if not re.fullmatch(r"[A-Za-z_]\w*", self.database, re.ASCII):

@@ -58,11 +58,13 @@ def read_extracts(
 def read_elements(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """The nodes, ways or relations under `folder`, with `file_id` and the kind's columns.
 
-    Malformed files are logged as warnings; `read_extracts` gives them as a table.
+    Malformed files are counted in a warning; `read_extracts` gives them as a table.
     """
     scan = scan_files(spark, list_files(spark, folder), XML_FORMAT, where=F.col("kind") == kind)
-    for file, error in scan.errors.items():
-        logger.warning("Skipped malformed file %s: %s", file.name, error)
+    malformed = scan.files.dropna(subset="error")
+    count, first = malformed.agg(F.count("*"), F.min(F.struct("name", "error"))).first()
+    if count:
+        logger.warning("Skipped %d malformed files, such as %s: %s", count, *first)
     return scan.rows.select("file_id", *KIND_COLUMNS[kind])
 
 

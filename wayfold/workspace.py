@@ -7,7 +7,7 @@ true size, so Spark broadcasts it only if it really is small.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar, copy_context
@@ -49,12 +49,12 @@ def scratch_scope() -> Iterator[None]:
                 file_system.delete_dir(inner)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage."""
+def materialize(rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
+    """Compute `rows` once and cut their lineage. Filters on `split_by` then skip whole files."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     with _releasing_shuffles(spark):
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, partitionBy=list(split_by) or None)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -71,11 +71,13 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, "false")
 
 
-def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+def materialize_counted(
+    rows: DataFrame, where: Column | None = None, split_by: Sequence[str] = ()
+) -> tuple[DataFrame, int]:
     """Materialize `rows`, counting those that meet `where` (or all) in the same pass."""
     observation = Observation()
     count = F.count("*") if where is None else F.count_if(where)
-    stored = materialize(rows.observe(observation, count.alias("rows")))
+    stored = materialize(rows.observe(observation, count.alias("rows")), split_by)
     return stored, observation.get["rows"]
 
 
