@@ -107,6 +107,10 @@ def messy_map(seed: int) -> dict[str, list]:
         "raw_elements": [
             _messy_delivery(chance, seq) for seq in chance.sample(range(-9, 900), 700)
         ],
+        "raw_changes": [
+            _messy_delivery(chance, seq) | {"deleted": chance.choice((True, True, False, None))}
+            for seq in chance.sample(range(-9, 900), 500)
+        ],
     }
 
 

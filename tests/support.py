@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wayfold.schemas import DELIVERY, TABLES
+from wayfold.schemas import CHANGE, DELIVERY, TABLES
 
 
 class Crash(Exception):
@@ -30,7 +30,7 @@ def write_rows(path: Path, rows: list, schema) -> None:
 
 def write_map(folder: Path, **tables: list) -> str:
     """Write a data folder; tables that are not given are empty."""
-    for name, schema in (TABLES | {"raw_elements": DELIVERY}).items():
+    for name, schema in (TABLES | {"raw_elements": DELIVERY, "raw_changes": CHANGE}).items():
         write_rows(folder / f"{name}.parquet", tables.get(name, []), schema)
     return str(folder)
 

@@ -15,7 +15,7 @@ from wayfold.sources.versions import commit
 from wayfold.streaming.activity import EditingSessions, HourlyEdits
 from wayfold.streaming.elements import LatestElements, TopAmenities
 from wayfold.streaming.ingest import ExtractIngest
-from wayfold.streaming.job import RunningTable, read_deliveries
+from wayfold.streaming.job import CurrentTable, RunningTable, read_deliveries
 
 
 class Feed:
@@ -37,6 +37,11 @@ class Feed:
         return self.job().read()
 
 
+def published(table):
+    """The rows that any Parquet reader finds in the table's current parts."""
+    return table.spark.read.parquet(*map(table.path_of, table.latest().parts))
+
+
 def at(clock):
     return f"2016-01-01T{clock}Z"
 
@@ -51,6 +56,7 @@ def test_a_late_old_version_does_not_replace_a_newer_one(spark, tmp_path):
         ("node", 1, 10, 5, [("k", "new")], None, 3),
         ("way", 1, 1, 6, None, ["1"], 1),
     ]
+    assert rows_of(published(feed.job().elements)) == rows_of(latest)
     assert rows_of(feed.job().rejects.read(), "location", "detail") == [(8, "v2")]
 
 
@@ -66,7 +72,7 @@ def test_retagging_withdraws_an_amenity_from_the_published_list(spark, tmp_path)
         delivery(4, id="2", version="2"),
         delivery(5, id="3", uid=None, tags=[cafe]),
     )
-    assert rows_of(second) == [("cafe", 2)]
+    assert rows_of(second) == rows_of(published(feed.job().totals)) == [("cafe", 2)]
 
 
 def test_redeliveries_and_late_arrivals_count_in_the_hour_of_the_edit(spark, tmp_path):
@@ -79,6 +85,7 @@ def test_redeliveries_and_late_arrivals_count_in_the_hour_of_the_edit(spark, tmp
         delivery(6, version=None),
     )
     assert rows_of(counts) == [("2016-01-01T00", "node", 4, 2, 2)]
+    assert rows_of(published(feed.job().counts)) == rows_of(counts)
 
 
 def test_a_late_edit_joins_two_sessions(spark, tmp_path):
@@ -91,6 +98,7 @@ def test_a_late_edit_joins_two_sessions(spark, tmp_path):
         (1, at("10:00:00"), at("11:00:00"), 3, 2),
         (1, at("11:30:01"), at("11:30:01"), 1, 1),
     ]
+    assert rows_of(published(feed.job().sessions), "deliveries") == [(1,), (3,)]
 
 
 @pytest.mark.parametrize("job_type", [LatestElements, TopAmenities, HourlyEdits, EditingSessions])
@@ -134,13 +142,35 @@ def test_each_extract_lands_once_despite_a_crash_between_tables(spark, tmp_path)
 
 def test_a_running_table_merges_its_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("wayfold.streaming.job._MERGE_WIDTH", 3)
-    table = RunningTable(
-        spark, tmp_path, record(id=BIGINT), lambda rows: rows.agg(F.sum("id").alias("id"))
-    )
+    table = RunningTable(spark, tmp_path, record(id=BIGINT))
     parts = []
     for batch_id in range(10):
         commit(*table.absorbing(spark.range(batch_id, batch_id + 1), batch_id))
         parts.append(len(table.latest().parts))
     assert parts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
-    assert rows_of(table.current()) == [(45,)]
+    assert rows_of(table.read()) == [(id,) for id in range(10)]
     assert table.absorbing(spark.range(1), 9) == []
+
+
+def test_a_small_batch_reads_and_rewrites_one_range(spark, tmp_path, monkeypatch):
+    def combine(rows):
+        sizes.append(rows.count())
+        return rows.distinct()
+
+    monkeypatch.setattr("wayfold.sources.key_ranges.ROWS_PER_RANGE", 10)
+    table, sizes = CurrentTable(spark, tmp_path, record(id=BIGINT), F.col("id")), []
+    commit(*table.updating(spark.range(-50, 50), combine, 0))
+    before = set(table.latest().parts)
+    commit(*table.updating(spark.range(3, 5), combine, 1))
+    assert sizes == [100, 12] and len(before - set(table.latest().parts)) == 1
+    assert rows_of(published(table)) == [(id,) for id in range(-50, 50)]
+    assert table.updating(spark.range(1), combine, 1) == []
+
+
+def test_the_inbox_is_swept_once_per_run(spark, tmp_path, monkeypatch):
+    sweeps = []
+    monkeypatch.setattr("wayfold.streaming.ingest.visible_files", lambda _: sweeps.append(1) or {})
+    inbox = write_files(tmp_path / "in", dict.fromkeys("ab", TINY_EXTRACT))
+    job = ExtractIngest(spark, inbox, tmp_path / "landing")
+    job.catch_up(job.arrivals(files_per_batch=1))
+    assert job.rejects.latest().progress["batch"] == len(sweeps) == 1

@@ -13,7 +13,7 @@ from wayfold.plans.export import export_extract_xml, export_tables_csv
 from wayfold.plans.load import load_csv, reload_table
 from wayfold.plans.repair import repair_doubled_rows
 from wayfold.plans.tiles import TiledTables, split_into_tiles
-from wayfold.plans.update import upsert_elements
+from wayfold.plans.update import apply_deletions, upsert_elements
 from wayfold.reports.standard import table_row_counts
 from wayfold.sources.csv_exports import read_csv_records
 from wayfold.sources.map_data import MapData
@@ -68,6 +68,23 @@ def test_a_load_accounts_for_every_record(spark, exports, warehouse, batch_bytes
     ]
 
 
+def test_a_stray_quote_costs_only_its_own_line(spark, tmp_path, warehouse):
+    lines = ['4,k,"x,t', "5,k,v,t", "6,k,v,t", '7,k,"a\rb",t', "8,k,v,t", '9,k,"x,t']
+    body = "\n".join(["id,key,value,type", *lines, *["10,k,v,t"] * 100_000])
+    load_csv(spark, write_files(tmp_path / "in", {"node_tags.csv": body}), warehouse)
+    counts = rows_of(warehouse.read()["node_tags"].groupBy("id").count())
+    assert counts == [(5, 1), (6, 1), (7, 1), (8, 1), (10, 100_000)]
+    assert rows_of(warehouse.rejects.read(), "detail") == [('4,k,"x,t',), ('9,k,"x,t',)]
+
+
+def test_a_version_does_not_repeat_the_paths_of_earlier_loads(spark, tmp_path, warehouse):
+    for folder in ("first", "second"):
+        write_files(tmp_path / "in", {f"{folder}/way.csv": EXPORTS["export_1/way.csv"]})
+        account = load_csv(spark, tmp_path / "in", warehouse)
+        assert sum(row.records for row in account.collect()) == 1
+    assert "first" not in str(warehouse.tables["way"].latest())
+
+
 def test_stored_ids_win_and_children_are_always_appended(spark, tmp_path, exports, warehouse):
     fill(warehouse, tmp_path, node=[node(1)], way=[way(2)], node_tags=LOADED["node_tags"][:1])
     account = load_csv(spark, exports, Warehouse(spark, warehouse.folder))
@@ -171,6 +188,71 @@ def test_an_upsert_replaces_elements_only_by_newer_ones(spark, tmp_path, warehou
     ]
 
 
+def test_an_update_rewrites_only_the_id_ranges_it_touches(spark, tmp_path, warehouse, monkeypatch):
+    def parts():
+        return {(name, p) for name, table in warehouse.tables.items() for p in table.latest().parts}
+
+    def changes(name, ids, **fields):
+        rows = [delivery(id, id=str(id), **fields) for id in ids]
+        return MapData(spark, write_map(tmp_path / name, raw_changes=rows))["raw_changes"]
+
+    monkeypatch.setattr("wayfold.sources.key_ranges.ROWS_PER_RANGE", 10)
+    node_tags = [row for id in range(60) for row in tags(id, a="x")]
+    fill(warehouse, tmp_path, node=list(map(node, range(60))), node_tags=node_tags, way=[way(1)])
+    upsert_elements(changes("lay_out", [60]), warehouse)
+    before = parts()
+    upsert_elements(changes("one", [35], version="2"), warehouse)
+    assert len(before) == 15
+    assert sorted(name for name, _ in before - parts()) == ["node", "node_tags"]
+
+    apply_deletions(changes("gone", range(25), version="2", deleted=True), warehouse)
+    fill(warehouse, tmp_path / "appended", node_tags=tags(55, a="y") + tags(45, a="y"))
+    upsert_elements(changes("back", [-3, 55], version="3"), warehouse)
+    stored = spark.table(f"{warehouse.database}.node")
+    assert rows_of(stored, "id") == [(id,) for id in (-3, *range(25, 61))]
+    tagged = sorted([45, *set(range(25, 60)) - {35, 55}])
+    assert [id for id, *_ in content(warehouse)["node_tags"]] == tagged
+
+
+@pytest.mark.parametrize("victim", [None, "node"])
+def test_deletions_remove_elements_unless_they_are_outdated(spark, tmp_path, warehouse, victim):
+    data = fill(
+        warehouse,
+        tmp_path,
+        node=[node(1, version="9"), node(2, version="2"), node(3), node(5, version="v7")],
+        node_tags=tags(1, a="gone") + tags(2, a="kept") * 2 + tags(4, a="orphan"),
+        way=[way(1), way(2)],
+        way_nodes=path(1, 1, 2) + path(2, 2, 3),
+        raw_changes=[
+            delivery(1, id="01", version="10", lat=None, deleted=True),
+            delivery(2, id="2", version="2", deleted=True),
+            delivery(4, id="3", version="2", deleted=None),
+            delivery(3, id="3", version="2", deleted=True),
+            delivery(5, id="4", deleted=True),
+            delivery(6, id="5", deleted=True),
+            delivery(7, "way", "2", version="2", deleted=True),
+            delivery(8, "way", "1", version="v9", deleted=True),
+            delivery(9, "relation", "1", version="9", deleted=True),
+        ],
+    )
+    if victim:
+        warehouse.tables[victim].publish = crash
+        with pytest.raises(Crash):
+            apply_deletions(data["raw_changes"], warehouse)
+    else:
+        assert apply_deletions(data["raw_changes"], warehouse) == 4
+    restarted = Warehouse(spark, warehouse.folder)
+    apply_deletions(data["raw_changes"], restarted)
+    assert content(restarted) == {
+        "node": [node(2, version="2"), node(3)],
+        "node_tags": tags(2, a="kept") * 2,
+        "way": [way(1)],
+        "way_nodes": path(1, 1, 2),
+        "way_tags": [],
+    }
+    assert rows_of(restarted.rejects.read(), "location", "detail") == [(8, "v9")]
+
+
 def test_a_load_that_another_overtakes_doubles_nothing(spark, exports, warehouse, monkeypatch):
     def read_while_overtaken(*arguments, **options):
         monkeypatch.undo()

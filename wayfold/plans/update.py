@@ -2,6 +2,8 @@
 
 A delivered node or way is a *candidate* if it is valid and its version is an integer. Of the
 candidates for one element the highest version counts, and of those the highest `seq`.
+
+Updates read and rewrite only the id ranges that they touch; see `sources.key_ranges`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +11,19 @@ from pyspark.sql import functions as F
 
 from wayfold.functions.parsing import parse_integer
 from wayfold.operators.cleaning import DEFAULT_CLEANING, Cleaning, strip_quotes
+from wayfold.operators.joins import skew_join
 from wayfold.operators.ranking import best_per_group
 from wayfold.operators.shaping import table_rows, tag_rows
 from wayfold.operators.unions import stack
-from wayfold.operators.validation import describe_faults, valid_elements, with_validity
-from wayfold.plans.rejects import set_aside
+from wayfold.operators.validation import (
+    describe_faults,
+    split_by_identity,
+    valid_elements,
+    with_validity,
+)
+from wayfold.plans.rejects import set_aside, unidentified_elements
 from wayfold.schemas import BIGINT, CHILD_TABLES, ELEMENT, PARENT_TABLES
+from wayfold.sources.key_ranges import TouchedRanges
 from wayfold.sources.map_data import MapData
 from wayfold.sources.versions import commit
 from wayfold.sources.warehouse import Warehouse
@@ -31,23 +40,25 @@ def upsert_elements(
     Nodes and ways that are no candidates are set aside. Returns the number of elements applied;
     applying the same deliveries again changes nothing.
     """
-    stored = warehouse.read()
-    parents = stack("kind", {kind: stored[kind] for kind in PARENT_TABLES})
-    compared = _compare_versions(_newest_candidates(deliveries), parents)
-    applied, count = materialize_counted(compared.where(F.col("status").isin("new", "newer")))
+    newest = _newest_candidates(deliveries)
+    applied = _newer_than_stored(newest, warehouse)
+    fresh = {name: strip_quotes(rows) for name, rows in table_rows(applied, [], cleaning).items()}
+    return _apply(applied, fresh, _non_candidates(deliveries), warehouse)
 
-    known_rejects = warehouse.rejects.read().where(F.col("path").isNull())
-    changes = [warehouse.rejects.appending(_non_candidates(deliveries).subtract(known_rejects))]
-    if count:
-        fresh = table_rows(applied, cleaning=cleaning)
-        # Parents go last. They decide what is newer, so a rerun after a stop redoes the children.
-        for name in (*CHILD_TABLES, *PARENT_TABLES):
-            outdated = applied.where(F.col("kind") == CHILD_TABLES.get(name, name)).select("id")
-            kept = stored[name].join(outdated, "id", "left_anti")
-            rows = kept.unionByName(strip_quotes(fresh[name]))
-            changes.append(warehouse.tables[name].replacing(rows))
-    commit(*changes)
-    return count
+
+def apply_deletions(changes: DataFrame, warehouse: Warehouse) -> int:
+    """Remove the nodes and ways whose newest row in `changes` is `deleted`, with their child rows.
+
+    An element stays if its stored version is at least as high. Nothing cascades: ways keep their
+    references to a removed node. Rows whose id or version is no integer are set aside; other faults
+    do not matter. Returns the number of deletions in force; applying them again changes nothing.
+    """
+    usable, unusable = split_by_identity(changes.where(F.col("kind").isin(*PARENT_TABLES)))
+    versions = usable.select(*_ELEMENT_KEY, F.col("version").alias("new_version"), "seq", "deleted")
+    newest = best_per_group(versions, _ELEMENT_KEY, ["new_version", "seq"])
+    removed = _newer_than_stored(materialize(newest.where("deleted")), warehouse)
+    rejects = unidentified_elements(unusable.withColumnRenamed("seq", "location"))
+    return _apply(removed, {}, rejects, warehouse)
 
 
 def diff_against_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +93,37 @@ def diff_elements(deliveries: DataFrame, data: MapData) -> DataFrame:
     )
 
 
+def _newer_than_stored(newest: DataFrame, warehouse: Warehouse) -> DataFrame:
+    parents = {kind: _touched(warehouse, kind, newest).rows for kind in PARENT_TABLES}
+    compared = _compare_versions(newest, stack("kind", parents))
+    return materialize(compared.where(F.col("status").isin("new", "newer")))
+
+
+def _apply(
+    elements: DataFrame, fresh: dict[str, DataFrame], rejects: DataFrame, warehouse: Warehouse
+) -> int:
+    """Put the `fresh` rows of each table, if any, in the place of all rows of `elements`."""
+    counts = dict(elements.groupBy("kind").count().collect())
+    known_rejects = warehouse.rejects.read().where(F.col("path").isNull())
+    changes = [warehouse.rejects.appending(rejects.subtract(known_rejects))]
+    # Parents go last. They decide what is newer, so a rerun after a stop redoes the children.
+    for name in (*CHILD_TABLES, *PARENT_TABLES):
+        if CHILD_TABLES.get(name, name) in counts:
+            ranges = _touched(warehouse, name, elements)
+            rows = skew_join(ranges.rows, _ids_for(name, elements), "id", "left_anti")
+            changes.append(ranges.replacing(rows.unionByName(fresh.get(name, rows.limit(0)))))
+    commit(*changes)
+    return sum(counts.values())
+
+
+def _touched(warehouse: Warehouse, table: str, elements: DataFrame) -> TouchedRanges:
+    return TouchedRanges(warehouse.tables[table], _ids_for(table, elements), F.col("id"))
+
+
+def _ids_for(table: str, elements: DataFrame) -> DataFrame:
+    return elements.where(F.col("kind") == CHILD_TABLES.get(table, table)).select("id")
+
+
 def _newest_candidates(deliveries: DataFrame) -> DataFrame:
     numbers = {"id": F.col("id").try_cast(BIGINT), "new_version": parse_integer(F.col("version"))}
     valid = valid_elements(deliveries.select(*ELEMENT.names).drop("members"))

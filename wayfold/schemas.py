@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -67,6 +68,9 @@ ELEMENT = record(
 # An element with its time of arrival.
 DELIVERY = extended(ELEMENT, received_at=TimestampType())
 
+# A delivery from a feed that also reports deletions.
+CHANGE = extended(DELIVERY, deleted=BooleanType())
+
 # An element that can be compared with other copies of itself.
 VERSIONED_ELEMENT = extended(ELEMENT, id=BIGINT, version=BIGINT)
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfold import storage
 from wayfold.operators.unions import stack
-from wayfold.schemas import DELIVERY, PARENT_TABLES, TABLES
+from wayfold.schemas import CHANGE, DELIVERY, PARENT_TABLES, TABLES
 from wayfold.sources.versions import ParquetTable
 
-_SCHEMAS = TABLES | {"raw_elements": DELIVERY}
+_SCHEMAS = TABLES | {"raw_elements": DELIVERY, "raw_changes": CHANGE}
 
 
 class MapData:
@@ -19,7 +19,7 @@ class MapData:
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        """One of the five map tables, or the deliveries in `raw_elements`."""
+        """One of the five map tables, or the deliveries in `raw_elements` or `raw_changes`."""
         if name not in self._opened:
             self._opened[name] = self._open(name)
         return self._opened[name]

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfold.functions.parsing import format_edit_time, parse_edit_time, parse_integer
-from wayfold.operators.joins import skew_join
 from wayfold.schemas import BIGINT, TEXT, record
 from wayfold.sources.versions import commit
-from wayfold.streaming.job import RunningTable, StreamJob
+from wayfold.streaming.job import CurrentTable, StreamJob
 from wayfold.workspace import materialize
 
 _HOUR_COUNTS = record(hour=TEXT, kind=TEXT, deliveries=BIGINT, edits=BIGINT, late=BIGINT)
@@ -25,11 +24,12 @@ class HourlyEdits(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, late_after_seconds: int = 3600):
         super().__init__(spark, folder)
         self.late_after_seconds = late_after_seconds
-        self.counts = RunningTable(spark, f"{self.folder}/counts", _HOUR_COUNTS, _hour_totals)
+        hour_number = F.translate("hour", "-T", "").cast(BIGINT)
+        self.counts = CurrentTable(spark, f"{self.folder}/counts", _HOUR_COUNTS, hour_number)
 
     def read(self) -> DataFrame:
         """The counts so far. An edit is a distinct pair of id and version text."""
-        return self.counts.current()
+        return self.counts.read()
 
     def prepare(self, source: DataFrame) -> DataFrame:
         deadline = F.timestamp_seconds(F.col("time") + self.late_after_seconds)
@@ -49,30 +49,26 @@ class HourlyEdits(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         new_edits = (F.col("edit").isNotNull() & F.col("is_new")).cast(BIGINT)
-        totals = _hour_totals(batch.withColumn("edits", new_edits))
-        if changes := self.counts.absorbing(totals, batch_id):
-            commit(*changes)
-        else:
-            # A replayed batch must still run, since that is what saves its state.
-            batch.write.format("noop").mode("append").save()
+        # This runs a replayed batch too, which is what saves its state.
+        totals = materialize(_hour_totals(batch.withColumn("edits", new_edits)))
+        commit(*self.counts.updating(totals, _hour_totals, batch_id))
 
 
 class EditingSessions(StreamJob):
     """Groups each account's edits into sessions without a pause longer than `gap_seconds`.
 
     A batch is first reduced to slots as long as that gap, so the busiest account has few rows.
-    These are merged with the account's written sessions. A late edit can join two of them; the
-    table then gets the joint session and the two old ones with negative counts.
+    These are merged with the account's written sessions, so a late edit can join two of them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 1800):
         super().__init__(spark, folder)
         self.gap_seconds = gap_seconds
-        self.sessions = RunningTable(spark, f"{self.folder}/sessions", _SESSION, _net_sessions)
+        self.sessions = CurrentTable(spark, f"{self.folder}/sessions", _SESSION, F.col("uid"))
 
     def read(self) -> DataFrame:
         """All sessions so far, with their number of `deliveries` and of `nodes` among them."""
-        return self.sessions.current().select(
+        return self.sessions.read().select(
             "uid",
             format_edit_time(F.col("first")).alias("first_edit"),
             format_edit_time(F.col("last")).alias("last_edit"),
@@ -93,31 +89,21 @@ class EditingSessions(StreamJob):
                 F.count_if(F.col("kind") == "node").alias("nodes"),
             )
         )
-        written = _net_sessions(skew_join(self.sessions.read(), slots, "uid", "left_semi"))
-        changes = self._merge(slots.unionByName(written, allowMissingColumns=True))
-        commit(*self.sessions.absorbing(changes, batch_id))
+        commit(*self.sessions.updating(slots, self._merge, batch_id))
 
     def _merge(self, spans: DataFrame) -> DataFrame:
-        """The changes that new spans, those with a `slot`, make to the written ones."""
         in_time = Window.partitionBy("uid").orderBy("first", "last")
         busy_until = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        withdrawal = F.struct(
-            "first", "last", *[(-F.col(name)).alias(name) for name in ("deliveries", "nodes")]
-        )
-        merged = F.struct(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.sum("deliveries").alias("deliveries"),
-            F.sum("nodes").alias("nodes"),
-        )
-        withdrawals = F.collect_list(F.when(F.col("slot").isNull(), withdrawal))
         return (
             spans.withColumn("after_pause", F.col("first") - busy_until > self.gap_seconds)
             .withColumn("session", F.count_if("after_pause").over(in_time))
             .groupBy("uid", "session")
-            .agg(F.array_append(withdrawals, merged).alias("changes"), F.count("slot").alias("new"))
-            .where(F.col("new") > 0)
-            .select("uid", F.inline("changes"))
+            .agg(
+                F.min("first").alias("first"),
+                F.max("last").alias("last"),
+                F.sum("deliveries").alias("deliveries"),
+                F.sum("nodes").alias("nodes"),
+            )
         )
 
 
@@ -128,11 +114,3 @@ def _hour_totals(counts: DataFrame) -> DataFrame:
         F.sum("edits").alias("edits"),
         F.max("late").alias("late"),
     )
-
-
-def _net_sessions(changes: DataFrame) -> DataFrame:
-    return (
-        changes.groupBy("uid", "first", "last")
-        .agg(F.sum("deliveries").alias("deliveries"), F.sum("nodes").alias("nodes"))
-        .where(F.col("deliveries") != 0)
-    )

@@ -3,6 +3,8 @@
 An element's current delivery has the highest version, and among those the highest `seq`.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from wayfold.operators.shaping import explode_tags
 from wayfold.operators.validation import split_by_identity, valid_elements
 from wayfold.plans.rejects import unidentified_elements
 from wayfold.schemas import BIGINT, REJECT, TEXT, VERSIONED_ELEMENT, extended, record
+from wayfold.sources.key_ranges import TouchedRanges
 from wayfold.sources.versions import ParquetTable, commit
-from wayfold.streaming.job import RunningTable, StreamJob
+from wayfold.streaming.job import CurrentTable, RunningTable, StreamJob
 from wayfold.workspace import materialize
 
 
@@ -30,35 +33,38 @@ class LatestElements(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = extended(VERSIONED_ELEMENT, deliveries=BIGINT)
-        self.elements = RunningTable(spark, f"{self.folder}/elements", schema, _newest)
+        self.elements = CurrentTable(spark, f"{self.folder}/elements", schema, F.col("id"))
         self.rejects = RunningTable(spark, f"{self.folder}/rejects", REJECT)
 
     def read(self) -> DataFrame:
         """The current elements, each with its number of `deliveries` so far."""
-        return self.elements.current()
+        return self.elements.read()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         usable, unusable = split_by_identity(batch.select(*VERSIONED_ELEMENT.names))
-        newest = _newest(usable.withColumn("deliveries", F.lit(1)))
+        arrivals = materialize(usable.withColumn("deliveries", F.lit(1)))
         rejects = unidentified_elements(unusable.withColumnRenamed("seq", "location"))
         commit(
-            *self.rejects.absorbing(rejects, batch_id), *self.elements.absorbing(newest, batch_id)
+            *self.rejects.absorbing(rejects, batch_id),
+            *self.elements.updating(arrivals, _newest, batch_id),
         )
 
 
 class TopAmenities(StreamJob):
     """Publishes the most common amenities of current nodes after every batch.
 
-    Spark's state store holds each node's current amenity tags. When a batch touches a node, a
-    ledger gets the difference to what was counted for it before, so retagging withdraws a count.
+    Spark's state store holds each node's current amenity tags. A ledger says what was counted for
+    each node, and a batch adds only its difference to the totals, so retagging withdraws a count.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limit: int = 10):
         super().__init__(spark, folder)
         self.limit = limit
-        entry = record(id=BIGINT, value=TEXT, num=BIGINT)
-        self.ledger = RunningTable(spark, f"{self.folder}/ledger", entry, _net_counts)
-        self.top = ParquetTable(spark, f"{self.folder}/top", record(value=TEXT, num=BIGINT))
+        total = record(value=TEXT, num=BIGINT)
+        entry = extended(total, id=BIGINT)
+        self.ledger = CurrentTable(spark, f"{self.folder}/ledger", entry, F.col("id"))
+        self.totals = CurrentTable(spark, f"{self.folder}/totals", total, F.xxhash64("value"))
+        self.top = ParquetTable(spark, f"{self.folder}/top", total)
 
     def read(self) -> DataFrame:
         """The list that was published last; ties go to the smaller value."""
@@ -83,12 +89,15 @@ class TopAmenities(StreamJob):
         now = clean_tags(explode_tags(touched, "id")).select(
             "id", without_quotes("value").alias("value"), F.lit(1).alias("num")
         )
-        before = skew_join(self.ledger.read(), touched, "id", "left_semi")
-        difference = _net_counts(now.unionByName(before.withColumn("num", -F.col("num"))))
-        commit(*self.ledger.absorbing(difference, batch_id))
-
-        totals = self.ledger.read().groupBy("value").agg(F.sum("num").alias("num"))
-        leaders = totals.where(F.col("num") > 0).orderBy(F.desc("num"), "value").limit(self.limit)
+        counted = TouchedRanges(self.ledger, touched, self.ledger.key).rows
+        before = skew_join(counted, touched, "id", "left_semi").withColumn("num", -F.col("num"))
+        difference = now.unionByName(before)
+        # The ledger goes last: as long as it is unchanged, a restart finds the same difference.
+        commit(
+            *self.totals.updating(difference, partial(_net_counts, ["value"]), batch_id),
+            *self.ledger.updating(difference, partial(_net_counts, ["id", "value"]), batch_id),
+        )
+        leaders = self.totals.read().orderBy(F.desc("num"), "value").limit(self.limit)
         commit(self.top.replacing(leaders, batch=batch_id))
 
 
@@ -98,5 +107,5 @@ def _newest(elements: DataFrame) -> DataFrame:
     return best_per_group(counted, ["kind", "id"], ["version", "seq"], total).drop("share")
 
 
-def _net_counts(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("id", "value").agg(F.sum("num").alias("num")).where(F.col("num") != 0)
+def _net_counts(by: list[str], entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*by).agg(F.sum("num").alias("num")).where(F.col("num") != 0)

@@ -18,7 +18,8 @@ class ExtractIngest(StreamJob):
     """Appends the cleaned rows of each arriving extract, once, to five landing tables.
 
     Rows carry their `file_id`; repeated elements are all kept. Malformed files and invalid
-    elements go to `rejects`. Files must appear whole, for instance by being moved in.
+    elements go to `rejects`. Files must appear whole, for instance by being moved in. An empty
+    file is reported with the first batch of the next run.
     """
 
     def __init__(
@@ -31,6 +32,7 @@ class ExtractIngest(StreamJob):
         super().__init__(spark, folder)
         self.input_dir = storage.qualify(spark, input_dir)
         self.cleaning = cleaning
+        self._empty_files: set[str] = set()
         self.rejects = RunningTable(spark, f"{self.folder}/rejects", REJECT)
         self.tables = {
             name: RunningTable(spark, f"{self.folder}/{name}", extended(schema, file_id=BIGINT))
@@ -43,17 +45,23 @@ class ExtractIngest(StreamJob):
         files = reader.load(self.input_dir, "binaryFile", _FILE_SOURCE_SCHEMA)
         return files.select("path", F.col("length").alias("size"))
 
+    def prepare(self, source: DataFrame) -> DataFrame:
+        # Spark's file source never announces an empty file, but it is a failed download to report.
+        sizes = visible_files(self.input_dir)
+        self._empty_files = {name for name, size in sizes.items() if size == 0}
+        return source
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # One short row per file, and at most `files_per_batch` of them.
         sizes = {row.path.removeprefix(f"{self.input_dir}/"): row.size for row in batch.collect()}
-
-        # Spark's file source never announces an empty file, but it is a failed download to report.
-        reported = set(self.rejects.latest().progress.get("empty_files", []))
-        empty = {name for name, size in visible_files(self.input_dir).items() if size == 0}
-        sizes |= dict.fromkeys(empty - reported, 0)
-
+        sizes |= dict.fromkeys(self._empty_files, 0)
         extraction = Extraction(self.spark, arrived_files(self.input_dir, sizes))
-        changes = self.rejects.absorbing(extraction.rejects, batch_id, empty_files=sorted(empty))
+        rejects = extraction.rejects
+        if self._empty_files:
+            reported = self.rejects.read().where(F.col("reason") == "malformed_file")
+            rejects = rejects.join(reported, "path", "left_anti")
+        if changes := self.rejects.absorbing(rejects, batch_id):
+            self._empty_files = set()
         for name, rows in extraction.tables(self.cleaning).items():
             changes += self.tables[name].absorbing(strip_quotes(rows), batch_id)
         commit(*changes)

@@ -6,12 +6,14 @@ Deliveries can be years late and all of them count, so no job uses a watermark.
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wayfold import storage
+from wayfold.operators.unions import union_all
 from wayfold.schemas import DELIVERY
+from wayfold.sources.key_ranges import TouchedRanges
 from wayfold.sources.versions import Change, ParquetTable
 from wayfold.workspace import scratch_scope
 
@@ -31,27 +33,35 @@ def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     )
 
 
-class RunningTable(ParquetTable):
-    """A table that takes each micro-batch once, at a cost that follows the batch's size.
+class CurrentTable(ParquetTable):
+    """A table of current rows that takes each micro-batch once. Any Parquet reader can use it.
 
-    A batch appends its changes. `combine` reduces any run of changes to their net effect; it is
-    applied when the table is read, and when recent parts are merged. Merging keeps the number of
-    parts, and the times that a row is rewritten, logarithmic in the number of batches.
+    It is laid out by ranges of the bigint `key`, and a batch rewrites only those that it touches.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType,
-        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: Column):
         super().__init__(spark, folder, schema)
-        self.combine = combine
+        self.key = key
+
+    def updating(
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
+    ) -> list[Change]:
+        """What to commit for a batch: nothing if a restart replays one that is already in.
+
+        `combine` turns stored rows and `changes`, stacked, into the rows that are current now.
+        """
+        if batch_id <= self.latest().progress.get("batch", -1):
+            return []
+        ranges = TouchedRanges(self, changes, self.key)
+        return [ranges.replacing(combine(union_all([ranges.rows, changes])), batch=batch_id)]
 
-    def current(self) -> DataFrame:
-        """The net effect of all batches so far."""
-        return self.combine(self.read())
+
+class RunningTable(ParquetTable):
+    """A table that appends each micro-batch once.
+
+    Recent parts are merged, which keeps the number of parts, and the times that a row is
+    rewritten, logarithmic in the number of batches.
+    """
 
     def absorbing(self, changes: DataFrame, batch_id: int, **progress) -> list[Change]:
         """What to commit for a batch: nothing if a restart replays one that is already in."""
@@ -64,7 +74,7 @@ class RunningTable(ParquetTable):
         if not recent:
             return [self.appending(changes, batch=batch_id, **progress)]
         parts = version.parts[-recent:]
-        merged = self.combine(changes.select(*self.schema.names).unionByName(self.read(parts)))
+        merged = changes.select(*self.schema.names).unionByName(self.read(parts))
         return [self.replacing(merged, parts, batch=batch_id, **progress)]
 
 
