@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from tests.maps import METRE, messy_map, node, path, tags, way
 from tests.support import rows_of, run_sql, write_map
 from wayfold.functions.sql import smallest
+from wayfold.operators.naive_bayes import predict_labels
+from wayfold.quality.brands import resolve_bank_brands
 from wayfold.quality.changesets import flag_suspect_changesets
 from wayfold.quality.integrity import misplaced_nodes
-from wayfold.quality.spellings import resolve_bank_brands, tag_value_typos
+from wayfold.quality.spellings import tag_value_typos
 from wayfold.quality.suggestions import (
     held_out_accuracy,
     predict_amenity_from_name,
@@ -75,6 +77,32 @@ def test_without_training_examples_nothing_is_suggested(spark, tmp_path):
     assert rows_of(predict_road_class(spark, folder)) == [(1, "road", None)]
 
 
+def test_a_feature_with_hundreds_of_labels_still_votes(spark):
+    examples = [*[(f"label {n:03}", "shared") for n in range(300)], *[("common", "other")] * 2]
+    rows = [(id, *example) for id, example in enumerate([*examples, (None, "shared")])]
+    table = spark.createDataFrame(rows, "id long, label string, feature string")
+    predicted = predict_labels(table.drop("feature"), table.drop("label"), smoothing=0.1)
+    assert rows_of(predicted, "predicted") == [("label 000",)]
+
+
+def test_short_brands_stay_apart_and_branches_and_abbreviations_join(spark, tmp_path):
+    state = "State Bank of Hillside"
+    outlets = [
+        *[{"name": "HQZX Bank"}] * 100,
+        {"name": "HQZX Bnak"},
+        *[{"name": "IQZX Bank"}] * 8,
+        {"name": "IQZX Bank", "operator": "HQZX Bank"},
+        *[{"name": state}] * 20,
+        {"name": f"{state}, Lake Layout Branch"},
+        {"name": f"{state} - Oak Town"},
+        *[{"name": "SBH", "operator": state}] * 5,
+        {"name": "SBH"},
+    ]
+    rows = [row for id, outlet in enumerate(outlets) for row in tags(id, amenity="bank", **outlet)]
+    brands = resolve_bank_brands(spark, write_map(tmp_path, node_tags=rows))
+    assert rows_of(brands, "brand", "nodes") == [("HQZX Bank", 102), ("IQZX Bank", 9), (state, 28)]
+
+
 def test_bank_spellings_resolve_to_brands(spark, tmp_path):
     outlets = [
         *[{"amenity": "bank", "name": "Hillside Bank", "operator": "Hillside Bank"}] * 5,

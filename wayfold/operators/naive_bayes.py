@@ -10,11 +10,7 @@ from pyspark.sql import functions as F
 
 from wayfold.operators.joins import skew_join
 from wayfold.operators.ranking import commonest
-from wayfold.workspace import materialize, materialize_counted
-
-# A label with less than this share of a feature's examples is taken for mistagging. That also
-# leaves each feature at most 200 labels, which fit in one row.
-_MIN_LABEL_SHARE = 0.005
+from wayfold.workspace import materialize
 
 _SCORE_UNITS = 1_000_000
 
@@ -28,16 +24,19 @@ def predict_labels(items: DataFrame, features: DataFrame, smoothing: float) -> D
     examples = items.where(F.col("label").isNotNull()).select("id", "label")
     unlabelled = items.where(F.col("label").isNull()).drop("label")
     counts = materialize(skew_join(features, examples, "id").groupBy("feature", "label").count())
-    model, vocabulary = materialize_counted(_votes_per_feature(counts, smoothing))
+    vocabulary = counts.select("feature").distinct()
+    # How much likelier each feature makes a label than if they had never been seen together.
+    model = counts.select("feature", "label", _log(1 + F.col("count") / smoothing).alias("weight"))
 
     sizes = examples.groupBy("label").agg(F.count("*").alias("examples"))
-    unseen = _log(smoothing / (F.sum("count") + smoothing * vocabulary))
+    unseen = _log(smoothing / (F.sum("count") + smoothing * vocabulary.count()))
     priors = counts.groupBy("label").agg(unseen.alias("unseen")).join(sizes, "label")
 
-    evidence = skew_join(skew_join(features, unlabelled, "id", "left_semi"), model, "feature")
-    known = evidence.groupBy("id").agg(F.count("*").alias("known"))
+    evidence = skew_join(features, unlabelled, "id", "left_semi")
+    recognised = skew_join(evidence, vocabulary, "feature", "left_semi")
+    known = recognised.groupBy("id").agg(F.count("*").alias("known"))
     votes = (
-        evidence.select("id", F.inline("votes"))
+        skew_join(evidence, model, "feature")
         .groupBy("id", "label")
         .agg(F.sum("weight").alias("weight"))
     )
@@ -52,17 +51,5 @@ def predict_labels(items: DataFrame, features: DataFrame, smoothing: float) -> D
     return unlabelled.join(best, "id", "left").withColumn("predicted", predicted)
 
 
-def _votes_per_feature(counts: DataFrame, smoothing: float) -> DataFrame:
-    """How much likelier each feature makes a label than if they had never been seen together."""
-    totals = counts.groupBy("feature").agg(F.sum("count").alias("total"))
-    vote = F.struct("label", _log(1 + F.col("count") / smoothing).alias("weight"))
-    return (
-        skew_join(counts, totals, "feature")
-        .where(F.col("count") >= _MIN_LABEL_SHARE * F.col("total"))
-        .groupBy("feature")
-        .agg(F.collect_list(vote).alias("votes"))
-    )
-
-
 def _log(value: Column) -> Column:
     return (F.log(value) * _SCORE_UNITS).cast("bigint")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.operators.joins import skew_join
@@ -29,19 +29,23 @@ def likely_originals(
     elected = variants.groupBy("variant").agg(F.max(F.struct("uses", "spelling")).alias("best"))
     # Spark underestimates exploded rows, and might otherwise broadcast far too many.
     elected = elected.hint("merge")
-    is_rare = F.col("uses") <= F.greatest(F.lit(2), max_typo_share * F.col("best.uses"))
     typos = (
         skew_join(variants, elected, "variant")
-        .where(is_rare & (F.col("uses") < F.col("best.uses")))
+        .where(is_rare(F.col("uses"), F.col("best.uses"), max_typo_share))
         .groupBy(*key)
         .agg(F.max("best")["spelling"].alias("original"))
     )
-    typos = _follow_to_the_end(materialize(typos), within)
+    typos = follow_to_the_end(materialize(typos), within)
     original = F.coalesce("original", "spelling").alias("original")
     return spellings.join(typos, key, "left").select(*key, original)
 
 
-def _follow_to_the_end(typos: DataFrame, within: Sequence[str]) -> DataFrame:
+def is_rare(uses: Column, other_uses: Column, max_share: float) -> Column:
+    """Whether a spelling is used less than another, and rarely in itself or in comparison."""
+    return (uses < other_uses) & (uses <= F.greatest(F.lit(2), max_share * other_uses))
+
+
+def follow_to_the_end(typos: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Point typos of typos at their final original. Uses grow along a chain, so it has an end."""
     while True:
         onward = typos.select(*within, "spelling", "original").toDF(*within, "original", "next")

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.tag_keys import REGULAR
-from wayfold.functions.text import lower_ascii, mentions, trim_ascii, words
+from wayfold.functions.text import lower_ascii, trim_ascii
 from wayfold.operators.joins import skew_join
 from wayfold.operators.ranking import commonest, count_rows
 from wayfold.operators.similarity import similar_pairs
-from wayfold.operators.tags import AMENITY, BUSINESS_KEYS, SHOP, STREET
+from wayfold.operators.tags import STREET
 from wayfold.operators.typos import likely_originals
 from wayfold.sources.map_data import MapData
 from wayfold.workspace import materialize
@@ -18,17 +18,8 @@ from wayfold.workspace import materialize
 # Keys whose values come from a vocabulary rather than being free text.
 CATEGORY_KEYS = ("amenity", "building", "cuisine", "highway", "landuse", "shop", "surface")
 
-BANK_AMENITIES = ("bank", "atm")
-
-# Words that describe an outlet or a legal form rather than the brand.
-_FILLER_WORDS = ("atm", "branch", "inc", "limited", "ltd", "plc", "pvt", "the")
-
-# Names that contain "bank" without being one.
-_OTHER_BANKS = r"(?i)(blood|eye|food|milk|river|seed)\s*bank"
-
 # Shorter spellings are too often one letter away from a different word.
 _MIN_CATEGORY_LENGTH = 5
-_MIN_BRAND_LENGTH = 8
 
 _MAX_TYPO_SHARE = 0.1
 
@@ -67,92 +58,3 @@ def tag_value_typos(
         .where(F.col("value") != F.col("suggestion"))
         .select("key", "value", "num", "suggestion")
     )
-
-
-def resolve_bank_brands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Real bank brands, ranked by the distinct nodes that carry any of their spellings.
-
-    Name, operator and brand tags that differ in case, punctuation, filler words or by a rare typo
-    are one brand, shown in its most used spelling. Returns `rank`, `brand`, `nodes`, how many of
-    these are `branches` and `atms`, and the number of `spellings`.
-
-    A brand is kept if at least half of its nodes with a known use are banks or cash machines,
-    and if its name has "bank" in it or it is on at least two branches or machines.
-    """
-    named = materialize(_bank_mentions(MapData(spark, data_dir)["node_tags"]))
-    uses = named.groupBy("spelling").agg(F.count_distinct("id").alias("uses"))
-    originals = likely_originals(materialize(uses), _MIN_BRAND_LENGTH, _MAX_TYPO_SHARE)
-    resolved = skew_join(named, originals, "spelling")
-
-    names = (
-        resolved.groupBy("original", "value")
-        .count()
-        .groupBy("original")
-        .agg(commonest("value", F.col("count")).alias("brand"), F.count("*").alias("spellings"))
-    )
-    outlets = (
-        resolved.select("original", "id", "is_branch", "is_atm")
-        .distinct()
-        .groupBy("original")
-        .agg(
-            F.count("*").alias("nodes"),
-            F.count_if("is_branch").alias("branches"),
-            F.count_if("is_atm").alias("atms"),
-            F.count_if(F.col("is_branch") | F.col("is_atm")).alias("confirmed"),
-            F.count("is_branch").alias("known"),
-        )
-    )
-    confirmed = F.col("confirmed")
-    is_bank = (2 * confirmed >= F.col("known")) & (
-        F.col("original").contains("bank") | (confirmed >= 2)
-    )
-    brands = materialize(outlets.where(is_bank).join(names, "original"))
-    ranked = skew_join(brands, _ranks_by_size(brands), "nodes")
-    return ranked.select("rank", "brand", "nodes", "branches", "atms", "spellings").orderBy(
-        "rank", "brand"
-    )
-
-
-def _bank_mentions(tags: DataFrame) -> DataFrame:
-    """The distinct business names that say "bank" or stand on one, with what their node is."""
-    is_branch, is_atm = (
-        F.some(AMENITY.matches() & (lower_ascii("value") == amenity)) for amenity in BANK_AMENITIES
-    )
-    uses = (
-        tags.where(AMENITY.matches() | SHOP.matches())
-        .groupBy("id")
-        .agg(is_branch.alias("is_branch"), is_atm.alias("is_atm"))
-    )
-    names = tags.where(F.col("key").isin(*BUSINESS_KEYS) & (F.col("type") == REGULAR))
-    says_bank = mentions("value", "bank") & ~F.col("value").rlike(_OTHER_BANKS)
-    return (
-        skew_join(names.select("id", trim_ascii("value").alias("value")), uses, "id", "left")
-        .where(says_bank | F.col("is_branch") | F.col("is_atm"))
-        .distinct()
-        .withColumn("spelling", _brand_spelling(F.col("value")))
-        .where(~F.col("spelling").isin("", "bank"))
-    )
-
-
-def _brand_spelling(name: Column) -> Column:
-    """The name's letters and digits in lower case, without filler words.
-
-    A typo of a filler word goes too, unless it is the first word and so probably the brand.
-    """
-
-    def is_filler(word: Column, place: Column) -> Column:
-        distances = [F.levenshtein(word, F.lit(filler)) for filler in _FILLER_WORDS]
-        return F.least(*distances) <= F.when(place == 0, 0).otherwise(1)
-
-    joined = F.array_join(F.filter(words(name), lambda word, place: ~is_filler(word, place)), "")
-    return F.regexp_replace(joined, rf"(?<=bank).?({'|'.join(_FILLER_WORDS)})+\z", "")
-
-
-def _ranks_by_size(brands: DataFrame) -> DataFrame:
-    """The shared `rank` for each number of `nodes`.
-
-    The window runs over distinct sizes, and n tags give at most the square root of 2n of those.
-    """
-    ties = F.count("*")
-    rank = F.sum(ties).over(Window.orderBy(F.desc("nodes"))) - ties + 1
-    return brands.groupBy("nodes").agg(rank.alias("rank"))
