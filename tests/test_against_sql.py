@@ -4,12 +4,12 @@ import re
 
 import pytest
 
-from tests.support import assert_matches_sql, physical_plan, settings
+from tests.support import assert_matches_sql, final_plan, physical_plan, settings
 from wayfold.deliveries import audits, relations, shapes
 from wayfold.deliveries import sql as deliveries_sql
-from wayfold.geography import places, roads
+from wayfold.geography import areas, places, roads
 from wayfold.geography import sql as geography_sql
-from wayfold.plans import export, repair, tiles, update
+from wayfold.plans import export, history, repair, routing, tiles, update
 from wayfold.plans import sql as plans_sql
 from wayfold.quality import integrity, spellings
 from wayfold.quality import sql as quality_sql
@@ -65,6 +65,7 @@ QUERIES = {
         places.eatery_hotspots,
         places.busiest_node_landmarks,
         places.address_street_check,
+        areas.nodes_in_areas,
         roads.way_geometries,
         roads.road_length_by_class,
         roads.road_junctions,
@@ -85,6 +86,8 @@ QUERIES = {
         update.diff_against_tables,
         repair.repair_doubled_rows,
         tiles.split_into_tiles,
+        history.build_element_history,
+        routing.build_routing_graph,
     ),
 }
 
@@ -128,3 +131,18 @@ def test_filters_and_column_choices_reach_the_scan(spark, city_dir):
     assert "ReadSchema: struct<key:string,value:string>" in banks
     users = physical_plan(standard.unique_users(spark, city_dir))
     assert re.findall("ReadSchema: (.*)", users) == ["struct<uid:bigint>"] * 2
+
+
+def test_counting_reports_share_their_scans(spark, city_dir):
+    assert physical_plan(standard.report_suite(spark, city_dir)).count("FileScan") <= 18
+
+
+def test_only_roads_are_measured(spark, city_dir):
+    plan = physical_plan(roads.road_length_by_class(spark, city_dir))
+    assert "LeftSemi" in plan[plan.index("Window") :]
+
+
+def test_junctions_keep_their_grouping_for_the_last_join(spark, city_dir):
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(roads.road_junctions(spark, city_dir))
+    assert plan.count("- Exchange") <= 11

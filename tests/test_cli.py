@@ -25,6 +25,7 @@ def test_commands_work_on_each_others_output(spark, tmp_path, capsys):
     assert "accepted" in wayfold("extract-csv {0}/xml {0}/csv --strict --street-rules whole_words")
     assert "rows_after" in wayfold("load {0}/csv {0}/tables")
     assert "Applied 1 elements" in wayfold("upsert {0}/later {0}/tables")
+    assert "Applied 0 deletions" in wayfold("delete {0}/later {0}/tables")
     assert "Hosur Rd" in wayfold("sql {0}/tables", "SELECT value FROM way_tags")
     assert "bank" in wayfold("stream top_amenities {0}/later {0}/stream")
     wayfold("query top_amenities {0}/tables --set limit=1 --save {0}/top")

@@ -2,9 +2,9 @@
 
 import math
 import random
-from functools import partial
 import string
 from collections import defaultdict
+from functools import partial
 from itertools import combinations, pairwise
 
 import pytest
@@ -18,7 +18,7 @@ from wayfold.operators.joins import sharded_join, skew_join
 from wayfold.operators.proximity import nearest_few, nearest_within, pairs_within
 from wayfold.operators.ranking import top_per_group
 from wayfold.operators.reachability import fewest_links, shortest_distances
-from wayfold.operators.sequences import with_next
+from wayfold.operators.sequences import over_earlier_rows, with_next
 from wayfold.operators.similarity import similar_pairs
 from wayfold.operators.typos import likely_originals
 
@@ -238,3 +238,14 @@ def test_keys_of_different_types_match_as_in_a_plain_join(spark, join, other_typ
     left = spark.range(100).select((F.col("id") % 10).cast("int").alias("key"), "id")
     right = spark.range(10).select(F.col("id").cast(other_type).alias("key"))
     assert join(left, right, ["key"]).count() == 100
+
+
+def test_running_totals_carry_over_the_pieces_of_a_large_group(spark):
+    rows = spark.range(900).withColumn("key", F.greatest(F.col("id") % 7, F.lit(5)))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = rows_of(over_earlier_rows(rows, ["key"], F.col("id"), F.sum, F.col("id"), "sum"))
+    totals = {}
+    for id, key, total in result:
+        assert total == totals.get(key)
+        totals[key] = (total or 0) + id
+    assert len(result) == 900

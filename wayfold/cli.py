@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.deliveries import audits, relations, shapes
 from wayfold.functions.tag_keys import LOCAL_LANGUAGE
-from wayfold.geography import places, roads
+from wayfold.geography import areas, places, roads
 from wayfold.operators.cleaning import Cleaning, StreetRules
 from wayfold.operators.keys import RepeatedKey
 from wayfold.operators.validation import InvalidElement
-from wayfold.plans import export, extract, load, merge, repair, tiles, update
+from wayfold.plans import export, extract, history, load, merge, repair, routing, tiles, update
 from wayfold.plans.end_to_end import extract_to_reports
-from wayfold.quality import changesets, integrity, spellings, suggestions
+from wayfold.quality import brands, changesets, integrity, spellings, suggestions
 from wayfold.reports import contributors, estimates, standard, tags
-from wayfold.schemas import ELEMENT, TABLES
+from wayfold.schemas import CHANGE, ELEMENT, TABLES
 from wayfold.session import build_session
 from wayfold.sources.csv_exports import CsvExport
 from wayfold.sources.map_data import MapData
@@ -33,10 +33,10 @@ from wayfold.workspace import scratch_scope
 
 _QUERY_MODULES = (
     *(standard, tags, contributors, estimates),
-    *(places, roads),
-    *(integrity, spellings, suggestions, changesets),
+    *(places, roads, areas),
+    *(integrity, spellings, brands, suggestions, changesets),
     *(shapes, audits, relations),
-    *(update, export, repair, tiles),
+    *(update, export, repair, tiles, history, routing),
 )
 
 _STREAMS = {
@@ -78,20 +78,20 @@ def find_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn XML extracts into CSV, the CSV into tables, and the tables into reports."""
-    return extract_to_reports(spark, args.input, args.output, args.strict, _cleaning(args))
+    return extract_to_reports(spark, args.input, args.output, *_extract_options(args))
 
 
 def _extract_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn XML extracts into five cleaned CSV tables."""
     target = CsvExport(spark, args.output)
-    extraction = extract.extract_to_csv(spark, args.input, target, args.strict, _cleaning(args))
+    extraction = extract.extract_to_csv(spark, args.input, target, *_extract_options(args))
     return extraction.file_report()
 
 
 def _extract_tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn XML extracts straight into the tables of a warehouse."""
     target = Warehouse(spark, args.warehouse)
-    extraction = extract.extract_to_tables(spark, args.input, target, args.strict, _cleaning(args))
+    extraction = extract.extract_to_tables(spark, args.input, target, *_extract_options(args))
     return extraction.file_report()
 
 
@@ -112,6 +112,12 @@ def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Applied {applied} elements.")
 
 
+def _delete(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove from a warehouse the elements that a Parquet table of changes marks as deleted."""
+    changes = spark.read.schema(CHANGE).parquet(args.input)
+    print(f"Applied {update.apply_deletions(changes, Warehouse(spark, args.warehouse))} deletions.")
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge overlapping XML extracts, keeping the newest copy of each element."""
     return merge.merge_extracts(spark, args.input, args.output)
@@ -147,6 +153,10 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.sql(args.statement)
 
 
+def _extract_options(args: argparse.Namespace) -> tuple[bool, Cleaning, bool]:
+    return args.strict, _cleaning(args), args.abort
+
+
 def _cleaning(args: argparse.Namespace) -> Cleaning:
     return Cleaning(args.language, args.street_rules, replace_underscores=args.replace_underscores)
 
@@ -163,8 +173,8 @@ _ASSIGNMENTS = {"type": _assignment, "action": "append", "default": [], "metavar
 
 
 def _option_groups() -> list[argparse.ArgumentParser]:
-    groups = [argparse.ArgumentParser(add_help=False) for _ in range(4)]
-    common, cleaning, strict, streaming = groups
+    groups = [argparse.ArgumentParser(add_help=False) for _ in range(5)]
+    common, cleaning, strict, abort, streaming = groups
     common.add_argument("--master", help="the Spark master; leave it out under spark-submit")
     common.add_argument("--conf", **_ASSIGNMENTS, help="a Spark setting")
     common.add_argument("--show", type=int, default=100, metavar="ROWS", help="rows to print")
@@ -177,12 +187,15 @@ def _option_groups() -> list[argparse.ArgumentParser]:
         action="store_true",
         help="refuse an XML file with an invalid element, or a CSV load with a repeated key",
     )
+    abort.add_argument(
+        "--abort", action="store_true", help="fail, changing nothing, if any XML file is faulty"
+    )
     streaming.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
     return groups
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, cleaning, strict, streaming = _option_groups()
+    common, cleaning, strict, abort, streaming = _option_groups()
     choices = {"table": TABLES, "job": _STREAMS, "name": find_queries()}
     parser = argparse.ArgumentParser(prog="wayfold", description="Clean and analyse map extracts.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -200,9 +213,9 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(operand, metavar=operand.upper(), choices=choices.get(operand))
         return subparser
 
-    command("run", _run, "input output", strict, cleaning)
-    command("extract-csv", _extract_csv, "input output", strict, cleaning)
-    command("extract-tables", _extract_tables, "input warehouse", strict, cleaning)
+    command("run", _run, "input output", strict, abort, cleaning)
+    command("extract-csv", _extract_csv, "input output", strict, abort, cleaning)
+    command("extract-tables", _extract_tables, "input warehouse", strict, abort, cleaning)
     command("load", _load, "input warehouse", strict)
     command("reload", _reload, "input warehouse table")
     command("upsert", _upsert, "input warehouse", cleaning)

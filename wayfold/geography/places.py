@@ -12,7 +12,7 @@ from wayfold.functions.tag_keys import LOCAL_LANGUAGE
 from wayfold.functions.text import lower_ascii, trim_ascii
 from wayfold.operators.density import density_clusters
 from wayfold.operators.joins import skew_join
-from wayfold.operators.proximity import nearest_few, nearest_within, pairs_within
+from wayfold.operators.proximity import groups_in_reach, nearest_few, nearest_within, pairs_within
 from wayfold.operators.ranking import commonest, count_rows
 from wayfold.operators.tags import (
     AMENITY,
@@ -126,31 +126,61 @@ def address_street_check(spark: SparkSession, data_dir: str, radius_m: float = 2
     addresses = materialize(
         skew_join(streets, positions(data["node"]), "id").withColumn("name", lower_ascii("street"))
     )
-    road_names = materialize(_road_names(data["way_tags"]))
-    lines = road_names.select("id", "line").distinct()
-    line_nodes = with_coordinates(skew_join(data["way_nodes"], lines, "id"), data["node"], "inner")
-
+    road_names = _road_names(data["way_tags"].withColumn("value", lower_ascii("value")))
     own_lines = road_names.where(F.col("line") != _shared_line()).select("name", "line")
     searches = addresses.withColumn("line", _shared_line()).unionByName(
         skew_join(addresses, own_lines, "name")
     )
-    found = nearest_within(searches.drop("name"), line_nodes, radius_m, ["line"])
+    found = nearest_within(searches.drop("name"), _line_nodes(data, road_names), radius_m, ["line"])
     fits = found.withColumn("fit", F.struct("distance_m", F.col("other_id").alias("way_id")))
     best = union_all([addresses, fits]).groupBy("id", "street").agg(F.min("fit").alias("fit"))
     return best.select("id", "street", "fit.way_id", "fit.distance_m")
 
 
+def street_name_fixes(spark: SparkSession, data_dir: str, radius_m: float = 200.0) -> DataFrame:
+    """For each address without a road of its name nearby, the nearby road name most like it.
+
+    `edits` counts the characters to insert, delete or replace, ignoring ASCII case. Ties go to the
+    nearer road, then the smaller `way_id` and name. Without a named road within `radius_m`, the
+    `suggestion` and its details are null.
+    """
+    data = MapData(spark, data_dir)
+    unmatched = address_street_check(spark, data_dir, radius_m).where(F.col("way_id").isNull())
+    located = positions(data["node"])
+    addresses = materialize(skew_join(unmatched.select("id", "street"), located, "id"))
+    road_names = _road_names(data["way_tags"])
+    line_nodes = materialize(_line_nodes(data, road_names))
+
+    searches = groups_in_reach(addresses, line_nodes, radius_m, "line")
+    found = nearest_within(searches, line_nodes, radius_m, ["line"])
+    fix = F.struct(
+        F.levenshtein(lower_ascii("street"), lower_ascii("name")).alias("edits"),
+        "distance_m",
+        F.col("other_id").alias("way_id"),
+        F.col("name").alias("suggestion"),
+    )
+    named = skew_join(found, road_names.select("name", "line").distinct(), "line")
+    fixes = union_all([addresses, named.withColumn("fix", fix)])
+    best = fixes.groupBy("id", "street").agg(F.min("fix").alias("fix")).select("*", "fix.*")
+    return best.select("id", "street", "suggestion", "way_id", "edits", "distance_m")
+
+
+def _line_nodes(data: MapData, road_names: DataFrame) -> DataFrame:
+    lines = road_names.select("id", "line").distinct()
+    return with_coordinates(skew_join(data["way_nodes"], lines, "id"), data["node"], "inner")
+
+
 def _road_names(way_tags: DataFrame) -> DataFrame:
-    """Each road's lower-case names, with the `line` under which its nodes are searched.
+    """Each road's names, with the `line` under which its nodes are searched.
 
     Roads of one name share a line. A road with very many names is a line of its own instead, so
     that its nodes are not copied once per name.
     """
-    names = values_of(way_tags.withColumn("value", lower_ascii("value")), NAME, "name")
+    names = values_of(way_tags, NAME, "name")
     roads = count_rows(names, "id").join(ids_with(way_tags, HIGHWAY), "id")
     own_line = F.when(F.col("num") > _MAX_COPIES_OF_A_ROAD, F.format_string("way %d", "id"))
     line = own_line.otherwise(_shared_line()).alias("line")
-    return skew_join(names, roads, "id").select("id", "name", line)
+    return materialize(skew_join(names, roads, "id").select("id", "name", line))
 
 
 def _shared_line() -> Column:

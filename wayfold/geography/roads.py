@@ -69,7 +69,7 @@ def road_length_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     roads = pivot_tags(data["way_tags"], road_class=HIGHWAY, name=NAME).dropna(subset="road_class")
     length = F.coalesce("length_m", F.lit(0.0))
     return (
-        roads.join(way_lengths(data["way_nodes"], data["node"]), "id", "left")
+        roads.join(way_lengths(road_entries(data), data["node"], data["way_nodes"]), "id", "left")
         .groupBy("road_class")
         .agg(
             F.count("*").alias("roads"),
@@ -82,15 +82,15 @@ def road_length_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_junctions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nodes where two or more different roads meet, with the sorted street names there."""
     data = MapData(spark, data_dir)
-    roads = ids_with(data["way_tags"], HIGHWAY)
-    stops = skew_join(data["way_nodes"].select("id", "node_id"), roads, "id").distinct()
+    stops = road_entries(data).select("id", "node_id").distinct()
     shared = stops.groupBy("node_id").agg(F.count("*").alias("roads")).where(F.col("roads") >= 2)
     # Names are joined last, so that a road's names are copied only to its junctions.
     names = values_of(data["way_tags"], NAME, "name")
     junctions = (
         skew_join(skew_join(stops, shared, "node_id"), names, "id", "left")
-        .groupBy(F.col("node_id").alias("id"), "roads")
-        .agg(F.sort_array(F.collect_set("name")).alias("names"))
+        .groupBy("node_id")
+        .agg(F.max("roads").alias("roads"), F.sort_array(F.collect_set("name")).alias("names"))
+        .withColumnRenamed("node_id", "id")
     )
     return data["node"].select("id", "lat", "lon").join(junctions, "id")
 
@@ -151,6 +151,12 @@ def walk_range_of_busiest_nodes(
     return reached.toDF("source_id", "node_id", "distance_m")
 
 
+def road_entries(data: MapData) -> DataFrame:
+    """The `way_nodes` rows of roads, repeats included."""
+    road_tags = data["way_tags"].where(HIGHWAY.matches())
+    return skew_join(data["way_nodes"], road_tags, "id", "left_semi")
+
+
 def _road_links(data: MapData, nearby: DataFrame) -> DataFrame:
     """Per `source`, the road links from `a` to `b` among its nearby nodes, with `a`'s position."""
     touched = skew_join(data["way_nodes"], nearby, "node_id", "left_semi").select("id").distinct()

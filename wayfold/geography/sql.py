@@ -102,6 +102,28 @@ WITH addresses AS (
 SELECT id, street, way_id, distance_m FROM addresses LEFT JOIN fits USING (id, street)
 """
 
+NODES_IN_AREAS = f"""
+WITH {_PATHS},
+areas AS (
+    SELECT id, min(lat) - 1e-9 AS south, max(lat) + 1e-9 AS north,
+        min(lon) - 1e-9 AS west, max(lon) + 1e-9 AS east
+    FROM paths SEMI JOIN way USING (id) ANTI JOIN {_ROADS} USING (id) GROUP BY id
+    HAVING count(*) >= 4 AND count(lat) = count(*)
+        AND arg_min(node_id, place) = arg_max(node_id, place)
+), sides AS (
+    SELECT areas.id, n.id AS node_id, (a.lat > n.lat) <> (b.lat > n.lat) AS straddles,
+        n.lon - a.lon AS x, n.lat - a.lat AS y, b.lon - a.lon AS dx, b.lat - a.lat AS dy,
+        least(1, greatest(0, (x * dx + y * dy) / nullif(dx * dx + dy * dy, 0))) AS t
+    FROM areas
+    JOIN (SELECT * FROM {POSITIONS} SEMI JOIN node_tags USING (id)) n
+        ON n.lat BETWEEN south AND north AND n.lon BETWEEN west AND east
+    JOIN paths a ON a.id = areas.id JOIN paths b ON b.id = a.id AND b.place = a.place + 1
+)
+SELECT id AS way_id, node_id, name AS area_name FROM sides LEFT JOIN {_WAY_NAMES} USING (id)
+GROUP BY ALL HAVING count(*) FILTER (straddles AND x < dx * y / dy) % 2 = 1
+    OR min(sqrt(pow(x - t * dx, 2) + pow(y - t * dy, 2))) <= 1e-12
+"""
+
 WAY_GEOMETRIES = f"""
 WITH {_PATHS}
 SELECT id, coalesce(list(lat ORDER BY place) FILTER (lat IS NOT NULL), []) AS lats,

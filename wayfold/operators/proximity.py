@@ -54,6 +54,16 @@ def pairs_within(points: DataFrame, radius_m: float, on: Sequence[str] = ()) ->
     return _measured(candidates.where(F.col("id") < F.col("other_id")), radius_m)
 
 
+def groups_in_reach(points: DataFrame, others: DataFrame, radius_m: float, by: str) -> DataFrame:
+    """The distinct points, each with every value of `by` that one of `others` in range has.
+
+    A few values from farther away come too. Piles on both sides cost no more than their values.
+    """
+    present = _placed(others, _RADII_PER_CUBE * radius_m, [by]).select("cube", by).distinct()
+    near = sharded_join(_probes(points, radius_m), present, ["cube"])
+    return near.select(*points.columns, by).distinct()
+
+
 def nearest_within(
     points: DataFrame,
     others: DataFrame,

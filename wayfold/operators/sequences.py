@@ -1,8 +1,8 @@
-"""Looking at the next row of a group, for groups of any size."""
+"""Looking at the next and the earlier rows of a group, for groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold.operators.joins import skew_join
@@ -40,6 +40,31 @@ def with_next(
     return linked.select(key, "entry.*", "next")
 
 
+def over_earlier_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Column,
+    aggregate: Callable[[Column], Column],
+    value: Column,
+    name: str,
+) -> DataFrame:
+    """Add `name`: the `aggregate` of `value` over the group's earlier rows, or null without any.
+
+    `order` must be unique within a group, and `aggregate` one of `F.sum`, `F.min` and `F.max`.
+    Rows are cut into ordered pieces regardless of their groups, and only one total per piece is
+    carried over, so no task has to sort a large group alone.
+    """
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    in_ranges = rows.repartitionByRange(*keys, order)
+    pieces = materialize(in_ranges.withColumn("piece", F.spark_partition_id()))
+    before_piece = aggregate(aggregate(value)).over(earlier.partitionBy(*keys).orderBy("piece"))
+    carried = pieces.groupBy(*keys, "piece").agg(before_piece.alias(name)).dropna(subset=name)
+    # What is carried over joins its piece as a first row.
+    entries = union_all([pieces.withColumns({name: value, "own": F.lit(True)}), carried])
+    running = aggregate(F.col(name)).over(earlier.partitionBy(*keys, "piece").orderBy("own", order))
+    return entries.withColumn(name, running).where("own").drop("piece", "own")
+
+
 def _link(entries: DataFrame, *group: str) -> DataFrame:
     """Of equal entries only the last is kept, which spares a shuffle for `distinct`."""
     following = F.lead("entry").over(Window.partitionBy(*group).orderBy("entry"))

@@ -30,8 +30,14 @@ def with_coordinates(way_nodes: DataFrame, nodes: DataFrame, how: str = "left")
     return skew_join(way_nodes, positions(nodes).withColumnRenamed("id", "node_id"), "node_id", how)
 
 
-def way_lengths(way_nodes: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each way's `length_m` and its number of path `entries`. Missing nodes are not bridged."""
-    steps = with_next(with_coordinates(way_nodes, nodes), "id", PATH_ORDER, sized_like=way_nodes)
+def way_lengths(
+    way_nodes: DataFrame, nodes: DataFrame, sized_like: DataFrame | None = None
+) -> DataFrame:
+    """Each way's `length_m` and its number of path `entries`. Missing nodes are not bridged.
+
+    `sized_like` is as in `sequences.with_next`.
+    """
+    sized_like = way_nodes if sized_like is None else sized_like
+    steps = with_next(with_coordinates(way_nodes, nodes), "id", PATH_ORDER, sized_like)
     length = F.coalesce(F.sum(geo.distance_m("lat", "lon", "next.lat", "next.lon")), F.lit(0.0))
     return steps.groupBy("id").agg(length.alias("length_m"), F.count("*").alias("entries"))

@@ -1,7 +1,16 @@
 """What the jobs over stored tables return, as DuckDB SQL for the tests."""
 
 from wayfold.deliveries.sql import IS_VALID, SHAPE_TAGS
-from wayfold.functions.sql import EDITS, POSITIONS, TAGS, integer, unquoted
+from wayfold.functions.sql import (
+    EDITS,
+    POSITIONS,
+    TAGS,
+    edit_time,
+    integer,
+    metres,
+    smallest,
+    unquoted,
+)
 from wayfold.schemas import CHILD_TABLES, TABLES
 
 _NOT_IN_XML = r"'[^\t\n\r\x{20}-\x{FFFD}\x{10000}-\x{10FFFF}]'"
@@ -86,3 +95,47 @@ SELECT tile[1] AS tile_y, tile[2] AS tile_x, count(*) FILTER (what = 'own') AS o
     count(*) FILTER (what = 'way_tag') AS way_tags, count(*) FILTER (what = 'way_node') AS way_nodes
 FROM contents GROUP BY tile
 """
+
+BUILD_ELEMENT_HISTORY = f"""
+WITH copies AS (
+    SELECT kind, {integer("id")} AS id, {integer("version")} AS version, seq, "user",
+        coalesce(deleted, false) AS deleted, timestamp
+    FROM (
+        SELECT kind, id, version, seq, "user", deleted, timestamp FROM raw_changes
+        UNION ALL SELECT kind, id::VARCHAR, version, NULL, "user", NULL, timestamp FROM {EDITS}
+    ) WHERE kind IN ('node', 'way') AND {edit_time("timestamp")} IS NOT NULL
+), versions AS (
+    SELECT * FROM copies WHERE id IS NOT NULL AND version IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY kind, id, version ORDER BY seq DESC NULLS FIRST) = 1
+), starts AS (
+    SELECT * EXCLUDE (timestamp),
+        min(timestamp) OVER (PARTITION BY kind, id ORDER BY version DESC) AS valid_from
+    FROM versions
+)
+SELECT *, lead(valid_from) OVER (PARTITION BY kind, id ORDER BY version) AS valid_to FROM starts
+"""
+
+BUILD_ROUTING_GRAPH = f"""
+WITH paths AS (
+    SELECT e.*, road_class, lat, lon, count(*) OVER (PARTITION BY node_id) AS uses,
+        row_number() OVER along AS place,
+        lag(lat) OVER along IS NULL OR lead(lat) OVER along IS NULL AS at_end
+    FROM (SELECT DISTINCT * FROM way_nodes) e
+    JOIN {smallest("way_tags", "highway", "road_class")} USING (id)
+    LEFT JOIN {POSITIONS} p ON p.id = node_id
+    WINDOW along AS (PARTITION BY e.id ORDER BY position, node_id)
+), cuts AS (
+    SELECT id, road_class, node_id AS from_node, lead(node_id) OVER along AS to_node,
+        place AS first, lead(place) OVER along AS last
+    FROM paths WHERE lat IS NOT NULL AND (uses > 1 OR at_end)
+    WINDOW along AS (PARTITION BY id ORDER BY place)
+), edges AS (
+    SELECT c.id, first, from_node, to_node, c.road_class, sum({metres("a", "b")}) AS length_m
+    FROM cuts c JOIN paths a ON a.id = c.id AND a.place >= first AND a.place < last
+    JOIN paths b ON b.id = a.id AND b.place = a.place + 1
+    GROUP BY ALL HAVING count(b.lat) = count(*)
+)
+SELECT id AS way_id, (row_number() OVER (PARTITION BY id ORDER BY first) - 1)::INT AS edge,
+    from_node, to_node, length_m, road_class, oneway
+FROM edges LEFT JOIN {smallest("way_tags", "oneway", "oneway")} USING (id)
+"""

@@ -14,12 +14,14 @@ from wayfold.functions.text import mentions
 from wayfold.operators.joins import skew_join
 from wayfold.operators.ranking import count_rows, most_common
 from wayfold.operators.tags import BUSINESS_KEYS, EATERIES
-from wayfold.operators.unions import stack
+from wayfold.operators.unions import stack, union_all
 from wayfold.operators.ways import most_used_nodes
 from wayfold.sources.map_data import MapData
 
 LIST_LENGTH = 10
 
+_TAG_TABLES = ("node_tags", "way_tags")
+
 
 def language_tag_counts(
     spark: SparkSession, data_dir: str, language: str = LOCAL_LANGUAGE
@@ -27,8 +29,8 @@ def language_tag_counts(
     """How many node tags and how many way tags are written in the local language."""
     data = MapData(spark, data_dir)
     is_local = mentions("key", f":{language}")
-    tables = ("node_tags", "way_tags")
-    return stack("table_name", {name: count_rows(data[name].where(is_local)) for name in tables})
+    counts = {name: count_rows(data[name].where(is_local)) for name in _TAG_TABLES}
+    return stack("table_name", counts)
 
 
 def top_amenities(
@@ -109,17 +111,30 @@ def report_suite(
     and `num` are null where a report has no such column.
     """
     reports = {
-        "language_tag_counts": language_tag_counts(spark, data_dir, language),
         "top_amenities": top_amenities(spark, data_dir, amenity_keyword, limit),
         "top_banks": top_banks(spark, data_dir, bank_keyword, limit),
         "top_cuisines": top_cuisines(spark, data_dir, eateries, limit),
-        "road_tag_count": road_tag_count(spark, data_dir, road_keyword),
         "busiest_nodes": busiest_nodes(spark, data_dir, limit),
         "busiest_node_tags": busiest_node_tags(spark, data_dir, limit),
-        "table_row_counts": table_row_counts(spark, data_dir),
         "unique_users": unique_users(spark, data_dir),
         "top_contributors": top_contributors(spark, data_dir, limit),
     }
     as_item = dict.fromkeys(("table_name", "value", "user"), "item")
     rows = stack("report", {name: r.withColumnsRenamed(as_item) for name, r in reports.items()})
-    return rows.select("report", "item", "id", "key", "type", "num")
+    tables = MapData(spark, data_dir).tables()
+    counts = [_counts(name, table, language, road_keyword) for name, table in tables.items()]
+    return union_all([rows, *counts]).select("report", "item", "id", "key", "type", "num")
+
+
+def _counts(name: str, rows: DataFrame, language: str, road_keyword: str) -> DataFrame:
+    """What the three counting reports say about one table, from a single scan of it."""
+    counts = {("table_row_counts", name): F.count("*")}
+    if name in _TAG_TABLES:
+        counts["language_tag_counts", name] = F.count_if(mentions("key", f":{language}"))
+    if name == "way_tags":
+        counts["road_tag_count", None] = F.count_if(mentions("value", road_keyword))
+    entries = [
+        F.struct(F.lit(report).alias("report"), F.lit(item).alias("item"), num.alias("num"))
+        for (report, item), num in counts.items()
+    ]
+    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
