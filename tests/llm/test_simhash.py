@@ -8,6 +8,7 @@ import xxhash
 from tests.llm.corpora import documents, frame, odd_rows, prose, stored_rows
 from tests.support import in_order, rows_of
 from wayfold.llm import queries, simhash
+from wayfold.operators.components import connected_components
 
 
 def plain_fingerprint(text):
@@ -56,6 +57,13 @@ def test_links_connect_what_all_pairs_connect(spark, max_distance, tile_rows):
     assert np.array_equal(components(linked), components(all_links(distinct, max_distance)))
 
 
+def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark):
+    """All 4,096 variants of twelve bits share four cells, each of 64 shards."""
+    edges = simhash.link_fingerprints(spark.range(4096).toDF("fingerprint"), 4, tile_rows=64)
+    assert rows_of(connected_components(edges).select("size").distinct()) == [(4096,)]
+    assert edges.count() < 10 * 4096
+
+
 @pytest.mark.parametrize("count", [10**3, 10**7, 10**11])
 def test_close_fingerprints_share_a_cell_at_any_corpus_size(count):
     chance, masks = random.Random(1), simhash._cell_masks(count, 4, 256)

@@ -43,7 +43,7 @@ def find_contamination(
     Every row is returned, and long texts are searched whole. A null or empty text matches nothing,
     nor does an item with fewer than `min_words` words. Repeated items count once.
 
-    The benchmark is sent to the tasks in blocks of at most `block_bytes`, or of a single item.
+    The benchmark is sent to the tasks in blocks of at most `block_bytes` and one more item.
     With one block the documents are not shuffled; each further block costs one more scan.
     """
     if not 0 <= error_rate < 1:
@@ -96,10 +96,10 @@ def best_match(pattern: list[int], text: list[int]) -> tuple[int, int]:
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     """Halve the items by a hash until every block is measured to be small enough."""
     items = benchmark.select(F.col("item_id").cast("bigint"), utf8("text").alias("body")).distinct()
-    count = 1
+    count, size = 1, F.length("body") + 16
     while True:
         block = F.pmod(F.xxhash64("item_id", "body"), F.lit(count))
-        too_large = (F.sum(F.length("body") + 16) > block_bytes) & (F.count("*") > 1)
+        too_large = F.sum(size) - F.max(size) > block_bytes
         if items.groupBy(block).agg(too_large.alias("too_large")).where("too_large").isEmpty():
             return [items.where(block == number) for number in range(count)]
         count *= 2

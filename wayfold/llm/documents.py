@@ -37,7 +37,7 @@ def free_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def attach(docs: DataFrame, findings: DataFrame, name: str, how: str = "left") -> DataFrame:
+def attach(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Give each document its distinct rows of `findings` as a sorted array called `name`.
 
     `findings` has the `KEY` columns; its other columns become the fields of the array's entries.
@@ -47,7 +47,7 @@ def attach(docs: DataFrame, findings: DataFrame, name: str, how: str = "left") -
     entry = F.struct(*[column for column in findings.columns if column not in KEY])
     lists = findings.groupBy(*KEY).agg(F.sort_array(F.collect_set(entry)).alias(name))
     lists = lists.select(F.struct(*KEY).alias(key), name)
-    return docs.withColumn(key, F.struct(*key_columns())).join(lists, key, how).drop(key)
+    return docs.withColumn(key, F.struct(*key_columns())).join(lists, key, "left").drop(key)
 
 
 def merged_spans(spans: Column) -> Column:

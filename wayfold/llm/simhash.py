@@ -23,6 +23,7 @@ from wayfold.llm.batches import map_groups, map_texts, offsets, owners, run_head
 from wayfold.llm.documents import KEY, free_name, key_columns
 from wayfold.operators.components import connected_components, smallest_reachable
 from wayfold.operators.joins import skew_join
+from wayfold.operators.unions import union_all
 from wayfold.workspace import materialize, materialize_counted
 
 _SEED = 42
@@ -76,26 +77,48 @@ def link_fingerprints(prints: DataFrame, max_distance: int, tile_rows: int = 512
     """Edges (`a`, `b`) that connect what the links between the `fingerprint`s connect.
 
     Tasks return a spanning forest of the links they find, so edges grow with rows, not with pairs.
-    A cell with more than `tile_rows` fingerprints is cut into shards, and every pair of shards
-    becomes a tile of its own; nothing is left out.
+    A cell with more than `tile_rows` fingerprints is cut into shards, and each shard is searched
+    together with the cell's *hub*, its most copied fingerprint. That connects nearly all of a crowd
+    of near copies. Only the strays that did not reach the hub then meet the other shards.
     """
-    distinct, count = materialize_counted(prints.select("fingerprint").distinct())
+    weight = F.shiftleft(F.count("*"), 20) + F.pmod(F.hash("fingerprint"), F.lit(1 << 20))
+    distinct, count = materialize_counted(prints.groupBy("fingerprint").agg(weight.alias("weight")))
     masks = _cell_masks(count, max_distance, tile_rows // 2)
-    cell = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("cell")
-    copies = distinct.withColumn("mask", F.explode(F.lit(masks))).select("fingerprint", cell)
-    crowded = (
-        copies.groupBy("cell")
-        .agg(F.ceil(F.count("*") / tile_rows).alias("shards"))
-        .where(F.col("shards") > 1)
-    )
-    tile = F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other"))
-    tiles = (
-        skew_join(copies, materialize(crowded), "cell", "left")
-        .fillna(1, ["shards"])
-        .withColumn("own", F.pmod(F.xxhash64("fingerprint"), "shards"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        .select(tile.alias("tile"), "fingerprint")
+    cell = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    members = distinct.withColumn("mask", F.explode(F.lit(masks))).withColumn("cell", cell)
+    cells = members.groupBy("cell").agg(
+        F.ceil(F.count("*") / tile_rows).alias("shards"),
+        F.max_by("fingerprint", "weight").alias("hub"),
+        F.max("weight").alias("hub_weight"),
     )
+    crowded, crowded_cells = materialize_counted(cells.where(F.col("shards") > 1))
+    sharded = _to_one(skew_join(members, crowded, "cell", "left"), "shard")
+    hubs = _to_all(crowded.toDF("cell", "shards", "fingerprint", "weight"), "shard")
+    edges = _link(union_all([sharded, hubs]), ["cell", "shard"], max_distance)
+    if not crowded_cells:
+        return edges
+
+    edges, crowd = materialize(edges), sharded.dropna(subset="hub")
+    attached = edges.toDF("hub", "fingerprint")
+    strays = skew_join(crowd.where("fingerprint != hub"), attached, attached.columns, "left_anti")
+    strays = materialize(strays)
+    batches = strays.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("turns"))
+    visitors = _to_all(_to_one(skew_join(strays, batches, "cell"), "turn"), "shard")
+    hosts = _to_all(skew_join(crowd, batches, "cell"), "turn")
+    return edges.union(_link(union_all([visitors, hosts]), ["cell", "shard", "turn"], max_distance))
+
+
+def _to_one(rows: DataFrame, part: str) -> DataFrame:
+    """Deal each row to one `part`; the column with the plural name says how many there are."""
+    return rows.withColumn(part, F.pmod(F.xxhash64("fingerprint"), f"{part}s"))
+
+
+def _to_all(rows: DataFrame, part: str) -> DataFrame:
+    return rows.withColumn(part, F.explode(F.sequence(F.lit(0), F.col(f"{part}s") - 1)))
+
+
+def _link(rows: DataFrame, tile: list[str], max_distance: int) -> DataFrame:
+    tiles = rows.select(F.xxhash64(*tile).alias("tile"), "fingerprint", "weight")
     return map_groups(tiles, "tile", partial(_link_tiles, max_distance), "a bigint, b bigint")
 
 
@@ -147,8 +170,11 @@ def _link_tiles(max_distance: int, tiles: pa.RecordBatch) -> pa.RecordBatch:
         if (root[left] != root[left + step]).any():
             root = smallest_reachable(root[np.column_stack([left, left + step])], len(root))[root]
 
-    linked, signed = np.flatnonzero(root != np.arange(len(root))), prints.view(np.int64)
-    return pa.record_batch({"a": signed[root[linked]], "b": signed[linked]})
+    # Every component becomes a star around its heaviest member, which is the hub if it is there.
+    stars = np.lexsort((-tiles["weight"].to_numpy()[order], root))
+    is_centre, signed = run_heads(root[stars]), prints.view(np.int64)[stars]
+    centres = signed[is_centre][np.cumsum(is_centre) - 1]
+    return pa.record_batch({"a": centres[~is_centre], "b": signed[~is_centre]})
 
 
 def _fingerprints(shingle_words: int, texts: list[str]) -> pa.Array:
