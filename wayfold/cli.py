@@ -219,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, "input warehouse", strict)
     command("reload", _reload, "input warehouse table")
     command("upsert", _upsert, "input warehouse", cleaning)
+    command("delete", _delete, "input warehouse")
     command("merge", _merge, "input output")
     command("ingest", _ingest, "input output", streaming, cleaning)
     command("stream", _stream, "job input output", streaming).epilog = _overview("jobs", _STREAMS)
