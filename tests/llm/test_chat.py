@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import frame
-from tests.support import physical_plan, rows_of
+from tests.support import final_plan, physical_plan, rows_of
 from wayfold.llm.chat import Template, as_events, fold_events, format_conversations
 from wayfold.llm.queries import conversation_digests
 
@@ -15,7 +15,8 @@ EVENTS = "conv_id long, turn long, message_id int, seq long, kind string, role s
 TURNS = "conv_id long, turn long, role string, text string"
 
 
-def test_deltas_edits_regenerations_and_deletions_are_folded(spark):
+@pytest.mark.parametrize("long_history", [1000, 1])
+def test_deltas_edits_regenerations_and_deletions_are_folded(spark, long_history):
     log = [
         (0, 1, "message", "user", "Helo"),
         (0, 9, "edit", None, "Hello"),
@@ -40,7 +41,8 @@ def test_deltas_edits_regenerations_and_deletions_are_folded(spark):
     random.Random(1).shuffle(log)
     rows = [(conv, turn, None, *event) for conv in (None, 7) for turn, *event in log]
     final = [(0, "user", "Hello"), (1, "assistant", "Hi you!"), (3, "user", "back"), (4, "", "abc")]
-    result = rows_of(fold_events(frame(spark, rows, EVENTS)), "conv_id", "turn", "role", "text")
+    folded = fold_events(frame(spark, rows, EVENTS), long_history=long_history)
+    result = rows_of(folded, "conv_id", "turn", "role", "text")
     assert result == [(conv, *message) for conv in (None, 7) for message in final]
 
 
@@ -50,6 +52,7 @@ def test_the_rendered_text_and_its_mask_need_no_python(spark):
     text = "<s>[INST]user[/INST]😀</s>[INST]assistant[/INST]é&#60;/s></s>[INST]assistant[/INST]</s>"
     assert rows_of(result) == [(1, 0, text, [(47, 9), (82, 0)])]
     assert not any(word in physical_plan(result) for word in ("Python", "InArrow", "Pandas"))
+    assert final_plan(result).count("Exchange hashpartitioning") == 1
 
 
 @pytest.mark.parametrize("template", [Template(), Template("", "<|a|>", "<|b|>", "<|end|>")])

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold.operators.joins import skew_join
+from wayfold.workspace import materialize_counted
 
 _RESETS = ("message", "edit", "regenerate", "delete")
 
@@ -66,13 +67,12 @@ class Template:
 def as_events(turns: DataFrame) -> DataFrame:
     """A log for finished conversations (`conv_id`, `turn`, `role`, `text`).
 
-    Every row becomes a message, repeats included. Those of one turn are ordered by role and text.
+    Every row becomes a message, repeats included.
     """
-    in_turn = Window.partitionBy("conv_id", "turn").orderBy("role", "text")
     return turns.select(
         "conv_id",
         "turn",
-        F.row_number().over(in_turn).alias("message_id"),
+        F.monotonically_increasing_id().alias("message_id"),
         F.lit(0).alias("seq"),
         F.lit("message").alias("kind"),
         "role",
@@ -80,12 +80,15 @@ def as_events(turns: DataFrame) -> DataFrame:
     )
 
 
-def fold_events(events: DataFrame) -> DataFrame:
-    """The final messages of a log: `conv_id`, `turn`, `message_id`, `role`, `text`.
+def fold_events(
+    events: DataFrame, turns_per_part: int = 256, long_history: int = 1000
+) -> DataFrame:
+    """The final messages of a log: `conv_id`, `part`, `turn`, `first_seq`, `role`, `text`.
 
-    The events of each message of a conversation are sorted by `seq` and folded. Whatever precedes
-    its last fresh start is discarded beforehand, so a group holds only the final text, however
-    long the conversation is and however often the message was rewritten.
+    The log is partitioned by conversation, and each message's events are sorted by `seq` and
+    folded. A conversation is cut into parts of `turns_per_part` turn numbers, so a very long one
+    is spread over many tasks. Of a message with more than `long_history` events, those that were
+    superseded are discarded before the shuffle, which changes no result.
 
     An event that was delivered twice counts once, and unknown or null kinds are ignored. A null
     `seq` comes first. At equal `seq` a fresh start precedes the deltas, and kind and text break
@@ -100,22 +103,46 @@ def fold_events(events: DataFrame) -> DataFrame:
         "role",
         F.coalesce("text", F.lit("")).alias("text"),
     )
+    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1))
     first_role = F.min(F.when(F.col("role").isNotNull(), F.struct("seq", "role")))["role"]
-    heads = log.groupBy("message").agg(
-        F.max(F.when(~F.col("appends"), F.col("seq"))).alias("restart"),
-        F.coalesce(first_role, F.lit("")).alias("role"),
-    )
     histories = (
-        skew_join(log.drop("role"), heads, "message")
-        .where(F.col("seq") >= F.coalesce("restart", "seq"))
-        .groupBy("message", "role")
-        .agg(F.sort_array(F.collect_set(F.struct("seq", "appends", "kind", "text"))).alias("log"))
+        _shortened(log, long_history)
+        .select("*", "message.*")
+        .withColumn("part", part)
+        .repartition("conv_id", "part")
+        .groupBy("conv_id", "part", "turn", "message_id")
+        .agg(
+            F.min("seq").alias("first_seq"),
+            F.coalesce(first_role, F.lit("")).alias("role"),
+            F.sort_array(F.collect_set(F.struct("seq", "appends", "kind", "text"))).alias("log"),
+        )
+    )
+    # A fresh start replaces the text and a delta extends it, so the fold comes down to the last
+    # fresh start followed by the deltas after it.
+    last_start = F.try_element_at(F.filter("log", lambda event: ~event["appends"]), F.lit(-1))
+    since = F.coalesce("start.seq", "first_seq")
+    deltas = F.filter("log", lambda event: event["appends"] & (event["seq"] >= since))
+    return (
+        histories.withColumn("start", last_start)
+        .where(~F.col("start.kind").eqNullSafe("delete"))
+        .withColumn("text", F.concat_ws("", "start.text", deltas["text"]))
+        .select("conv_id", "part", "turn", "first_seq", "role", "text")
     )
-    start = F.try_element_at(F.filter("log", lambda event: ~event["appends"]), F.lit(-1))
-    deltas = F.filter("log", lambda event: event["appends"])
-    return histories.where(~start["kind"].eqNullSafe("delete")).select(
-        "message.*", "role", F.concat_ws("", start["text"], deltas["text"]).alias("text")
+
+
+def _shortened(log: DataFrame, long_history: int) -> DataFrame:
+    """Of long histories, keep the final text and the events that give the place and the role."""
+    seq = F.col("seq")
+    marks = log.groupBy("message").agg(
+        F.count("*").alias("events"),
+        F.max(F.when(~F.col("appends"), seq)).alias("restart"),
+        F.array(F.min(seq), F.min(F.when(F.col("role").isNotNull(), seq))).alias("openings"),
     )
+    long_ones, count = materialize_counted(marks.where(F.col("events") > long_history).dropna())
+    if not count:
+        return log
+    needed = (seq >= F.coalesce("restart", seq)) | F.array_contains("openings", seq)
+    return skew_join(log, long_ones, "message", "left").where(needed).select(*log.columns)
 
 
 def format_conversations(
@@ -123,23 +150,20 @@ def format_conversations(
 ) -> DataFrame:
     """Render the result of `fold_events`: `conv_id`, `part`, `formatted`, `loss_spans`.
 
-    Messages are ordered by `turn` and `message_id`, nulls last. A row holds `turns_per_part` turn
-    numbers, so a very long conversation is spread over many rows and tasks; `part` orders them.
+    Messages are ordered by `turn`, nulls last, and then by their first event, role and text. A row
+    holds one part of a conversation, so its size is bounded; `part` orders the rows.
     `loss_spans` gives `start` and `length`, in code points, of each text of the trained role.
     """
     role, text = template.escape(F.col("role")), template.escape(F.col("text"))
-    turns = fold_events(events).select(
-        "conv_id",
-        F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1)).alias("part"),
-        "turn",
-        "message_id",
+    turns = fold_events(events, turns_per_part).select(
+        "*",
         (F.col("role") == template.trained_role).alias("trained"),
         F.concat(F.lit(template.before_role), role, F.lit(template.after_role)).alias("header"),
         text.alias("body"),
     )
     so_far = (
         Window.partitionBy("conv_id", "part")
-        .orderBy("turn", F.col("message_id").asc_nulls_last())
+        .orderBy("turn", "first_seq", "role", "text")
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     rendered = F.concat("header", "body", F.lit(template.end_of_turn))

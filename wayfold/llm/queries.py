@@ -115,15 +115,15 @@ def conversation_digests(parts: DataFrame, template: Template = Template()) -> D
 
     One digest covers a whole conversation, so unlike formatting, this puts it into one row.
     """
-    formatted = F.col("formatted")
-    read_back = F.struct(
-        "part",
-        template.read_turns(formatted).alias("turns"),
-        template.read_loss(formatted, F.col("loss_spans")).alias("loss"),
-    )
+
+    def read_back(part: Column) -> Column:
+        loss = template.read_loss(part["formatted"], part["loss_spans"]).alias("loss")
+        return F.struct(template.read_turns(part["formatted"]).alias("turns"), loss)
+
+    in_order = F.sort_array(F.collect_list(F.struct("part", "formatted", "loss_spans")))
     whole = parts.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read_back)).alias("parts"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
+        F.transform(in_order, read_back).alias("parts"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
     )
     turns, loss = F.flatten("parts.turns"), F.concat_ws("", F.flatten("parts.loss"))
     lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
