@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from tests.llm.corpora import documents, frame, odd_rows, prose, stored_rows
-from tests.support import in_order, rows_of
+from tests.support import final_plan, in_order, rows_of, settings
 from wayfold.llm import queries, simhash
 from wayfold.operators.components import connected_components
 
@@ -87,6 +87,13 @@ def test_odd_rows(spark):
     assert rows_of(kept, "doc_id", "key") == [(doc, "extra") for doc in ids]
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, city_dir):
+    docs = queries.read_table(spark, city_dir, "documents")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(simhash.drop_near_duplicates(docs))
+    assert plan.count("Exchange hashpartitioning(doc_key") == 2, "the texts, and the keys to keep"
+
+
 def test_an_empty_table(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
 

@@ -66,11 +66,11 @@ def drop_near_duplicates(
 
     That is the row with the smallest id; a null id comes last, and a hash of the text breaks ties.
     """
-    key = free_name(docs, "key")
+    key = [free_name(docs, name) for name in KEY]
     members = _members(docs, shingle_words, max_distance)
-    firsts = members.groupBy("group").agg(F.min(F.struct(*KEY)).alias(key))
-    kept = docs.withColumn(key, F.struct(*key_columns())).join(firsts, key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    firsts = members.groupBy("group").agg(F.min(F.struct(*KEY)).alias("first")).select("first.*")
+    keyed = docs.withColumns(dict(zip(key, key_columns(), strict=True)))
+    return keyed.join(firsts.toDF(*key), key, "left_semi").dropDuplicates(key).drop(*key)
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int, tile_rows: int = 512) -> DataFrame:
