@@ -45,6 +45,16 @@ def test_case_and_punctuation_do_not_hide_a_copy(spark):
     assert rows_of(result, "text", "removed") == [(rows[0][1], []), ("😀 New. Own.", [(7, 40)])]
 
 
+def test_markup_after_a_stop_does_not_hide_the_end_of_a_sentence(spark):
+    rows = [
+        (1, "One two. Three four? Five six."),
+        (2, """**New.** _One two._ ("Three four?") **Five six.**** Own."""),
+        (3, "One two.**Three four?**Five six.**More."),
+    ]
+    result = remove_repeated_sentences(documents(spark, rows), RunLength(3, 1, 100))
+    assert rows_of(result, "doc_id", "text") == [rows[0], (2, "**New.** Own."), rows[2]]
+
+
 def test_odd_rows_and_a_passage_in_most_documents(spark):
     chance = random.Random(2)
     passage, odd = prose(chance), odd_rows(chance)

@@ -29,10 +29,9 @@ from wayfold.llm.words import Words
 from wayfold.operators.joins import skew_join
 from wayfold.workspace import materialize
 
-# Marks that end a sentence if white space follows, marks that may stand between the two, and
-# characters that end a sentence by themselves.
+# Marks that end a sentence if white space follows before the next word, and characters that end a
+# sentence by themselves.
 _STOPS = ".!?…।؟"
-_CLOSERS = "\"')]”’»"
 _BREAKS = "\n。！？"
 
 _RUN_SCHEMA = f"{KEY_SCHEMA}, start int, end int, high bigint, low bigint"
@@ -112,12 +111,13 @@ def _hash_runs(length: RunLength, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 def _sentences(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The offsets of the sentences among the words, and their spans in their own texts."""
-    space, stop, closer, breaks = (
-        words.classify(rule)
-        for rule in (str.isspace, _STOPS.__contains__, _CLOSERS.__contains__, _BREAKS.__contains__)
+    space, stop, breaks = (
+        words.classify(rule) for rule in (str.isspace, _STOPS.__contains__, _BREAKS.__contains__)
     )
-    stop[1:] |= stop[:-1] & closer[1:]
-    breaks[1:] |= stop[:-1] & space[1:]
+    # Quotes, brackets and markup may stand between a stop and its white space, but no word.
+    stops, spaces = np.flatnonzero(stop), np.flatnonzero(space)
+    pauses = spaces[spaces.searchsorted(stops)]
+    breaks[pauses[words.starts.searchsorted(stops) == words.starts.searchsorted(pauses)]] = True
     edges = np.searchsorted(words.starts, np.flatnonzero(breaks))
     edges = edges[run_heads(edges)]
 
