@@ -101,6 +101,26 @@ def test_a_late_edit_joins_two_sessions(spark, tmp_path):
     assert rows_of(published(feed.job().sessions), "deliveries") == [(1,), (3,)]
 
 
+def test_sessions_are_rewritten_only_around_the_times_of_a_batch(spark, tmp_path, monkeypatch):
+    def deliver(batch_id, edits):
+        batch = spark.createDataFrame(edits, "uid bigint, time bigint")
+        job.write_batch(batch.withColumn("kind", F.lit("node")), batch_id)
+        return set(job.sessions.latest().parts)
+
+    monkeypatch.setattr("wayfold.sources.key_ranges.ROWS_PER_RANGE", 4)
+    job, accounts = EditingSessions(spark, tmp_path, gap_seconds=10), range(4)
+    brief = [(uid, time) for uid in accounts for time in range(0, 1000, 100)]
+    history = deliver(0, [*brief, *[(9, time) for time in range(200, 510, 10)]])
+    recent = deliver(1, [(uid, 2000) for uid in accounts])
+    assert len(history) == 9 and len(history - recent) == 1
+
+    # The long session is stored under its end, several ranges after the edit that extends it.
+    assert len(recent & deliver(2, [(9, 190)])) >= 5
+    expected = [(uid, time, time, 1) for uid, time in [*brief, *[(uid, 2000) for uid in accounts]]]
+    result = rows_of(job.sessions.read(), "uid", "first", "last", "deliveries")
+    assert result == sorted([*expected, (9, 190, 500, 32)])
+
+
 @pytest.mark.parametrize("job_type", [LatestElements, TopAmenities, HourlyEdits, EditingSessions])
 def test_batch_sizes_and_crashes_do_not_change_the_result(spark, tmp_path, job_type):
     deliveries = messy_map(seed=2)["raw_elements"]

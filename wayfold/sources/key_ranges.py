@@ -7,7 +7,7 @@ appended have no range yet; the next update sorts them in.
 """
 
 import json
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import groupby
@@ -27,10 +27,17 @@ _LOWEST_KEY = -(2**63)
 class TouchedRanges:
     """The stored `rows` of the ranges that some row of `changes` falls into.
 
-    `key` must be computable from both the table and `changes`, and never null.
+    `key` must be computable from both the table and `changes`, and never null. If a change can
+    affect rows with other keys than its own, `reach` gives the lowest and the highest of them.
     """
 
-    def __init__(self, table: ParquetTable, changes: DataFrame, key: Column):
+    def __init__(
+        self,
+        table: ParquetTable,
+        changes: DataFrame,
+        key: Column,
+        reach: tuple[Column, Column] | None = None,
+    ):
         self._table, self._key = table, key
         starts = {part: part.partition("/from=")[2] for part in table.latest().parts}
         unsorted = [part for part, start in starts.items() if not start]
@@ -41,9 +48,9 @@ class TouchedRanges:
         self._starts = touched = sorted(ranges)
         self._keys = changes.select(key.alias("key"))
         if len(ranges) > 1:
-            keys = self._keys.union(table.read(unsorted).select(key))
-            touched = keys.select(_range_of(F.col("key"), self._starts)).distinct().toArrow()
-            touched = touched[0].to_pylist()
+            spans = changes.select(*(reach or (key, key)))
+            spans = spans.union(table.read(unsorted).select(key, key)).toDF("low", "high")
+            touched = _ranges_under(spans, self._starts)
         self._parts = unsorted + [ranges[start] for start in touched]
         self.rows = table.read(self._parts)
 
@@ -79,6 +86,15 @@ class _RangeChange(Change):
         return sorted({f"{self.part}/{name.partition('/')[0]}" for name in files})
 
 
+def _ranges_under(spans: DataFrame, starts: list[int]) -> list[int]:
+    """The `starts` of the ranges that overlap some span of keys from `low` to `high`."""
+    ends = spans.select(*[_range_of(F.col(end), starts).alias(end) for end in ("low", "high")])
+    touched: set[int] = set()
+    for low, high in ends.distinct().collect():
+        touched.update(starts[bisect_left(starts, low) : bisect_right(starts, high)])
+    return sorted(touched)
+
+
 def _range_of(key: Column, starts: list[int]) -> Column:
     """The last of the sorted `starts` that is not above `key`, by binary search."""
     # One literal; `lit` on a list would make a call to the JVM for each entry.

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfold.functions.parsing import format_edit_time, parse_edit_time, parse_integer
+from wayfold.operators.unions import union_all
 from wayfold.schemas import BIGINT, TEXT, record
-from wayfold.sources.versions import commit
+from wayfold.sources.key_ranges import TouchedRanges
+from wayfold.sources.versions import ParquetTable, commit
 from wayfold.streaming.job import CurrentTable, StreamJob
 from wayfold.workspace import materialize
 
@@ -59,12 +61,16 @@ class EditingSessions(StreamJob):
 
     A batch is first reduced to slots as long as that gap, so the busiest account has few rows.
     These are merged with the account's written sessions, so a late edit can join two of them.
+
+    The table is laid out by the time at which sessions end. A batch rewrites only the periods
+    around its edits, however many accounts it holds; the longest session so far says how far
+    after an edit a session that contains it can end.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 1800):
         super().__init__(spark, folder)
         self.gap_seconds = gap_seconds
-        self.sessions = CurrentTable(spark, f"{self.folder}/sessions", _SESSION, F.col("uid"))
+        self.sessions = ParquetTable(spark, f"{self.folder}/sessions", _SESSION)
 
     def read(self) -> DataFrame:
         """All sessions so far, with their number of `deliveries` and of `nodes` among them."""
@@ -81,6 +87,9 @@ class EditingSessions(StreamJob):
         return source.select(uid.alias("uid"), time.alias("time"), "kind").dropna()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        progress = self.sessions.latest().progress
+        if batch_id <= progress.get("batch", -1):
+            return
         slots = materialize(
             batch.groupBy("uid", F.floor(F.col("time") / self.gap_seconds).alias("slot")).agg(
                 F.min("time").alias("first"),
@@ -89,7 +98,12 @@ class EditingSessions(StreamJob):
                 F.count_if(F.col("kind") == "node").alias("nodes"),
             )
         )
-        commit(*self.sessions.updating(slots, self._merge, batch_id))
+        first, last, longest = F.col("first"), F.col("last"), progress.get("longest", 0)
+        reach = (first - self.gap_seconds, last + self.gap_seconds + longest)
+        ranges = TouchedRanges(self.sessions, slots, last, reach)
+        merged = self._merge(union_all([ranges.rows, slots]))
+        longest = max(longest, merged.agg(F.max(last - first)).first()[0] or 0)
+        commit(ranges.replacing(merged, batch=batch_id, longest=longest))
 
     def _merge(self, spans: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("uid").orderBy("first", "last")
