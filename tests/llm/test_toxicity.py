@@ -37,6 +37,15 @@ def test_pairs_of_terms_explain_what_weights_cannot():
     assert accuracy(factors=0) < 0.8
 
 
+def test_a_tirade_is_told_from_a_passing_mention():
+    chance = random.Random(4)
+    toxic = np.arange(600) % 3 == 0
+    texts = [f"{prose(chance, 3)} {'Grumkin! ' * (3 if tirade else 1)}" for tirade in toxic]
+    terms = toxicity.hashed_terms([*texts, f"Grumkin. {prose(chance, 500)} Grumkin."])
+    model = toxicity.fit_terms(terms[:400], toxic[:400], max_terms=128, factors=8)
+    assert (model.probabilities(terms[400:]) >= 0.5).tolist() == [*toxic[400:], False]
+
+
 def test_the_score_is_the_sum_over_all_pairs():
     terms = toxicity.hashed_terms(["one two three", ""])
     buckets, chance = terms[0].values.to_numpy(), np.random.default_rng(2)

@@ -3,7 +3,8 @@
 Each term has a weight and a short vector. The log-odds of a text are the weights of its terms plus
 the dot products of the vectors of all pairs of them. The pairs let the model learn that an insult
 is toxic beside the mention of a group and harmless elsewhere, which no sum of weights can express.
-The terms of a text are its distinct words and word stems, wherever in the text they stand.
+The terms of a text are its distinct words and word stems, wherever in the text they stand. One that
+the text *dwells on* adds a second term, so that a tirade can weigh more than a passing mention.
 """
 
 from dataclasses import dataclass
@@ -15,12 +16,17 @@ from pyspark.sql import functions as F
 
 from wayfold.llm.batches import chunks, list_array, map_texts, run_heads
 from wayfold.llm.documents import labelled_sample
-from wayfold.llm.words import Words
+from wayfold.llm.words import Words, mix
 
 TOXIC_FROM = 0.5
 
 _HASH_BITS = 22
+_BUCKET_MASK = (1 << _HASH_BITS) - 1
 _STEM_LENGTH = 4
+
+# A text dwells on a word or stem that it repeats, and uses at least once in so many words.
+_DWELLING_WORDS = 200
+
 _BATCH_ROWS = 256
 _STEPS = 1000
 _LEARNING_RATE = 1.0
@@ -81,14 +87,22 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
 
 
 def hashed_terms(texts: list[str]) -> pa.ListArray:
-    """The distinct hash buckets of each text's words and stems, in ascending order."""
+    """The distinct hash buckets of each text's terms, in ascending order."""
     words = Words(texts)
     stems = ~words.prefix_hashes(np.minimum(words.ends, words.starts + _STEM_LENGTH))
-    buckets = (np.stack([words.hashes, stems]) >> (64 - _HASH_BITS)).astype(np.int64)
-    keys = np.sort(words.owner << _HASH_BITS | buckets, axis=None)
+    keys, uses = np.unique(_keys(words.owner, np.stack([words.hashes, stems])), return_counts=True)
+    lengths = np.diff(words.edges)[keys >> _HASH_BITS]
+    dwelt_on = keys[(uses > 1) & (uses * _DWELLING_WORDS >= lengths)]
+    second_terms = _keys(dwelt_on >> _HASH_BITS, mix((dwelt_on & _BUCKET_MASK).view(np.uint64)))
+    keys = np.sort(np.concatenate([keys, second_terms]))
     keys = keys[run_heads(keys)]
     edges = np.searchsorted(keys, np.arange(len(texts) + 1) << _HASH_BITS)
-    return list_array(edges, (keys & ((1 << _HASH_BITS) - 1)).astype(np.int32))
+    return list_array(edges, (keys & _BUCKET_MASK).astype(np.int32))
+
+
+def _keys(owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The number of a text and the bucket of a hash, packed so that they sort in this order."""
+    return owner << _HASH_BITS | (hashes >> (64 - _HASH_BITS)).astype(np.int64)
 
 
 def fit_terms(
