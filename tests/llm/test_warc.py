@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import json
 import uuid
+import zlib
 
 import pytest
 
@@ -103,6 +104,19 @@ def test_markup_that_never_closes_is_read_in_linear_time(opening):
     assert read_page(b"seen " + opening.encode() * 200_001, "text/html", "")["text"][:4] == "seen"
 
 
+@pytest.mark.parametrize("window_bits", [15, 9, -15, 31])
+def test_deflate_is_read_with_any_header_or_none(window_bits):
+    packed = zlib.compress(PAGE.encode(), wbits=window_bits)
+    assert read_page(packed, "text/html", "deflate")["text"] == TEXT
+
+
+@pytest.mark.parametrize(
+    ("declared", "actual", "text"), [("ISO-8859-1", "cp1252", "“5 €”"), ("GB2312", "gbk", "漢字")]
+)
+def test_charsets_are_understood_as_browsers_do(declared, actual, text):
+    assert read_page(text.encode(actual), f"text/html; charset={declared}", "")["text"] == text
+
+
 def test_records_survive_files(spark, tmp_path):
     derived = derive(spark, [None, *[response(b"WARC/1.0\r\n\r\n%d" % n) for n in range(20)]])
     written = write_archives(derived, "conversion_record", f"{tmp_path}/wet", "warc.wet")
@@ -121,5 +135,26 @@ def test_damage_in_files_is_reported(spark, tmp_path):
     assert statuses == ["converted", "malformed", "converted", "malformed", "malformed"]
 
 
+def test_a_record_cut_short_costs_none_of_those_after_it(spark, tmp_path):
+    sound, large = [response(b"sound %d" % n) for n in range(4)], response(b"x" * 700)
+    damaged = [
+        *[large[:-missing] for missing in (5, 9, 30, 400, 650)],
+        large[: large.index(b"WARC-Date")],
+        large.replace(b"Content-Length: ", b"Content-Length: 9999999"),
+    ]
+    files = {str(number): b"".join([bad, *sound]) for number, bad in enumerate(damaged)}
+    files |= {f"{name}.gz": gzip.compress(body) for name, body in files.items()}
+    records = read_archives(spark, write_files(tmp_path, files))
+    expected = [record for bad in damaged for record in [bad, *sound] * 2]
+    assert [record for *_, record in rows_of(records, "file", "number", "record")] == expected
+
+
+def test_records_may_end_in_other_line_breaks(spark, tmp_path):
+    record = response(b"an archive about archives\r\nWARC/1.0\r\n\r\nend")
+    body = b"".join(record[:-4] + end for end in (b"\n\n", b"\r\n", b"", b"\n", b""))
+    records = read_archives(spark, write_files(tmp_path, {"a": body}))
+    assert rows_of(records, "record") == [(record,)] * 5
+
+
 def test_an_empty_table(spark):
     assert derive(spark, []).collect() == []

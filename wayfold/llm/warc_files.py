@@ -20,12 +20,18 @@ from wayfold.sources.files import list_files
 from wayfold.workspace import materialize
 
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,10})\s*$", re.IGNORECASE | re.MULTILINE)
+_VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r?\n")
+
+# What follows a record's block by the standard, and what careless writers leave there.
+_RECORD_END = b"\r\n\r\n"
+_LOOSE_END = re.compile(rb"\s*(?:WARC/|\Z)")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every `record` of the plain or gzipped WARC files at `path`, with its `file` and `number`.
 
     Bytes that are no record come as rows too, and reading resumes at the next ``WARC/`` line.
+    A record that holds less than it declares ends at the next record, which is read as usual.
     Where a compressed stream breaks, a last row with a null record says so. Archives are
     customarily about a gigabyte each, so a crawl has enough of them to keep a cluster busy.
     """
@@ -89,16 +95,57 @@ def _read_file(path: str) -> Iterator[bytes | None]:
             yield None
 
 
+class _Source:
+    """A stream that takes back bytes which were read too early."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self._returned = stream, io.BytesIO()
+
+    def line(self) -> bytes:
+        line = self._returned.readline(CHUNK_BYTES)
+        if line.endswith(b"\n"):
+            return line
+        return line + self._stream.readline(CHUNK_BYTES - len(line))
+
+    def read(self, size: int) -> bytes:
+        """Up to `size` bytes, in portions, so that a false size reserves no memory."""
+        pieces = [self._returned.read(size)]
+        while piece := self._stream.read(min(size := size - len(pieces[-1]), CHUNK_BYTES)):
+            pieces.append(piece)
+        return b"".join(pieces)
+
+    def give_back(self, data: bytes) -> None:
+        self._returned = io.BytesIO(data + self._returned.read())
+
+
 def _split_records(stream: BinaryIO) -> Iterator[bytes]:
-    lines = iter(partial(stream.readline, CHUNK_BYTES), b"")
-    for line in lines:
+    source = _Source(stream)
+    for line in iter(source.line, b""):
         if line.startswith(b"WARC/"):
-            head = [line]
-            while head[-1].strip():
-                head.append(next(lines, b""))
-            length = _CONTENT_LENGTH.search(record := b"".join(head))
-            block = stream.read(int(length[1])) if length else b""
-            complete = length and len(block) == int(length[1])
-            yield record + block + (b"\r\n\r\n" if complete else b"")
+            yield _finish_record(source, line)
         elif line.strip():
             yield line
+
+
+def _finish_record(source: _Source, first_line: bytes) -> bytes:
+    """The record that `first_line` opens. One that was cut short ends where the next one starts."""
+    lines = [first_line]
+    while lines[-1].strip():
+        lines.append(source.line())
+        if _VERSION_LINE.match(lines[-1]):
+            source.give_back(lines.pop())
+            return b"".join(lines)
+    head = b"".join(lines)
+    if not (declared := _CONTENT_LENGTH.search(head)):
+        return head
+
+    length = int(declared[1])
+    rest = source.read(length + len(_RECORD_END))
+    if rest[length:] == _RECORD_END:
+        return head + rest
+    rest += source.line()
+    ends_loosely = len(rest) >= length and _LOOSE_END.match(rest, length)
+    swallowed = None if ends_loosely else _VERSION_LINE.search(rest)
+    end = min(length, swallowed.start() if swallowed else len(rest))
+    source.give_back(rest[end:])
+    return head + rest[:end] + (_RECORD_END if end == length else b"")

@@ -13,6 +13,17 @@ _MAX_INFLATED_BYTES = 1 << 28
 _HIDDEN = "script|style|template|noscript|title"
 _INLINE = "a abbr b bdi cite code em font i kbd mark q s small span strong sub sup time u var wbr"
 
+# Encodings whose names stand for a larger one on the web, by the WHATWG Encoding Standard.
+_AS_IN_BROWSERS = {
+    "ascii": "cp1252",
+    "iso8859-1": "cp1252",
+    "iso8859-9": "cp1254",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "shift_jis": "cp932",
+    "euc_kr": "cp949",
+}
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
     rf"<(?:!--.*?(?:-->|\Z)|({_HIDDEN})(?![\w-]){_ATTRIBUTES}>?(.*?)(?:</\1\s*>|\Z)"
@@ -68,7 +79,9 @@ def _undo(coding: str, payload: bytes) -> bytes:
             raise ValueError("The last chunk is missing.")
         return b"".join(pieces)
     if coding in ("gzip", "x-gzip", "deflate"):
-        inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
+        # Many servers send "deflate" without the zlib header that HTTP asks for.
+        bare = coding == "deflate" and not _has_header(payload)
+        inflater = zlib.decompressobj(-zlib.MAX_WBITS if bare else zlib.MAX_WBITS | 32)
         payload = inflater.decompress(payload, _MAX_INFLATED_BYTES)
         if not inflater.eof:
             raise ValueError("The compressed stream does not end.")
@@ -77,6 +90,12 @@ def _undo(coding: str, payload: bytes) -> bytes:
     return payload
 
 
+def _has_header(payload: bytes) -> bool:
+    """Whether compressed bytes open as gzip (RFC 1952) or zlib (RFC 1950) data do."""
+    opening = int.from_bytes(payload[:2])
+    return opening == 0x1F8B or (opening & 0x0F00 == 0x0800 and opening % 31 == 0)
+
+
 def _decode(payload: bytes, content_type: str) -> str:
     """Use the byte order mark, else the header's charset, else the page's own, else UTF-8."""
     if payload.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
@@ -85,5 +104,6 @@ def _decode(payload: bytes, content_type: str) -> str:
     declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(payload, 0, 1024)
     if declared and not payload.startswith(codecs.BOM_UTF8):
         with suppress(LookupError, UnicodeError):
-            return payload.decode(declared[1].decode(), "replace").encode().decode()
+            codec = codecs.lookup(declared[1].decode()).name
+            return payload.decode(_AS_IN_BROWSERS.get(codec, codec), "replace").encode().decode()
     return payload.decode("utf-8-sig", "replace")
