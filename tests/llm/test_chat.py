@@ -70,7 +70,8 @@ def test_any_text_survives_the_round_trip(spark, template):
     talks[150] = [turn(number) for number in range(-5, 700)]
     talks[151] = [(0, "assistant", "long" * 200_000), *[(1, "user", "twice")] * 2, (None, "", None)]
     rows = [(conv, *own) for conv, turns in talks.items() for own in turns]
-    parts = format_conversations(as_events(frame(spark, rows, TURNS)), template, turns_per_part=50)
+    events = as_events(frame(spark, rows, TURNS))
+    parts = format_conversations(events, template, turns_per_part=50)
     assert parts.where(F.col("conv_id") == 150).count() == 15
 
     def sha(text):
@@ -81,8 +82,18 @@ def test_any_text_survives_the_round_trip(spark, template):
         lines = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
         loss = "".join(text for _, role, text in turns if role == "assistant")
         expected.append((conv, len(turns), sha(lines), len(loss), sha(loss)))
-    assert rows_of(conversation_digests(parts, template).drop("formatted_chars")) == expected
+    digests = conversation_digests(events, template, turns_per_part=50)
+    assert rows_of(digests.drop("formatted_chars")) == expected
+
+
+@pytest.mark.parametrize("turns", [[0], [0, 300], [300], [None]])
+def test_a_conversation_gets_one_digest_whichever_parts_it_has(spark, turns):
+    rows = [(conv, turn, "assistant", "hi") for conv in (None, 1) for turn in turns]
+    events = as_events(frame(spark, [*rows, (2, 0, "user", "")], TURNS))
+    expected = [*[(conv, len(turns), 2 * len(turns)) for conv in (None, 1)], (2, 1, 0)]
+    assert rows_of(conversation_digests(events), "conv_id", "n_turns", "loss_chars") == expected
 
 
 def test_an_empty_log(spark):
-    assert format_conversations(frame(spark, [], EVENTS)).collect() == []
+    events = frame(spark, [], EVENTS)
+    assert format_conversations(events).collect() == conversation_digests(events).collect() == []

@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold.operators.joins import skew_join
-from wayfold.workspace import materialize_counted
+from wayfold.workspace import materialize, materialize_counted
+
+TURNS_PER_PART = 256
 
 _RESETS = ("message", "edit", "regenerate", "delete")
 
@@ -81,7 +83,7 @@ def as_events(turns: DataFrame) -> DataFrame:
 
 
 def fold_events(
-    events: DataFrame, turns_per_part: int = 256, long_history: int = 1000
+    events: DataFrame, turns_per_part: int = TURNS_PER_PART, long_history: int = 1000
 ) -> DataFrame:
     """The final messages of a log: `conv_id`, `part`, `turn`, `first_seq`, `role`, `text`.
 
@@ -103,12 +105,11 @@ def fold_events(
         "role",
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1))
     first_role = F.min(F.when(F.col("role").isNotNull(), F.struct("seq", "role")))["role"]
     histories = (
         _shortened(log, long_history)
         .select("*", "message.*")
-        .withColumn("part", part)
+        .withColumn("part", _part(turns_per_part))
         .repartition("conv_id", "part")
         .groupBy("conv_id", "part", "turn", "message_id")
         .agg(
@@ -130,6 +131,10 @@ def fold_events(
     )
 
 
+def _part(turns_per_part: int) -> Column:
+    return F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1))
+
+
 def _shortened(log: DataFrame, long_history: int) -> DataFrame:
     """Of long histories, keep the final text and the events that give the place and the role."""
     seq = F.col("seq")
@@ -146,7 +151,7 @@ def _shortened(log: DataFrame, long_history: int) -> DataFrame:
 
 
 def format_conversations(
-    events: DataFrame, template: Template = Template(), turns_per_part: int = 256
+    events: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """Render the result of `fold_events`: `conv_id`, `part`, `formatted`, `loss_spans`.
 
@@ -181,5 +186,25 @@ def format_conversations(
     )
 
 
+def whole_conversations(
+    events: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """One row per conversation: `conv_id`, and its rows of `format_conversations` as `parts`.
+
+    Only conversations that reach beyond part 0 are shuffled a second time. Each must fit in one
+    row, so leave them in parts where they can be of any length.
+    """
+    later = events.where(_part(turns_per_part) != 0).select(F.col("conv_id").alias("id"))
+    continued = materialize(later.distinct())
+    same = events["conv_id"].eqNullSafe(continued["id"])
+    short, long = (
+        format_conversations(events.join(continued, same, how), template, turns_per_part)
+        for how in ("left_anti", "left_semi")
+    )
+    part = F.struct("part", "formatted", "loss_spans")
+    gathered = long.groupBy("conv_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    return short.select("conv_id", F.array(part).alias("parts")).union(gathered)
+
+
 def _replace_all(text: Column, replacements: list[tuple[str, str]]) -> Column:
     return reduce(lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), replacements, text)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.llm.batches import utf8
-from wayfold.llm.chat import Template
+from wayfold.llm.chat import TURNS_PER_PART, Template, whole_conversations
 from wayfold.llm.decontamination import find_contamination
 from wayfold.llm.neighbours import nearest_neighbours
 from wayfold.llm.quality import fit_quality, score_quality
@@ -110,8 +110,10 @@ def token_digests(spark: SparkSession, data_dir: str, model_path: str | None = N
     )
 
 
-def conversation_digests(parts: DataFrame, template: Template = Template()) -> DataFrame:
-    """Read formatted conversations back, and digest their turns and the text under the loss mask.
+def conversation_digests(
+    events: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Format a chat log, read it back, and digest the turns and the text under the loss mask.
 
     One digest covers a whole conversation, so unlike formatting, this puts it into one row.
     """
@@ -120,10 +122,10 @@ def conversation_digests(parts: DataFrame, template: Template = Template()) -> D
         loss = template.read_loss(part["formatted"], part["loss_spans"]).alias("loss")
         return F.struct(template.read_turns(part["formatted"]).alias("turns"), loss)
 
-    in_order = F.sort_array(F.collect_list(F.struct("part", "formatted", "loss_spans")))
-    whole = parts.groupBy("conv_id").agg(
-        F.transform(in_order, read_back).alias("parts"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
+    whole = whole_conversations(events, template, turns_per_part).select(
+        "conv_id",
+        F.transform("parts", read_back).alias("parts"),
+        F.length(F.concat_ws("", "parts.formatted")).cast("bigint").alias("formatted_chars"),
     )
     turns, loss = F.flatten("parts.turns"), F.concat_ws("", F.flatten("parts.loss"))
     lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
