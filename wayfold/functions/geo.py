@@ -4,6 +4,7 @@ Searches use a grid of cubes in Earth-centred space rather than one of degrees.
 same size everywhere, and neither the poles nor the date line are special.
 """
 
+import math
 from itertools import product
 
 from pyspark.sql import Column
@@ -33,6 +34,11 @@ def haversine_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> C
     return F.when((lat_a + lon_a + lat_b + lon_b).isNotNull(), metres)
 
 
+def chord_m(arc_m: float) -> float:
+    """The straight distance between two places that are `arc_m` great-circle metres apart."""
+    return 2 * EARTH_RADIUS_M * math.sin(min(arc_m / EARTH_RADIUS_M, math.pi) / 2)
+
+
 def degree_cell(degrees: str, cells_per_degree: int) -> Column:
     """The row or column that a latitude or longitude has in a grid of degrees."""
     return F.floor(F.col(degrees) * cells_per_degree).try_cast("int")

@@ -27,7 +27,7 @@ from wayfold.operators.tags import (
     pivot_tags,
     values_of,
 )
-from wayfold.operators.unions import union_all
+from wayfold.operators.unions import stack, union_all
 from wayfold.operators.ways import most_used_nodes, positions, with_coordinates
 from wayfold.sources.map_data import MapData
 from wayfold.workspace import materialize
@@ -35,6 +35,8 @@ from wayfold.workspace import materialize
 # A road's nodes are copied once for each of its names, up to this many.
 _MAX_COPIES_OF_A_ROAD = 16
 
+_SHARED_LINE_PREFIX = "name "
+
 
 def place_directory(
     spark: SparkSession, data_dir: str, language: str = LOCAL_LANGUAGE
@@ -122,19 +124,9 @@ def address_street_check(spark: SparkSession, data_dir: str, radius_m: float = 2
     to a misspelt or misplaced street.
     """
     data = MapData(spark, data_dir)
-    streets = values_of(data["node_tags"], STREET, "street")
-    addresses = materialize(
-        skew_join(streets, positions(data["node"]), "id").withColumn("name", lower_ascii("street"))
-    )
-    road_names = _road_names(data["way_tags"].withColumn("value", lower_ascii("value")))
-    own_lines = road_names.where(F.col("line") != _shared_line()).select("name", "line")
-    searches = addresses.withColumn("line", _shared_line()).unionByName(
-        skew_join(addresses, own_lines, "name")
-    )
-    found = nearest_within(searches.drop("name"), _line_nodes(data, road_names), radius_m, ["line"])
-    fits = found.withColumn("fit", F.struct("distance_m", F.col("other_id").alias("way_id")))
-    best = union_all([addresses, fits]).groupBy("id", "street").agg(F.min("fit").alias("fit"))
-    return best.select("id", "street", "fit.way_id", "fit.distance_m")
+    road_names = _road_names(data["way_tags"])
+    addresses, line_nodes = _addresses_and_line_nodes(data, road_names)
+    return _check_streets(addresses, road_names, line_nodes, radius_m)
 
 
 def street_name_fixes(spark: SparkSession, data_dir: str, radius_m: float = 200.0) -> DataFrame:
@@ -145,36 +137,59 @@ def street_name_fixes(spark: SparkSession, data_dir: str, radius_m: float = 200.
     `suggestion` and its details are null.
     """
     data = MapData(spark, data_dir)
-    unmatched = address_street_check(spark, data_dir, radius_m).where(F.col("way_id").isNull())
-    located = positions(data["node"])
-    addresses = materialize(skew_join(unmatched.select("id", "street"), located, "id"))
     road_names = _road_names(data["way_tags"])
-    line_nodes = materialize(_line_nodes(data, road_names))
+    addresses, line_nodes = _addresses_and_line_nodes(data, road_names)
+    matched = _check_streets(addresses, road_names, line_nodes, radius_m).dropna(subset="way_id")
+    addresses = materialize(addresses.join(matched, ["id", "street"], "left_anti"))
 
-    searches = groups_in_reach(addresses, line_nodes, radius_m, "line")
+    searches = groups_in_reach(addresses, line_nodes, radius_m, "line", _edits(_shared_name()))
     found = nearest_within(searches, line_nodes, radius_m, ["line"])
     fix = F.struct(
-        F.levenshtein(lower_ascii("street"), lower_ascii("name")).alias("edits"),
+        _edits(lower_ascii("name")).alias("edits"),
         "distance_m",
         F.col("other_id").alias("way_id"),
         F.col("name").alias("suggestion"),
     )
-    named = skew_join(found, road_names.select("name", "line").distinct(), "line")
+    named = skew_join(found, road_names.withColumnRenamed("id", "other_id"), ["other_id", "line"])
     fixes = union_all([addresses, named.withColumn("fix", fix)])
     best = fixes.groupBy("id", "street").agg(F.min("fix").alias("fix")).select("*", "fix.*")
     return best.select("id", "street", "suggestion", "way_id", "edits", "distance_m")
 
 
-def _line_nodes(data: MapData, road_names: DataFrame) -> DataFrame:
-    lines = road_names.select("id", "line").distinct()
-    return with_coordinates(skew_join(data["way_nodes"], lines, "id"), data["node"], "inner")
+def _check_streets(
+    addresses: DataFrame, road_names: DataFrame, line_nodes: DataFrame, radius_m: float
+) -> DataFrame:
+    own_lines = road_names.where(F.col("line") != _shared_line())
+    own_lines = own_lines.select(lower_ascii("name").alias("name"), "line").distinct()
+    named = addresses.withColumn("name", lower_ascii("street"))
+    searches = named.withColumn("line", _shared_line()).unionByName(
+        skew_join(named, own_lines, "name")
+    )
+    found = nearest_within(searches.drop("name"), line_nodes, radius_m, ["line"])
+    fits = found.withColumn("fit", F.struct("distance_m", F.col("other_id").alias("way_id")))
+    best = union_all([addresses, fits]).groupBy("id", "street").agg(F.min("fit").alias("fit"))
+    return best.select("id", "street", "fit.way_id", "fit.distance_m")
+
+
+def _addresses_and_line_nodes(data: MapData, road_names: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The positions of addresses and of roads, looked up together so that nodes move only once."""
+    wanted = {
+        "street": values_of(data["node_tags"], STREET, "street").withColumn("node_id", F.col("id")),
+        "line": skew_join(data["way_nodes"], road_names.select("id", "line").distinct(), "id"),
+    }
+    located = with_coordinates(stack("kind", wanted), data["node"], "inner")
+    located = materialize(located.drop("node_id", "position"), split_by=["kind"])
+    addresses, line_nodes = (
+        located.where(F.col("kind") == kind).select("id", kind, "lat", "lon") for kind in wanted
+    )
+    return addresses, line_nodes
 
 
 def _road_names(way_tags: DataFrame) -> DataFrame:
     """Each road's names, with the `line` under which its nodes are searched.
 
-    Roads of one name share a line. A road with very many names is a line of its own instead, so
-    that its nodes are not copied once per name.
+    Roads of one name, ignoring ASCII case, share a line. A road with very many names is a line of
+    its own instead, so that its nodes are not copied once per name.
     """
     names = values_of(way_tags, NAME, "name")
     roads = count_rows(names, "id").join(ids_with(way_tags, HIGHWAY), "id")
@@ -184,4 +199,15 @@ def _road_names(way_tags: DataFrame) -> DataFrame:
 
 
 def _shared_line() -> Column:
-    return F.concat(F.lit("name "), "name")
+    return F.concat(F.lit(_SHARED_LINE_PREFIX), lower_ascii("name"))
+
+
+def _shared_name() -> Column:
+    """The name that a `line` stands for; null if it is a single road with many names."""
+    line = F.col("line")
+    name = F.substr(line, F.lit(len(_SHARED_LINE_PREFIX) + 1))
+    return F.when(line.startswith(_SHARED_LINE_PREFIX), name)
+
+
+def _edits(lower_name: Column) -> Column:
+    return F.levenshtein(lower_ascii("street"), lower_name)

@@ -19,7 +19,10 @@ from wayfold.workspace import materialize, materialize_counted
 # Grid cubes are this many search radii wide; a search then visits fewer than five on average.
 _RADII_PER_CUBE = 3
 
-# A nearest-point search splits cubes with more positions than this, down to the smallest side.
+# A nearest-point search starts with wider cubes, of which it visits fewer than two on average.
+_RADII_PER_FIRST_CUBE = 12
+
+# It splits cubes with more positions than this, down to the smallest side.
 MAX_POINTS_PER_CUBE = 256
 _SMALLEST_SIDE_M = 0.001
 
@@ -39,7 +42,8 @@ def join_within(
     Meant for inputs of which at least one is thinly spread; the other may pile up freely.
     """
     side = _RADII_PER_CUBE * radius_m
-    candidates = skew_join(_probes(points, radius_m), _placed(others, side, on), [*on, "cube"])
+    probes = _probes(points, side, radius_m)
+    candidates = skew_join(probes, _placed(others, side, on), [*on, "cube"])
     return _measured(candidates, radius_m)
 
 
@@ -50,17 +54,31 @@ def pairs_within(points: DataFrame, radius_m: float, on: Sequence[str] = ()) ->
     is proportional to input plus output. A crowded cube is shared among tasks.
     """
     side = _RADII_PER_CUBE * radius_m
-    candidates = sharded_join(_probes(points, radius_m), _placed(points, side, on), [*on, "cube"])
+    probes = _probes(points, side, radius_m)
+    candidates = sharded_join(probes, _placed(points, side, on), [*on, "cube"])
     return _measured(candidates.where(F.col("id") < F.col("other_id")), radius_m)
 
 
-def groups_in_reach(points: DataFrame, others: DataFrame, radius_m: float, by: str) -> DataFrame:
+def groups_in_reach(
+    points: DataFrame, others: DataFrame, radius_m: float, by: str, cost: Column | None = None
+) -> DataFrame:
     """The distinct points, each with every value of `by` that one of `others` in range has.
 
-    A few values from farther away come too. Piles on both sides cost no more than their values.
+    A value is judged by the box around its positions in a cube, so a few from farther away come
+    too, and piles on both sides cost no more than their values.
+
+    To look for the cheapest value in range, give its `cost` in terms of a point's columns and `by`.
+    A value is then left out if a cheaper one is certainly in range. One of null cost always stays.
     """
-    present = _placed(others, _RADII_PER_CUBE * radius_m, [by]).select("cube", by).distinct()
-    near = sharded_join(_probes(points, radius_m), present, ["cube"])
+    side = _RADII_PER_CUBE * radius_m
+    in_cubes = others.withColumns(geo.earth_centred()).withColumn("cube", geo.cube_key(side))
+    boxes = materialize(in_cubes.groupBy("cube", by).agg(*_box_spans()))
+    near = sharded_join(_probes(points, side, radius_m), boxes, ["cube"])
+    near = near.where(_to_box() <= radius_m + _SLACK_M)
+    if cost is not None:
+        is_certain = _to_some_member() <= geo.chord_m(radius_m) - _SLACK_M
+        to_beat = F.min(F.when(is_certain, cost)).over(Window.partitionBy(*points.columns))
+        near = near.withColumn("beaten", cost > to_beat).where(~F.col("beaten").eqNullSafe(True))
     return near.select(*points.columns, by).distinct()
 
 
@@ -77,9 +95,9 @@ def nearest_within(
     one place: crowded cubes are split, and a point follows only the pieces that can still hold
     its nearest, so it is never measured against the whole crowd.
     """
-    side, cube = _RADII_PER_CUBE * radius_m, [*on, "cube"]
+    side, cube = _RADII_PER_FIRST_CUBE * radius_m, [*on, "cube"]
     others = materialize(others.groupBy(*on, "lat", "lon").agg(F.min("id").alias("id")))
-    probes = _probes(points.distinct(), radius_m)
+    probes = _probes(points.distinct(), side, radius_m)
     candidates = []
     while side > _SMALLEST_SIDE_M:
         in_cubes = others.withColumns(geo.earth_centred()).withColumn("cube", geo.cube_key(side))
@@ -124,8 +142,8 @@ def nearest_few(points: DataFrame, others: DataFrame, wanted: DataFrame, count:
         radius_m *= _WIDENING
 
 
-def _probes(points: DataFrame, radius_m: float) -> DataFrame:
-    cubes = geo.cube_keys_in_reach(_RADII_PER_CUBE * radius_m, radius_m)
+def _probes(points: DataFrame, side_m: float, radius_m: float) -> DataFrame:
+    cubes = geo.cube_keys_in_reach(side_m, radius_m)
     return points.withColumns(geo.earth_centred()).withColumn("cube", F.explode(cubes))
 
 
@@ -145,14 +163,9 @@ def _descend(
     probes: DataFrame, crowd: DataFrame, side_m: float, radius_m: float, on: Sequence[str]
 ) -> DataFrame:
     """Move probes from crowded cubes to the smaller cubes that can hold their nearest point."""
-    bounds = [F.array(F.min(axis), F.max(axis)).alias(f"{axis}_span") for axis in geo.AXES]
-    boxes = crowd.groupBy(*on, "cube", geo.cube_key(side_m).alias("piece")).agg(*bounds)
-    gaps = [
-        (F.col(f"{axis}_span")[0] - F.col(axis), F.col(axis) - F.col(f"{axis}_span")[1])
-        for axis in geo.AXES
-    ]
-    at_least = _length([F.greatest(below, above, F.lit(0.0)) for below, above in gaps])
-    at_most = _length([F.least(below, above) for below, above in gaps])
+    boxes = crowd.groupBy(*on, "cube", geo.cube_key(side_m).alias("piece")).agg(*_box_spans())
+    at_least = _to_box()
+    at_most = _length([F.least(below, above) for below, above in _box_gaps()])
     same_probe = Window.partitionBy(*[name for name in probes.columns if name != "cube"])
     return (
         skew_join(probes, boxes, [*on, "cube"])
@@ -164,5 +177,27 @@ def _descend(
     )
 
 
+def _box_spans() -> list[Column]:
+    return [F.array(F.min(axis), F.max(axis)).alias(f"{axis}_span") for axis in geo.AXES]
+
+
+def _box_gaps() -> list[tuple[Column, Column]]:
+    """On each axis, how far a point lies below and above a box; negative where it does not."""
+    return [
+        (F.col(f"{axis}_span")[0] - F.col(axis), F.col(axis) - F.col(f"{axis}_span")[1])
+        for axis in geo.AXES
+    ]
+
+
+def _to_box() -> Column:
+    return _length([F.greatest(below, above, F.lit(0.0)) for below, above in _box_gaps()])
+
+
+def _to_some_member() -> Column:
+    """A straight distance within which a box has a member, since each of its faces holds one."""
+    near, far = ([pick(*gap) for gap in _box_gaps()] for pick in (F.greatest, F.least))
+    return F.least(*[_length([*far[:at], face, *far[at + 1 :]]) for at, face in enumerate(near)])
+
+
 def _length(sides: list[Column]) -> Column:
     return F.sqrt(sum(side * side for side in sides))
