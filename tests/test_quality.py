@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.maps import METRE, messy_map, node, path, tags, way
-from tests.support import rows_of, run_sql, write_map
+from tests.support import rows_of, run_sql, settings, write_map
 from wayfold.functions.sql import smallest
 from wayfold.operators.naive_bayes import predict_labels
+from wayfold.operators.unions import stack
+from wayfold.quality import changesets
 from wayfold.quality.brands import resolve_bank_brands
 from wayfold.quality.changesets import flag_suspect_changesets
-from wayfold.quality.integrity import misplaced_nodes
+from wayfold.quality.integrity import misplaced_nodes, way_integrity
 from wayfold.quality.spellings import tag_value_typos
 from wayfold.quality.suggestions import (
     held_out_accuracy,
@@ -165,6 +167,59 @@ def test_damaging_changesets_come_first_with_their_reasons(spark, tmp_path):
     assert {(row.score, row.reasons) for row in rest} == {(0, "")}
 
 
+def test_only_faulty_elements_are_gathered_and_each_counts_once(spark, tmp_path, monkeypatch):
+    gathered = []
+
+    def noted(*arguments):
+        gathered.append(stack(*arguments))
+        return gathered[-1]
+
+    monkeypatch.setattr(changesets, "stack", noted)
+    bad_tags = tags(1, a="", b=" ", c="x") + tags(1, b="y", c="y")
+    folder = write_map(
+        tmp_path,
+        node=[*[node(id, 10 + id * METRE) for id in range(200)], node(200, timestamp="")],
+        node_tags=[row for id in range(200) for row in tags(id, natural="tree")] + bad_tags,
+        way=[way(1), way(2)],
+        way_nodes=path(1, *range(200)) * 2 + path(2, -1, -1),
+        way_tags=tags(2, highway="path"),
+    )
+    (row,) = flag_suspect_changesets(spark, folder).collect()
+    assert (row.nodes, row.ways, row.users, row.uid, row.seconds) == (201, 2, 1, 1, 0)
+    counts = {fault: row[fault] for fault in changesets.FAULTS}
+    assert counts == dict.fromkeys(changesets.FAULTS, 1) | {"misplaced_nodes": 0}
+    assert set(rows_of(gathered[0], "kind", "id")) == {("node", 1), ("node", 200), ("way", 2)}
+
+
+def aggregate_sizes(plan):
+    """The number of groups of each aggregation in a plan that has run."""
+    if "Aggregate" in plan.nodeName():
+        yield plan.metrics().apply("numOutputRows").value()
+    for at in range(plan.children().size()):
+        yield from aggregate_sizes(plan.children().apply(at))
+
+
+def test_long_ways_are_checked_without_a_group_for_every_position(spark, tmp_path):
+    sound = [row for id in range(1, 6) for row in path(id, *range(640))]
+    entries = [row for row in sound if row not in ((2, 63, 63), (4, 64, 64))]
+    folder = write_map(
+        tmp_path,
+        node=[node(id) for id in range(640)],
+        way=[way(id) for id in range(1, 6)],
+        way_nodes=entries * 2 + [(3, 0, 127), (4, 63, 64), (5, 9, -1)],
+    )
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = way_integrity(spark, folder)
+        problems = sorted(found.collect())
+    assert problems == [
+        (2, "position_gap"),
+        (3, "position_clash"),
+        (4, "repeated_node"),
+        (5, "position_gap"),
+    ]
+    assert 0 < max(aggregate_sizes(found._jdf.queryExecution().executedPlan())) < len(sound) / 50
+
+
 @pytest.mark.parametrize("query", [resolve_bank_brands, tag_value_typos, flag_suspect_changesets])
 def test_open_ended_checks_cope_with_odd_and_empty_maps(spark, messy_dir, empty_dir, query):
     assert query(spark, messy_dir).collect()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wayfold.functions import geo
 from wayfold.functions.parsing import parse_edit_time
 from wayfold.functions.text import trim_ascii
-from wayfold.operators.unions import stack
+from wayfold.operators.unions import stack, union_all
 from wayfold.quality.integrity import misplaced_nodes, node_uses, twins, way_integrity
 from wayfold.reports.contributors import summarise_changesets
 from wayfold.sources.map_data import MapData
@@ -43,7 +43,7 @@ def flag_suspect_changesets(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     counts = [F.count_if(fault).alias(fault) for fault in FAULTS]
     summary = summarise_changesets(
-        _faulty_elements(spark, data_dir), F.min("uid").alias("uid"), *counts
+        _edits_and_faults(spark, data_dir), F.min("uid").alias("uid"), *counts
     )
     extent_km = geo.distance_m("min_lat", "min_lon", "max_lat", "max_lon") / 1000
     summary = materialize(
@@ -71,38 +71,52 @@ def flag_suspect_changesets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _faulty_elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`MapData.edits` with one boolean column per fault, which may be null for false."""
+def _edits_and_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`MapData.edits`, and rows that hold only the `changeset` of an element and faults it has.
+
+    Each fault is a boolean column, which may be null for false. The costly checks run one
+    by one and store only the elements that fail them, which keeps the memory of a task small.
+    """
     data = MapData(spark, data_dir)
+    is_untimed = parse_edit_time(F.col("timestamp")).isNull()
+    faults = [
+        _damaged_elements(data),
+        _never_named(data["node"], node_uses(data), "unused_nodes"),
+        _never_named(data["way"], data["way_tags"], "untagged_ways"),
+    ]
+    edits = data.edits().withColumn("bad_timestamps", is_untimed)
+    return union_all([edits, *map(materialize, faults)])
+
+
+def _damaged_elements(data: MapData) -> DataFrame:
+    """The `changeset` and faults of each element with bad tags, position or node list."""
     node, way = F.lit("node").alias("kind"), F.lit("way").alias("kind")
     is_blank = (trim_ascii("key") == "") | (trim_ascii("value") == "")
     content = F.xxhash64("value")
-    tag_keys = data.tags().groupBy("kind", "id", "type", "key")
+    bad_keys = materialize(
+        data.tags()
+        .groupBy("kind", "id", "type", "key")
+        .agg(F.some(is_blank).alias("blank"), (F.min(content) != F.max(content)).alias("conflict"))
+        .where(F.col("blank") | F.col("conflict"))
+        .drop("type", "key")
+    )
     findings = {
-        "tagged": tag_keys.agg(
-            F.some(is_blank).alias("blank"), (F.min(content) != F.max(content)).alias("conflict")
-        ),
-        "used": node_uses(data).select(node, "id"),
-        "misplaced_nodes": misplaced_nodes(spark, data_dir).select(node, "id"),
+        "blank_tags": bad_keys.where("blank"),
+        "conflicting_tags": bad_keys.where("conflict"),
+        "misplaced_nodes": misplaced_nodes(data.spark, data.data_dir).select(node, "id"),
         "stacked_nodes": twins(data["node"]).where("twin_id < id").select(node, "id"),
-        "broken_ways": way_integrity(spark, data_dir).select(way, "id"),
-    }
-    per_element = (
-        stack("finding", findings)
-        .groupBy("kind", "id")
-        .agg(
-            *[F.some(F.col("finding") == name).alias(name) for name in findings],
-            F.some("blank").alias("blank_tags"),
-            F.some("conflict").alias("conflicting_tags"),
-        )
-    )
-    is_node = F.col("kind") == "node"
-    faults = {
-        "unused_nodes": is_node & ~F.col("used").eqNullSafe(True),
-        "untagged_ways": ~is_node & ~F.col("tagged").eqNullSafe(True),
-        "bad_timestamps": parse_edit_time(F.col("timestamp")).isNull(),
+        "broken_ways": materialize(way_integrity(data.spark, data.data_dir).select(way, "id")),
     }
-    return data.edits().join(per_element, ["kind", "id"], "left").withColumns(faults)
+    flags = [F.some(F.col("finding") == name).alias(name) for name in findings]
+    per_element = stack("finding", findings).groupBy("kind", "id").agg(*flags)
+    return data.edits().join(per_element, ["kind", "id"]).select("changeset", *findings)
+
+
+def _never_named(elements: DataFrame, references: DataFrame, fault: str) -> DataFrame:
+    """The `changeset` of each element whose `id` is not among `references`, marked with `fault`."""
+    # Ids take so little room in files that Spark might otherwise broadcast far too many.
+    named = references.select("id").distinct().hint("merge")
+    return elements.join(named, "id", "left_anti").select("changeset", F.lit(True).alias(fault))
 
 
 def _evidence(summary: DataFrame) -> dict[str, Column]:

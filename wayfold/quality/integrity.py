@@ -37,22 +37,33 @@ def way_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     looked_up = skew_join(data["way_nodes"], nodes, "node_id", "left")
     entries = with_next(looked_up, "id", ["node_id", "position"], sized_like=data["way_nodes"])
 
-    positions = F.count_distinct("position")
     is_doubled = (F.col("next.node_id") == F.col("node_id")) & (
         F.col("next.position") == F.col("position").cast(BIGINT) + 1
     )
+    # A distinct count would keep a hash table row for every entry; here 64 positions share one.
+    position_bit = F.expr("shiftleft(1L, position & 63)")
+    stretches = entries.groupBy("id", F.shiftright("position", 6)).agg(
+        F.bit_count(F.bit_or(position_bit)).alias("positions"),
+        F.count("*").alias("entries"),
+        F.min("position").alias("min_position"),
+        F.max("position").alias("max_position"),
+        F.min("node_id").alias("min_node"),
+        F.max("node_id").alias("max_node"),
+        F.some(is_doubled).alias("doubled"),
+        F.some(F.col("found").isNull()).alias("missing"),
+    )
+    positions = F.coalesce(F.sum("positions"), F.lit(0))
     checks = {
-        "too_short": F.min("node_id") == F.max("node_id"),
-        "position_gap": (F.min("position") != 0) | (F.max("position") != positions - 1),
-        "position_clash": F.count("*") > positions,
-        "repeated_node": F.some(is_doubled),
-        "missing_node": F.some(F.col("found").isNull()),
+        "too_short": F.min("min_node") == F.max("max_node"),
+        "position_gap": (F.min("min_position") != 0) | (F.max("max_position") != positions - 1),
+        "position_clash": F.sum("entries") > positions,
+        "repeated_node": F.some("doubled"),
+        "missing_node": F.some("missing"),
     }
     problems = F.array(*[F.when(failed, name) for name, failed in checks.items()])
-    checked = entries.groupBy("id").agg(problems.alias("problems"))
+    checked = stretches.groupBy("id").agg(problems.alias("problems"))
     return (
-        data["way"]
-        .join(checked, "id", "left")
+        skew_join(data["way"], checked, "id", "left")
         .select("id", F.explode(F.coalesce("problems", F.lit(["too_short"]))).alias("problem"))
         .where(F.col("problem").isNotNull())
     )
