@@ -87,6 +87,19 @@ def final_plan(result: DataFrame) -> str:
     return physical_plan(result).split("== Initial Plan ==")[0]
 
 
+def shuffles(result: DataFrame) -> list[tuple[set[str], int]]:
+    """Run `result`, with adaptive execution off, and give each shuffle's columns and bytes."""
+    result.collect()
+    found, plans = [], [result._jdf.queryExecution().executedPlan()]
+    while plans:
+        plan = plans.pop()
+        if plan.nodeName() == "Exchange":
+            size = plan.metrics().apply("shuffleBytesWritten").value()
+            found.append((set(plan.schema().fieldNames()), size))
+        plans += [plan.children().apply(at) for at in range(plan.children().size())]
+    return found
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     before = {key: spark.conf.get(key, None) for key in values}

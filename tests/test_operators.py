@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.maps import METRE
-from tests.support import assert_same_rows, final_plan, rows_of, settings
+from tests.support import assert_same_rows, final_plan, rows_of, settings, shuffles
 from wayfold.operators.components import connected_components
 from wayfold.operators.density import density_clusters
 from wayfold.operators.joins import sharded_join, skew_join
@@ -102,6 +102,20 @@ def test_with_next_stitches_large_groups_together(spark, max_window_rows):
     assert rows_of(linked) == expected
 
 
+def test_with_next_shuffles_plain_columns(spark):
+    table = spark.range(600).selectExpr("id % 50 AS way", "id AS position", "-id AS node")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        ((columns, _),) = shuffles(with_next(table, "way", ["position"]))
+    assert columns == {"way", "position", "node"}
+
+
+@pytest.mark.parametrize("partitions", [3, 11])
+def test_with_next_sorts_in_as_many_tasks_as_the_session_asks_for(spark, partitions):
+    table = spark.range(600).selectExpr("id % 50 AS way", "id AS position")
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        assert with_next(table, "way", ["position"]).rdd.getNumPartitions() == partitions
+
+
 @pytest.mark.parametrize("max_remaining_edges", [10_000, 100, 0])
 def test_connected_components(spark, max_remaining_edges):
     chance = random.Random(2)

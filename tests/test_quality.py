@@ -2,6 +2,7 @@
 
 import logging
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tests.maps import METRE, messy_map, node, path, tags, way
 from tests.support import rows_of, run_sql, settings, write_map
 from wayfold.functions.sql import smallest
 from wayfold.operators.naive_bayes import predict_labels
+from wayfold.operators.sequences import with_next
 from wayfold.operators.unions import stack
 from wayfold.quality import changesets
 from wayfold.quality.brands import resolve_bank_brands
@@ -220,6 +222,39 @@ def test_long_ways_are_checked_without_a_group_for_every_position(spark, tmp_pat
     assert 0 < max(aggregate_sizes(found._jdf.queryExecution().executedPlan())) < len(sound) / 50
 
 
+@pytest.mark.parametrize("max_window_rows", [100, 2])
+def test_way_problems_with_nulls_and_repeated_ids(spark, tmp_path, monkeypatch, max_window_rows):
+    in_pieces = partial(with_next, max_window_rows=max_window_rows)
+    monkeypatch.setattr("wayfold.quality.integrity.with_next", in_pieces)
+    folder = write_map(
+        tmp_path,
+        node=[node(id) for id in (1, 1, 2, None)],
+        way=[way(id) for id in (None, 1, 2, 2, 3, 4, 5, 6, 7)],
+        way_nodes=[
+            *path(None, 1, 9),
+            *path(1, 1, 2, 1) * 2,
+            *path(2, 8, 9, 9) * 2,
+            *path(3, 1, None, 2),
+            *path(4, None, None),
+            *[(5, 1, 0), (5, 2, None)],
+            *[(6, 9, None)],
+            *path(8, 9),
+        ],
+    )
+    assert rows_of(way_integrity(spark, folder)) == [
+        (None, "too_short"),
+        *[(2, "missing_node")] * 2,
+        *[(2, "repeated_node")] * 2,
+        (3, "missing_node"),
+        (4, "missing_node"),
+        (5, "position_clash"),
+        (6, "missing_node"),
+        (6, "position_clash"),
+        (6, "too_short"),
+        (7, "too_short"),
+    ]
+
+
 @pytest.mark.parametrize("query", [resolve_bank_brands, tag_value_typos, flag_suspect_changesets])
 def test_open_ended_checks_cope_with_odd_and_empty_maps(spark, messy_dir, empty_dir, query):
     assert query(spark, messy_dir).collect()

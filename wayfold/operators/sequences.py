Keep the sorting tasks of way_integrity small

Symptom: Sorting node lists takes the most memory of any step in way_integrity, and takes more whenever its shuffle gets leaner.
Evidence: with_next shuffled every entry as a struct (18.7 MB for 1.4 million entries), and Spark merged its 12 partitions into 8 tasks by their compressed size.
Fix: with_next shuffles plain columns, builds the struct afterwards and keeps the session's number of shuffle partitions. The road and area queries that call it share the change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 223 -> 253 s, shuffle 0.71 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.21 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 260 -> 235 MB; at 6 GB of input CPU 629 -> 558 s, shuffle 4.33 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.24 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 940 -> 604 MB; with hot keys, at 1 GB of input CPU 342 -> 322 s, shuffle 1.45 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.34 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 277 -> 235 MB.

@@ -26,17 +26,17 @@ def with_next(
     sort it alone. If `rows` is costly, pass a cheaper table with the same keys as `sized_like`.
     """
     others = [column for column in rows.columns if column != key and column not in order]
-    entries = rows.select(key, F.struct(*order, *others).alias("entry"))
+    entry = F.struct(*order, *others).alias("entry")
     sizes = (rows if sized_like is None else sized_like).groupBy(key).count()
     large_keys = sizes.where(F.col("count") > max_window_rows).select(key)
 
     if large_keys.isEmpty():
-        linked = _link(entries, key)
+        linked = _link_whole(rows, key, entry)
     else:
         large_keys = materialize(large_keys)
-        small = skew_join(entries, large_keys, key, "left_anti")
-        large = skew_join(entries, large_keys, key, "left_semi")
-        linked = union_all([_link(small, key), _link_in_pieces(large, key)])
+        small = skew_join(rows, large_keys, key, "left_anti")
+        large = skew_join(rows, large_keys, key, "left_semi").select(key, entry)
+        linked = union_all([_link_whole(small, key, entry), _link_in_pieces(large, key)])
     return linked.select(key, "entry.*", "next")
 
 
@@ -71,6 +71,13 @@ def _link(entries: DataFrame, *group: str) -> DataFrame:
     return entries.withColumn("next", following).where(~F.col("entry").eqNullSafe(F.col("next")))
 
 
+def _link_whole(rows: DataFrame, key: str, entry: Column) -> DataFrame:
+    """Entries are built after the shuffle, since plain columns take less room than a struct."""
+    # Adaptive execution merges partitions by compressed size, which puts many narrow rows in one.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _link(rows.repartition(partitions, key).select(key, entry), key)
+
+
 def _link_in_pieces(entries: DataFrame, key: str) -> DataFrame:
     in_ranges = entries.distinct().repartitionByRange(key, "entry")
     pieces = materialize(in_ranges.withColumn("piece", F.spark_partition_id()))
