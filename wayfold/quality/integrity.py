Look up missing nodes apart from the node lists in way_integrity

Symptom: way_integrity shuffled every whole entry twice, first by node and then by way, to learn which few ways lack a node.
Evidence: These two shuffles took 23.2 and 16.6 MB for 1,361,565 entries, although the lookup has only 3,687 rows to hand on.
Fix: An anti join on way and node ids hands on only the ways that lack a node. Node lists go straight from the table to their sort, so very long ways no longer repeat the lookup either.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 223 -> 253 s, shuffle 0.71 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.21 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 260 -> 235 MB; at 6 GB of input CPU 629 -> 558 s, shuffle 4.33 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.24 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 940 -> 604 MB; with hot keys, at 1 GB of input CPU 342 -> 322 s, shuffle 1.45 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.34 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 277 -> 235 MB.

@@ -33,10 +33,11 @@ def way_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     in a row. 'missing_node': a node that does not exist.
     """
     data = MapData(spark, data_dir)
-    nodes = data["node"].select(F.col("id").alias("node_id"), F.lit(True).alias("found"))
-    looked_up = skew_join(data["way_nodes"], nodes, "node_id", "left")
-    entries = with_next(looked_up, "id", ["node_id", "position"], sized_like=data["way_nodes"])
+    nodes = data["node"].select(F.col("id").alias("node_id"))
+    dangling = skew_join(data["way_nodes"], nodes, "node_id", "left_anti")
+    incomplete = dangling.select("id").distinct().withColumn("problems", F.lit(["missing_node"]))
 
+    entries = with_next(data["way_nodes"], "id", ["node_id", "position"])
     is_doubled = (F.col("next.node_id") == F.col("node_id")) & (
         F.col("next.position") == F.col("position").cast(BIGINT) + 1
     )
@@ -50,7 +51,6 @@ def way_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("node_id").alias("min_node"),
         F.max("node_id").alias("max_node"),
         F.some(is_doubled).alias("doubled"),
-        F.some(F.col("found").isNull()).alias("missing"),
     )
     positions = F.coalesce(F.sum("positions"), F.lit(0))
     checks = {
@@ -58,12 +58,11 @@ def way_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
         "position_gap": (F.min("min_position") != 0) | (F.max("max_position") != positions - 1),
         "position_clash": F.sum("entries") > positions,
         "repeated_node": F.some("doubled"),
-        "missing_node": F.some("missing"),
     }
     problems = F.array(*[F.when(failed, name) for name, failed in checks.items()])
     checked = stretches.groupBy("id").agg(problems.alias("problems"))
     return (
-        skew_join(data["way"], checked, "id", "left")
+        skew_join(data["way"], union_all([checked, incomplete]), "id", "left")
         .select("id", F.explode(F.coalesce("problems", F.lit(["too_short"]))).alias("problem"))
         .where(F.col("problem").isNotNull())
     )
