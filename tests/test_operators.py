@@ -57,7 +57,8 @@ def groups_of(edges):
     return group
 
 
-def test_skew_join_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
+@pytest.mark.parametrize("join", [skew_join, partial(skew_join, compact=True)])
+def test_skew_join_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, join):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     facts = spark.range(300_000, numPartitions=8).select(key.alias("key"), F.rand(1).alias("x"))
     sizes = facts.groupBy("key").count()
@@ -70,12 +71,20 @@ def test_skew_join_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark)
     with settings(spark, as_if_large):
         plain, split = (
             final_plan(joined.agg(F.sum(F.col("x") / F.col("count"))))
-            for joined in (facts.join(sizes, "key"), skew_join(facts, sizes, "key"))
+            for joined in (facts.join(sizes, "key"), join(facts, sizes, "key"))
         )
     assert "skew=true" not in plain
     assert "skew=true" in split
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "full", "left_semi", "left_anti"])
+def test_a_compact_join_treats_null_and_repeated_keys_like_a_plain_join(spark, how):
+    left = spark.createDataFrame([(1, 1), (1, 1), (2, 2), (None, 3)], "key int, a int")
+    right = spark.createDataFrame([(1, 4), (1, 5), (3, 6), (None, 7)], "key long, b int")
+    joined = skew_join(left, right, "key", how, compact=True)
+    assert rows_of(joined) == rows_of(left.join(right, "key", how))
+
+
 def test_sharded_join_equals_a_plain_join(spark):
     left = spark.range(60).select(F.least("id", F.lit(20)).alias("key"), F.col("id").alias("a"))
     right = left.withColumnRenamed("a", "b").where("b > 5")

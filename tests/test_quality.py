@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.maps import METRE, messy_map, node, path, tags, way
-from tests.support import rows_of, run_sql, settings, shuffles, write_map
+from tests.support import final_plan, rows_of, run_sql, settings, shuffles, write_map
 from wayfold.functions.sql import smallest
 from wayfold.operators.naive_bayes import predict_labels
 from wayfold.operators.sequences import with_next
@@ -222,13 +222,30 @@ def test_long_ways_are_checked_without_a_group_for_every_position(spark, tmp_pat
     assert 0 < max(aggregate_sizes(found._jdf.queryExecution().executedPlan())) < len(sound) / 50
 
 
-def test_positions_are_shuffled_only_once_to_check_ways(spark, city_dir):
+@pytest.fixture(scope="module")
+def way_shuffles(spark, city_dir):
     unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, unaided):
-        shuffled = [columns for columns, _ in shuffles(way_integrity(spark, city_dir))]
+        return shuffles(way_integrity(spark, city_dir))
+
+
+def test_positions_are_shuffled_only_once_to_check_ways(way_shuffles):
+    shuffled = [columns for columns, _ in way_shuffles]
     assert [names for names in shuffled if "position" in names] == [{"id", "node_id", "position"}]
 
 
+def test_the_node_lookup_shuffles_little_more_than_bare_ids(spark, city_dir, way_shuffles):
+    ids = spark.read.parquet(f"{city_dir}/node.parquet").select("id")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        ((_, bare),) = shuffles(ids.repartition("id"))
+    (routed,) = [size for columns, size in way_shuffles if "id" not in columns]
+    assert 0 < routed < 1.25 * bare
+
+
+def test_checking_ways_holds_no_side_of_a_join_in_memory(spark, city_dir):
+    assert "HashJoin" not in final_plan(way_integrity(spark, city_dir))
+
+
 @pytest.mark.parametrize("max_window_rows", [100, 2])
 def test_way_problems_with_nulls_and_repeated_ids(spark, tmp_path, monkeypatch, max_window_rows):
     in_pieces = partial(with_next, max_window_rows=max_window_rows)

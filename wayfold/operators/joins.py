@@ -12,7 +12,11 @@ ROWS_PER_SHARD = 5000
 
 
 def skew_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    compact: bool = False,
 ) -> DataFrame:
     """Join in a way that lets adaptive execution split the hot keys of `left`.
 
@@ -20,10 +24,18 @@ def skew_join(
     relies on the join's partitioning. A plain join fails that test whenever it stands next to an
     aggregation on the same key, and then runs each hot key in one task. Adding the key's hash to
     the join key gives the join shuffles of its own. A small side is still broadcast.
+
+    `compact` is for two large sides that hold little but ids. A hash does not compress and could
+    double their shuffle, so only a flag derived from it is added. Such sides look far smaller than
+    they are in memory, so they are always joined by sorting, never broadcast or hashed.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    route = F.hash(*keys)
+    if compact:
+        route = route == 0
+        right = right.hint("merge")
     sides = _with_common_types(left, right, keys)
-    left, right = (side.withColumn("_route", F.hash(*keys)) for side in sides)
+    left, right = (side.withColumn("_route", route) for side in sides)
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 

@@ -34,7 +34,7 @@ def way_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = MapData(spark, data_dir)
     nodes = data["node"].select(F.col("id").alias("node_id"))
-    dangling = skew_join(data["way_nodes"], nodes, "node_id", "left_anti")
+    dangling = skew_join(data["way_nodes"], nodes, "node_id", "left_anti", compact=True)
     incomplete = dangling.select("id").distinct().withColumn("problems", F.lit(["missing_node"]))
 
     entries = with_next(data["way_nodes"], "id", ["node_id", "position"])
@@ -60,12 +60,10 @@ def way_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
         "repeated_node": F.some("doubled"),
     }
     problems = F.array(*[F.when(failed, name) for name, failed in checks.items()])
-    checked = stretches.groupBy("id").agg(problems.alias("problems"))
-    return (
-        skew_join(data["way"], union_all([checked, incomplete]), "id", "left")
-        .select("id", F.explode(F.coalesce("problems", F.lit(["too_short"]))).alias("problem"))
-        .where(F.col("problem").isNotNull())
-    )
+    checked = stretches.groupBy("id").agg(F.array_compact(problems).alias("problems"))
+    ways = skew_join(data["way"], union_all([checked, incomplete]), "id", "left", compact=True)
+    problem = F.explode(F.coalesce("problems", F.lit(["too_short"])))
+    return ways.select("id", problem.alias("problem"))
 
 
 def unused_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
